@@ -1,0 +1,35 @@
+"""Small tables and temporary settings for a Spark session."""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from flowsieve.sources.tables import small_table
+from tests.support.compare import rows_of
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, ddl: str = "string"
+) -> dict:
+    """What an expression gives for each of the values."""
+    table = small_table(spark, zip(values), f"value {ddl}")
+    results = rows_of(table.select(function(F.col("value"))))
+    return {value: result for value, (result,) in zip(values, results, strict=True)}
