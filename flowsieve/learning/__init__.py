@@ -1 +1 @@
-"""Models that learn from cleaned flows. They never see ids, addresses or times."""
+"""Models that learn from cleaned flows."""

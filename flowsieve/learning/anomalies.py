@@ -1,20 +1,23 @@
 """How unusual flows are, measured against histograms of normal traffic.
 
-For each protocol and service, the model counts the values of each trait among benign flows. A flow's
-score is the number of bits needed to describe it under these counts, which is the histogram-based
-outlier score of Goldstein and Dengel (2012) with a separate histogram per kind of traffic.
+For each protocol and service, the model counts the values of each trait among benign flows, as in
+the histogram-based outlier score of Goldstein and Dengel (2012). A trait's surprise is the number
+of bits needed to state its value under these counts. A flow's score is the Euclidean length of its
+surprises, so that one glaring trait outweighs several mildly unusual ones.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.learning.features import SIZE_CLASSES, with_traits
+from flowsieve.learning.features import SIZE_CLASSES, with_bursts, with_traits
 from flowsieve.operators.joins import lookup
-from flowsieve.operators.reshape import as_text, cells
+from flowsieve.operators.reshape import text_cells
+from flowsieve.schema import ADDRESSES, LOCAL_FLAGS
 from flowsieve.sources.scratch import store
 
 _KIND = ("proto", "service")
-_TRAITS = ("dest_port_zeek", "conn_state", "history", "direction", *SIZE_CLASSES)
+_OWN_TRAITS = ("dest_port_zeek", "conn_state", "history", *LOCAL_FLAGS, *SIZE_CLASSES)
+_TRAITS = (*_OWN_TRAITS, "burst_class")
 _PATTERN = (*_KIND, *_TRAITS)
 
 # A value that normal traffic never showed counts as this fraction of a flow.
@@ -23,42 +26,45 @@ _UNSEEN = 0.5
 
 def normal_profile(archive: DataFrame) -> DataFrame:
     """Per protocol, service, trait (`column_name`) and `value`: the `n` benign flows with it."""
-    patterns = with_traits(archive.where(~F.col("label_binary"))).groupBy(*_PATTERN).count()
+    benign = with_bursts(with_traits(archive.where(~F.col("label_binary"))))
     return (
-        cells(as_text(patterns, _TRAITS), _TRAITS, keep=[*_KIND, "count"])
+        text_cells(benign.groupBy(*_PATTERN).count(), _TRAITS, keep=[*_KIND, "count"])
         .groupBy(*_KIND, "column_name", "value")
         .agg(F.sum("count").alias("n"))
     )
 
 
 def score_anomalies(profile: DataFrame, flows: DataFrame) -> DataFrame:
-    """Each flow's `score` in bits, higher being more unusual, and the `main_cause` of it.
+    """Each flow's `score`, higher being more unusual, and the trait that is its `main_cause`.
 
     Each distinct pattern of traits is scored once, and the flows then look up their pattern.
     """
-    profile = store(profile)
-    one_trait = profile.rows.where(F.col("column_name") == _TRAITS[0])
+    needed = ("row_id", "label_binary", "datetime", *ADDRESSES, *_KIND, *_OWN_TRAITS)
+    rows = with_bursts(store(with_traits(flows).select(*needed)).rows)
+    scores = _score_patterns(profile, rows.select(*_PATTERN).distinct())
+    return lookup(rows, scores, _PATTERN, match_nulls=True).select(
+        "row_id", "label_binary", "score", "main_cause"
+    )
+
+
+def _score_patterns(profile: DataFrame, patterns: DataFrame) -> DataFrame:
+    counts = store(profile)
+    one_trait = counts.rows.where(F.col("column_name") == _TRAITS[0])
     kinds = store(one_trait.groupBy(*_KIND).agg(F.sum("n").alias("n_kind")), n_all=F.sum("n_kind"))
-    n_all = kinds.figures["n_all"] or 0
-    rows = store(with_traits(flows).select("row_id", "label_binary", *_PATTERN)).rows
+    n_all = F.lit(kinds.figures["n_all"] or 0)
 
-    patterns = lookup(rows.select(*_PATTERN).distinct(), kinds, _KIND, "left", match_nulls=True)
-    patterns = patterns.withColumn("pattern", F.struct(*_PATTERN))
-    traits = cells(as_text(patterns, _TRAITS), _TRAITS, keep=[*_KIND, "pattern", "n_kind"])
-    traits = lookup(traits, profile, [*_KIND, "column_name", "value"], "left", match_nulls=True)
+    patterns = lookup(patterns, kinds, _KIND, "left").withColumn("pattern", F.struct(*_PATTERN))
+    traits = text_cells(patterns, _TRAITS, keep=[*_KIND, "pattern", "n_kind"]).dropna(subset="value")
+    traits = lookup(traits, counts, [*_KIND, "column_name", "value"], "left")
 
     # In a kind of traffic that was never seen, every trait is as surprising as it can be.
-    trait_bits = _bits(F.col("n"), F.coalesce("n_kind", F.lit(n_all)))
-    kind_bits = _bits(F.max("n_kind"), F.lit(n_all))
-    strangest = F.max(F.struct(trait_bits, "column_name"))["column_name"]
+    surprise = _bits(F.col("n"), F.coalesce("n_kind", n_all))
+    strangest = F.max(F.struct(surprise, "column_name"))["column_name"]
     scores = traits.groupBy("pattern").agg(
-        (kind_bits + F.sum(trait_bits)).alias("score"),
+        F.sqrt(_bits(F.max("n_kind"), n_all) ** 2 + F.sum(surprise**2)).alias("score"),
         F.when(F.max("n_kind").isNull(), "service").otherwise(strangest).alias("main_cause"),
     )
-    scores = scores.select("pattern.*", "score", "main_cause")
-    return lookup(rows, scores, _PATTERN, match_nulls=True).select(
-        "row_id", "label_binary", "score", "main_cause"
-    )
+    return scores.select("pattern.*", "score", "main_cause")
 
 
 def _bits(n: Column, n_total: Column) -> Column:

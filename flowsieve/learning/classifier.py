@@ -1,4 +1,4 @@
-"""A random forest that predicts a label column from the behaviour of a flow."""
+"""A random forest that predicts a label from a flow's behaviour, never its ids, hosts or time."""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -39,7 +39,12 @@ class FlowClassifier:
             ),
             VectorAssembler(inputCols=[*indexes, *_features()], outputCol="_vector"),
         ]
-        classes = StringIndexerModel.from_labels(vocabulary[label], "_label", "_class", "keep")
+        # A spare class keeps MLlib from attaching its two-class summary, which holds the session
+        # and in Spark 4.1 then stops the model from being sent to executors.
+        spare = max(vocabulary[label]) + "_"
+        classes = StringIndexerModel.from_labels(
+            [*vocabulary[label], spare], "_label", "_class", "keep"
+        )
         examples = flows.withColumns({**_features(), "_label": column(label).cast("string")})
         examples = PipelineModel([*encoders, classes]).transform(examples)
         forest = RandomForestClassifier(

@@ -44,9 +44,11 @@ def _fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     grid = points.groupBy(*(F.rint(F.col(name) / (spread * _CELL_WIDTH)) for name in _AXES)).agg(
         F.array(*map(F.avg, _AXES)).alias("mean"), F.count("*").alias("weight")
     )
-    cells = store(grid.select("mean", "weight")).rows
+    cells = store(grid.select("mean", "weight"))
+    if cells.n_rows <= k:
+        return sorted((cell.mean for cell in cells.rows.collect()), key=sum)
     k_means = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=spread * 1e-3)
-    model = k_means.fit(cells.withColumn("features", array_to_vector(F.col("mean"))))
+    model = k_means.fit(cells.rows.withColumn("features", array_to_vector(F.col("mean"))))
     return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
 
 

@@ -1,4 +1,4 @@
-"""What models may know about a flow: how it behaved, not who sent it or when."""
+"""What models know about a flow."""
 
 import math
 
@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import applied
-from flowsieve.functions.numbers import finite_or_zero, log_size
+from flowsieve.functions.numbers import doubling_bucket, finite_or_zero, log_size
+from flowsieve.functions.times import MINUTE, period_number
+from flowsieve.operators.joins import lookup
+from flowsieve.plans.hosts import with_hosts
 from flowsieve.schema import LOCAL_FLAGS, MEASURES, PORTS
 
 _SIZED = ("duration", "orig_bytes", "resp_bytes", "orig_pkts", "resp_pkts")
@@ -15,6 +18,7 @@ _SIZED = ("duration", "orig_bytes", "resp_bytes", "orig_pkts", "resp_pkts")
 SIZE_CLASSES = tuple(f"{name}_class" for name in _SIZED)
 
 _FIRST_UNPRIVILEGED_PORT = 1024
+_BURST_SECONDS = 10 * MINUTE
 
 
 def numeric_features() -> dict[str, Column]:
@@ -45,3 +49,18 @@ def with_traits(flows: DataFrame) -> DataFrame:
             "port_class": F.least(F.abs(port), F.lit(_FIRST_UNPRIVILEGED_PORT)).cast("int"),
         }
     )
+
+
+def with_bursts(flows: DataFrame) -> DataFrame:
+    """Add the `source` host, its ten-minute `period`, and how busy it was then. Reads `flows` twice.
+
+    One probe of a scan looks like any failed connection; what gives it away is its company.
+    `burst_class` is the base-2 logarithm, rounded down, of the source's flows with this protocol
+    and service in the period. It is null for undated flows.
+    """
+    burst = ["source", "period", "proto", "service"]
+    rows = with_hosts(flows).withColumn("period", period_number(F.col("datetime"), _BURST_SECONDS))
+    size_class = doubling_bucket(F.count("*")) - 1
+    sizes = rows.groupBy(*burst).agg(size_class.alias("burst_class")).where("burst_class > 0")
+    alone = F.when(F.col("period").isNotNull(), 0)
+    return lookup(rows, sizes, burst, "left").withColumn("burst_class", F.coalesce("burst_class", alone))

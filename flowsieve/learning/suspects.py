@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.aggregates import sum_if
-from flowsieve.learning.features import with_traits
+from flowsieve.learning.features import with_bursts, with_traits
 from flowsieve.operators.joins import lookup
 from flowsieve.sources.scratch import store
 
-# Ever closer neighbourhoods of a flow: those that agree with it in all of these traits.
-_WIDE = ("proto", "service", "conn_state")
-_NEAR = (*_WIDE, "port_class", "direction")
-_NEAREST = (*_NEAR, "history", "duration_class", "orig_bytes_class", "resp_bytes_class")
+# Ever closer neighbours of a flow: of its kind, with its behaviour, from its source at its time.
+_KIND = ("proto", "service", "conn_state")
+_BEHAVIOUR = (*_KIND, "port_class", "direction", "burst_class")
+_OCCASION = ("source", "period")
 
-# A wider neighbourhood's opinion weighs as much as this many flows of the next closer one.
+# The opinion of wider neighbourhoods weighs as much as this many flows of the next closer one.
 _PRIOR_WEIGHT = 2.0
 
 
@@ -22,27 +21,28 @@ def suspect_labels(flows: DataFrame, min_suspicion: float = 0.8) -> DataFrame:
 
     `suspicion` is the estimated share of similar flows with the opposite label. A flow never votes
     on itself, and a small neighbourhood leans on the next wider one. `n_similar` counts the other
-    flows in the closest neighbourhood, and `n_disagreeing` those of them with the opposite label.
+    flows of its source in the same ten minutes, and `n_disagreeing` those labelled differently.
     """
-    rows = with_traits(flows)
-    groups = voted = store(rows.groupBy(*_NEAREST, "label_binary").count()).rows
-    voted = voted.withColumn("suspicion", F.lit(0.5))
-    for traits in (_WIDE, _NEAR, _NEAREST):
-        votes = groups.groupBy(*traits).agg(
-            sum_if(F.col("label_binary"), F.col("count")).alias("n_attack"),
-            sum_if(~F.col("label_binary"), F.col("count")).alias("n_benign"),
+    described = with_bursts(with_traits(flows))
+    rows = store(described.select("row_id", "uid", "label_binary", *_BEHAVIOUR, *_OCCASION)).rows
+    voted = rows.withColumn("suspicion", F.lit(0.5))
+    for traits in (_KIND, _BEHAVIOUR, _OCCASION):
+        votes = rows.groupBy(*traits).agg(
+            F.count_if("label_binary").alias("n_attack"),
+            F.count_if(~F.col("label_binary")).alias("n_benign"),
         )
-        n_similar = F.col("n_attack") + F.col("n_benign") - 1
-        n_disagreeing = F.when(F.col("label_binary"), F.col("n_benign")).otherwise(F.col("n_attack"))
-        suspicion = (n_disagreeing + _PRIOR_WEIGHT * F.col("suspicion")) / (n_similar + _PRIOR_WEIGHT)
-        voted = (
-            lookup(voted, votes, traits, match_nulls=True)
-            .withColumns({"suspicion": suspicion, "n_similar": n_similar, "n_disagreeing": n_disagreeing})
-            .drop("n_attack", "n_benign")
-        )
-    suspects = voted.where(F.col("suspicion") >= min_suspicion)
+        voted = _weigh_votes(lookup(voted, votes.where("n_attack + n_benign > 1"), traits, "left"))
     return (
-        lookup(rows, suspects, [*_NEAREST, "label_binary"], match_nulls=True)
+        voted.where(F.col("suspicion") >= min_suspicion)
         .select("row_id", "uid", "label_binary", "suspicion", "n_similar", "n_disagreeing")
         .orderBy(F.desc("suspicion"), "row_id")
     )
+
+
+def _weigh_votes(voted: DataFrame) -> DataFrame:
+    opposed = F.when(F.col("label_binary"), F.col("n_benign")).otherwise(F.col("n_attack"))
+    n_disagreeing = F.coalesce(opposed, F.lit(0))
+    n_similar = F.coalesce(F.col("n_attack") + F.col("n_benign") - 1, F.lit(0))
+    suspicion = (n_disagreeing + _PRIOR_WEIGHT * F.col("suspicion")) / (n_similar + _PRIOR_WEIGHT)
+    weighed = {"suspicion": suspicion, "n_similar": n_similar, "n_disagreeing": n_disagreeing}
+    return voted.withColumns(weighed).drop("n_attack", "n_benign")

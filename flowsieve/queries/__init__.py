@@ -11,3 +11,15 @@ Queries that write take an `output_dir`. Without one they write to scratch space
 long as the application. Each `*_sql` module states its neighbour's results in DuckDB SQL, and the
 tests compare the two.
 """
+
+TOPICS = (
+    "cleaning",
+    "duplicates",
+    "reports",
+    "profiles",
+    "audits",
+    "statistics",
+    "traffic",
+    "storage",
+    "learning",
+)

@@ -60,3 +60,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), n_rows=0)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each data folder in turn. The odd tables take the paths of large ones."""
+    if request.param == "odd_dir":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)

@@ -4,13 +4,12 @@ import importlib
 
 import pytest
 
+from flowsieve.queries import TOPICS
 from tests.support.compare import assert_matches_sql
 
-TOPICS = "cleaning duplicates reports profiles audits statistics traffic storage".split()
-
 
 def queries_with_sql():
-    for topic in TOPICS:
+    for topic in sorted(set(TOPICS) - {"learning"}):
         queries = importlib.import_module(f"flowsieve.queries.{topic}")
         statements = importlib.import_module(f"flowsieve.queries.{topic}_sql")
         for name, query in vars(queries).items():
@@ -18,16 +17,6 @@ def queries_with_sql():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-
-
-def test_on_a_realistic_delivery(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
-
-
-def test_on_odd_rows_by_the_paths_for_large_tables(spark, odd_dir, as_if_large, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
-
-
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+def test_query_matches_its_sql(spark, data_dir, query, sql):
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
