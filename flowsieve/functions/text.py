@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Unicode white space, which ends at U+3000: as characters, and as a pattern for any run of it.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-PADDING = r"[\t-\r\x1c-\x20\x85\xa0  -     　]*+"
+PADDING = r"[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]*+"
 
 # Whole cells that stand for a missing value.
 MISSING_TOKENS = ("", "None")

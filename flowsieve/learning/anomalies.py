@@ -54,8 +54,8 @@ def _score_patterns(profile: DataFrame, patterns: DataFrame) -> DataFrame:
     n_all = F.lit(kinds.figures["n_all"] or 0)
 
     patterns = lookup(patterns, kinds, _KIND, "left").withColumn("pattern", F.struct(*_PATTERN))
-    traits = text_cells(patterns, _TRAITS, keep=[*_KIND, "pattern", "n_kind"]).dropna(subset="value")
-    traits = lookup(traits, counts, [*_KIND, "column_name", "value"], "left")
+    traits = text_cells(patterns, _TRAITS, keep=[*_KIND, "pattern", "n_kind"])
+    traits = lookup(traits.dropna(subset="value"), counts, [*_KIND, "column_name", "value"], "left")
 
     # In a kind of traffic that was never seen, every trait is as surprising as it can be.
     surprise = _bits(F.col("n"), F.coalesce("n_kind", n_all))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import column
 from flowsieve.learning.features import numeric_features
-from flowsieve.operators.frequencies import value_counts, with_position
+from flowsieve.operators.frequencies import leading_rows, value_counts
 from flowsieve.plans.labels import NO_LABEL
 from flowsieve.schema import CATEGORIES
 
@@ -112,6 +112,7 @@ def _features() -> dict[str, Column]:
 
 
 def _vocabulary(flows: DataFrame, names: list[str]) -> dict[str, list[str]]:
-    ranked = with_position(value_counts(flows, names), ["column_name"], F.desc("n"), "value")
-    frequent = ranked.where(F.col("position") <= _VOCABULARY_SIZE).collect()
-    return {name: sorted(row.value for row in frequent if row.column_name == name) for name in names}
+    counts = value_counts(flows, names)
+    frequent = leading_rows(counts, ["column_name"], _VOCABULARY_SIZE, F.desc("n"), "value")
+    rows = frequent.collect()
+    return {name: sorted(row.value for row in rows if row.column_name == name) for name in names}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.aggregates import sum_if
 from flowsieve.functions.columns import column
-from flowsieve.operators.ordered import with_blocks, with_preceding
+from flowsieve.operators.ordered import with_preceding
 from flowsieve.operators.reshape import cells
 from flowsieve.sources.scratch import store
 
@@ -18,17 +18,17 @@ def binary_quality(scored: DataFrame, label: str, score: str, threshold: float =
             F.count_if(~column(label)).alias("negatives"),
         )
     )
-    blocked = with_blocks(counts.rows, "score", counts.n_rows)
-    ranked = with_preceding(blocked, [], "score", F.sum, {"negatives_below": "negatives"}).fillna(0)
+    ranked = with_preceding(counts, [], "score", F.sum, {"negatives_below": "negatives"}).fillna(0)
     positives, negatives = F.col("positives"), F.col("negatives")
     is_flagged = F.col("score") >= threshold
     pairs_won = F.sum(positives * (F.col("negatives_below") + negatives / 2))
+    n_pairs = F.sum(positives).cast("double") * F.sum(negatives)
     return ranked.agg(
         sum_if(is_flagged, positives).alias("true_positives"),
         sum_if(is_flagged, negatives).alias("false_positives"),
         sum_if(~is_flagged, positives).alias("false_negatives"),
         sum_if(~is_flagged, negatives).alias("true_negatives"),
-        F.try_divide(pairs_won, F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
+        F.try_divide(pairs_won, n_pairs).alias("roc_auc"),
     )
 
 

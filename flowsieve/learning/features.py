@@ -52,15 +52,16 @@ def with_traits(flows: DataFrame) -> DataFrame:
 
 
 def with_bursts(flows: DataFrame) -> DataFrame:
-    """Add the `source` host, its ten-minute `period`, and how busy it was then. Reads `flows` twice.
+    """Add the `source` host, its ten-minute `period`, and how busy it was then.
 
     One probe of a scan looks like any failed connection; what gives it away is its company.
     `burst_class` is the base-2 logarithm, rounded down, of the source's flows with this protocol
-    and service in the period. It is null for undated flows.
+    and service in the period. It is null for undated flows. The flows are read twice.
     """
     burst = ["source", "period", "proto", "service"]
     rows = with_hosts(flows).withColumn("period", period_number(F.col("datetime"), _BURST_SECONDS))
     size_class = doubling_bucket(F.count("*")) - 1
     sizes = rows.groupBy(*burst).agg(size_class.alias("burst_class")).where("burst_class > 0")
     alone = F.when(F.col("period").isNotNull(), 0)
-    return lookup(rows, sizes, burst, "left").withColumn("burst_class", F.coalesce("burst_class", alone))
+    sized = lookup(rows, sizes, burst, "left")
+    return sized.withColumn("burst_class", F.coalesce("burst_class", alone))

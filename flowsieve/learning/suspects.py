@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.learning.features import with_bursts, with_traits
 from flowsieve.operators.joins import lookup
+from flowsieve.operators.ordered import numbered
 from flowsieve.sources.scratch import store
 
 # Ever closer neighbours of a flow: of its kind, with its behaviour, from its source at its time.
@@ -17,7 +18,7 @@ _PRIOR_WEIGHT = 2.0
 
 
 def suspect_labels(flows: DataFrame, min_suspicion: float = 0.8) -> DataFrame:
-    """The flows whose label is unlikely given similar flows, most suspicious first.
+    """The flows whose label is unlikely given similar flows; `position` 1 is the least likely.
 
     `suspicion` is the estimated share of similar flows with the opposite label. A flow never votes
     on itself, and a small neighbourhood leans on the next wider one. `n_similar` counts the other
@@ -32,11 +33,10 @@ def suspect_labels(flows: DataFrame, min_suspicion: float = 0.8) -> DataFrame:
             F.count_if(~F.col("label_binary")).alias("n_benign"),
         )
         voted = _weigh_votes(lookup(voted, votes.where("n_attack + n_benign > 1"), traits, "left"))
-    return (
-        voted.where(F.col("suspicion") >= min_suspicion)
-        .select("row_id", "uid", "label_binary", "suspicion", "n_similar", "n_disagreeing")
-        .orderBy(F.desc("suspicion"), "row_id")
+    suspects = voted.where(F.col("suspicion") >= min_suspicion).select(
+        "row_id", "uid", "label_binary", "suspicion", "n_similar", "n_disagreeing"
     )
+    return numbered(store(suspects), [], -F.col("suspicion"), "row_id")
 
 
 def _weigh_votes(voted: DataFrame) -> DataFrame:

@@ -91,7 +91,9 @@ def standardize_text(
     return map_columns(map_columns(df, lower_case, strip_lower), upper_case, strip_upper)
 
 
-def normalize_label(df: DataFrame, name: str, attack_words: Sequence[str] = ATTACK_WORDS) -> DataFrame:
+def normalize_label(
+    df: DataFrame, name: str, attack_words: Sequence[str] = ATTACK_WORDS
+) -> DataFrame:
     """Replace a free-text label by an attack flag that is never null."""
     return map_columns(as_text(df, present(df, [name])), [name], is_attack, tuple(attack_words))
 

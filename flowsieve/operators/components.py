@@ -26,8 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = store(_simple(edges.toDF("a", "b")))
     merges: list[Stored] = []
     while not merges or remaining.n_rows > task_rows(edges.sparkSession):
-        merges.append(store(_choose_leaders(remaining.rows, seed=len(merges))))
-        remaining = store(_simple(_renamed(_renamed(remaining.rows, "a", merges[-1]), "b", merges[-1])))
+        leaders = store(_choose_leaders(remaining.rows, seed=len(merges)))
+        remaining = store(_simple(_renamed(_renamed(remaining.rows, "a", leaders), "b", leaders)))
+        merges.append(leaders)
 
     components = _solve_remainder(remaining.rows) if remaining.n_rows else merges.pop().rows
     for leaders in reversed(merges):

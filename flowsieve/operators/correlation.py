@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.columns import all_of, applied, column
 from flowsieve.functions.numbers import is_finite
 from flowsieve.operators.joins import lookup
-from flowsieve.operators.ordered import with_blocks, with_preceding
+from flowsieve.operators.ordered import with_preceding
 from flowsieve.operators.reshape import cells
 from flowsieve.sources.scratch import Stored, store
 
@@ -39,7 +39,7 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
             rows = lookup(rows, Stored(own, facts.n_distinct, size), [name])
             scaled[f"pearson_{index}"] = (column(name) - facts.mean) / facts.scale
             scaled[f"spearman_{index}"] = F.col(f"_rank_{index}") - (facts.n + 1) / 2
-    return _from_products(rows.select(*(value.alias(slot) for slot, value in scaled.items())), names)
+    return _from_products(rows.withColumns(scaled), names)
 
 
 def _slots(n_columns: int) -> list[str]:
@@ -47,8 +47,7 @@ def _slots(n_columns: int) -> list[str]:
 
 
 def _average_ranks(counts: Stored) -> DataFrame:
-    blocked = with_blocks(counts.rows, "value", counts.n_rows)
-    ranked = with_preceding(blocked, ["column_name"], "value", F.sum, {"n_below": "n"})
+    ranked = with_preceding(counts, ["column_name"], "value", F.sum, {"n_below": "n"})
     rank = F.coalesce("n_below", F.lit(0)) + (F.col("n") + 1) / 2
     return store(ranked.select("column_name", "value", rank.alias("rank"))).rows
 

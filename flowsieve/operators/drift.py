@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.aggregates import sum_or_zero
-from flowsieve.operators.ordered import with_blocks, with_preceding
+from flowsieve.operators.ordered import with_preceding
 from flowsieve.operators.reshape import text_cells, with_every_column
 from flowsieve.operators.statistics import numeric_cells
 from flowsieve.sources.scratch import Stored, store
@@ -26,9 +26,9 @@ def total_variation(old: DataFrame, new: DataFrame, names: Sequence[str]) -> Dat
 def kolmogorov_smirnov(old: DataFrame, new: DataFrame, names: Sequence[str]) -> DataFrame:
     """For finite numbers: the largest difference between the tables' shares below a threshold."""
     counts = _paired_counts(numeric_cells(old, names), numeric_cells(new, names))
-    blocked = with_blocks(counts.rows, "value", counts.n_rows)
-    below = with_preceding(blocked, ["column_name"], "value", F.sum, {"old": "n_old", "new": "n_new"})
-    return _distances(counts.rows, below.select("column_name", "old", "new").fillna(0), names, F.max)
+    amounts = {"old": "n_old", "new": "n_new"}
+    below = with_preceding(counts, ["column_name"], "value", F.sum, amounts)
+    return _distances(counts.rows, below.select("column_name", *amounts).fillna(0), names, F.max)
 
 
 def _paired_counts(old_cells: DataFrame, new_cells: DataFrame) -> Stored:
@@ -45,7 +45,7 @@ def _paired_counts(old_cells: DataFrame, new_cells: DataFrame) -> Stored:
 def _distances(
     counts: DataFrame, amounts: DataFrame, names: Sequence[str], measure: Callable[[Column], Column]
 ) -> DataFrame:
-    """Apply `measure` to the gaps between `old` and `new` amounts, taken as shares of each table."""
+    """Apply `measure` to the gaps between `old` and `new` amounts, as shares of each table."""
     # One row per named column, so it is safe to broadcast.
     totals = (
         with_every_column(counts, names)

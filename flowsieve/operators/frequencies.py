@@ -17,12 +17,10 @@ def value_counts(df: DataFrame, names: Sequence[str], keep_nulls: bool = False)
     return values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
 
 
-def with_position(df: DataFrame, by: Sequence[str], *order: Column | str) -> DataFrame:
-    """Number each group's rows from 1, as `position`.
-
-    Followed by a filter on the position, each task passes on only its own leading rows.
-    """
-    return df.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+def leading_rows(df: DataFrame, by: Sequence[str], k: int, *order: Column | str) -> DataFrame:
+    """Each group's first `k` rows, with their `position`. No task shuffles more than that."""
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return df.withColumn("position", position).where(F.col("position") <= k)
 
 
 def top_counts(counts: DataFrame, by: str, count: str, ties: Sequence[str], k: int) -> DataFrame:
@@ -30,12 +28,18 @@ def top_counts(counts: DataFrame, by: str, count: str, ties: Sequence[str], k: i
 
     Equal counts are ordered by the `ties` columns. The group column must not be null.
     """
-    top = with_position(counts, [by], F.desc(count), *ties).where(F.col("position") <= k)
-    return top.join(counts.groupBy(by).agg(F.sum(count).alias("total")), by)
+    totals = counts.groupBy(by).agg(F.sum(count).alias("total"))
+    return leading_rows(counts, [by], k, F.desc(count), *ties).join(totals, by)
 
 
 def first_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
-    """The first `n` rows in the given order, numbered by `position`."""
+    """The first `n` rows in the given order, numbered by `position`.
+
+    Only the first order column is read in full. That gives a bound by which the scan of all other
+    columns can skip nearly every file.
+    """
     order = list(map(column, order_by))
-    numbered = with_position(df.orderBy(*order).limit(n), [], *order)
-    return numbered.select("position", *map(column, df.columns))
+    leading = df.select(order[0]).orderBy(order[0]).limit(n)
+    (bound,) = leading.agg(F.max(order[0])).first()
+    near_the_top = df.where(order[0].isNull() | (order[0] <= bound))
+    return leading_rows(near_the_top, [], n, *order).select("position", *map(column, df.columns))

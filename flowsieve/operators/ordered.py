@@ -1,48 +1,31 @@
-"""Running totals over ordered groups that are too large for one window partition.
+"""Running totals over ordered groups of any size.
 
-A group is cut into consecutive blocks. Each block is summarised, a window over the summaries tells
-every block what came before it, and a window within each block does the rest.
+A window gives each group to one task, which is fine only for a table that was measured to be small.
+A larger one is cut into consecutive blocks. Each block is summarised, a window over the summaries
+tells every block what came before it, and a window within each block does the rest.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from flowsieve.functions.columns import column
 from flowsieve.operators.reshape import union_all
 from flowsieve.session import task_rows
+from flowsieve.sources.scratch import Stored, store
 
-BLOCK = "_block"
+_EARLIER = (Window.unboundedPreceding, -1)
 
-# Beyond this number of blocks, the blocks grow instead. It bounds the list of their borders.
+# Beyond this number, blocks grow instead. It bounds their borders and the window over them.
 _MAX_BLOCKS = 100_000
 
 
-def with_blocks(df: DataFrame, order_by: str, n_rows: int) -> DataFrame:
-    """Add `BLOCK`, which never falls as the numeric column `order_by` rises.
-
-    The borders come from a sample of the table's `n_rows` rows. They only decide how evenly the
-    work is shared, never a result.
-    """
-    block_rows = max(task_rows(df.sparkSession), n_rows / _MAX_BLOCKS)
-    positioned = df.withColumn("_position", column(order_by).cast("double") + 0.0)
-    borders = set()
-    if n_rows > block_rows:
-        sample = positioned.select("_position").sample(1 / block_rows, seed=0).dropna().collect()
-        borders = {border for (border,) in sample if math.isfinite(border)}
-    if not borders:
-        return df.withColumn(BLOCK, F.lit(0.0))
-    cutter = Bucketizer(
-        splits=[-math.inf, *sorted(borders), math.inf], inputCol="_position", outputCol=BLOCK
-    )
-    return cutter.transform(positioned).drop("_position").withMetadata(BLOCK, {})
-
-
 def with_preceding(
-    blocked: DataFrame,
+    table: Stored,
     by: Sequence[str],
     order_by: str,
     combine: Callable[[Column], Column],
@@ -50,27 +33,62 @@ def with_preceding(
 ) -> DataFrame:
     """Add, for each `output: input`, the aggregate of `input` over the group's earlier rows.
 
-    `blocked` has a `BLOCK` column that follows `order_by`, and is read twice. `combine` must be
-    able to merge its own results, as `F.sum` and `F.max` can. A group's first row gets null.
+    `combine` must be able to merge its own results, as `F.sum` and `F.max` can. Nulls sort first,
+    and a group's first row gets null.
     """
     group = list(map(column, by))
-    inputs = sorted(set(outputs.values()))
-    earlier = (Window.unboundedPreceding, -1)
 
-    summaries = blocked.groupBy(*group, BLOCK).agg(
-        *(combine(column(name)).alias(name) for name in inputs)
-    )
-    earlier_blocks = Window.partitionBy(*group).orderBy(BLOCK).rowsBetween(*earlier)
-    carried = summaries.withColumns(
-        {name: combine(column(name)).over(earlier_blocks) for name in inputs}
-    )
+    def combined(window: WindowSpec, names: Mapping[str, str]) -> dict[str, Column]:
+        earlier = window.rowsBetween(*_EARLIER)
+        return {name: combine(column(source)).over(earlier) for name, source in names.items()}
 
-    # What a block inherits enters its window as an extra first row, which saves a join.
-    rows = union_all([blocked.withColumn("_is_row", F.lit(True)), carried])
-    earlier_rows = (
-        Window.partitionBy(*group, BLOCK)
-        .orderBy(F.asc_nulls_first("_is_row"), column(order_by))
-        .rowsBetween(*earlier)
+    if table.n_rows <= task_rows(table.rows.sparkSession):
+        in_group = Window.partitionBy(*group).orderBy(column(order_by))
+        return table.rows.withColumns(combined(in_group, outputs))
+
+    blocked, inputs = _with_blocks(table, order_by), {name: name for name in outputs.values()}
+    inherited = (
+        blocked.groupBy(*group, "_block")
+        .agg(*(combine(column(name)).alias(name) for name in inputs))
+        .withColumns(combined(Window.partitionBy(*group).orderBy("_block"), inputs))
     )
-    totals = {name: combine(column(source)).over(earlier_rows) for name, source in outputs.items()}
-    return rows.withColumns(totals).where("_is_row").drop("_is_row", BLOCK)
+    # What a block inherits enters its window as an extra first row, which saves a join.
+    rows = union_all([blocked.withColumn("_is_row", F.lit(True)), inherited])
+    in_block = Window.partitionBy(*group, "_block").orderBy("_is_row", column(order_by))
+    return rows.withColumns(combined(in_block, outputs)).where("_is_row").drop("_is_row", "_block")
+
+
+def numbered(table: Stored, by: Sequence[str], *ascending: Column | str) -> DataFrame:
+    """Number all rows of each group from 1, as `position`."""
+    rows = table.rows.withColumns({"_order": F.struct(*ascending), "_one": F.lit(1)})
+    counted = with_preceding(table.narrowed(rows), by, "_order", F.sum, {"position": "_one"})
+    position = F.coalesce("position", F.lit(0)) + 1
+    return counted.withColumn("position", position).drop("_order", "_one")
+
+
+def with_bins(df: DataFrame, name: str, number: str, n_rows: int, n_bins: float) -> DataFrame:
+    """Add `name`: one of about `n_bins` equally full bins, which never falls as `number` rises.
+
+    The borders are drawn from the table's `n_rows` rows. They decide only how evenly work is
+    shared, never a result.
+    """
+    placed = df.withColumn("_place", column(number).cast("double") + 0.0)
+    borders = set()
+    if n_bins > 1:
+        drawn = placed.select("_place").sample(n_bins / n_rows, seed=0).dropna().collect()
+        borders = {border for (border,) in drawn if math.isfinite(border)}
+    if not borders:
+        return df.withColumn(name, F.lit(0.0))
+    splits = [-math.inf, *sorted(borders), math.inf]
+    cutter = Bucketizer(splits=splits, inputCol="_place", outputCol=name, handleInvalid="keep")
+    return cutter.transform(placed).drop("_place").withMetadata(name, {})
+
+
+def _with_blocks(table: Stored, order_by: str) -> DataFrame:
+    """Numbers find their block by comparison with the borders; other values need a shuffle."""
+    rows = table.rows
+    n_blocks = min(math.ceil(table.n_rows / task_rows(rows.sparkSession)) * 2, _MAX_BLOCKS)
+    if isinstance(rows.schema[order_by].dataType, NumericType):
+        return with_bins(rows, "_block", order_by, table.n_rows, min(n_blocks, table.n_rows))
+    ranges = rows.repartitionByRange(n_blocks, column(order_by))
+    return store(ranges.withColumn("_block", F.spark_partition_id())).rows

@@ -58,13 +58,14 @@ def type_evidence(df: DataFrame, names: Sequence[str]) -> DataFrame:
     The narrowest of `bigint`, `double` and `boolean` wins; a column without values is `double`.
     """
     value = F.col("value")
+    has_boolean_length = F.octet_length(value).between(len("true"), len("false"))
     tested = cells(df, names).withColumn("is_number", is_number(value))
     counts = tested.groupBy("column_name").agg(
         F.count("*").alias("n_rows"),
         F.count_if(value.isNull()).alias("n_missing"),
         F.count(F.when(F.col("is_number"), parse_integer(value))).alias("n_integer"),
         F.count_if("is_number").alias("n_number"),
-        F.count(F.when(F.octet_length(value).between(4, 5), parse_boolean(value))).alias("n_boolean"),
+        F.count(F.when(has_boolean_length, parse_boolean(value))).alias("n_boolean"),
     )
     figures = counts.columns[1:]
     n_values = F.col("n_rows") - F.col("n_missing")

@@ -77,8 +77,8 @@ def _settle(offers: DataFrame, reached: Stored | None = None) -> tuple[Stored, S
 
 def _still_useful(edges: DataFrame, reached: Stored) -> DataFrame:
     arrivals = reached.narrowed(reached.rows.select(F.col("node").alias("target"), "arrival"))
-    known = lookup(edges, arrivals, ["target"], "left")
-    return known.where(F.col("arrival").isNull() | (F.col("time") < F.col("arrival"))).drop("arrival")
+    could_improve = F.col("arrival").isNull() | (F.col("time") < F.col("arrival"))
+    return lookup(edges, arrivals, ["target"], "left").where(could_improve).drop("arrival")
 
 
 def _finish_remainder(edges: DataFrame, frontier: Stored, hops_so_far: int) -> DataFrame:
@@ -106,5 +106,5 @@ def _finish_remainder(edges: DataFrame, frontier: Stored, hops_so_far: int) -> D
 
     schema = _offers(edges, hops_so_far).schema
     arrow_schema = to_arrow_schema(schema)
-    in_time_order = lookup(edges, frontier, ["node"], "left").coalesce(1).sortWithinPartitions("time")
-    return in_time_order.mapInArrow(finish, schema)
+    remainder = lookup(edges, frontier, ["node"], "left").repartition(1)
+    return remainder.sortWithinPartitions("time").mapInArrow(finish, schema)

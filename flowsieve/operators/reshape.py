@@ -71,7 +71,9 @@ def with_every_column(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     return union_all([counts, counts.sparkSession.range(0, 1, 1, 1).select(listed)])
 
 
-def per_column(df: DataFrame, names: Sequence[str], summary: Callable[[Column], Column]) -> DataFrame:
+def per_column(
+    df: DataFrame, names: Sequence[str], summary: Callable[[Column], Column]
+) -> DataFrame:
     """One row per named column, from one pass over the table.
 
     `summary` maps a column to a struct of aggregates, whose fields follow `column_name`.

@@ -20,7 +20,9 @@ from flowsieve.operators.reshape import union_all
 from flowsieve.session import task_rows
 from flowsieve.sources.scratch import Stored, store
 
-_FIGURES = "n_rows long, n_kept long, n_rounds int, min_kept double, max_kept double, mean_log double"
+_FIGURES = (
+    "n_rows long, n_kept long, n_rounds int, min_kept double, max_kept double, mean_log double"
+)
 
 
 def trim_outliers(df: DataFrame, name: str, by: str, deviations: float = 3.0) -> DataFrame:
@@ -61,7 +63,8 @@ def _trim_within_tasks(counts: DataFrame, deviations: float) -> DataFrame:
                 break
             values, weights, n_passes = values[kept], weights[kept], n_passes + 1
         mean = np.average(np.log(values), weights=weights)
-        return pd.DataFrame([(*key, n_rows, weights.sum(), n_passes, values.min(), values.max(), mean)])
+        figures = (n_rows, weights.sum(), n_passes, values.min(), values.max(), mean)
+        return pd.DataFrame([key + figures])
 
     schema = StructType([counts.schema["key"], *StructType.fromDDL(_FIGURES)])
     return counts.groupBy("key").applyInPandas(trim, schema)

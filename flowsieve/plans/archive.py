@@ -97,7 +97,7 @@ class Archive:
 
     def _part(self, origin: str) -> str:
         if not re.fullmatch(r"[\w.-]+", origin, re.ASCII):
-            raise ValueError(f"an origin may hold letters, digits, '_', '.' and '-' only: {origin!r}")
+            raise ValueError(f"an origin may hold only letters, digits and _.-, not {origin!r}")
         return f"{self._table_dir}/origin={origin}"
 
 
@@ -119,7 +119,9 @@ def with_label_updates(flows: DataFrame, updates: DataFrame) -> DataFrame:
     if "update_id" not in flows.columns:
         flows = conform(flows, StructType([*flows.schema, *_VERSION]))
     is_newer = F.struct("new_changed_at", "new_update_id") > F.struct("changed_at", "update_id")
-    changes = {name: F.when(is_newer, F.col(f"new_{name}")).otherwise(F.col(name)) for name in replaced}
+    changes = {
+        name: F.when(is_newer, F.col(f"new_{name}")).otherwise(F.col(name)) for name in replaced
+    }
     return conform(lookup(flows, latest, ["uid"], "left").withColumns(changes), flows.schema)
 
 

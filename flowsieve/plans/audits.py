@@ -15,7 +15,7 @@ from flowsieve.operators.dedup import repeated_keys
 from flowsieve.operators.frequencies import top_counts, value_counts
 from flowsieve.operators.joins import lookup
 from flowsieve.operators.profiling import null_counts
-from flowsieve.operators.reshape import cells, present, union_all
+from flowsieve.operators.reshape import cells, per_column, present, union_all
 from flowsieve.plans.cleaning import (
     ADDRESS,
     DUPLICATE,
@@ -35,6 +35,8 @@ from flowsieve.schema import ADDRESSES, PORTS
 # Unix times beyond this are taken for another unit, such as milliseconds.
 _LATEST_UNIX_TIME = 1e11
 
+_ROW_STAGES = ("n_raw", "n_typed", "n_filled")
+
 
 def rejected_rows(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> DataFrame:
     """Every row that cleaning removes, as delivered, with the reason.
@@ -45,13 +47,13 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> DataFram
     (row_id,) = rules.order_by
     cleaning = FlowCleaning(_with_raw_copy(raw, raw.columns), rules.carrying("_raw"))
     validation, key = cleaning.validation, cleaning.key
-    rows = validation.judge(fill_missing(cleaning.typed, rules.fillers))
+    rows = validation.with_fault(fill_missing(cleaning.typed, rules.fillers))
     winners = repeated_keys(cleaning.filled, key.columns, row_id, "first_row_id")
 
     is_repeat = has_values(rules.required) & (F.col("first_row_id") < column(row_id))
     stage = F.when(is_repeat, DUPLICATE).otherwise(validation.failed_stage)
     failed_column = F.when(is_repeat, key.name).otherwise(validation.failed_column)
-    blamable = list(dict.fromkeys([*key.columns, *(check.column_name for check in validation.checks)]))
+    blamable = sorted({*key.columns, *(check.column_name for check in validation.checks)})
     raw_values = F.map_from_arrays(
         F.lit(blamable), F.array(*(F.col("_raw")[name].cast("string") for name in blamable))
     )
@@ -83,7 +85,7 @@ def rule_violation_overlap(raw: DataFrame) -> DataFrame:
     firsts = repeated_keys(rows, ["uid"], "row_id", "first_of_uid")
     return (
         lookup(rows.withColumns(flags), firsts, ["uid"], "left")
-        .withColumn("repeated_uid", F.coalesce(F.col("first_of_uid") < F.col("row_id"), F.lit(False)))
+        .withColumn("repeated_uid", F.coalesce("first_of_uid", "row_id") < F.col("row_id"))
         .groupBy("missing_required", "repeated_uid", "bad_address", "bad_port", "negative_counter")
         .agg(F.count("*").alias("n"), F.min("row_id").alias("first_row_id"))
     )
@@ -120,23 +122,27 @@ def file_scorecard(cleaning: FlowCleaning, file: str = "source_file") -> DataFra
     )
 
 
-def null_counts_by_stage(cleaning: FlowCleaning) -> DataFrame:
+def null_counts_by_stage(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> DataFrame:
     """Per column, and for all together as `*`: its nulls as loaded, typed, filled and cleaned."""
-    stages = {
-        "n_raw": cleaning.raw,
-        "n_typed": cleaning.typed,
-        "n_filled": cleaning.filled,
-        "n_clean": cleaning.cleaned,
-    }
-    counts = union_all(
-        null_counts(rows, cleaning.columns).withColumnRenamed("n_null", name)
-        for name, rows in stages.items()
+    names = rules.data_columns(raw.columns)
+    cleaning = FlowCleaning(_with_raw_copy(raw, names), rules.carrying("_raw"))
+
+    # The first three stages work row by row, so one pass can count them side by side.
+    typed = cleaning.typed.withColumns(
+        {"_typed": F.struct(*map(column, names)), "_is_complete": has_values(rules.required)}
     )
-    totals = counts.rollup("column_name").agg(*(F.sum(name).alias(name) for name in stages))
-    return totals.fillna({"column_name": "*"})
+    flags = fill_missing(typed, rules.fillers).select(
+        *(applied(_null_flags, name, name) for name in names)
+    )
+    in_the_end = null_counts(cleaning.cleaned, names).withColumnRenamed("n_null", "n_clean")
+    counts = union_all([per_column(flags, names, _count_flags), in_the_end])
+    sums = (F.sum(stage).alias(stage) for stage in (*_ROW_STAGES, "n_clean"))
+    return counts.rollup("column_name").agg(*sums).fillna({"column_name": "*"})
 
 
-def conversion_losses(raw: DataFrame, rules: CleaningRules = FLOW_RULES, top: int = 10) -> DataFrame:
+def conversion_losses(
+    raw: DataFrame, rules: CleaningRules = FLOW_RULES, top: int = 10
+) -> DataFrame:
     """Per parsed column: the most frequent values that parsing turns into null, and `n_lost`."""
     names = present(raw, (*rules.timestamps, *rules.numbers, *rules.booleans))
     given = without_placeholders(raw.select(*map(column, names)), rules)
@@ -176,7 +182,8 @@ def clock_disagreement(raw: DataFrame, tolerance_seconds: int = 1) -> DataFrame:
     A usual offset of whole hours points to an export that wrote local time as UTC.
     """
     ts, offset, n = F.col("ts"), F.col("offset"), F.col("n")
-    seconds_apart = F.when(ts.between(0, _LATEST_UNIX_TIME), F.unix_seconds("datetime") - F.floor(ts))
+    is_unix_time = ts.between(0, _LATEST_UNIX_TIME)
+    seconds_apart = F.when(is_unix_time, F.unix_seconds("datetime") - F.floor(ts))
     is_off = F.abs(offset) > tolerance_seconds
     return (
         convert_types(raw.select("source_file", "datetime", "ts"))
@@ -217,6 +224,16 @@ def canonical_addresses(raw: DataFrame) -> DataFrame:
     )
 
 
+def _null_flags(filled: Column, name: str) -> Column:
+    """Whether a cell is null in each of the `_ROW_STAGES`."""
+    before = (F.col(stage)[name].isNull() for stage in ("_raw", "_typed"))
+    return F.array(*before, F.col("_is_complete") & filled.isNull()).alias(name)
+
+
+def _count_flags(flags: Column) -> Column:
+    return F.struct(*(F.count_if(flags[n]).alias(stage) for n, stage in enumerate(_ROW_STAGES)))
+
+
 def _with_raw_copy(raw: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the struct `_raw`, in which the named columns pass through cleaning unchanged."""
     return raw.withColumn("_raw", F.struct(*map(column, names)))

@@ -12,6 +12,7 @@ The order of the stages decides the result:
 Stage 4 is the only shuffle.
 """
 
+from copy import copy
 from functools import cached_property
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from flowsieve.operators import cleaning
 from flowsieve.operators.dedup import DedupKey, choose_dedup_key, keep_first
 from flowsieve.operators.reshape import present
 from flowsieve.rules import FLOW_RULES, CleaningRules
+from flowsieve.sources.scratch import store
 
 # The stages that remove rows, in order.
 REQUIRED, DUPLICATE, ADDRESS, RANGE = STAGES = ("required", "duplicate", "address", "range")
@@ -87,19 +89,19 @@ class Validation:
             ),
         ]
 
-    def judge(self, filled: DataFrame) -> DataFrame:
+    def with_fault(self, filled: DataFrame) -> DataFrame:
         """Add `FAULT` to typed and filled rows."""
         failures = (F.when(~check.passes, number) for number, check in enumerate(self.checks))
         return filled.withColumn(FAULT, F.coalesce(*failures, F.lit(None).cast("int")))
 
     @property
     def failed_stage(self) -> Column:
-        """The stage that a judged row fails, or null."""
+        """The stage that a checked row fails, or null."""
         return F.get(F.lit([check.stage for check in self.checks]), FAULT)
 
     @property
     def failed_column(self) -> Column:
-        """The name of the column that a judged row fails on, or null."""
+        """The name of the column that a checked row fails on, or null."""
         return F.get(F.lit([check.column_name for check in self.checks]), FAULT)
 
 
@@ -150,18 +152,26 @@ class FlowCleaning:
     @cached_property
     def deduplicated(self) -> DataFrame:
         """The first row of each key, valid or not, with its `FAULT`."""
-        return keep_first(self.validation.judge(self.filled), self.key.columns, self.rules.order_by)
+        checked = self.validation.with_fault(self.filled)
+        return keep_first(checked, self.key.columns, self.rules.order_by)
 
     @property
     def valid(self) -> DataFrame:
         """The surviving rows, with text and labels still as delivered."""
         return self.deduplicated.where(F.col(FAULT).isNull()).drop(FAULT)
 
-    @cached_property
+    @property
     def cleaned(self) -> DataFrame:
         """The surviving rows in their final form, constant columns included."""
         return standardize(self.valid, self.rules)
 
+    def stored(self) -> "FlowCleaning":
+        """Parse and shuffle now, once: in the result, all later stages read a scratch table."""
+        rows = store(self.deduplicated).rows
+        resumed = copy(self)
+        resumed.deduplicated = rows
+        return resumed
+
 
 def clean_flows(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> DataFrame:
     """Type, fill, deduplicate, validate and standardize a raw flow table."""

@@ -1,4 +1,4 @@
-"""Repeated records of a connection: other ways to resolve them, and what keeping the first costs."""
+"""Repeated records: other ways to resolve them, and what keeping the first costs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +35,9 @@ def conflicting_records(raw: DataFrame) -> DataFrame:
 
 
 def lost_connections(cleaning: FlowCleaning) -> DataFrame:
-    """The uids that cleaning loses because their first record is invalid while a later one is not."""
+    """The uids that cleaning loses: their first record is invalid, though a later one is not."""
     is_valid = F.col(FAULT).isNull()
-    records = cleaning.validation.judge(cleaning.filled.where(F.col("uid").isNotNull()))
+    records = cleaning.validation.with_fault(cleaning.filled.where(F.col("uid").isNotNull()))
     connections = records.groupBy("uid").agg(
         F.min("row_id").alias("first_row_id"),
         F.min_by(FAULT, "row_id").alias(FAULT),

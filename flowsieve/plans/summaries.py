@@ -22,7 +22,7 @@ def write_daily_pairs(flows: DataFrame, folder: str) -> DataFrame:
 
 
 def trailing_pairs(daily_pairs: DataFrame, n_days: int = 7) -> DataFrame:
-    """Per stored day: the estimated distinct pairs of that day, and of the `n_days` ending on it."""
+    """Per stored day: the estimated distinct pairs of it, and of the `n_days` ending on it."""
     lag = F.col("lag")
     return (
         daily_pairs.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(n_days - 1))))

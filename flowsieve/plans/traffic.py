@@ -14,7 +14,7 @@ from flowsieve.functions.times import (
     period_number,
 )
 from flowsieve.operators.drift import kolmogorov_smirnov, total_variation
-from flowsieve.operators.ordered import with_blocks, with_preceding
+from flowsieve.operators.ordered import with_preceding
 from flowsieve.operators.reshape import union_all
 from flowsieve.schema import MEASURES
 from flowsieve.sources.scratch import store
@@ -45,7 +45,7 @@ def protocol_attack_summary(flows: DataFrame) -> DataFrame:
 
 
 def hourly_traffic(flows: DataFrame) -> DataFrame:
-    """Flows, attacks, bytes and the trailing 24-hour total, for every hour of each day with flows."""
+    """Flows, attacks, bytes and the trailing 24-hour total, for each hour of days with flows."""
     n_bytes = finite_or_zero(F.col("orig_bytes")) + finite_or_zero(F.col("resp_bytes"))
     busy_hours = (
         flows.where(F.col("datetime").isNotNull())
@@ -82,10 +82,9 @@ def capture_gaps(flows: DataFrame, longer_than_seconds: int = 600) -> DataFrame:
         .groupBy(period_number(F.col("datetime"), longer_than_seconds).alias("period"))
         .agg(F.min("datetime").alias("gap_end"), F.max("datetime").alias("last_seen"))
     )
-    blocked = with_blocks(periods.rows, "period", periods.n_rows)
     start, end = F.col("gap_start"), F.col("gap_end")
     return (
-        with_preceding(blocked, [], "period", F.max, {"gap_start": "last_seen"})
+        with_preceding(periods, [], "period", F.max, {"gap_start": "last_seen"})
         .where(further_apart(start, end, longer_than_seconds))
         .select(start, end, (micros_between(start, end) / MICROS_PER_SECOND).alias("gap_seconds"))
     )

@@ -30,7 +30,7 @@ def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's nulls as loaded, after conversion, after filling and after all cleaning."""
-    return audits.null_counts_by_stage(cleaning_of(spark, data_dir))
+    return audits.null_counts_by_stage(raw_flows(spark, data_dir))
 
 
 def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:

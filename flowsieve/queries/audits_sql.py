@@ -6,7 +6,7 @@ from flowsieve.schema import ADDRESSES, FLOW_COLUMNS, LOCAL_FLAGS, PORTS
 
 _FATES = f"""{STAGES}, fates AS (
     SELECT typed.*, if({sql.IS_COMPLETE}, stage, 'required') AS stage, dedup_key, first_row_id
-    FROM typed LEFT JOIN (SELECT row_id, stage, dedup_key, first_row_id FROM judged) USING (row_id)
+    FROM typed LEFT JOIN (SELECT row_id, stage, dedup_key, first_row_id FROM checked) USING (row_id)
 )"""
 
 QUARANTINE_REJECTED_ROWS = f"""{_FATES}, blamed AS (

@@ -20,12 +20,16 @@ def clean_flows(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return clean_table(raw_flows(spark, data_dir), output_dir or new_folder(spark)).with_constants()
 
 
-def clean_branch_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_branch_flows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the cleaning job on the older layout, whose missing uids make `community_id` the key."""
     return _clean_export(read_table(spark, data_dir, "branch_flows"), output_dir)
 
 
-def clean_probe_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_probe_flows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the cleaning job on the layout without ids, where only equal rows are duplicates."""
     return _clean_export(read_table(spark, data_dir, "probe_flows"), output_dir)
 
@@ -45,7 +49,8 @@ def convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twin columns, for which no type is declared, in the types that fit all their values."""
-    return profiling.infer_types(given_values(spark, data_dir).select("row_id", *TWINS), list(TWINS))
+    twins = given_values(spark, data_dir).select("row_id", *TWINS)
+    return profiling.infer_types(twins, list(TWINS))
 
 
 def handle_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,12 @@ def dedup_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_key_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per export layout: the duplicate key that its content calls for, and the rows that removes."""
-    choices = {name: key_choice(FlowCleaning(read_table(spark, data_dir, name))) for name in EXPORTS}
-    return union_all(row.select(F.lit(name).alias("table_name"), "*") for name, row in choices.items())
+    """Per export layout: the duplicate key that its content calls for, and the rows it removes."""
+    cleanings = {name: FlowCleaning(read_table(spark, data_dir, name)) for name in EXPORTS}
+    return union_all(
+        key_choice(cleaning).select(F.lit(name).alias("table_name"), "*")
+        for name, cleaning in cleanings.items()
+    )
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ _KEY_CHOICE = """({stages}
 SELECT '{table}' AS table_name, (SELECT dedup_key FROM choice) AS dedup_key,
     ({missing})::BIGINT AS n_missing_uid, count(*) AS rows_in,
     count(DISTINCT first_row_id) AS rows_out, rows_in - rows_out AS rows_removed
-FROM judged)"""
+FROM checked)"""
 
 DEDUP_KEY_CHOICE = " UNION ALL ".join(
     _KEY_CHOICE.format(stages=stages, table=table, missing=missing)
@@ -52,7 +52,7 @@ FROM (
     FROM filled WHERE uid IS NOT NULL)
 GROUP BY uid HAVING failed_stage <> 'valid' AND n_valid > 0"""
 
-_LABEL_SET = "coalesce(list(DISTINCT $ ORDER BY $) FILTER (WHERE $ NOT IN ('', 'None', 'none')), [])"
+_LABEL_SET = f"list_sort(list_distinct(list(nullif({given('$')}, 'none'))))"
 
 MERGE_DUPLICATE_LABELS = f"""
 SELECT uid, count(*) AS n_rows, min(row_id) AS first_row_id,

@@ -16,8 +16,10 @@ from flowsieve.sources.tables import replace_report, replace_table
 SERVICE_TEST_START = datetime(2025, 2, 24, tzinfo=UTC)
 
 
-def attack_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn attacks from the archive and score the delivery; writes `model`, `scores`, `quality`."""
+def attack_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn attacks from the archive and score the delivery; write model, scores and quality."""
     output_dir = output_dir or new_folder(spark)
     model = classifier.train_attack_classifier(archived_flows(spark, data_dir))
     model.save(f"{output_dir}/model")
@@ -28,8 +30,10 @@ def attack_classifier(spark: SparkSession, data_dir: str, output_dir: str | None
     return scores
 
 
-def tactic_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Suggest a tactic for each attack in the delivery; writes `model`, `suggestions`, `quality`."""
+def tactic_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Suggest a tactic for each delivered attack; write model, suggestions and quality."""
     output_dir = output_dir or new_folder(spark)
     model = classifier.train_tactic_classifier(archived_flows(spark, data_dir))
     model.save(f"{output_dir}/model")

@@ -20,7 +20,8 @@ _EVIDENCE = stacked(
 EXPLORE_RAW_FLOWS = f"""
 SELECT column_name,
     CASE n_rows - n_missing WHEN 0 THEN 'double' WHEN n_integer THEN 'bigint'
-        WHEN n_number THEN 'double' WHEN n_boolean THEN 'boolean' ELSE 'string' END AS inferred_type,
+        WHEN n_number THEN 'double' WHEN n_boolean THEN 'boolean' ELSE 'string'
+    END AS inferred_type,
     * EXCLUDE (column_name)
 FROM {_EVIDENCE}"""
 
@@ -43,6 +44,7 @@ SELECT '$' AS column_name, count(*) AS n_values, count(DISTINCT $) AS n_distinct
     first($ ORDER BY n DESC, $) AS top_value, coalesce(max(n), 0) AS top_n,
     min(length($))::INT AS min_length, max(length($))::INT AS max_length,
     {count_where(f"$ <> {stripped('$')}")} AS n_padded
-FROM (SELECT $, count(*) OVER (PARTITION BY $) AS n FROM raw_flows WHERE {given("$")} IS NOT NULL)"""
+FROM (
+    SELECT $, count(*) OVER (PARTITION BY $) AS n FROM raw_flows WHERE {given("$")} IS NOT NULL)"""
 
 COLUMN_VALUE_PROFILE = f"SELECT * FROM {stacked(_VALUE_PROFILE, FLOW_COLUMNS)}"

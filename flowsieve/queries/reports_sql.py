@@ -26,7 +26,7 @@ STAGE_FUNNEL = f"""{STAGES}, stages(stage_no, stage) AS (
     VALUES (1, 'required'), (2, 'duplicate'), (3, 'address'), (4, 'range')
 ), removals AS (
     SELECT 'required' AS stage, row_id FROM typed WHERE NOT {sql.IS_COMPLETE}
-    UNION ALL SELECT stage, row_id FROM judged
+    UNION ALL SELECT stage, row_id FROM checked
 ), counted AS (
     SELECT stage_no, stage, count(row_id) AS rows_removed,
         (SELECT count(*) FROM raw_flows) - (sum(count(row_id)) OVER (ORDER BY stage_no))::BIGINT
@@ -38,7 +38,7 @@ SELECT stage_no, stage, rows_out + rows_removed AS rows_in, rows_removed, rows_o
 INVALID_IP_TOP = f"""{STAGES}, bad AS (
     SELECT if({sql.ip_shaped("src_ip_zeek")}, 'dest_ip_zeek', 'src_ip_zeek') AS column_name,
         if(column_name = 'src_ip_zeek', src_ip_zeek, dest_ip_zeek) AS value
-    FROM judged WHERE stage = 'address'
+    FROM checked WHERE stage = 'address'
 )
 SELECT column_name,
     (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value))::INT AS position,
@@ -49,7 +49,7 @@ LABEL_VALUE_AUDIT = f"""{STAGES}
 SELECT label_binary AS raw_label, count(*) AS n, {sql.attack("label_binary")} AS mapped_to,
     label_binary IS NOT NULL AND NOT mapped_to
         AND {sql.token("label_binary")} NOT IN {sql.BENIGN_WORDS} AS is_unknown
-FROM judged WHERE stage IS NULL GROUP BY label_binary"""
+FROM checked WHERE stage IS NULL GROUP BY label_binary"""
 
 _LABEL_COUNTS = stacked(
     "SELECT '$' AS column_name, $::VARCHAR AS value, count(*) AS n FROM cleaned GROUP BY $",

@@ -26,7 +26,8 @@ IS_COMPLETE = "(src_ip_zeek IS NOT NULL AND dest_ip_zeek IS NOT NULL AND proto I
 
 _SPACE = r"[\t-\r\x1c-\x1f\x85\pZ]+"
 _OCTET = "([0-9]{1,2}|[01][0-9]{2}|2[0-4][0-9]|25[0-5])"
-_TIMESTAMP = r"(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)(Z|[+-]\d\d:\d\d)?)?"
+_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
+_TIMESTAMP = rf"(\d\d\d\d-\d\d-\d\d)(?:[T ]({_TIME_OF_DAY})(Z|[+-]\d\d:\d\d)?)?"
 
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
@@ -145,9 +146,9 @@ def standardized(columns: Iterable[str]) -> str:
 
 
 def cleaning_stages(table: str, columns: tuple[str, ...], origin: str = "row_id") -> str:
-    """A `WITH` clause with the stages of cleaning: `typed`, `filled`, `judged` and `cleaned`.
+    """A `WITH` clause with the stages of cleaning: `typed`, `filled`, `checked` and `cleaned`.
 
-    `judged` is `filled` with the `first_row_id` of its key and the `stage` that removes it, if any.
+    `checked` is `filled` with the `first_row_id` of its key and any `stage` that removes it.
     The one row of `choice` names the key.
     """
     if "uid" in columns:
@@ -163,14 +164,14 @@ def cleaning_stages(table: str, columns: tuple[str, ...], origin: str = "row_id"
         FROM typed WHERE {IS_COMPLETE}
     ), choice AS (
         SELECT {key_name} AS dedup_key, count(*) AS n_filled FROM filled
-    ), judged AS (
+    ), checked AS (
         SELECT *, min(row_id) OVER (PARTITION BY {key}) AS first_row_id,
             CASE WHEN row_id > first_row_id THEN 'duplicate'
                  WHEN NOT {HAS_ADDRESSES} THEN 'address'
                  WHEN NOT {in_range(columns)} THEN 'range' END AS stage
         FROM (SELECT *, (SELECT dedup_key FROM choice) AS dedup_key FROM filled)
     ), cleaned AS (
-        SELECT {origin}, {standardized(columns)} FROM judged WHERE stage IS NULL
+        SELECT {origin}, {standardized(columns)} FROM checked WHERE stage IS NULL
     )"""
 
 

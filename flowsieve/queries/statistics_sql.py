@@ -42,7 +42,8 @@ STATISTICAL_OUTLIERS = f"""
 SELECT row_id, column_name, value, q1 - 1.5 * (q3 - q1) AS lower_fence,
     q3 + 1.5 * (q3 - q1) AS upper_fence, if(value < lower_fence, 'low', 'high') AS side
 FROM (
-    SELECT *, quantile_cont(value, 0.25) OVER peers AS q1, quantile_cont(value, 0.75) OVER peers AS q3
+    SELECT *, quantile_cont(value, 0.25) OVER peers AS q1,
+        quantile_cont(value, 0.75) OVER peers AS q3
     FROM {_FINITE_MEASURES} WHERE column_name IN ('duration', 'orig_bytes', 'resp_bytes')
     WINDOW peers AS (PARTITION BY proto, service, column_name))
 WHERE value < lower_fence OR value > upper_fence"""

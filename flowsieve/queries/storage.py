@@ -10,13 +10,17 @@ from flowsieve.sources.scratch import new_folder
 from flowsieve.sources.tables import check_not_read, read_table
 
 
-def export_flows_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_flows_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the archive as CSV that other tools read back without loss."""
     flows = archived_flows(spark, data_dir).drop("row_id")
     return write_csv(flows, output_dir or new_folder(spark))
 
 
-def publish_daily_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_daily_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the cleaned delivery by day, redo its latest day, and list what each day holds."""
     flows, table_dir = cleaned_flows(spark, data_dir), output_dir or new_folder(spark)
     check_not_read(table_dir, flows)
@@ -48,7 +52,9 @@ def merge_delivery_into_archive(
     return table.read()
 
 
-def apply_label_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_label_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the archive with the analysts' latest corrections; return every flow's labels."""
     flows, updates = archived_flows(spark, data_dir), read_table(spark, data_dir, "label_updates")
     written = archive.apply_label_updates(flows, updates, output_dir or new_folder(spark))
@@ -59,8 +65,10 @@ def approx_rolling_distinct(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of each day's pairs of hosts, and estimate them per day and trailing week."""
-    days = summaries.write_daily_pairs(archived_flows(spark, data_dir), output_dir or new_folder(spark))
-    return summaries.trailing_pairs(days, n_days=7).withColumnRenamed("pairs_trailing", "pairs_week")
+    flows = archived_flows(spark, data_dir)
+    days = summaries.write_daily_pairs(flows, output_dir or new_folder(spark))
+    weeks = summaries.trailing_pairs(days, n_days=7)
+    return weeks.withColumnRenamed("pairs_trailing", "pairs_week")
 
 
 def approx_archive_membership(

@@ -26,5 +26,6 @@ SELECT row_id, flow.uid,
     if(update_id IS NULL, flow.label_binary, {attack("latest.label_binary")}) AS label_binary,
     {each(_CORRECTED_TEXT, ("label_tactic", "label_technique", "label_cve"))}, update_id
 FROM flow_archive AS flow LEFT JOIN (
-    SELECT DISTINCT ON (uid) * FROM label_updates ORDER BY changed_at DESC NULLS LAST, update_id DESC
+    SELECT DISTINCT ON (uid) * FROM label_updates
+    ORDER BY changed_at DESC NULLS LAST, update_id DESC
 ) AS latest ON flow.uid = latest.uid"""

@@ -31,7 +31,7 @@ FROM flow_archive WHERE datetime IS NOT NULL QUALIFY gap_seconds > 600"""
 
 _LISTED_TACTICS = f"""(
     SELECT DISTINCT row_id, {token("item")} AS tactic
-    FROM (SELECT row_id, unnest(string_split(mitre_attack_tactics, ',')) AS item FROM flow_archive))"""
+    FROM flow_archive, unnest(string_split(mitre_attack_tactics, ',')) AS items(item))"""
 
 LABEL_CONTRADICTIONS = f"""
 SELECT row_id, 'attack_without_tactic' AS problem, uid FROM flow_archive
@@ -71,7 +71,8 @@ GROUP BY host"""
 
 TOP_TARGETS_PER_TACTIC = f"""
 SELECT label_tactic,
-    (row_number() OVER (tactic ORDER BY count(*) DESC, destination, dest_port_zeek))::INT AS position,
+    (row_number() OVER (tactic ORDER BY count(*) DESC, destination, dest_port_zeek))::INT
+        AS position,
     destination AS host, dest_port_zeek AS port, count(*) AS n_flows,
     count(DISTINCT source) AS n_sources, count(*) / sum(count(*)) OVER tactic AS share
 FROM {HOST_FLOWS} WHERE label_binary GROUP BY label_tactic, destination, dest_port_zeek

@@ -7,12 +7,21 @@ TASK_ROWS = "spark.flowsieve.taskRows"
 
 _HUGE_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
-
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+# The jobs build wide plans and run them as many short steps. These settings stop Spark from
+# recording a call site per expression, printing every plan in full, and compiling code twice.
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for the jobs of this package. Without `master`, `spark-submit` decides."""
-    builder = SparkSession.builder.appName("flowsieve").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("flowsieve").config(map=_SETTINGS | (settings or {}))
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 

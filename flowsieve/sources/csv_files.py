@@ -13,20 +13,19 @@ from flowsieve.sources.folders import Entry, hadoop_path, list_folder, without_w
 from flowsieve.sources.scratch import new_folder, store
 from flowsieve.sources.tables import small_table
 
-_BYTE_ORDER_MARK_BYTES = 3
-
 
 class Lines(NamedTuple):
     """The physical lines of some files.
 
     `rows` has `file_path`, `line_no` from 1, `text`, the facts listed in `_scan`, and `is_plain`:
-    whether every line of the file is exactly one record. `files` has one row per file, empty ones
-    included, that says whether it `is_readable`.
+    whether every line of the file is exactly one record. `most_irregular` is the number of lines
+    of the longest file that is not plain. `balance` has rows for every `file_path`, empty files
+    included, whose `n_unread` add up to the bytes that were listed but not read.
     """
 
     rows: DataFrame
-    files: DataFrame
-    all_plain: bool
+    balance: DataFrame
+    most_irregular: int
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[Entry]:
@@ -56,16 +55,15 @@ def read_lines(spark: SparkSession, files: Sequence[Entry]) -> Lines:
         "file_path string, name_read string, file_bytes long",
     )
     lines = store(_scan(spark, paths)).rows
-    splits = store(_splits(lines, listing), n_irregular=F.count_if(~F.col("is_plain")))
-
-    numbered = lookup(lines, splits, ["encoded_name", "split"])
-    numbered = numbered.withColumn("line_no", F.col("counter") + F.col("counter_offset"))
-    bytes_read = splits.rows.groupBy("file_path").agg(F.sum("split_bytes").alias("bytes_read"))
-    n_unread = F.col("file_bytes") - F.coalesce("bytes_read", F.lit(0))
-    outcomes = listing.join(bytes_read, "file_path", "left").select(
-        "file_path", (n_unread <= _BYTE_ORDER_MARK_BYTES).alias("is_readable")
+    most_irregular = F.max(F.when(~F.col("is_plain"), F.col("last_line_no")))
+    splits = store(_splits(lines, listing), most_irregular=most_irregular)
+
+    line_no = F.col("last_line_no") - (F.col("last_counter") - F.col("counter"))
+    numbered = lookup(lines, splits, ["encoded_name", "split"]).withColumn("line_no", line_no)
+    balance = listing.selectExpr("file_path", "file_bytes AS n_unread").unionByName(
+        splits.rows.selectExpr("file_path", "-split_bytes AS n_unread")
     )
-    return Lines(numbered, outcomes, all_plain=not splits.figures["n_irregular"])
+    return Lines(numbered, balance, splits.figures["most_irregular"] or 0)
 
 
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -90,7 +88,7 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _splits(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per split: its file, and the offset that turns its task's row counter into line numbers."""
+    """Per split: its file, and where its last line lies in the file and in its task's count."""
     splits = lines.groupBy("encoded_name", "split").agg(
         F.count("*").alias("n_lines"),
         F.max("counter").alias("last_counter"),
@@ -99,13 +97,11 @@ def _splits(lines: DataFrame, listing: DataFrame) -> DataFrame:
     )
     name_read = F.url_decode(F.replace("encoded_name", F.lit("+"), F.lit("%2B")))
     file = Window.partitionBy("encoded_name")
-    last_line_no = F.sum("n_lines").over(file.orderBy("split"))
-    return (
-        splits.withColumn("counter_offset", last_line_no - F.col("last_counter"))
-        .withColumn("is_plain", ~F.bool_or("is_irregular").over(file))
-        .join(listing, name_read == F.col("name_read"))
-        .select("encoded_name", "split", "file_path", "counter_offset", "is_plain", "split_bytes")
-    )
+    in_file = {
+        "last_line_no": F.sum("n_lines").over(file.orderBy("split")),
+        "is_plain": ~F.bool_or("is_irregular").over(file),
+    }
+    return splits.withColumns(in_file).join(listing, name_read == F.col("name_read"))
 
 
 def _copy_of(spark: SparkSession, file: Entry) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowsieve.session import tune
-from flowsieve.sources.folders import check_apart, check_replaceable, without_wildcards
+from flowsieve.sources.folders import check_apart, check_replaceable, exists, without_wildcards
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,8 +55,10 @@ def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
 
 def check_not_read(folder: str, *inputs: DataFrame) -> None:
     """Raise `ValueError` if one of the tables is read from within `folder`."""
-    parents = {path.rpartition("/")[0] for df in inputs for path in df.inputFiles()}
-    check_apart(inputs[0].sparkSession, folder, map(unquote, parents))
+    spark = inputs[0].sparkSession
+    if exists(spark, folder):
+        parents = {path.rpartition("/")[0] for df in inputs for path in df.inputFiles()}
+        check_apart(spark, folder, map(unquote, parents))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -16,13 +16,20 @@ from flowsieve.schema import FLOW_COLUMNS, clean_schema, text_schema
 from flowsieve.sources.csv_files import is_hidden_from_spark, list_csv_files
 from flowsieve.sources.csv_folder import LOAD_ORDER, POSITION_SCHEMA, CsvLoad
 from flowsieve.sources.folders import Entry, check_apart, without_wildcards
-from flowsieve.sources.scratch import scratch_scope
+from flowsieve.sources.scratch import scratch_scope, store
 from flowsieve.sources.tables import small_table
 from flowsieve.streaming.job import StreamJob
 
 _RULES = CleaningRules(order_by=LOAD_ORDER, provenance=("_raw", "other_columns"))
 _OTHER_COLUMNS = StructField("other_columns", MapType(StringType(), StringType()))
-_FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_DELIVERED = StructType([*POSITION_SCHEMA, *text_schema(*FLOW_COLUMNS), _OTHER_COLUMNS])
+_ACCEPTED = StructType([*POSITION_SCHEMA, *clean_schema(*FLOW_COLUMNS), _OTHER_COLUMNS])
+_REJECTED = StructType([*_DELIVERED, *text_schema("stage", "failed_column")])
+_FILES = "file_path string, status string, n_rows long, n_cols int, error string"
+_FILE_SOURCE = "path string, modificationTime timestamp, length long, content binary"
+
+# By default Spark ignores a new file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
 
 
 class CsvIntake(StreamJob):
@@ -33,18 +40,15 @@ class CsvIntake(StreamJob):
     columns are kept in a map. The table `files` is written last and says which loads count.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, job_dir: str, interval: str | None = None):
+    def __init__(
+        self, spark: SparkSession, input_dir: str, job_dir: str, interval: str | None = None
+    ):
         super().__init__(spark, job_dir, interval)
         check_apart(spark, job_dir, [input_dir])
         self._input_dir = input_dir
-        self._files = self._table(
-            "files", "file_path string, status string, n_rows long, n_cols int, error string"
-        )
-        self._accepted = self._table(
-            "accepted", StructType([*POSITION_SCHEMA, *clean_schema(*FLOW_COLUMNS), _OTHER_COLUMNS])
-        )
-        as_delivered = text_schema(*FLOW_COLUMNS, "stage", "failed_column")
-        self._rejected = self._table("rejected", StructType([*POSITION_SCHEMA, *as_delivered, _OTHER_COLUMNS]))
+        self._files = self._table("files", _FILES)
+        self._accepted = self._table("accepted", _ACCEPTED)
+        self._rejected = self._table("rejected", _REJECTED)
 
     def start(self, files_per_batch: int = 1000) -> StreamingQuery:
         """Start watching. The stream carries only the paths of new files, not their content."""
@@ -53,8 +57,9 @@ class CsvIntake(StreamJob):
                 self._load(self._pending(announced=()))
         paths = (
             self.spark.readStream.format("binaryFile")
-            .schema(_FILE_SOURCE_SCHEMA)
-            .options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+            .schema(_FILE_SOURCE)
+            .options(pathGlobFilter="*.csv", maxFileAge=_ANY_AGE)
+            .option("maxFilesPerTrigger", files_per_batch)
             .load(without_wildcards(self._input_dir))
             .select("path")
         )
@@ -91,7 +96,8 @@ class CsvIntake(StreamJob):
         }
         names = small_table(self.spark, zip(files), "file_path string")
         loaded = self._files.read().join(names, "file_path", "left_semi").select("file_path")
-        return [files[name] for name in sorted(files.keys() - {name for (name,) in loaded.collect()})]
+        done = {row.file_path for row in loaded.collect()}
+        return [file for name, file in files.items() if name not in done]
 
     def _load(self, files: list[Entry]) -> None:
         """Load files under the next free number, replacing what an unfinished load left there."""
@@ -101,15 +107,16 @@ class CsvIntake(StreamJob):
         raw = _in_flow_layout(load.rows())
         validation = Validation(raw, _RULES)
         typed = convert_types(raw.withColumn("_raw", F.struct(*raw.columns)), _RULES)
-        judged = validation.judge(fill_missing(typed, _RULES.fillers))
+        checked = validation.with_fault(fill_missing(typed, _RULES.fillers))
         is_valid = F.col(FAULT).isNull()
-        judged = judged.withColumn("_raw", F.when(~is_valid, F.col("_raw"))).persist()
-        try:
-            reasons = validation.failed_stage.alias("stage"), validation.failed_column.alias("failed_column")
-            self._accepted.write(standardize(judged.where(is_valid), _RULES), number)
-            self._rejected.write(judged.where(~is_valid).select("_raw.*", *reasons), number)
-        finally:
-            judged.unpersist()
+        rows = store(checked.withColumn("_raw", F.when(~is_valid, F.col("_raw")))).rows
+        rejected = rows.where(~is_valid).select(
+            "_raw.*",
+            validation.failed_stage.alias("stage"),
+            validation.failed_column.alias("failed_column"),
+        )
+        self._accepted.write(standardize(rows.where(is_valid), _RULES), number)
+        self._rejected.write(rejected, number)
         self._files.write(load.manifest(), number)
 
 
@@ -118,5 +125,4 @@ def _in_flow_layout(rows: DataFrame) -> DataFrame:
     others = [name for name in rows.columns if name not in (*LOAD_ORDER, *FLOW_COLUMNS)]
     values = F.map_from_arrays(F.lit(others), F.array(*map(column, others)))
     given = F.map_filter(values.cast(_OTHER_COLUMNS.dataType), lambda _, value: value.isNotNull())
-    layout = StructType([*POSITION_SCHEMA, *text_schema(*FLOW_COLUMNS), _OTHER_COLUMNS])
-    return conform(rows.withColumn(_OTHER_COLUMNS.name, given), layout)
+    return conform(rows.withColumn(_OTHER_COLUMNS.name, given), _DELIVERED)

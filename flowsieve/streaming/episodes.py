@@ -5,11 +5,13 @@ to slots as long as the allowed pause. The flows of a slot always belong to one
 are found among a source's slots, whose number the calendar bounds.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsieve.functions.times import MINUTE, further_apart, period_number, period_start
+from flowsieve.functions.times import DAY, MINUTE, further_apart, period_number, period_start
 from flowsieve.operators.joins import lookup
 from flowsieve.operators.reshape import union_all
 from flowsieve.plans.hosts import with_hosts
@@ -41,8 +43,15 @@ class AttackEpisodes(StreamJob):
             F.min("datetime").alias("first_seen"),
             F.max("datetime").alias("last_seen"),
         )
-        contacts = self._contacts.add(contacts, batch_id)
-        spans = store(self._changed_spans(contacts, self._episodes.read(before=batch_id))).rows
+        contacts, days = self._contacts.add(contacts, batch_id)
+        if not days:
+            return
+        margin = math.ceil(self.max_pause_seconds / DAY)
+        nearby = self._episodes.read(before=batch_id).where(
+            (period_number(F.col("last_seen"), DAY) >= min(days) - margin)
+            & (period_number(F.col("first_seen"), DAY) <= max(days) + margin)
+        )
+        spans = store(self._changed_spans(contacts, nearby)).rows
 
         absorbed = spans.where(F.col("is_new").isNull() & (F.col("first_seen") > F.col("episode")))
         withdrawals = absorbed.select("host", "first_seen").distinct()
@@ -61,7 +70,7 @@ class AttackEpisodes(StreamJob):
             F.max("last_seen").alias("last_seen"),
             F.lit(True).alias("is_new"),
         )
-        spans = union_all([slots.drop("slot"), written.select("host", "first_seen", "last_seen").dropna()])
+        spans = union_all([slots.drop("slot"), written.select("host", "first_seen", "last_seen")])
         in_order = Window.partitionBy("host").orderBy("first_seen", "last_seen")
         busy_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = ~further_apart(busy_until, F.col("first_seen"), self.max_pause_seconds)
@@ -76,7 +85,8 @@ class AttackEpisodes(StreamJob):
     def _recount(self, spans: DataFrame) -> DataFrame:
         """The figures of the changed episodes, from the stored contacts in their slots."""
         pause = self.max_pause_seconds
-        numbers = F.sequence(period_number(F.col("episode"), pause), period_number(F.max("last_seen"), pause))
+        start, end = F.col("episode"), F.max("last_seen")
+        numbers = F.sequence(period_number(start, pause), period_number(end, pause))
         slots = store(
             spans.groupBy("host", "episode")
             .agg(F.explode(numbers).alias("number"))

@@ -38,9 +38,9 @@ class CleanFlowStream(StreamJob):
     def start(self, raw: DataFrame) -> StreamingQuery:
         """Start on a stream of raw flows."""
         cleaning = FlowCleaning(raw)
-        judged = cleaning.validation.judge(cleaning.filled)
+        checked = cleaning.validation.with_fault(cleaning.filled)
         with default_settings(self.spark, _STATE_ON_DISK):
-            return self._start(_with_tickets(judged, "uid"), "update")
+            return self._start(_with_tickets(checked, "uid"), "update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         survivors = _ticket_holders(batch, "uid").where(F.col(FAULT).isNull())
@@ -55,7 +55,7 @@ class CleanFlowStream(StreamJob):
 
 
 class UnknownLabelWarnings(StreamJob):
-    """Append one row to the table `warnings` when an undefined spelling of the label first comes."""
+    """Append to the table `warnings` the first row with each undefined spelling of the label."""
 
     def start(self, raw: DataFrame) -> StreamingQuery:
         """Start on a stream of raw flows."""
@@ -73,7 +73,8 @@ class UnknownLabelWarnings(StreamJob):
 
     @property
     def _warnings(self) -> BatchTable:
-        return self._table("warnings", "token string, row_id long, source_file string, raw_label string")
+        columns = "token string, row_id long, source_file string, raw_label string"
+        return self._table("warnings", columns)
 
 
 def _with_tickets(rows: DataFrame, key: str) -> DataFrame:

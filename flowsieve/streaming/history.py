@@ -5,8 +5,9 @@ of each batch instead, and read back only the days that a new batch touches.
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.times import DAY, period_number
@@ -18,6 +19,13 @@ def days_of(time: Column) -> Column:
     return F.collect_set(period_number(time, DAY))
 
 
+class Added(NamedTuple):
+    """The rows of one batch as stored, and the days that they lie on."""
+
+    rows: DataFrame
+    days: list[int]
+
+
 class History:
     """Stored rows that are sorted by day, so that Parquet statistics skip the other days."""
 
@@ -25,10 +33,12 @@ class History:
         self._table = BatchTable(spark, folder, f"{ddl}, day long")
         self._time_column = time_column
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of one batch, and return them as stored."""
-        dated = rows.withColumn("day", period_number(F.col(self._time_column), DAY))
-        return self._table.write(dated.sortWithinPartitions("day"), batch_id).drop("day")
+    def add(self, rows: DataFrame, batch_id: int) -> Added:
+        """Store the rows of one batch."""
+        time, seen = F.col(self._time_column), Observation()
+        dated = rows.withColumn("day", period_number(time, DAY)).sortWithinPartitions("day")
+        stored = self._table.write(dated.observe(seen, days_of(time).alias("days")), batch_id)
+        return Added(stored.drop("day"), seen.get["days"])
 
     def on_days(self, days: Iterable[int], before: int | None = None) -> DataFrame:
         """The rows of the given days, from all batches or from those before the given one."""

@@ -8,7 +8,7 @@ from flowsieve.functions.labels import is_attack
 from flowsieve.functions.times import DAY, further_apart, whole_seconds_between
 from flowsieve.operators.joins import lookup
 from flowsieve.operators.reshape import union_all
-from flowsieve.streaming.history import History, days_of
+from flowsieve.streaming.history import History
 from flowsieve.streaming.job import BatchTable, StreamJob
 
 
@@ -29,22 +29,22 @@ class LabelJoin(StreamJob):
         return self._start(union_all([flows.dropna(), updates.dropna()]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        flow_days, update_days = batch.agg(*map(days_of, map(F.col, ("datetime", "changed_at")))).first()
+        flows = self._flows.add(batch.where(F.col("row_id").isNotNull()), batch_id)
+        updates = self._updates.add(batch.where(F.col("update_id").isNotNull()), batch_id)
         reach = range(self.within_days + 1)
-        old_flows = self._flows.on_days({day - lag for day in update_days for lag in reach}, batch_id)
-        old_updates = self._updates.on_days({day + lag for day in flow_days for lag in reach}, batch_id)
-
-        # Copies of an update are equal, so an earlier copy lies on the same day.
-        updates = batch.select(*old_updates.columns).dropna().distinct()
-        updates = updates.join(self._updates.on_days(update_days, batch_id), "update_id", "left_anti")
-        updates = self._updates.add(updates, batch_id).withColumn("is_new_update", F.lit(True))
-        flows = batch.select(*old_flows.columns).dropna()
-        flows = self._flows.add(flows, batch_id).withColumn("is_new_flow", F.lit(True))
+        flow_days = {day - lag for day in updates.days for lag in reach}
+        update_days = {day + lag for day in flows.days for lag in reach} | set(updates.days)
+        near_flows = _marked(flows.rows, self._flows.on_days(flow_days, batch_id))
+        near_updates = _marked(updates.rows, self._updates.on_days(update_days, batch_id))
 
+        # Copies of an update are equal, day included. It is new if all its copies are.
+        distinct_updates = near_updates.groupBy(*updates.rows.columns).agg(
+            F.bool_and("is_new").alias("is_new_update")
+        )
         start, change = F.col("datetime"), F.col("changed_at")
         matches = (
-            lookup(union_all([flows, old_flows]), union_all([updates, old_updates]), ["uid"])
-            .where(F.col("is_new_flow") | F.col("is_new_update"))
+            lookup(near_flows, distinct_updates, ["uid"])
+            .where(F.col("is_new") | F.col("is_new_update"))
             .where((start <= change) & ~further_apart(start, change, self.within_days * DAY))
             .withColumn("delay_seconds", whole_seconds_between(start, change))
         )
@@ -70,3 +70,7 @@ class LabelJoin(StreamJob):
             "row_id long, update_id long, uid string, delay_seconds long, old_label boolean, "
             "new_label boolean",
         )
+
+
+def _marked(new: DataFrame, old: DataFrame) -> DataFrame:
+    return new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))

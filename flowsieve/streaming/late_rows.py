@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowsieve.functions.times import HOUR, further_apart, whole_seconds_between
 from flowsieve.operators.cleaning import coerce_timestamps
-from flowsieve.operators.ordered import with_blocks, with_preceding
+from flowsieve.operators.ordered import with_preceding
 from flowsieve.operators.reshape import union_all
 from flowsieve.sources.scratch import store
 from flowsieve.streaming.job import BatchTable, StreamJob
@@ -32,12 +32,15 @@ class LateRows(StreamJob):
         self._newest.write(_newest_per_file(arrived.rows), batch_id)
 
         # Earlier batches enter as one row per file, whose null row id sorts first.
-        rows = union_all([arrived.rows, _newest_per_file(self._newest.read(before=batch_id))])
-        blocked = with_blocks(rows, "row_id", arrived.n_rows)
-        rows = with_preceding(blocked, ["source_file"], "row_id", F.max, {"newest_before": "datetime"})
+        earlier = _newest_per_file(self._newest.read(before=batch_id))
+        rows = arrived.narrowed(union_all([arrived.rows, earlier]))
         time, newest = F.col("datetime"), F.col("newest_before")
-        late = rows.where(further_apart(time, newest, self.late_after_seconds))
-        self._late.write(late.withColumn("lag_seconds", whole_seconds_between(time, newest)), batch_id)
+        late = (
+            with_preceding(rows, ["source_file"], "row_id", F.max, {"newest_before": "datetime"})
+            .where(further_apart(time, newest, self.late_after_seconds))
+            .withColumn("lag_seconds", whole_seconds_between(time, newest))
+        )
+        self._late.write(late, batch_id)
 
     def result(self) -> DataFrame:
         return self._late.read()

@@ -1,4 +1,4 @@
-"""Running figures per time window. The state is one small row per window, so none is ever closed."""
+"""Running figures per time window. A window costs one small row of state, so all stay open."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,9 @@ class QualityMonitor(StreamJob):
     def start(self, raw: DataFrame) -> StreamingQuery:
         """Start on a stream of raw flows."""
         validation = Validation(raw)
-        judged = validation.judge(fill_missing(convert_types(raw), FILLERS))
+        checked = validation.with_fault(fill_missing(convert_types(raw), FILLERS))
         stage = validation.failed_stage
-        counts = judged.groupBy(period_start(F.col("datetime"), HOUR).alias("hour_start")).agg(
+        counts = checked.groupBy(period_start(F.col("datetime"), HOUR).alias("hour_start")).agg(
             F.count("*").alias("n_rows"),
             *(F.count_if(stage == name).alias(f"n_{name}") for name in (REQUIRED, ADDRESS, RANGE)),
             F.count_if(stage.isNull()).alias("n_valid"),

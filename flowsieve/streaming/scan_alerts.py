@@ -29,13 +29,14 @@ class ScanAlerts(StreamJob):
         """Start on a stream of cleaned flows."""
         dated = with_hosts(flows.where(F.col("datetime").isNotNull()))
         window = period_start(F.col("datetime"), self.window_seconds).alias("window_start")
-        return self._start(dated.select(window, F.col("source").alias("host"), *_TARGET, "label_binary"))
+        host = F.col("source").alias("host")
+        return self._start(dated.select(window, host, *_TARGET, "label_binary"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         contacts = batch.groupBy(*_KEY, *_TARGET).agg(
             F.count("*").alias("n_flows"), F.count_if("label_binary").alias("n_attack")
         )
-        contacts = self._contacts.add(contacts, batch_id)
+        contacts = self._contacts.add(contacts, batch_id).rows
         touched = store(contacts.select(*_KEY).distinct(), days=days_of(F.col("window_start")))
         totals = (
             lookup(self._contacts.on_days(touched.figures["days"]), touched, _KEY, "left_semi")
@@ -64,5 +65,6 @@ class ScanAlerts(StreamJob):
     @property
     def _alerts(self) -> BatchTable:
         return self._table(
-            "alerts", "window_start timestamp, host string, n_targets long, n_flows long, n_attack long"
+            "alerts",
+            "window_start timestamp, host string, n_targets long, n_flows long, n_attack long",
         )

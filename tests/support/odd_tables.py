@@ -1,4 +1,4 @@
-"""Small flow tables drawn from pools of awkward values. Everything here is made up for the tests."""
+"""Small flow tables drawn from pools of awkward values, all made up for the tests."""
 
 import math
 import random
@@ -16,7 +16,7 @@ from flowsieve.queries.sql_fragments import BRANCH_COLUMNS, PROBE_COLUMNS
 START = datetime(2025, 2, 22, 21, tzinfo=UTC)
 
 MISSING = [None, "", "None"]
-ODD_TEXT = [*MISSING, "none", "-", " ", "\tTCP　", "NA", "*", "télé", "😀", "～", "a\\", "#b"]
+ODD_TEXT = [*MISSING, "none", "-", " ", "\tTCP\u3000", "NA", "*", "télé", "😀", "～", "a\\", "#b"]
 ODD_TEXT += ['say "hi", twice', "two\nlines", "two\r\nlines", "lone\rreturn", '"', "Dd" * 3000]
 ODD_NUMBERS = [*MISSING, "-", "NaN", "1,024", "7d", "0x1p4", "1_000", "٣", "1e", ".", "-Infinity"]
 ODD_NUMBERS += ["-1", "-0", "65535", "65536", "443.5", "53.0", " 12\xa0", "1e3", ".5", "7.", "+8"]

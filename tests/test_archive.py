@@ -15,7 +15,8 @@ def test_publishing_a_day_again_leaves_the_other_days_alone(spark, odd_dir, tmp_
     archive.publish_days(flows, str(tmp_path))
     dated_files = set(tmp_path.glob("flow_day=2*/*"))
 
-    archive.publish_days(small_table(spark, [(7, None)], "row_id long, datetime timestamp"), str(tmp_path))
+    undated = small_table(spark, [(7, None)], "row_id long, datetime timestamp")
+    archive.publish_days(undated, str(tmp_path))
     table = archive.read_days(spark, str(tmp_path), flows.schema)
     assert_rows(table.drop("flow_day"), [*rows_of(flows.dropna()), (7, None)])
     assert dated_files and set(tmp_path.glob("flow_day=2*/*")) == dated_files

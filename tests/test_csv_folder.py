@@ -54,7 +54,7 @@ def assert_loads_like_brute_force(spark, folder: Path, contents: dict[str, bytes
         for number, record in enumerate(file.records, start=1)
     ]
     for rows, from_loaded in ((load.rows(), True), (load.recovered_rows(), False)):
-        headers = [file.header for file in files.values() if file.header and file.loads == from_loaded]
+        headers = [file.header or [] for file in files.values() if file.loads == from_loaded]
         assert set(rows.columns[2:]) == set().union(*headers)
         expected = [
             (name, number, *map(cells.get, rows.columns[2:]))
@@ -62,7 +62,7 @@ def assert_loads_like_brute_force(spark, folder: Path, contents: dict[str, bytes
             if loads == from_loaded and status == "recovered"
         ]
         assert_rows(rows, expected)
-    broken = [(name, number, status) for name, number, _, status, _ in records if status != "recovered"]
+    broken = [(name, n, status) for name, n, _, status, _ in records if status != "recovered"]
     assert_rows(load.broken_records().select("file_path", "record_no", "reason"), broken)
 
 
@@ -77,9 +77,11 @@ def test_random_files_cut_into_many_splits_and_blocks(spark, tmp_path, as_if_lar
         header = ",".join(f"c{index}" for index in draw.sample(range(12), draw.choice([2, 12])))
         quotes = number % 4
         weights = [30, 10, quotes, quotes, quotes, 12, 4, 3, 0.02, 0.3]
-        contents[f"{number}.csv"] = f"{header}\n".encode() + b"".join(draw.choices(pieces, weights, k=500))
+        body = b"".join(draw.choices(pieces, weights, k=500))
+        contents[f"{number}.csv"] = f"{header}\n".encode() + body
     contents["regular.csv"] = b"c0,c1\n" + b"".join(b'%d,"x,y"\n' % n for n in range(500))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
+    no_opening_cost = {"spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"} | no_opening_cost):
         assert_loads_like_brute_force(spark, tmp_path, contents)
 
 
@@ -96,7 +98,10 @@ def test_a_runaway_quote_is_reported_without_being_assembled(spark, tmp_path, as
     load = CsvLoad(spark, list_csv_files(spark, folder), max_record_bytes=500)
     assert_rows(
         load.broken_records(),
-        [("closes.csv", 2, 3, 201, "oversized", None), ("never.csv", 2, 3, 200, "unclosed_quote", None)],
+        [
+            ("closes.csv", 2, 3, 201, "oversized", None),
+            ("never.csv", 2, 3, 200, "unclosed_quote", None),
+        ],
     )
 
 

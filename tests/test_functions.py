@@ -25,7 +25,7 @@ def test_both_spellings_of_white_space_agree(spark):
 
 def test_letter_case_follows_unicode(spark):
     assert_gives(spark, strip_lower, {" TCP ": "tcp", "\tTÉLÉ": "télé", " ": "", None: None})
-    assert_gives(spark, strip_upper, {"s0　": "S0", "straße": "STRASSE", "i": "I"})
+    assert_gives(spark, strip_upper, {"s0\u3000": "S0", "straße": "STRASSE", "i": "I"})
 
 
 def test_numbers(spark):
@@ -36,7 +36,8 @@ def test_numbers(spark):
 
 
 def test_integers_must_fit_64_bits(spark):
-    accepted = {" +5": 5, "-0": 0, "0" * 30 + "7": 7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    accepted = {" +5": 5, "-0": 0, "0" * 30 + "7": 7}
+    accepted |= {str(limit): limit for limit in (2**63 - 1, -(2**63))}
     assert_gives(spark, parse_integer, accepted | dict.fromkeys([str(2**63), "5.0", "1e3", "+"]))
 
 
@@ -53,7 +54,8 @@ def test_timestamps(spark):
         "2024-03-01T10:00:00.123456999999Z": ten.replace(microsecond=123456),
         "1500-03-01 10:00:00": ten.replace(year=1500),
     }
-    impossible = ["2023-02-29", "2024-13-01", "2024-03-01T24:00:00", "2024-03-01 10:00:60", "0000-01-01"]
+    impossible = ["2023-02-29", "2024-13-01", "0000-01-01"]
+    impossible += ["2024-03-01T24:00:00", "2024-03-01 10:00:60"]
     no_date = ["12:30:00", "now", "epoch", "2024", "", None]
     expected = dict.fromkeys(spellings, ten) | others | dict.fromkeys(impossible + no_date)
     assert_gives(spark, parse_timestamp, expected)
@@ -84,8 +86,9 @@ def test_canonical_addresses(spark):
         "::ffff:010.0.0.1": "0000:0000:0000:0000:0000:ffff:0a00:0001",
         "1:2:3:4:5:6:7::": "0001:0002:0003:0004:0005:0006:0007:0000",
     }
-    invalid = [":::", "aa:bb:cc:dd:ee:ff", "[::1]", "::/0", "10.0.0.1%lan0", "1:2:3:4::5:6:7:8", " "]
-    assert_gives(spark, canonical_ip, expected | dict.fromkeys([*invalid, "::1.2.3.256", None]))
+    invalid = [":::", "aa:bb:cc:dd:ee:ff", "[::1]", "::/0", "10.0.0.1%lan0", "1:2:3:4::5:6:7:8"]
+    invalid += ["::1.2.3.256", " ", None]
+    assert_gives(spark, canonical_ip, expected | dict.fromkeys(invalid))
 
 
 def test_canonical_ipv6_agrees_with_the_standard_library(spark):

@@ -34,8 +34,9 @@ def test_linked_duplicate_groups(spark, data_dir):
         for row in rows
         for name in IDS
     ]
-    groups = [[node for node in nodes if isinstance(node, int)] for nodes in brute_force.components(edges)]
-    expected = [(row, min(group), len(group), row == min(group)) for group in groups for row in group]
+    row_ids = {row["row_id"] for row in rows}
+    groups = [nodes & row_ids for nodes in brute_force.components(edges)]
+    expected = [(row, min(ids), len(ids), row == min(ids)) for ids in groups for row in ids]
     assert_rows(duplicates.linked_duplicate_groups(spark, data_dir), expected)
 
 
@@ -71,8 +72,8 @@ def test_iterative_outlier_trim(spark, data_dir):
 def test_a_long_chain_and_a_star_are_one_component_each(spark, at_any_size):
     chain = list(pairwise(random.Random(1).sample(range(500), 500)))
     star = [(-1, leaf) for leaf in range(-300, -1)]
-    found = defaultdict(set)
-    for node, component in rows_of(connected_components(small_table(spark, chain + star, "a int, b int"))):
+    edges, found = small_table(spark, chain + star, "a int, b int"), defaultdict(set)
+    for node, component in rows_of(connected_components(edges)):
         found[component].add(node)
     assert sorted(found.values(), key=len) == [set(range(-300, 0)), set(range(500))]
 
@@ -83,7 +84,7 @@ def test_a_longer_but_earlier_chain_opens_further_edges(spark):
     moves += [(f"ring {n}", f"ring {(n + 1) % 3}", 5) for n in range(3)]
     moves += [(a, b, 9) for a, b in pairwise(["hub", *map(str, range(300))])]
     edges = [(source, target, START + timedelta(hours=hour)) for source, target, hour in moves]
-    reached = temporal_reach(small_table(spark, edges, "source string, target string, time timestamp"))
+    reached = temporal_reach(small_table(spark, edges, "a string, b string, time timestamp"))
     assert ("early", 4, START + timedelta(hours=3)) in rows_of(reached)
     assert_rows(reached, brute_force.temporal_reach(edges))
 

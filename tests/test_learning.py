@@ -43,16 +43,18 @@ def test_attack_classifier(spark, sample_dir, odd_dir, tmp_path):
     traits, overall = ("proto", "service", "conn_state"), mean(f["label_binary"] for f in archive)
     shares = {key: mean(group) for key, group in grouped(archive, traits, "label_binary").items()}
     baseline = [shares.get(tuple(map(flow.get, traits)), overall) for flow in flows]
-    assert roc_auc(labels, scores) > roc_auc([flow["label_binary"] for flow in flows], baseline) + 0.02
+    baseline_auc = roc_auc([flow["label_binary"] for flow in flows], baseline)
+    assert roc_auc(labels, scores) > baseline_auc + 0.02
 
     (quality,) = records_of(spark.read.json(f"{tmp_path}/quality"))
     assert quality["roc_auc"] == pytest.approx(roc_auc(labels, scores))
-    assert quality["false_negatives"] == sum(label and not flagged for _, label, _, flagged in scored)
+    n_missed = sum(label and not predicted for _, label, _, predicted in scored)
+    assert quality["false_negatives"] == n_missed
 
     saved = classifier.FlowClassifier.load(f"{tmp_path}/model")
     assert_rows(classifier.score_attacks(saved, delivery), scored)
-    odd_scores = rows_of(classifier.score_attacks(saved, archived_flows(spark, odd_dir)).select("score"))
-    assert len(odd_scores) == 600 and all(0 <= score <= 1 for (score,) in odd_scores)
+    odd_scores = rows_of(classifier.score_attacks(saved, archived_flows(spark, odd_dir)))
+    assert len(odd_scores) == 600 and all(0 <= score <= 1 for _, _, score, _ in odd_scores)
 
 
 def test_tactic_classifier(spark, sample_dir, tmp_path):
@@ -72,8 +74,8 @@ def test_tactic_classifier(spark, sample_dir, tmp_path):
 def test_a_classifier_with_hundreds_of_labels_predicts_only_those_it_saw(spark, odd_dir):
     flows = archived_flows(spark, odd_dir)
     model = classifier.FlowClassifier.fit(flows, "row_id", n_trees=2, max_depth=3)
-    ids, predicted = zip(*rows_of(model.predict(flows).select("row_id", "most_likely")), strict=True)
-    assert set(predicted) <= set(map(str, ids))
+    predicted = dict(rows_of(model.predict(flows).select("row_id", "most_likely")))
+    assert set(predicted.values()) <= set(map(str, predicted))
 
 
 def test_learning_from_one_class_or_from_nothing(spark, odd_dir):
@@ -94,9 +96,10 @@ def test_service_imputation(spark, data_dir):
     assert all(flow["datetime"] >= learning.SERVICE_TEST_START for flow in roles["test"])
     predicted = {flow["predicted_service"] for flows in roles.values() for flow in flows}
     assert predicted <= {flow["service"] for flow in roles["train"]}
-    if len(roles["train"]) >= 2000:
-        baseline = baseline_accuracy(roles["train"], roles["test"], ("proto", "dest_port_zeek"), "service")
-        assert mean(flow["predicted_service"] == flow["service"] for flow in roles["test"]) >= baseline
+    train, test = roles["train"], roles["test"]
+    if len(train) >= 2000:
+        baseline = baseline_accuracy(train, test, ("proto", "dest_port_zeek"), "service")
+        assert mean(flow["predicted_service"] == flow["service"] for flow in test) >= baseline
 
 
 def test_flow_clusters(spark, data_dir):
@@ -137,9 +140,11 @@ def test_attacks_score_as_anomalies_although_none_was_learnt_from(spark, sample_
 def test_a_short_list_of_suspects_holds_most_labels_that_the_tactic_contradicts(spark, sample_dir):
     archive = table_records(sample_dir, "flow_archive")
     contradicted = {
-        flow["row_id"] for flow in archive if flow["label_binary"] == (flow["label_tactic"] == "none")
+        flow["row_id"]
+        for flow in archive
+        if flow["label_binary"] == (flow["label_tactic"] == "none")
     }
-    suspects = records_of(learning.suspect_labels(spark, sample_dir))
+    suspects = records_of(learning.suspect_labels(spark, sample_dir).orderBy("position"))
     assert suspects == sorted(suspects, key=lambda row: -row["suspicion"])
     assert len(suspects) < 0.03 * len(archive)
     assert sum(row["row_id"] in contradicted for row in suspects) > 0.5 * len(contradicted)
@@ -158,6 +163,6 @@ def test_deliberately_flipped_labels_become_suspects(spark, sample_dir):
 
 def test_a_flipped_label_among_odd_but_equal_flows_is_suspect(spark, odd_dir, as_if_large):
     odd_flow = archived_flows(spark, odd_dir).where("isnan(duration)").orderBy("row_id").limit(1)
-    copies = odd_flow.drop("row_id", "label_binary").selectExpr("*", "explode(sequence(1, 90)) AS row_id")
-    found = suspect_labels(copies.selectExpr("*", "row_id <> 5 AS label_binary"))
+    copies = odd_flow.withColumn("row_id", F.expr("explode(sequence(1, 90))"))
+    found = suspect_labels(copies.withColumn("label_binary", F.col("row_id") != 5))
     assert_rows(found.select("row_id", "n_similar", "n_disagreeing"), [(5, 89, 89)])

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from flowsieve.operators import profiling
 from flowsieve.operators.frequencies import value_counts
 from flowsieve.operators.joins import lookup
-from flowsieve.operators.ordered import BLOCK, with_blocks, with_preceding
+from flowsieve.operators.ordered import numbered, with_preceding
 from flowsieve.operators.statistics import describe_numeric
 from flowsieve.plans.duplicates import first_per_content
 from flowsieve.queries import audits, cleaning
 from flowsieve.schema import ADDRESSES, RAW_SCHEMA
+from flowsieve.sources.scratch import store
 from flowsieve.sources.tables import small_table
 from tests.support.compare import assert_rows, rows_of, table_records
 from tests.support.odd_tables import MISSING
@@ -37,21 +38,30 @@ def test_a_hot_key_is_spread_over_all_partitions(spark, as_if_large):
     assert sizes.total() == 8000 and max(sizes.values()) < 1500
 
 
-def test_running_totals_cross_blocks(spark, as_if_large):
+def test_running_totals_cross_blocks(spark, at_any_size):
     groups = {group: sorted(random.Random(group).sample(range(999), 200)) for group in ("a", "")}
     rows = [(group or None, n) for group, numbers in groups.items() for n in numbers]
-    blocked = with_blocks(small_table(spark, rows, "group string, n long"), "n", len(rows))
-    assert blocked.select(BLOCK).distinct().count() > 5
+    table = store(small_table(spark, rows, "group string, n long"))
     expected = [
         (group or None, n, before)
         for group, numbers in groups.items()
         for n, before in zip(numbers, [None, *accumulate(numbers)])
     ]
-    assert_rows(with_preceding(blocked, ["group"], "n", F.sum, {"before": "n"}), expected)
+    assert_rows(with_preceding(table, ["group"], "n", F.sum, {"before": "n"}), expected)
+
+
+def test_one_large_group_of_ties_is_numbered_by_many_tasks(spark, as_if_large):
+    table = store(spark.range(2000).selectExpr("7 AS n", "lpad(string(id), 4, '0') AS name"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = numbered(table, [], "n", "name").withColumn("task", F.spark_partition_id())
+        _, names, positions, tasks = zip(*rows_of(rows), strict=True)
+    assert len(names) == 2000 and list(positions) == [int(name) + 1 for name in names]
+    assert max(Counter(tasks).values()) < 700
 
 
 def test_quartiles_are_interpolated(spark):
-    table = small_table(spark, [(None, n) for n in (1, 2, 3, 10, None)] + [("a", 5)], "g string, n int")
+    rows = [(None, n) for n in (1, 2, 3, 10, None)] + [("a", 5)]
+    table = small_table(spark, rows, "g string, n int")
     assert_rows(
         describe_numeric(table, ["n"], by=["g"]),
         [
@@ -62,9 +72,9 @@ def test_quartiles_are_interpolated(spark):
 
 
 def test_an_infinity_leaves_count_and_extremes_intact(spark, as_if_large):
-    table = spark.range(100).selectExpr("if(id = 0, double('inf'), id) AS x")
+    table = spark.range(9000).selectExpr("if(id = 0, double('inf'), id) AS x")
     summary = describe_numeric(table, ["x"], finite_only=False)
-    assert_rows(summary.select("n", "min", "p50", "max"), [(100, 1.0, 50.5, float("inf"))])
+    assert_rows(summary.select("n", "min", "p50", "max"), [(9000, 1.0, 4500.5, float("inf"))])
 
 
 def test_one_value_beside_nulls_is_not_constant(spark):
@@ -94,14 +104,16 @@ def test_inferring_types_loses_no_value(spark, sample_dir):
 
 def test_nulls_can_be_counted_as_a_value(spark):
     table = small_table(spark, zip(["a", "a", None]), "label string")
-    assert_rows(value_counts(table, ["label"], keep_nulls=True), [("label", "a", 2), ("label", None, 1)])
+    counts = value_counts(table, ["label"], keep_nulls=True)
+    assert_rows(counts, [("label", "a", 2), ("label", None, 1)])
 
 
 def test_rows_differ_when_text_moves_between_cells(spark):
     cells = [("ab", "c"), ("a", "bc"), ("abc", None), (None, "abc"), ("None", "abc")]
     rows = [(row_id, "a.csv", *pair) for row_id, pair in enumerate(cells)]
     table = small_table(spark, rows, "row_id long, source_file string, a string, b string")
-    assert_rows(first_per_content(table).select("row_id", "n_copies"), [(0, 1), (1, 1), (2, 1), (3, 2)])
+    firsts = first_per_content(table)
+    assert_rows(firsts.select("row_id", "n_copies"), [(0, 1), (1, 1), (2, 1), (3, 2)])
 
 
 def test_every_address_text_is_listed_with_its_uses(spark, odd_dir):

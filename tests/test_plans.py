@@ -28,7 +28,9 @@ def shuffled_widths(plan: str) -> list[int]:
     return [int(width) for width in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)]
 
 
-def test_cleaning_shuffles_once_after_cutting_hot_keys_and_runs_no_python(spark, sample_dir, plan_of):
+def test_cleaning_shuffles_once_after_cutting_hot_keys_and_runs_no_python(
+    spark, sample_dir, plan_of
+):
     plan = plan_of(cleaned_flows(spark, sample_dir))
     assert len(shuffled_widths(plan)) == 1
     assert re.search(r"row_number\(\), 1, Partial", plan)
@@ -66,5 +68,5 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
-    assert shared_folder(configured) == "hdfs:///shared"
+    conf = {"spark.checkpoint.dir": "hdfs:///shared"}
+    assert shared_folder(SimpleNamespace(conf=conf, sparkContext=context)) == "hdfs:///shared"

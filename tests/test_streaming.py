@@ -89,14 +89,14 @@ def test_each_unknown_label_is_reported_once(spark, tmp_path):
 
 
 def test_quality_counts_take_late_and_undated_rows(spark, tmp_path):
-    early, late = at(0).isoformat(), at(60 * 1000).isoformat()
+    early, late = at(0).isoformat(), at(6000).isoformat()
     first = [raw(1, datetime=early), raw(2, datetime=late, proto=""), raw(3, orig_pkts="-1")]
     second = [raw(4, datetime=early, src_ip_zeek="x", orig_pkts="-1"), raw(5, datetime="never")]
     result = run_on(spark, tmp_path, QualityMonitor, RAW_SCHEMA, first, second)
-    assert_rows(result, [(at(0), 2, 0, 1, 0, 1), (at(60_000), 1, 1, 0, 0, 0), (None, 2, 0, 0, 1, 1)])
+    assert_rows(result, [(at(0), 2, 0, 1, 0, 1), (at(6000), 1, 1, 0, 0, 0), (None, 2, 0, 0, 1, 1)])
 
 
-def test_late_rows_are_judged_by_their_own_file(spark, tmp_path, at_any_size):
+def test_late_rows_are_compared_within_their_own_file(spark, tmp_path, at_any_size):
     first = [raw(2, datetime=at(0).isoformat()), raw(1, datetime=at(60).isoformat())]
     second = [raw(row_id, datetime=at(30).isoformat()) for row_id in range(3, 200)]
     second += [raw(200, datetime=at(-0.01).isoformat()), raw(201, datetime=None)]
