@@ -45,11 +45,13 @@ def predict_services(examples: DataFrame, flows: DataFrame) -> DataFrame:
     def totals(traits: tuple[str, ...]) -> DataFrame:
         return counts.groupBy(*traits, "service").agg(F.sum("count").alias("n"))
 
-    rows, guesses = with_traits(flows), []
+    described = with_traits(flows)
+    rows, guesses = described, []
     for traits, min_examples in _SIMILARITIES:
         guesses.append(f"_guess_{len(guesses)}")
         trusted = F.when(F.sum("n") >= min_examples, favourite).alias(guesses[-1])
-        rows = lookup(rows, totals(traits).groupBy(*traits).agg(trusted).dropna(), traits, "left")
+        favourites = totals(traits).groupBy(*traits).agg(trusted).dropna()
+        rows = lookup(rows, favourites, traits, "left", keys_from=described)
     (overall,) = totals(()).agg(favourite).first()
     predicted = F.coalesce(*guesses, F.lit(overall)).alias("predicted_service")
     return rows.select(*flows.columns, predicted)

@@ -32,7 +32,8 @@ def suspect_labels(flows: DataFrame, min_suspicion: float = 0.8) -> DataFrame:
             F.count_if("label_binary").alias("n_attack"),
             F.count_if(~F.col("label_binary")).alias("n_benign"),
         )
-        voted = _weigh_votes(lookup(voted, votes.where("n_attack + n_benign > 1"), traits, "left"))
+        votes = votes.where(F.col("n_attack") + F.col("n_benign") > 1)
+        voted = _weigh_votes(lookup(voted, votes, traits, "left", keys_from=rows))
     suspects = voted.where(F.col("suspicion") >= min_suspicion).select(
         "row_id", "uid", "label_binary", "suspicion", "n_similar", "n_disagreeing"
     )

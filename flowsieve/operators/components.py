@@ -27,18 +27,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[Stored] = []
     while not merges or remaining.n_rows > task_rows(edges.sparkSession):
         leaders = store(_choose_leaders(remaining.rows, seed=len(merges)))
-        remaining = store(_simple(_renamed(_renamed(remaining.rows, "a", leaders), "b", leaders)))
+        remaining = store(_simple(_renamed(remaining.rows, leaders, "a", "b")))
         merges.append(leaders)
 
     components = _solve_remainder(remaining.rows) if remaining.n_rows else merges.pop().rows
     for leaders in reversed(merges):
-        components = _renamed(leaders.rows, "component", store(components))
+        components = _renamed(leaders.rows, store(components), "component")
     return components
 
 
 def with_component(df: DataFrame, node: str, components: DataFrame) -> DataFrame:
     """Add the `component` of each row's node. A node without neighbours is its own component."""
-    return _renamed(df.withColumn("component", F.col(node)), "component", store(components))
+    return _renamed(df.withColumn("component", F.col(node)), store(components), "component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -58,11 +58,14 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return both_ways.groupBy("node").agg(leader.alias("component"))
 
 
-def _renamed(df: DataFrame, name: str, components: Stored) -> DataFrame:
-    """Replace the nodes in one column by their components, where they have one."""
-    new_names = components.narrowed(components.rows.toDF(name, "_new_name"))
-    renamed = lookup(df, new_names, [name], "left")
-    return renamed.withColumn(name, F.coalesce("_new_name", name)).drop("_new_name")
+def _renamed(df: DataFrame, components: Stored, *names: str) -> DataFrame:
+    """Replace the nodes in the named columns by their components, where they have one."""
+    renamed = df
+    for name in names:
+        new_names = components.narrowed(components.rows.toDF(name, "_new_name"))
+        renamed = lookup(renamed, new_names, [name], "left", keys_from=df)
+        renamed = renamed.withColumn(name, F.coalesce("_new_name", name)).drop("_new_name")
+    return renamed
 
 
 def _solve_remainder(edges: DataFrame) -> DataFrame:

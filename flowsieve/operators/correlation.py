@@ -1,9 +1,9 @@
 """Linear and rank correlation between numeric columns."""
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import all_of, applied, column
@@ -13,6 +13,7 @@ from flowsieve.operators.ordered import with_preceding
 from flowsieve.operators.reshape import cells
 from flowsieve.sources.scratch import Stored, store
 
+_METHODS = ("pearson", "spearman")
 _RANK_ROW_BYTES = 32
 
 
@@ -22,64 +23,54 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     Ranks are exact, tied values sharing their average rank. They are worked out per distinct
     value and joined back, so the rows are never sorted. Constant columns give null.
     """
-    names = sorted(names)
-    rows = df.select(*(column(name).cast("double").alias(name) for name in names))
-    rows = rows.where(all_of(applied(is_finite, name) for name in names))
-    counts = store(cells(rows, names).groupBy("column_name", "value").agg(F.count("*").alias("n")))
+    finite = df.select(*(column(name).cast("double").alias(name) for name in names))
+    finite = finite.where(all_of(applied(is_finite, name) for name in names))
+    counts = store(cells(finite, names).groupBy("column_name", "value").count())
     ranks = _average_ranks(counts)
 
-    # Centring and scaling keep the sums of products accurate, and make constant columns all zero.
-    scaled = dict.fromkeys(_slots(len(names)), F.lit(0.0))
-    for facts in _column_facts(counts.rows).collect():
-        name, index = facts.column_name, names.index(facts.column_name)
-        own = ranks.where(F.col("column_name") == name)
-        own = own.select(F.col("value").alias(name), F.col("rank").alias(f"_rank_{index}"))
-        if facts.n_distinct > 1:
-            size = facts.n_distinct * _RANK_ROW_BYTES
-            rows = lookup(rows, Stored(own, facts.n_distinct, size), [name])
-            scaled[f"pearson_{index}"] = (column(name) - facts.mean) / facts.scale
-            scaled[f"spearman_{index}"] = F.col(f"_rank_{index}") - (facts.n + 1) / 2
-    return _from_products(rows.withColumns(scaled), names)
+    # Centring and scaling keep the sums of products accurate. Constant columns stay all zero.
+    centred = {f"{method} {name}": F.lit(0.0) for method in _METHODS for name in names}
+    rows = finite
+    for name, n_distinct, n, mean, scale in _varying_columns(counts.rows):
+        own = ranks.where(F.col("column_name") == name).select("value", "rank")
+        own_ranks = Stored(own.toDF(name, f"rank {name}"), n_distinct, n_distinct * _RANK_ROW_BYTES)
+        rows = lookup(rows, own_ranks, [name], keys_from=finite)
+        centred[f"pearson {name}"] = (column(name) - mean) / scale
+        centred[f"spearman {name}"] = column(f"rank {name}") - (n + 1) / 2
 
-
-def _slots(n_columns: int) -> list[str]:
-    return [f"{method}_{index}" for method in ("pearson", "spearman") for index in range(n_columns)]
+    pairs = (
+        F.struct(
+            F.lit(a).alias("column_a"),
+            F.lit(b).alias("column_b"),
+            F.count("*").alias("n"),
+            *(_cosine(f"{method} {a}", f"{method} {b}").alias(method) for method in _METHODS),
+        )
+        for a, b in combinations(sorted(names), 2)
+    )
+    return rows.withColumns(centred).agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
 
 
 def _average_ranks(counts: Stored) -> DataFrame:
-    ranked = with_preceding(counts, ["column_name"], "value", F.sum, {"n_below": "n"})
-    rank = F.coalesce("n_below", F.lit(0)) + (F.col("n") + 1) / 2
+    ranked = with_preceding(counts, ["column_name"], "value", F.sum, {"n_below": "count"})
+    rank = F.coalesce("n_below", F.lit(0)) + (F.col("count") + 1) / 2
     return store(ranked.select("column_name", "value", rank.alias("rank"))).rows
 
 
-def _column_facts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("column_name").agg(
+def _varying_columns(counts: DataFrame) -> list[Row]:
+    """Name, distinct values, rows, mean and largest magnitude of each column that varies."""
+    facts = counts.groupBy("column_name").agg(
         F.count("*").alias("n_distinct"),
-        F.sum("n").alias("n"),
-        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
-        F.max(F.abs("value")).alias("scale"),
+        F.sum("count"),
+        F.sum(F.col("value") * F.col("count")) / F.sum("count"),
+        F.max(F.abs("value")),
     )
+    return sorted(facts.where(F.col("n_distinct") > 1).collect())
 
 
-def _from_products(centred: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Both coefficients of every pair, from one aggregate over the centred columns."""
-    methods, indexes = ("pearson", "spearman"), range(len(names))
-    sums = centred.selectExpr(
-        "count(*) AS n",
-        *(
-            f"sum({method}_{a} * {method}_{b}) AS {method}_{a}_{b}"
-            for method in methods
-            for a, b in combinations_with_replacement(indexes, 2)
-        ),
-    )
-    coefficient = "try_divide({0}_{1}_{2}, sqrt({0}_{1}_{1} * {0}_{2}_{2})) AS {0}"
-    pairs = (
-        F.struct(
-            F.lit(names[a]).alias("column_a"),
-            F.lit(names[b]).alias("column_b"),
-            "n",
-            *(F.expr(coefficient.format(method, a, b)) for method in methods),
-        )
-        for a, b in combinations(indexes, 2)
-    )
-    return sums.select(F.inline(F.array(*pairs)))
+def _cosine(a: str, b: str) -> Column:
+    """An aggregate: the cosine between two columns, which for centred ones is their correlation."""
+    return F.try_divide(F.sum(column(a) * column(b)), applied(_length, a) * applied(_length, b))
+
+
+def _length(values: Column) -> Column:
+    return F.sqrt(F.sum(values * values))

@@ -21,17 +21,23 @@ def lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    keys_from: DataFrame | None = None,
+    allowance: float = 1,
 ) -> DataFrame:
     """Join `rows`, however skewed, with a `table` that has few rows per key.
 
     The table is stored and measured. If it is small it is broadcast, and `rows` is not shuffled.
     Otherwise both sides are shuffled, with the rows of hot keys spread over all partitions.
     `how` is `inner`, `left`, `left_semi` or `left_anti`. Keys have the same types on both sides.
+
+    Finding hot keys takes a pass over the keys of `rows`. In a chain of lookups, `keys_from` names
+    the rows before the chain, so that this pass does not repeat the earlier joins. `allowance`
+    multiplies the broadcast limit, for rows that would be especially costly to shuffle.
     """
     stored = table if isinstance(table, Stored) else store(table)
-    if stored.n_bytes <= broadcast_bytes(rows.sparkSession):
+    if stored.n_bytes <= allowance * broadcast_bytes(rows.sparkSession):
         return _join(rows, F.broadcast(stored.rows), on, how, match_nulls)
-    hot_hashes = _hot_hashes(rows, on)
+    hot_hashes = _hot_hashes(rows if keys_from is None else keys_from, on)
     if not hot_hashes:
         return _join(rows, stored.rows.hint("merge"), on, how, match_nulls)
 

@@ -17,7 +17,14 @@ from flowsieve.rules import FILLERS
 from flowsieve.schema import ARCHIVE_SCHEMA, text_schema
 from flowsieve.sources.folders import complete_parts, is_complete
 from flowsieve.sources.scratch import scratch_scope
-from flowsieve.sources.tables import check_not_read, read_parquet, read_parts, replace_table
+from flowsieve.sources.tables import (
+    check_not_read,
+    read_parquet,
+    read_parts,
+    replace_report,
+    replace_table,
+    small_table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -77,23 +84,30 @@ class Archive:
         """Add the cleaned flows whose uid is not stored yet; a null uid matches nothing.
 
         `origin` identifies the delivery: merging it again adds nothing, with or without uids.
+        The counts of the first merge are also kept in the folder `_reports`.
         """
         if is_complete(self._spark, self._part(origin)):
             report = MergeReport(n_added=0, n_skipped=delivery.count())
         else:
             with scratch_scope(self._spark):
-                report = self._add_unseen(conform(delivery, ARCHIVE_SCHEMA), self._part(origin))
+                report = self._add_unseen(conform(delivery, ARCHIVE_SCHEMA), origin)
         logger.info("merged %s: %d rows added, %d skipped as known", origin, *report)
         return report
 
-    def _add_unseen(self, delivery: DataFrame, folder: str) -> MergeReport:
-        known = self.read().select("uid").distinct().withColumn("is_known", F.lit(True))
+    def _add_unseen(self, delivery: DataFrame, origin: str) -> MergeReport:
+        """The archive outgrows any delivery, so its uids are first cut down to delivered ones."""
+        stored_uids, delivered_uids = self.read().select("uid"), delivery.select("uid").distinct()
+        known = lookup(stored_uids, delivered_uids, ["uid"], "left_semi").distinct()
+        known = known.withColumn("is_known", F.lit(True))
         is_new, counts = F.col("is_known").isNull(), Observation()
         marked = lookup(delivery, known, ["uid"], "left").observe(
             counts, F.count_if(is_new).alias("n_added"), F.count("is_known").alias("n_skipped")
         )
-        replace_table(marked.where(is_new).drop("is_known"), folder)
-        return MergeReport(**counts.get)
+        replace_table(marked.where(is_new).drop("is_known"), self._part(origin))
+        report = MergeReport(**counts.get)
+        row = small_table(self._spark, [report], "n_added long, n_skipped long")
+        replace_report(row, f"{self._table_dir}/_reports/{origin}")
+        return report
 
     def _part(self, origin: str) -> str:
         if not re.fullmatch(r"[\w.-]+", origin, re.ASCII):

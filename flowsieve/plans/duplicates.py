@@ -76,7 +76,8 @@ def linked_groups(raw: DataFrame) -> DataFrame:
     ids = rows = without_placeholders(raw.select("row_id", *IDS))
     firsts = [f"first_of_{name}" for name in IDS]
     for name, first in zip(IDS, firsts, strict=True):
-        rows = lookup(rows, repeated_keys(ids, [name], "row_id", first), [name], "left")
+        repeated = repeated_keys(ids, [name], "row_id", first)
+        rows = lookup(rows, repeated, [name], "left", keys_from=ids)
     rows = store(rows.select("row_id", *firsts)).rows
 
     anchored = rows.select("row_id", F.coalesce(*firsts).alias("anchor"))

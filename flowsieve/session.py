@@ -1,5 +1,8 @@
 """Spark session set-up, and the two size limits that the operators respect."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.flowsieve.broadcastBytes"
@@ -19,9 +22,9 @@ _SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
+def build_session(master: str | None = None, config: dict | None = None) -> SparkSession:
     """A session for the jobs of this package. Without `master`, `spark-submit` decides."""
-    builder = SparkSession.builder.appName("flowsieve").config(map=_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("flowsieve").config(map=_SETTINGS | (config or {}))
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -37,6 +40,27 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. A stream started in it keeps them."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def left_open(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))

@@ -10,7 +10,7 @@ from flowsieve.functions.csv_syntax import count_fields, ends_quoted
 from flowsieve.operators.joins import lookup
 from flowsieve.session import tune
 from flowsieve.sources.folders import Entry, hadoop_path, list_folder, without_wildcards
-from flowsieve.sources.scratch import new_folder, store
+from flowsieve.sources.scratch import Stored, new_folder, store
 from flowsieve.sources.tables import small_table
 
 
@@ -59,13 +59,22 @@ def read_lines(spark: SparkSession, files: Sequence[Entry]) -> Lines:
     splits = store(_splits(lines, listing), most_irregular=most_irregular)
 
     line_no = F.col("last_line_no") - (F.col("last_counter") - F.col("counter"))
-    numbered = lookup(lines, splits, ["encoded_name", "split"]).withColumn("line_no", line_no)
+    numbered = attach_facts(lines, splits, ["encoded_name", "split"]).withColumn("line_no", line_no)
     balance = listing.selectExpr("file_path", "file_bytes AS n_unread").unionByName(
         splits.rows.selectExpr("file_path", "-split_bytes AS n_unread")
     )
     return Lines(numbered, balance, splits.figures["most_irregular"] or 0)
 
 
+def attach_facts(text_rows: DataFrame, facts: Stored, on: Sequence[str]) -> DataFrame:
+    """Join lines or records with a table that has one row per file or split.
+
+    Shuffling the text costs so much more that this table may be eight times the usual broadcast
+    size: by default enough for two million splits.
+    """
+    return lookup(text_rows, facts, on, allowance=8)
+
+
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every line with what can be said about it alone. The text source drops a byte-order mark.
 
@@ -101,7 +110,8 @@ def _splits(lines: DataFrame, listing: DataFrame) -> DataFrame:
         "last_line_no": F.sum("n_lines").over(file.orderBy("split")),
         "is_plain": ~F.bool_or("is_irregular").over(file),
     }
-    return splits.withColumns(in_file).join(listing, name_read == F.col("name_read"))
+    named = splits.withColumns(in_file).join(listing, name_read == F.col("name_read"))
+    return named.drop("n_lines", "is_irregular", "name_read", "file_bytes")
 
 
 def _copy_of(spark: SparkSession, file: Entry) -> str:

@@ -16,7 +16,8 @@ from flowsieve.functions.text import null_if_missing, strip_lower
 from flowsieve.operators.reshape import union_all
 from flowsieve.plans.cleaning import FAULT, FlowCleaning, standardize
 from flowsieve.schema import RAW_SCHEMA, clean_schema
-from flowsieve.streaming.job import BatchTable, StreamJob, default_settings
+from flowsieve.session import left_open, settings
+from flowsieve.streaming.job import BatchTable, StreamJob
 
 # One entry per connection outgrows the heap, so this state lives on the executors' disks.
 _STATE_ON_DISK = {
@@ -39,7 +40,7 @@ class CleanFlowStream(StreamJob):
         """Start on a stream of raw flows."""
         cleaning = FlowCleaning(raw)
         checked = cleaning.validation.with_fault(cleaning.filled)
-        with default_settings(self.spark, _STATE_ON_DISK):
+        with settings(self.spark, left_open(self.spark, _STATE_ON_DISK)):
             return self._start(_with_tickets(checked, "uid"), "update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -9,8 +9,13 @@ from flowsieve.functions.times import HOUR, period_start
 from flowsieve.operators.cleaning import fill_missing
 from flowsieve.plans.cleaning import ADDRESS, RANGE, REQUIRED, Validation, convert_types
 from flowsieve.rules import FILLERS
+from flowsieve.session import settings
 from flowsieve.streaming.job import BatchTable, StreamJob
 
+# Only partial counts are shuffled, and the state grows with the calendar rather than the traffic.
+# A cluster's thousands of shuffle partitions would each write nearly empty files in every batch.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
+
 
 class QualityMonitor(StreamJob):
     """Count raw flows per UTC hour by the first check they fail, in the table `hours`.
@@ -28,7 +33,8 @@ class QualityMonitor(StreamJob):
             *(F.count_if(stage == name).alias(f"n_{name}") for name in (REQUIRED, ADDRESS, RANGE)),
             F.count_if(stage.isNull()).alias("n_valid"),
         )
-        return self._start(counts, "update")
+        with settings(self.spark, _FEW_STATE_STORES):
+            return self._start(counts, "update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._hours.write(batch, batch_id)
@@ -59,7 +65,8 @@ class AttackRatio(StreamJob):
             "window_start": F.col("window.start"),
             "attack_pct": percentage(F.col("n_attack"), F.col("n_flows")),
         }
-        return self._start(counts.withColumns(figures), "update")
+        with settings(self.spark, _FEW_STATE_STORES):
+            return self._start(counts.withColumns(figures), "update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._windows.write(batch, batch_id)

@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from flowsieve.session import BROADCAST_BYTES, TASK_ROWS, build_session
+from flowsieve.session import build_session, settings
+from tests.support import DATA_FOLDERS, LOW_LIMITS
 from tests.support.odd_tables import write_tables
-from tests.support.sessions import settings
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[4]",
         {
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
@@ -31,9 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that small tables take the paths of large ones: salted, in blocks, iterated."""
-    limits = {BROADCAST_BYTES: "0", TASK_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    """Run a test under the `LOW_LIMITS`."""
+    with settings(spark, LOW_LIMITS):
         yield
 
 
@@ -62,7 +62,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), n_rows=0)
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(params=DATA_FOLDERS)
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each data folder in turn. The odd tables take the paths of large ones."""
     if request.param == "odd_dir":

@@ -1 +1,9 @@
 """Helpers that the tests share."""
+
+from flowsieve.session import BROADCAST_BYTES, TASK_ROWS
+
+# The fixtures that give a data folder.
+DATA_FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
+
+# Limits so low that small tables take the paths of large ones: salted, in blocks, iterated.
+LOW_LIMITS = {BROADCAST_BYTES: "0", TASK_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -7,11 +7,11 @@ import pytest
 
 from flowsieve import CsvLoad, read_csv_folder
 from flowsieve.plans.exports import header_drift, salvage_failed_files
+from flowsieve.session import settings
 from flowsieve.sources.csv_files import list_csv_files
 from tests.support import brute_force
 from tests.support.compare import assert_rows, records_of
 from tests.support.files import write_files
-from tests.support.sessions import settings
 
 AWKWARD_FILES = {
     "plain.csv": b"a,b,c\n1,2,3\n4,N/A, 6 \n",

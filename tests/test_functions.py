@@ -10,7 +10,7 @@ from flowsieve.functions.labels import is_attack, is_unknown_label
 from flowsieve.functions.numbers import doubling_bucket
 from flowsieve.functions.parsing import parse_boolean, parse_integer, parse_number, parse_timestamp
 from flowsieve.functions.text import matches_stripped, strip, strip_lower, strip_upper
-from tests.support.sessions import evaluate
+from tests.support.expressions import evaluate
 
 
 def assert_gives(spark, function, expected: dict, ddl: str = "string"):

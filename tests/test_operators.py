@@ -15,11 +15,11 @@ from flowsieve.operators.statistics import describe_numeric
 from flowsieve.plans.duplicates import first_per_content
 from flowsieve.queries import audits, cleaning
 from flowsieve.schema import ADDRESSES, RAW_SCHEMA
+from flowsieve.session import settings
 from flowsieve.sources.scratch import store
 from flowsieve.sources.tables import small_table
 from tests.support.compare import assert_rows, rows_of, table_records
 from tests.support.odd_tables import MISSING
-from tests.support.sessions import settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

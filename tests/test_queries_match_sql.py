@@ -1,22 +1,58 @@
-"""Every query whose result SQL can state agrees with that SQL."""
+"""Every query whose result SQL can state agrees with that SQL, on each data folder."""
 
-import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from flowsieve.queries import TOPICS
+from flowsieve.__main__ import named_queries
+from flowsieve.queries import (
+    audits_sql,
+    cleaning_sql,
+    duplicates_sql,
+    profiles_sql,
+    reports_sql,
+    statistics_sql,
+    storage_sql,
+    traffic_sql,
+)
+from flowsieve.session import settings
+from tests.support import DATA_FOLDERS, LOW_LIMITS
 from tests.support.compare import assert_matches_sql
 
+QUERIES = named_queries()
+SQL_MODULES = (
+    audits_sql,
+    cleaning_sql,
+    duplicates_sql,
+    profiles_sql,
+    reports_sql,
+    statistics_sql,
+    storage_sql,
+    traffic_sql,
+)
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for name in QUERIES
+    for module in SQL_MODULES
+    if hasattr(module, name.upper())
+}
 
-def queries_with_sql():
-    for topic in sorted(set(TOPICS) - {"learning"}):
-        queries = importlib.import_module(f"flowsieve.queries.{topic}")
-        statements = importlib.import_module(f"flowsieve.queries.{topic}_sql")
-        for name, query in vars(queries).items():
-            if callable(query) and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
+@pytest.fixture(scope="module", params=DATA_FOLDERS)
+def comparisons(request, spark) -> dict[str, Future]:
+    """The selected queries' comparisons, run side by side as each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    limits = LOW_LIMITS if request.param == "odd_dir" else {}
+    with settings(spark, limits), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
