@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowsieve.functions.text import matches, matches_stripped, strip
+from flowsieve.functions.text import matches, matches_stripped, strip_padded
 
 # Four numbers up to 255, leading zeros allowed; three to eight groups of up to four hex digits.
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
@@ -27,7 +27,7 @@ def has_ip_shape(text: Column) -> Column:
 
 def canonical_ip(text: Column) -> Column:
     """IPv4 without leading zeros, IPv6 as eight groups of four lower-case digits, else null."""
-    address = strip(text)
+    address = strip_padded(text)
     ipv4 = F.regexp_replace(address, r"\b0+(?=[0-9])", "")
     without_zone = F.substring_index(address, "%", 1)
     ipv6 = _all_groups(_hexadecimal_tail(without_zone))

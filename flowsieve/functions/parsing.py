@@ -7,7 +7,7 @@ as true and `08:15:00` as a time of today. Each parser therefore checks the spel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowsieve.functions.text import matches, matches_stripped, strip
+from flowsieve.functions.text import matches, matches_stripped, strip, strip_padded
 
 _INTEGER = "[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity))"
@@ -23,7 +23,8 @@ def is_number(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A decimal with optional sign, point and exponent, or an infinity, as a double."""
-    return F.when(matches(text, _NUMBER), text).when(is_number(text), strip(text)).cast("double")
+    bare = F.when(matches(text, _NUMBER), text)
+    return bare.when(is_number(text), strip_padded(text)).cast("double")
 
 
 def parse_integer(text: Column) -> Column:

@@ -13,11 +13,18 @@ PADDING = r"[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 MISSING_TOKENS = ("", "None")
 
 
-def strip(text: Column) -> Column:
+def strip_padded(text: Column) -> Column:
     """The text without leading and trailing Unicode white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip(text: Column) -> Column:
+    """Like `strip_padded`, but several times faster where both ends are visible ASCII."""
+    last = F.substring(text, -1, 1)
+    is_bare = (text > "!") & (text < "~") & (last > "!") & (last < "~")
+    return F.when(is_bare, text).otherwise(strip_padded(text))
+
+
 def strip_lower(text: Column) -> Column:
     """The stripped text in lower case."""
     return F.lower(strip(text))

@@ -14,6 +14,9 @@ from flowsieve.sources.scratch import Stored, store
 
 _STEPS_PER_CHECK = 4
 
+# With fewer links than this per partition, starting the tasks of a step costs more than their work.
+_FEWEST_LINKS = 20_000
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0005) -> DataFrame:
     """For a table of source and destination nodes: each `node` and its `score`, summing to 1.
@@ -23,20 +26,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0005)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    pairs = store(edges.toDF("node", "target").groupBy("node", "target").count()).rows
-    nodes = store(_nodes(pairs), has_hubs=F.bool_or(F.col("n_parts") > 1))
+    pairs = store(edges.toDF("node", "target").groupBy("node", "target").count())
+    nodes = store(_nodes(pairs.rows), has_hubs=F.bool_or(F.col("n_parts") > 1))
     keys = ["node", "part"] if nodes.figures["has_hubs"] else ["node"]
 
     # The links are partitioned once and stay put; only scores are shuffled in each step.
-    links = _links(pairs, nodes, damping)
-    links = links.repartition(shuffle_partitions(edges.sparkSession), *keys)
+    n_partitions = min(shuffle_partitions(edges.sparkSession), pairs.n_rows // _FEWEST_LINKS + 2)
+    links = _links(pairs.rows, nodes, damping).repartition(n_partitions, *keys)
     links = links.sortWithinPartitions(*keys).persist()
     try:
+        # Spark relies on the partitioning of a cached table only once the cache is filled.
+        links.count()
         state = nodes.rows.selectExpr("node", "n_parts", "1D AS score", "1D AS residual")
         n_steps, error = 0, 1.0
         while error > tolerance:
             for _ in range(_STEPS_PER_CHECK):
-                state = _step(state, links, keys)
+                state = _step(state, links, keys, n_partitions)
             n_steps += _STEPS_PER_CHECK
             stored = store(state, total=F.sum("score"), error=_error_bound(n_steps))
             state, error = stored.rows, stored.figures["error"] or 0.0
@@ -67,11 +72,11 @@ def _links(pairs: DataFrame, nodes: Stored, damping: float) -> DataFrame:
     )
 
 
-def _step(state: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+def _step(state: DataFrame, links: DataFrame, keys: list[str], n_partitions: int) -> DataFrame:
     if "part" in keys:
         state = state.withColumn("part", F.expr("explode(sequence(0L, n_parts - 1))"))
     return (
-        links.join(state.hint("merge"), keys)
+        links.join(state.repartition(n_partitions, *keys).hint("merge"), keys)
         .groupBy("target")
         .agg(
             F.expr("max(n_parts) FILTER (WHERE node = target) AS n_parts"),

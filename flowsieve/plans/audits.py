@@ -15,7 +15,7 @@ from flowsieve.operators.dedup import repeated_keys
 from flowsieve.operators.frequencies import top_counts, value_counts
 from flowsieve.operators.joins import lookup
 from flowsieve.operators.profiling import null_counts
-from flowsieve.operators.reshape import cells, per_column, present, union_all
+from flowsieve.operators.reshape import cells, present, union_all
 from flowsieve.plans.cleaning import (
     ADDRESS,
     DUPLICATE,
@@ -35,8 +35,6 @@ from flowsieve.schema import ADDRESSES, PORTS
 # Unix times beyond this are taken for another unit, such as milliseconds.
 _LATEST_UNIX_TIME = 1e11
 
-_ROW_STAGES = ("n_raw", "n_typed", "n_filled")
-
 
 def rejected_rows(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> DataFrame:
     """Every row that cleaning removes, as delivered, with the reason.
@@ -125,19 +123,22 @@ def file_scorecard(cleaning: FlowCleaning, file: str = "source_file") -> DataFra
 def null_counts_by_stage(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> DataFrame:
     """Per column, and for all together as `*`: its nulls as loaded, typed, filled and cleaned."""
     names = rules.data_columns(raw.columns)
-    cleaning = FlowCleaning(_with_raw_copy(raw, names), rules.carrying("_raw"))
-
-    # The first three stages work row by row, so one pass can count them side by side.
-    typed = cleaning.typed.withColumns(
-        {"_typed": F.struct(*map(column, names)), "_is_complete": has_values(rules.required)}
-    )
-    flags = fill_missing(typed, rules.fillers).select(
-        *(applied(_null_flags, name, name) for name in names)
+    nulls = F.array(*(applied(F.isnull, name) for name in names))
+    cleaning = FlowCleaning(raw.withColumn("n_raw", nulls), rules.carrying("n_raw"))
+
+    # The first three stages work row by row, so one pass counts their patterns of nulls together.
+    stages = ("n_raw", "n_typed", "n_filled")
+    patterns = (
+        fill_missing(cleaning.typed.withColumn("n_typed", nulls), rules.fillers)
+        .withColumn("n_filled", F.when(has_values(rules.required), nulls))
+        .groupBy(*stages)
+        .count()
+        .select("count", F.inline(F.arrays_zip(F.lit(names).alias("column_name"), *stages)))
+        .withColumns({stage: F.when(F.col(stage), F.col("count")) for stage in stages})
     )
     in_the_end = null_counts(cleaning.cleaned, names).withColumnRenamed("n_null", "n_clean")
-    counts = union_all([per_column(flags, names, _count_flags), in_the_end])
-    sums = (F.sum(stage).alias(stage) for stage in (*_ROW_STAGES, "n_clean"))
-    return counts.rollup("column_name").agg(*sums).fillna({"column_name": "*"})
+    sums = (sum_or_zero(stage).alias(stage) for stage in (*stages, "n_clean"))
+    return union_all([patterns, in_the_end]).rollup("column_name").agg(*sums).fillna("*")
 
 
 def conversion_losses(
@@ -224,16 +225,6 @@ def canonical_addresses(raw: DataFrame) -> DataFrame:
     )
 
 
-def _null_flags(filled: Column, name: str) -> Column:
-    """Whether a cell is null in each of the `_ROW_STAGES`."""
-    before = (F.col(stage)[name].isNull() for stage in ("_raw", "_typed"))
-    return F.array(*before, F.col("_is_complete") & filled.isNull()).alias(name)
-
-
-def _count_flags(flags: Column) -> Column:
-    return F.struct(*(F.count_if(flags[n]).alias(stage) for n, stage in enumerate(_ROW_STAGES)))
-
-
 def _with_raw_copy(raw: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the struct `_raw`, in which the named columns pass through cleaning unchanged."""
     return raw.withColumn("_raw", F.struct(*map(column, names)))

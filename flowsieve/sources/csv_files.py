@@ -78,9 +78,10 @@ def attach_facts(text_rows: DataFrame, facts: Stored, on: Sequence[str]) -> Data
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every line with what can be said about it alone. The text source drops a byte-order mark.
 
-    A read error ends its split quietly here. It shows later, as bytes missing from the file.
+    A file that has vanished or shrunk since the listing shows later, as unread bytes. Other read
+    errors fail the task, so that Spark retries it instead of blaming a sound file.
     """
-    reader = tune(spark).read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    reader = tune(spark).read.option("ignoreMissingFiles", True)
     text = F.col("value")
     return reader.text(list(map(without_wildcards, paths)), lineSep="\n").select(
         F.col("_metadata.file_name").alias("encoded_name"),

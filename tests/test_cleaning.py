@@ -90,6 +90,12 @@ def test_rules_can_be_changed(spark):
     assert_rows(clean_flows(raw, rules).select("row_id", "label_binary"), [(2, True)])
 
 
+def test_a_placeholder_can_look_like_a_number(spark):
+    rules = replace(FLOW_RULES, missing_tokens=("", "-1"))
+    cleaned = clean_flows(delivery(spark, {"orig_bytes": "-1"}), rules)
+    assert_rows(cleaned.select("orig_bytes"), [(0.0,)])
+
+
 def test_cleaning_cleaned_flows_changes_nothing(spark, sample_dir):
     once = cleaned_flows(spark, sample_dir).where("'' NOT IN (proto, service, conn_state)")
     assert_rows(clean_flows(once), rows_of(once))

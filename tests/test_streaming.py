@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from flowsieve import CsvLoad
 from flowsieve.schema import ARCHIVE_SCHEMA, LABEL_UPDATE_SCHEMA, RAW_SCHEMA
 from flowsieve.streaming.csv_intake import CsvIntake
 from flowsieve.streaming.episodes import AttackEpisodes
@@ -152,13 +153,18 @@ def test_flows_and_corrections_match_whichever_comes_first(spark, tmp_path):
     )
 
 
-def test_each_csv_file_is_loaded_once(spark, tmp_path):
+def test_each_csv_file_is_loaded_once(spark, tmp_path, monkeypatch):
     # Made-up exports, one of them cut off inside a quote.
     header = b"src_ip_zeek,dest_ip_zeek,proto,src_port_zeek,dest_port_zeek,note\n"
     valid, invalid = b"::1,::2,TCP,1,2,hello\n", b"::1,::2,tcp,1,port\n"
     folder, job_dir = tmp_path / "in", str(tmp_path / "job")
     write_files(folder, {"a b+%20.csv": header + valid * 2 + invalid, "cut.csv": header + b'"'})
     job = CsvIntake(spark, str(folder), job_dir)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="manifest"):
+        # This stops the load after its records are written, but before it counts.
+        patch.delattr(CsvLoad, "manifest")
+        job.start().awaitTermination()
+    assert job.accepted().isEmpty()
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         crashing(CsvIntake)(spark, str(folder), job_dir).start().awaitTermination()
 
