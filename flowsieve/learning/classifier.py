@@ -47,6 +47,9 @@ class FlowClassifier:
         )
         examples = flows.withColumns({**_features(), "_label": column(label).cast("string")})
         examples = PipelineModel([*encoders, classes]).transform(examples)
+        if flows.count() <= _VOCABULARY_SIZE:
+            # Trees refuse more categories than examples. Without metadata they count as numbers.
+            examples = examples.withMetadata("_vector", {})
         forest = RandomForestClassifier(
             featuresCol="_vector",
             labelCol="_class",

@@ -130,7 +130,7 @@ def null_counts_by_stage(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> D
     stages = ("n_raw", "n_typed", "n_filled")
     patterns = (
         fill_missing(cleaning.typed.withColumn("n_typed", nulls), rules.fillers)
-        .withColumn("n_filled", F.when(has_values(rules.required), nulls))
+        .withColumn("n_filled", F.when(has_values(rules.required), nulls).otherwise(F.array()))
         .groupBy(*stages)
         .count()
         .select("count", F.inline(F.arrays_zip(F.lit(names).alias("column_name"), *stages)))

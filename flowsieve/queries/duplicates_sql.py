@@ -20,6 +20,9 @@ DEDUP_ALL_COLUMNS = _FIRST_PER_KEY.format(
     more=", count(DISTINCT source_file) OVER copies AS n_files",
 )
 
+DEDUP_ADAPTIVE = f"""{STAGES}
+SELECT * EXCLUDE (first_row_id, stage) FROM checked WHERE row_id = first_row_id"""
+
 _KEY_CHOICE = """({stages}
 SELECT '{table}' AS table_name, (SELECT dedup_key FROM choice) AS dedup_key,
     ({missing})::BIGINT AS n_missing_uid, count(*) AS rows_in,

@@ -27,6 +27,12 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.table_profile(cleaning_of(spark, data_dir).typed, FLOW_COLUMNS)
 
 
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which filling leaves nulls, and how many."""
+    counts = profiling.null_counts(cleaning_of(spark, data_dir).filled, FLOW_COLUMNS)
+    return counts.where(F.col("n_null") > 0)
+
+
 def null_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of null cells that filling leaves in the delivery."""
     return profiling.null_total(cleaning_of(spark, data_dir).filled, FLOW_COLUMNS)

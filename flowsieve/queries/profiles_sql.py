@@ -1,7 +1,7 @@
 """The results of `flowsieve.queries.profiles` in DuckDB SQL."""
 
 from flowsieve.queries import sql_fragments as sql
-from flowsieve.queries.sql_fragments import STAGES, count_where, each, given, stacked, stripped
+from flowsieve.queries.sql_fragments import STAGES, count_where, given, stacked, stripped
 from flowsieve.schema import FLOW_COLUMNS
 
 FIRST_ROWS = """
@@ -36,8 +36,13 @@ SELECT column_name, replace(split_part(data_type, ' ', 1), 'varchar', 'string')
     n_rows, 32 AS n_cols
 FROM {_TYPES}"""
 
-NULL_TOTAL = f"""{STAGES}
-SELECT {each("count(*) - count($)", FLOW_COLUMNS, " + ")} AS n_null FROM filled"""
+_NULLS = stacked(
+    "SELECT '$' AS column_name, count(*) - count($) AS n_null FROM filled", FLOW_COLUMNS
+)
+
+NULL_COUNTS = f"{STAGES} SELECT * FROM {_NULLS} WHERE n_null > 0"
+
+NULL_TOTAL = f"{STAGES} SELECT sum(n_null)::BIGINT AS n_null FROM {_NULLS}"
 
 _VALUE_PROFILE = f"""
 SELECT '$' AS column_name, count(*) AS n_values, count(DISTINCT $) AS n_distinct,

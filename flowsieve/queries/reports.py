@@ -31,6 +31,11 @@ def label_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.label_audit(cleaning_of(spark, data_dir))
 
 
+def unknown_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undefined spellings of the attack label, and the rows that they made benign."""
+    return reports.unknown_labels(cleaning_of(spark, data_dir))
+
+
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance of the cleaned flows: labels, the ten most frequent tactics, protocols."""
     return reports.label_distribution(cleaned_flows(spark, data_dir))

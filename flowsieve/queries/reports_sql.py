@@ -51,6 +51,8 @@ SELECT label_binary AS raw_label, count(*) AS n, {sql.attack("label_binary")} AS
         AND {sql.token("label_binary")} NOT IN {sql.BENIGN_WORDS} AS is_unknown
 FROM checked WHERE stage IS NULL GROUP BY label_binary"""
 
+UNKNOWN_LABEL_AUDIT = f"SELECT raw_label, n FROM ({LABEL_VALUE_AUDIT}) WHERE is_unknown"
+
 _LABEL_COUNTS = stacked(
     "SELECT '$' AS column_name, $::VARCHAR AS value, count(*) AS n FROM cleaned GROUP BY $",
     ("label_binary", "label_tactic", "proto"),

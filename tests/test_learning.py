@@ -78,9 +78,9 @@ def test_a_classifier_with_hundreds_of_labels_predicts_only_those_it_saw(spark,
     assert set(predicted.values()) <= set(map(str, predicted))
 
 
-def test_learning_from_one_class_or_from_nothing(spark, odd_dir):
+def test_learning_from_one_flow_or_from_none(spark, odd_dir):
     flows = archived_flows(spark, odd_dir)
-    model = classifier.train_attack_classifier(flows.where("NOT label_binary"))
+    model = classifier.train_attack_classifier(flows.where("NOT label_binary").limit(1))
     assert_rows(classifier.score_attacks(model, flows).select("score").distinct(), [(0.0,)])
     with pytest.raises(ValueError, match="no flows"):
         classifier.train_tactic_classifier(flows.where("NOT label_binary"))
