@@ -61,6 +61,7 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> DataFram
         raw_values[failed_column].alias("raw_value"),
         F.when(is_repeat, F.col("first_row_id")).alias("first_row_id"),
     )
+    # Surviving rows yield no verdict. A filter would be pushed down and repeat all the parsing.
     return lookup(rows, winners, key.columns, "left", match_nulls=True).select(
         "_raw.*", F.inline(F.when(stage.isNotNull(), F.array(verdict)))
     )

@@ -8,7 +8,7 @@ from flowsieve.operators.cleaning import fill_missing, keep_in_range, keep_valid
 from flowsieve.operators.reshape import conform, union_all
 from flowsieve.plans import audits, cleaning
 from flowsieve.plans.cleaning_job import clean_table
-from flowsieve.queries.inputs import EXPORTS, cleaned_flows, cleaning_of, given_values, raw_flows
+from flowsieve.queries.inputs import EXPORTS, cleaning_of, given_values, raw_flows
 from flowsieve.rules import BOUNDS, FILLERS
 from flowsieve.schema import ADDRESSES, FLOW_COLUMNS, TWINS
 from flowsieve.sources.scratch import new_folder
@@ -82,7 +82,8 @@ def standardize_text_and_labels(spark: SparkSession, data_dir: str) -> DataFrame
 
 def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned delivery without the columns that have one value throughout."""
-    return profiling.drop_constant_columns(cleaned_flows(spark, data_dir), FLOW_COLUMNS)
+    flows = cleaning_of(spark, data_dir).stored().cleaned
+    return profiling.drop_constant_columns(flows, FLOW_COLUMNS)
 
 
 def _clean_export(raw: DataFrame, output_dir: str | None) -> DataFrame:
