@@ -28,8 +28,9 @@ _REJECTED = StructType([*_DELIVERED, *text_schema("stage", "failed_column")])
 _FILES = "file_path string, status string, n_rows long, n_cols int, error string"
 _FILE_SOURCE = "path string, modificationTime timestamp, length long, content binary"
 
-# By default Spark ignores a new file that is a week older than the newest one it has seen.
-_ANY_AGE = "36500d"
+# By default Spark overlooks a file that is a week older than the newest one it has seen, and all
+# files beside a subfolder that is named like a partition.
+_EVERY_CSV_FILE = {"pathGlobFilter": "*.csv", "maxFileAge": "36500d", "recursiveFileLookup": True}
 
 
 class CsvIntake(StreamJob):
@@ -58,8 +59,7 @@ class CsvIntake(StreamJob):
         paths = (
             self.spark.readStream.format("binaryFile")
             .schema(_FILE_SOURCE)
-            .options(pathGlobFilter="*.csv", maxFileAge=_ANY_AGE)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .options(**_EVERY_CSV_FILE, maxFilesPerTrigger=files_per_batch)
             .load(without_wildcards(self._input_dir))
             .select("path")
         )

@@ -159,6 +159,7 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, monkeypatch):
     valid, invalid = b"::1,::2,TCP,1,2,hello\n", b"::1,::2,tcp,1,port\n"
     folder, job_dir = tmp_path / "in", str(tmp_path / "job")
     write_files(folder, {"a b+%20.csv": header + valid * 2 + invalid, "cut.csv": header + b'"'})
+    write_files(folder, {"day=1/nested.csv": header + valid})
     job = CsvIntake(spark, str(folder), job_dir)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="manifest"):
         # This stops the load after its records are written, but before it counts.
@@ -169,7 +170,7 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, monkeypatch):
         crashing(CsvIntake)(spark, str(folder), job_dir).start().awaitTermination()
 
     no_ports = b"proto,src_ip_zeek,dest_ip_zeek\ntcp,::1,::2\n"
-    for arrivals in ({"empty.csv": b"", "old/b.csv": header + valid}, {"_c.csv": no_ports}):
+    for arrivals in ({"empty.csv": b""}, {"_c.csv": no_ports}):
         write_files(folder, arrivals)
         job.start().awaitTermination()
     assert_rows(
