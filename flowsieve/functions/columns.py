@@ -37,3 +37,11 @@ def total(terms: Iterable[Column]) -> Column:
 def evaluated_once(value: Column) -> Column:
     """`value` as a generator, so that later filters read it instead of computing it again."""
     return F.explode(F.array(value))
+
+
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """A name for a helper column that differs from all `taken` names, in any letter case."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted += "_"
+    return wanted

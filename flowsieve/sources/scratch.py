@@ -7,10 +7,11 @@ folder that it creates itself. Only such folders are ever removed.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,11 +33,17 @@ class Stored:
     n_rows: int
     n_bytes: int
     figures: dict[str, Any] = field(default_factory=dict)
+    _remove: Callable[[], object] | None = None
 
     def narrowed(self, rows: DataFrame) -> "Stored":
         """A filtered or renamed view of this table, whose size is an upper bound for the view."""
         return Stored(rows, self.n_rows, self.n_bytes)
 
+    def release(self) -> None:
+        """Free the table's space once nothing will read it again. A view frees nothing."""
+        if self._remove:
+            self._remove()
+
 
 def store(df: DataFrame, **figures: Column) -> Stored:
     """Compute `df` now and keep it in scratch space. `figures` are aggregates over its rows."""
@@ -46,7 +53,9 @@ def store(df: DataFrame, **figures: Column) -> Stored:
     observed.write.parquet(folder)
     found = dict(observation.get)
     rows = spark.read.schema(df.schema).parquet(without_wildcards(folder))
-    return Stored(rows, found.pop("n_rows"), found.pop("n_bytes") or 0, found)
+    file_system, own_folder = hadoop_path(spark, folder)
+    remove = partial(file_system.delete, own_folder, True)
+    return Stored(rows, found.pop("n_rows"), found.pop("n_bytes") or 0, found, remove)
 
 
 def row_bytes(df: DataFrame) -> Column:
@@ -63,7 +72,7 @@ def row_bytes(df: DataFrame) -> Column:
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path that lasts until the enclosing `scratch_scope` or the application ends."""
-    return f"{_scope.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -91,7 +100,8 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own scratch folder, which lasts until the application ends."""
     parent = shared_folder(spark)
     if parent not in _application_folders:
         folder = f"{parent.rstrip('/')}/flowsieve-{uuid.uuid4().hex}"
