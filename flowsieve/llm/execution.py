@@ -98,22 +98,30 @@ def store_groups(groups: DataFrame) -> Stored:
     return materialize(groups, total=F.sum("size"), largest=F.max("size"))
 
 
+def is_hot(groups: Stored) -> Column | None:
+    """Whether a group's `size` would fill half a partition, or `None` if no group is that large.
+
+    There cannot be more such groups than twice the number of partitions.
+    """
+    total, largest = (groups.figures[name] or 0 for name in ("total", "largest"))
+    limit = max(total // (2 * shuffle_partitions(groups.rows.sparkSession)), _SMALLEST_HOT_GROUP)
+    return F.col("size") > limit if largest > limit else None
+
+
 def join_groups(
     rows: DataFrame, groups: Stored, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An `inner` or `left` join with `store_groups`, in which no large group meets in one task.
 
-    Groups that would fill half a partition are broadcast, so their rows stay where they are. There
-    cannot be more of them than twice the number of partitions. All others are sorted and merged.
+    The few hot groups are broadcast, so their rows stay where they are. All others are sorted and
+    merged.
     """
-    total, largest = (groups.figures[name] or 0 for name in ("total", "largest"))
-    limit = max(total // (2 * shuffle_partitions(rows.sparkSession)), _SMALLEST_HOT_GROUP)
-    on, is_hot = list(on), F.col("size") > limit
-    if largest <= limit:
+    on, hot = list(on), is_hot(groups)
+    if hot is None:
         return rows.join(groups.rows, on, how)
-    hot = F.broadcast(groups.rows.where(is_hot))
-    others = rows.join(hot, on, "left_anti").join(groups.rows.where(~is_hot), on, how)
-    return others.unionByName(rows.join(hot, on))
+    hot_groups = F.broadcast(groups.rows.where(hot))
+    others = rows.join(hot_groups, on, "left_anti").join(groups.rows.where(~hot), on, how)
+    return others.unionByName(rows.join(hot_groups, on))
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -5,12 +5,20 @@ A data folder holds the Parquet tables `documents` (doc_id, text), `benchmark` (
 digests in place of bulky outputs, so that two runs are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.llm.chat import format_chats, read_chats
+from flowsieve.llm.chat_digests import digest_chats
 from flowsieve.llm.decontamination import find_contamination
 from flowsieve.llm.exact_dedup import find_exact_duplicates, without_white_space
+from flowsieve.llm.execution import materialize
+from flowsieve.llm.licenses import scan_licenses
 from flowsieve.llm.packing import ID_BYTES, pack_documents
+from flowsieve.llm.quality import QualityModel, score_quality, train_quality_model
+from flowsieve.llm.repeated_spans import remove_repeated_spans
+from flowsieve.llm.simhash import find_near_duplicates
+from flowsieve.llm.token_counts import apply_edits, count_tokens
 from flowsieve.llm.token_files import read_token_files, write_token_files
 from flowsieve.llm.tokenizer import Vocabulary, tokenizer_path
 from flowsieve.sources.scratch import new_folder
@@ -34,6 +42,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of 3-word shingles, and its group under links of up to 3 bits."""
+    found = find_near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those equal to it but for white space."""
     digest = F.sha2(without_white_space(F.col("text")), 256)
@@ -41,7 +66,47 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(docs, carry=["text_sha256"])
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_counts_under_edits(
+    docs: DataFrame, edits: Column, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count and store the documents, apply `edits` to the stored ones, and give both counts."""
+    vocabulary = byte_vocabulary(docs.sparkSession, tokenizer_dir)
+    counted = materialize(count_tokens(docs, vocabulary)).rows
+    return apply_edits(counted, edits, vocabulary).select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        "n_edits",
+        F.col("n_tokens").alias("n_tokens_edited"),
+        "n_chars_encoded",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, and whether its label was `held_out` from learning."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, quality_model(docs, labels)).select(
+        "doc_id", _is_held_out().alias("held_out"), "score", "predicted"
+    )
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model of three quarters of the labels. The others are kept for measuring it."""
+    return train_quality_model(docs, labels.where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def chat_round_trip(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format the conversations, and digest the turns and the masked text that their ids spell."""
+    vocabulary = byte_vocabulary(conversations.sparkSession, tokenizer_dir)
+    return digest_chats(read_chats(format_chats(conversations, vocabulary), vocabulary))
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
     docs = read_table(spark, data_dir, "documents")
     return piece_digests(training_sequences(docs, tokenizer_dir))
@@ -81,6 +146,11 @@ def token_file_index(
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document, and the strictest terms among them."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def byte_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
     """The byte-level vocabulary, which can encode any text without loss."""
     return Vocabulary.load(spark, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))

@@ -1,5 +1,6 @@
 """Splitting many texts into lower-case words at once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,11 +37,11 @@ class Words:
         """Every word with its space."""
         return binary_array(self.data, self.starts)
 
-    def phrases(self, firsts: np.ndarray, n_words: np.ndarray | int) -> list[bytes]:
+    def phrases(self, firsts: np.ndarray, n_words: np.ndarray | int) -> Iterator[bytes]:
         """The `n_words` words from each of `firsts` on, joined by spaces."""
         data = self.data.tobytes()
-        starts, ends = self.starts[firsts].tolist(), (self.starts[firsts + n_words] - 1).tolist()
-        return [data[start:end] for start, end in zip(starts, ends, strict=True)]
+        starts, ends = self.starts[firsts].data, (self.starts[firsts + n_words] - 1).data
+        return (data[start:end] for start, end in zip(starts, ends, strict=True))
 
     def hashes(self, words: np.ndarray) -> np.ndarray:
         """A quick hash of the given words, from their first and last eight bytes."""
