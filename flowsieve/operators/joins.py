@@ -1,4 +1,4 @@
-"""A many-to-few join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -22,7 +22,6 @@ def lookup(
     *,
     match_nulls: bool = False,
     keys_from: DataFrame | None = None,
-    allowance: float = 1,
 ) -> DataFrame:
     """Join `rows`, however skewed, with a `table` that has few rows per key.
 
@@ -31,11 +30,10 @@ def lookup(
     `how` is `inner`, `left`, `left_semi` or `left_anti`. Keys have the same types on both sides.
 
     Finding hot keys takes a pass over the keys of `rows`. In a chain of lookups, `keys_from` names
-    the rows before the chain, so that this pass does not repeat the earlier joins. `allowance`
-    multiplies the broadcast limit, for rows that would be especially costly to shuffle.
+    the rows before the chain, so that this pass does not repeat the earlier joins.
     """
     stored = table if isinstance(table, Stored) else store(table)
-    if stored.n_bytes <= allowance * broadcast_bytes(rows.sparkSession):
+    if stored.n_bytes <= broadcast_bytes(rows.sparkSession):
         return _join(rows, F.broadcast(stored.rows), on, how, match_nulls)
     hot_hashes = _hot_hashes(rows if keys_from is None else keys_from, on)
     if not hot_hashes:
@@ -51,6 +49,27 @@ def lookup(
     return _join(salted, copies, [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
+def join_many(left: DataFrame, right: DataFrame | Stored, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    `right` is broadcast if it is small. Otherwise each side's hot keys are spread over all
+    partitions, and the other side's rows of those keys are copied to each.
+    """
+    stored = right if isinstance(right, Stored) else store(right)
+    if stored.n_bytes <= broadcast_bytes(left.sparkSession):
+        return left.join(F.broadcast(stored.rows), list(on))
+    n_salts, keys, sides = shuffle_partitions(left.sparkSession), list(on), [left, stored.rows]
+    for own, rows in enumerate((left, stored.rows)):
+        if hot_hashes := _hot_hashes(rows, on):
+            salt, is_hot = f"_salt_{own}", F.xxhash64(*map(column, on)).isin(hot_hashes)
+            spread = F.pmod(F.hash(*map(column, rows.columns)), F.lit(n_salts))
+            every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+            sides[own] = sides[own].withColumn(salt, F.when(is_hot, spread).otherwise(0))
+            sides[1 - own] = sides[1 - own].withColumn(salt, every_salt)
+            keys.append(salt)
+    return sides[0].join(sides[1].hint("merge"), keys).drop(*keys[len(on) :])
+
+
 def _hot_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that would fill half a shuffle partition on their own."""
     spark = rows.sparkSession

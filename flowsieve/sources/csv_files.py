@@ -1,128 +1,119 @@
-"""Choosing the CSV files of a folder, and reading them as numbered lines."""
-
-from collections.abc import Sequence
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession, Window
+"""Choosing the CSV files of a folder, and reading them as lines in parallel splits."""
+
+import math
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
+from io import BufferedReader
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.csv_syntax import count_fields, ends_quoted
-from flowsieve.operators.joins import lookup
-from flowsieve.session import tune
-from flowsieve.sources.folders import Entry, hadoop_path, list_folder, without_wildcards
-from flowsieve.sources.scratch import Stored, new_folder, store
+from flowsieve.session import left_open, settings, tune
+from flowsieve.sources.folders import Entry, list_folder, without_wildcards
 from flowsieve.sources.tables import small_table
 
+# The names of CSV files, and of files that Spark's own sources skip or reject. Both patterns mean
+# the same to Python and to Spark.
+CSV_NAME = r"(?s)^(?!\.).*\.csv(?!.)"
+HIDDEN_FROM_SPARK = "^_|:"
 
-class Lines(NamedTuple):
-    """The physical lines of some files.
-
-    `rows` has `file_path`, `line_no` from 1, `text`, the facts listed in `_scan`, and `is_plain`:
-    whether every line of the file is exactly one record. `most_irregular` is the number of lines
-    of the longest file that is not plain. `balance` has rows for every `file_path`, empty files
-    included, whose `n_unread` add up to the bytes that were listed but not read.
-    """
-
-    rows: DataFrame
-    balance: DataFrame
-    most_irregular: int
+_SMALLEST_SPLIT = 2**22
+# Spark starts a task per path merely to look it up, by default from 33 paths on.
+_FEW_LOOKUP_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[Entry]:
     """The files directly in `folder` whose names end in `.csv` and do not start with a dot."""
-    return [
-        entry
-        for entry in list_folder(spark, folder)
-        if entry.is_file and entry.name.endswith(".csv") and not entry.name.startswith(".")
-    ]
-
+    entries = list_folder(spark, folder)
+    return [entry for entry in entries if entry.is_file and re.search(CSV_NAME, entry.name)]
 
-def is_hidden_from_spark(file: Entry) -> bool:
-    """Whether Spark's file sources would skip or reject the file because of its name."""
-    return file.name.startswith("_") or ":" in file.name
 
+def fixed_splits(spark: SparkSession, files: Sequence[Entry]) -> AbstractContextManager:
+    """A block in which every scan of some of these files cuts them at the same places."""
+    per_core = sum(file.n_bytes for file in files) // spark.sparkContext.defaultParallelism
+    n_bytes = min(_split_bytes(spark), max(per_core, _SMALLEST_SPLIT))
+    sizes = {"maxPartitionBytes": n_bytes, "openCostInBytes": n_bytes // 32, "minPartitionNum": 1}
+    fixed = {f"spark.sql.files.{name}": str(value) for name, value in sizes.items()}
+    return settings(spark, fixed | left_open(spark, _FEW_LOOKUP_TASKS))
 
-def read_lines(spark: SparkSession, files: Sequence[Entry]) -> Lines:
-    """Read the files once, large ones in parallel splits, and number their lines without sorting.
 
-    The lines are stored, so that later passes see the same splits and skip the text where they
-    only need the facts about it.
-    """
-    paths = [_copy_of(spark, file) if is_hidden_from_spark(file) else file.path for file in files]
-    listing = small_table(
-        spark,
-        ((file.name, path.rpartition("/")[2], file.n_bytes) for file, path in zip(files, paths)),
-        "file_path string, name_read string, file_bytes long",
-    )
-    lines = store(_scan(spark, paths)).rows
-    most_irregular = F.max(F.when(~F.col("is_plain"), F.col("last_line_no")))
-    splits = store(_splits(lines, listing), most_irregular=most_irregular)
-
-    line_no = F.col("last_line_no") - (F.col("last_counter") - F.col("counter"))
-    numbered = attach_facts(lines, splits, ["encoded_name", "split"]).withColumn("line_no", line_no)
-    balance = listing.selectExpr("file_path", "file_bytes AS n_unread").unionByName(
-        splits.rows.selectExpr("file_path", "-split_bytes AS n_unread")
-    )
-    return Lines(numbered, balance, splits.figures["most_irregular"] or 0)
-
-
-def attach_facts(text_rows: DataFrame, facts: Stored, on: Sequence[str]) -> DataFrame:
-    """Join lines or records with a table that has one row per file or split.
-
-    Shuffling the text costs so much more that this table may be eight times the usual broadcast
-    size: by default enough for two million splits.
-    """
-    return lookup(text_rows, facts, on, allowance=8)
-
-
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line with what can be said about it alone. The text source drops a byte-order mark.
+def scan_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """Every line, without a byte-order mark, and what can be said about it alone.
 
+    Within a split, `counter` counts all lines, and `filled_counter` those that are not blank.
     A file that has vanished or shrunk since the listing shows later, as unread bytes. Other read
     errors fail the task, so that Spark retries it instead of blaming a sound file.
     """
-    reader = tune(spark).read.option("ignoreMissingFiles", True)
-    text = F.col("value")
-    return reader.text(list(map(without_wildcards, paths)), lineSep="\n").select(
-        F.col("_metadata.file_name").alias("encoded_name"),
-        F.col("_metadata.file_block_start").alias("split"),
+    hidden = {file for file in files if re.search(HIDDEN_FROM_SPARK, file.name)}
+    lines = _read_with_spark(spark, [file.path for file in files if file not in hidden])
+    if hidden:
+        lines = lines.union(_read_with_arrow(spark, sorted(hidden)))
+    text = F.col("text")
+    return lines.select(
+        "*",
         F.monotonically_increasing_id().alias("counter"),
-        text.alias("text"),
-        (F.octet_length(text) + 1).alias("n_bytes"),
-        text.isin("", "\r").alias("is_blank"),
-        F.is_valid_utf8(text).alias("is_utf8"),
+        F.when(~text.isin("", "\r"), F.monotonically_increasing_id()).alias("filled_counter"),
         count_fields(text).alias("n_fields"),
         ends_quoted(text, starts_quoted=False).alias("opens_quote"),
         ends_quoted(text, starts_quoted=True).alias("keeps_quote"),
     )
 
 
-def _splits(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per split: its file, and where its last line lies in the file and in its task's count."""
-    splits = lines.groupBy("encoded_name", "split").agg(
-        F.count("*").alias("n_lines"),
-        F.max("counter").alias("last_counter"),
-        F.sum("n_bytes").alias("split_bytes"),
-        F.bool_or(F.col("is_blank") | F.col("opens_quote")).alias("is_irregular"),
+def _read_with_spark(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    reader = tune(spark).read.options(ignoreMissingFiles=True, lineSep="\n")
+    # A Python list would reach the JVM in one call per path.
+    joined = "\0".join(map(without_wildcards, paths))
+    java_paths = spark._jvm.org.apache.commons.lang3.StringUtils.split(joined, "\0")
+    return DataFrame(reader._jreader.text(java_paths), spark).select(
+        F.col("_metadata.file_name").alias("encoded_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("text"),
     )
-    name_read = F.url_decode(F.replace("encoded_name", F.lit("+"), F.lit("%2B")))
-    file = Window.partitionBy("encoded_name")
-    in_file = {
-        "last_line_no": F.sum("n_lines").over(file.orderBy("split")),
-        "is_plain": ~F.bool_or("is_irregular").over(file),
-    }
-    named = splits.withColumns(in_file).join(listing, name_read == F.col("name_read"))
-    return named.drop("n_lines", "is_irregular", "name_read", "file_bytes")
-
-
-def _copy_of(spark: SparkSession, file: Entry) -> str:
-    """Copy a file to scratch space under a name that Spark will read."""
-    copy = f"{new_folder(spark)}.csv"
-    source_system, source = hadoop_path(spark, file.path)
-    if source_system.getUri().getScheme() == "file":
-        source_system = source_system.getRawFileSystem()
-    target_system, target = hadoop_path(spark, copy)
-    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
-        source_system.open(source), target_system.create(target), 2**20, True
+
+
+def _read_with_arrow(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """The same rows for files that Spark will not open. A split has the lines that start in it."""
+    split_bytes = _split_bytes(spark)
+
+    def lines_between(path: str, start: int, end: int) -> Iterator[list[bytes]]:
+        file_system, inner = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(path, "/:@")))
+        try:
+            stream = BufferedReader(file_system.open_input_file(inner), 2**16)
+        except FileNotFoundError:
+            return
+        with stream:
+            place = 0
+            if start > 0:
+                place = stream.seek(min(start - 1, stream.raw.size())) + len(stream.readline())
+            while place < end and (block := stream.read(min(end - place, _SMALLEST_SPLIT))):
+                block += b"" if block.endswith(b"\n") else stream.readline()
+                content = block if place else block.removeprefix(BOM_UTF8)
+                place += len(block)
+                yield content.removesuffix(b"\n").split(b"\n")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for lines in lines_between(row["path"], row["split"], row["split"] + split_bytes):
+                names, splits = [quote(row["name"])] * len(lines), [row["split"]] * len(lines)
+                yield pa.record_batch({"encoded_name": names, "split": splits, "text": lines})
+
+    n_tasks = math.ceil(sum(file.n_bytes for file in files) / split_bytes + len(files) / 32)
+    starts = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(split_bytes))
+    return (
+        small_table(spark, files, "name string, path string, n_bytes long, is_file boolean")
+        .select("name", "path", F.explode(starts).alias("split"))
+        .repartition(n_tasks)
+        .mapInArrow(read, "encoded_name string, split long, text binary")
+        .withColumn("text", F.col("text").cast("string"))
     )
-    return copy
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)

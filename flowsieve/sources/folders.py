@@ -1,8 +1,10 @@
 """Paths on any file system that Spark can reach, and the checks made before replacing output."""
 
+import json
 import os
 import re
 from collections.abc import Iterable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -46,12 +48,27 @@ def complete_parts(spark: SparkSession, folder: str) -> list[str]:
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """What lies directly in `folder`, sorted by name."""
+    text = spark._jvm.java.io.StringWriter()
+    write_listing(spark, folder, text)
+    rows = (json.loads(line) for line in text.toString().split("\n") if line)
+    return sorted(Entry(r["path"].rpartition("/")[2], r["path"], r["len"], r["file"]) for r in rows)
+
+
+def write_listing(spark: SparkSession, folder: str, target) -> None:
+    """Write what lies directly in `folder` to a JVM stream, as JSON lines, and close the stream.
+
+    A line has the `path`, its `len` and whether it is a `file`. The JVM does all of this itself,
+    whereas reading its listing from Python would take several calls per file.
+    """
     file_system, located = hadoop_path(spark, folder)
-    entries = []
-    for status in file_system.listStatus(located):
-        path = status.getPath().toString()
-        entries.append(Entry(path.rpartition("/")[2], path, status.getLen(), status.isFile()))
-    return sorted(entries)
+    lines = _status_writer(spark._jvm).writeValues(target)
+    try:
+        scala = spark._jvm.scala
+        statuses = scala.collection.immutable.ArraySeq.unsafeWrapArray(file_system.listStatus(located))
+        lines.writeAll(scala.jdk.javaapi.CollectionConverters.asJavaCollection(statuses))
+    finally:
+        lines.close()
+        target.close()
 
 
 def without_wildcards(path: str) -> str:
@@ -84,3 +101,16 @@ def _resolved(spark: SparkSession, path: str) -> str:
     if scheme == "file":
         inner = os.path.realpath(inner)
     return f"{scheme}://{uri.getAuthority() or ''}{inner.rstrip('/')}/"
+
+
+@cache
+def _status_writer(jvm):
+    jackson, hadoop = jvm.com.fasterxml.jackson, jvm.org.apache.hadoop.fs
+    status_class, as_text = hadoop.FileStatus._java_lang_class, jackson.databind.module.SimpleModule()
+    as_text.addSerializer(hadoop.Path._java_lang_class, jackson.databind.ser.std.ToStringSerializer())
+    # These properties cost a lookup per file, or fail for ordinary files.
+    left_out = {"owner", "group", "permission", "symlink"}
+    mapper = jackson.databind.ObjectMapper().registerModule(as_text)
+    ignored = jackson.annotation.JsonIgnoreProperties.Value.forIgnoredProperties(left_out)
+    mapper.configOverride(status_class).setIgnorals(ignored)
+    return mapper.writerFor(status_class).withRootValueSeparator("\n")

@@ -4,13 +4,15 @@ import random
 from pathlib import Path
 
 import pytest
+from py4j.java_gateway import JavaMember
 
 from flowsieve import CsvLoad, read_csv_folder
 from flowsieve.plans.exports import header_drift, salvage_failed_files
 from flowsieve.session import settings
+from flowsieve.sources import csv_records
 from flowsieve.sources.csv_files import list_csv_files
 from tests.support import brute_force
-from tests.support.compare import assert_rows, records_of
+from tests.support.compare import assert_rows, records_of, rows_of
 from tests.support.files import write_files
 
 AWKWARD_FILES = {
@@ -63,14 +65,16 @@ def assert_loads_like_brute_force(spark, folder: Path, contents: dict[str, bytes
         ]
         assert_rows(rows, expected)
     broken = [(name, n, status) for name, n, _, status, _ in records if status != "recovered"]
-    assert_rows(load.broken_records().select("file_path", "record_no", "reason"), broken)
+    first_pieces = load.broken_records().where("piece_no = 1")
+    assert_rows(first_pieces.select("file_path", "record_no", "reason"), broken)
+    assert_rows(CsvLoad.inspect(spark, str(folder)).manifest(), rows_of(manifest))
 
 
 def test_awkward_files(spark, tmp_path):
     assert_loads_like_brute_force(spark, tmp_path, AWKWARD_FILES)
 
 
-def test_random_files_cut_into_many_splits_and_blocks(spark, tmp_path, as_if_large):
+def test_random_files_cut_into_many_splits(spark, tmp_path, as_if_large):
     draw, contents = random.Random(5), {}
     pieces = [b"x", b",", b'"', b'""', b',"', b"\n", b"\r\n", "é".encode(), b"\xff", b"row\n" * 30]
     for number in range(40):
@@ -78,7 +82,7 @@ def test_random_files_cut_into_many_splits_and_blocks(spark, tmp_path, as_if_lar
         quotes = number % 4
         weights = [30, 10, quotes, quotes, quotes, 12, 4, 3, 0.02, 0.3]
         body = b"".join(draw.choices(pieces, weights, k=500))
-        contents[f"{number}.csv"] = f"{header}\n".encode() + body
+        contents[["{}.csv", "_{}.csv", "{}:00.csv"][number % 3].format(number)] = f"{header}\n".encode() + body
     contents["regular.csv"] = b"c0,c1\n" + b"".join(b'%d,"x,y"\n' % n for n in range(500))
     no_opening_cost = {"spark.sql.files.openCostInBytes": "1"}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"} | no_opening_cost):
@@ -92,17 +96,47 @@ def test_very_long_fields_are_read_whole(spark, tmp_path):
     assert_rows(rows, [("long.csv", 1, text, "1")])
 
 
-def test_a_runaway_quote_is_reported_without_being_assembled(spark, tmp_path, as_if_large):
-    swallowed = b'a\nfine\n"' + b"swallowed\n" * 200
-    folder = write_files(tmp_path, {"closes.csv": swallowed + b'"\nfine\n', "never.csv": swallowed})
-    load = CsvLoad(spark, list_csv_files(spark, folder), max_record_bytes=500)
-    assert_rows(
-        load.broken_records(),
-        [
-            ("closes.csv", 2, 3, 201, "oversized", None),
-            ("never.csv", 2, 3, 200, "unclosed_quote", None),
-        ],
-    )
+def test_a_field_of_many_lines_and_over_64_megabytes_loads(spark, tmp_path):
+    content = b'a,b\n"' + (b"x" * 9_999 + b"\n") * 6_800 + b'",1\nshort,2\n'
+    rows = read_csv_folder(spark, write_files(tmp_path, {"long.csv": content}))
+    assert_rows(rows.selectExpr("record_no", "length(a)", "b"), [(1, 68_000_000, "1"), (2, 5, "2")])
+
+
+def test_a_runaway_quote_is_quarantined_in_pieces(spark, tmp_path, monkeypatch):
+    tail = b'"' + b"".join(b"swallowed %d\r\n\n" % number for number in range(200)) + b"end"
+    contents = {"closes.csv": b"a\n" + tail + b'"\nfine\n', "never.csv": b"a\nfine\n" + tail}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        load = CsvLoad.of_folder(spark, write_files(tmp_path, contents))
+    assert_rows(load.rows(), [("closes.csv", 1, tail[1:].decode()), ("closes.csv", 2, "fine")])
+    pieces = load.broken_records().orderBy("piece_no").collect()
+    assert {row[:2] + (row.reason,) for row in pieces} == {("never.csv", 2, "unclosed_quote")}
+    assert [row.piece_no for row in pieces] == list(range(1, 8))
+    assert b"\n".join(row.record_bytes for row in pieces) == tail
+
+    monkeypatch.setattr(csv_records, "_SPARK_VALUE_BYTES", 1_000)
+    with pytest.raises(Exception, match="closes.csv has a record that is too long"):
+        load.rows().collect()
+
+
+def test_inspecting_stores_no_record_of_a_file_without_quoted_breaks(spark, tmp_path, monkeypatch):
+    stored, store = [], csv_records.store
+
+    def recording(df, **figures):
+        stored.append(store(df, **figures))
+        return stored[-1]
+
+    monkeypatch.setattr(csv_records, "store", recording)
+    load = CsvLoad.inspect(spark, write_files(tmp_path, {"a.csv": b'\na\n\n"pay,load"\npayload\n'}))
+    assert_rows(load.manifest(), [("a.csv", "loaded", 2, 1, None)])
+    assert stored and not any("pay" in str(table.rows.collect()) for table in stored)
+
+
+def test_listing_takes_no_call_per_file(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {f"{number}.csv": b"a" for number in range(300)})
+    calls, call = [], JavaMember.__call__
+    monkeypatch.setattr(JavaMember, "__call__", lambda *args: calls.append(1) or call(*args))
+    assert [file.n_bytes for file in list_csv_files(spark, folder)] == [1] * 300
+    assert len(calls) < 30
 
 
 def test_a_file_that_cannot_be_read_to_its_end_fails_alone(spark, tmp_path, caplog):
@@ -156,4 +190,4 @@ def test_salvage_keeps_the_bytes_of_broken_records(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": b"uid,note\r\nC1,ok\r\n\r\nC2,\xe9\r\n"})
     salvage = salvage_failed_files(spark, folder, str(tmp_path / "out"))
     assert_rows(salvage.recovered, [("a.csv", 1, "C1", "ok")])
-    assert_rows(salvage.quarantined, [("a.csv", 2, 4, 1, "bad_encoding", b"C2,\xe9")])
+    assert_rows(salvage.quarantined, [("a.csv", 2, 4, 1, "bad_encoding", 1, b"C2,\xe9")])
