@@ -5,7 +5,7 @@ to slots as long as the allowed pause. The flows of a slot always belong to one
 are found among a source's slots, whose number the calendar bounds.
 """
 
-import math
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from flowsieve.operators.joins import lookup
 from flowsieve.operators.reshape import union_all
 from flowsieve.plans.hosts import with_hosts
 from flowsieve.sources.scratch import store
-from flowsieve.streaming.history import History, days_of
+from flowsieve.streaming.history import History
 from flowsieve.streaming.job import BatchTable, StreamJob
 
 
@@ -43,19 +43,23 @@ class AttackEpisodes(StreamJob):
             F.min("datetime").alias("first_seen"),
             F.max("datetime").alias("last_seen"),
         )
-        contacts, days = self._contacts.add(contacts, batch_id)
-        if not days:
+        new = self._contacts.stage(contacts)
+        if not new.n_rows:
             return
-        margin = math.ceil(self.max_pause_seconds / DAY)
-        nearby = self._episodes.read(before=batch_id).where(
-            (period_number(F.col("last_seen"), DAY) >= min(days) - margin)
-            & (period_number(F.col("first_seen"), DAY) <= max(days) + margin)
-        )
-        spans = store(self._changed_spans(contacts, nearby)).rows
+        self._contacts.add(new, batch_id)
+        pause, slots = self.max_pause_seconds, new.figures["periods"]
+        reach = (range((slot - 1) * pause // DAY, (slot + 2) * pause // DAY + 1) for slot in slots)
+        nearby = self._spans.read(set().union(*reach), before=batch_id)
+        spans = store(self._changed_spans(new.rows, nearby)).rows
 
         absorbed = spans.where(F.col("is_new").isNull() & (F.col("first_seen") > F.col("episode")))
         withdrawals = absorbed.select("host", "first_seen").distinct()
-        self._episodes.write(union_all([self._recount(spans), withdrawals]), batch_id)
+        recounted = self._recount(spans, new.rows, batch_id)
+        written = self._episodes.write(union_all([recounted, withdrawals]), batch_id)
+        days = F.sequence(*(period_number(F.col(end), DAY) for end in ("first_seen", "last_seen")))
+        by_day = written.withColumn("day", F.explode(days))
+        by_day = by_day.withColumn("midnight", F.timestamp_seconds(F.col("day") * DAY))
+        self._spans.add(self._spans.stage(by_day), batch_id)
 
     def result(self) -> DataFrame:
         return self._episodes.latest(["host", "first_seen"]).where(F.col("n_flows").isNotNull())
@@ -70,7 +74,8 @@ class AttackEpisodes(StreamJob):
             F.max("last_seen").alias("last_seen"),
             F.lit(True).alias("is_new"),
         )
-        spans = union_all([slots.drop("slot"), written.select("host", "first_seen", "last_seen")])
+        latest = written.groupBy("host", "first_seen").agg(F.max("last_seen").alias("last_seen"))
+        spans = union_all([slots.drop("slot"), latest])
         in_order = Window.partitionBy("host").orderBy("first_seen", "last_seen")
         busy_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = ~further_apart(busy_until, F.col("first_seen"), self.max_pause_seconds)
@@ -82,19 +87,19 @@ class AttackEpisodes(StreamJob):
             .select("host", "episode", "first_seen", "last_seen", "is_new")
         )
 
-    def _recount(self, spans: DataFrame) -> DataFrame:
-        """The figures of the changed episodes, from the stored contacts in their slots."""
+    def _recount(self, spans: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+        """The figures of the changed episodes, from the new and earlier contacts in their slots."""
         pause = self.max_pause_seconds
         start, end = F.col("episode"), F.max("last_seen")
         numbers = F.sequence(period_number(start, pause), period_number(end, pause))
-        slots = store(
+        slots = self._contacts.stage(
             spans.groupBy("host", "episode")
             .agg(F.explode(numbers).alias("number"))
-            .select("host", "episode", F.timestamp_seconds(F.col("number") * pause).alias("slot")),
-            days=days_of(F.col("slot")),
+            .select("host", "episode", F.timestamp_seconds(F.col("number") * pause).alias("slot"))
         )
+        contacts = self._contacts.read(slots.figures["periods"], before=batch_id).unionByName(new)
         return (
-            lookup(self._contacts.on_days(slots.figures["days"]), slots, ["host", "slot"])
+            lookup(contacts, slots, ["host", "slot"])
             .groupBy("host", F.col("episode").alias("first_seen"))
             .agg(
                 F.max("last_seen").alias("last_seen"),
@@ -104,7 +109,7 @@ class AttackEpisodes(StreamJob):
             )
         )
 
-    @property
+    @cached_property
     def _contacts(self) -> History:
         return History(
             self.spark,
@@ -112,8 +117,15 @@ class AttackEpisodes(StreamJob):
             "host string, slot timestamp, destination string, label_tactic string, n_flows long, "
             "first_seen timestamp, last_seen timestamp",
             time_column="slot",
+            period_seconds=self.max_pause_seconds,
         )
 
+    @cached_property
+    def _spans(self) -> History:
+        """Each version of each episode, filed under every day that it covers."""
+        columns = "host string, first_seen timestamp, last_seen timestamp, midnight timestamp"
+        return History(self.spark, f"{self.job_dir}/spans", columns, "midnight", DAY)
+
     @property
     def _episodes(self) -> BatchTable:
         return self._table(

@@ -1,45 +1,118 @@
 """The past of a stream, kept in a table rather than in executor state.
 
 Jobs that must honour rows however late they come can never expire state. They store what they need
-of each batch instead, and read back only the days that a new batch touches.
+of each batch instead, in one folder per UTC day, and read back only the periods that a new batch
+touches. A day's small parts are merged as they pile up, like the digits of a counter, so a batch
+opens a number of parts that grows with the logarithm of the batches on its own days.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowsieve.functions.times import DAY, period_number
-from flowsieve.streaming.job import BatchTable
+from flowsieve.operators.reshape import conform
+from flowsieve.sources.folders import exists, hadoop_path, is_complete, list_folder
+from flowsieve.sources.scratch import Stored, store
+from flowsieve.sources.tables import read_parts
 
 
-def days_of(time: Column) -> Column:
-    """An aggregate: the numbers of the UTC days that occur. The calendar bounds its size."""
-    return F.collect_set(period_number(time, DAY))
+class _Part(NamedTuple):
+    """The rows that the batches from `first` to `last` have on one day."""
 
+    day: int
+    first: int
+    last: int
 
-class Added(NamedTuple):
-    """The rows of one batch as stored, and the days that they lie on."""
 
-    rows: DataFrame
-    days: list[int]
+class History:
+    """Rows by period of `time_column`. A period lasts `period_seconds` and lies on its first day."""
 
+    parts_per_merge = 16
 
-class History:
-    """Stored rows that are sorted by day, so that Parquet statistics skip the other days."""
-
-    def __init__(self, spark: SparkSession, folder: str, ddl: str, time_column: str):
-        self._table = BatchTable(spark, folder, f"{ddl}, day long")
-        self._time_column = time_column
-
-    def add(self, rows: DataFrame, batch_id: int) -> Added:
-        """Store the rows of one batch."""
-        time, seen = F.col(self._time_column), Observation()
-        dated = rows.withColumn("day", period_number(time, DAY)).sortWithinPartitions("day")
-        stored = self._table.write(dated.observe(seen, days_of(time).alias("days")), batch_id)
-        return Added(stored.drop("day"), seen.get["days"])
-
-    def on_days(self, days: Iterable[int], before: int | None = None) -> DataFrame:
-        """The rows of the given days, from all batches or from those before the given one."""
-        return self._table.read(before).where(F.col("day").isin(sorted(days))).drop("day")
+    def __init__(
+        self, spark: SparkSession, folder: str, ddl: str, time_column: str, period_seconds: int
+    ):
+        self._spark = spark
+        self._folder = folder
+        self._schema = StructType.fromDDL(f"{ddl}, period long")
+        self._period = period_number(F.col(time_column), period_seconds)
+        self._period_seconds = period_seconds
+        self._own_parts: set[_Part] = set()
+
+    def stage(self, rows: DataFrame) -> Stored:
+        """Compute some rows once, and note their `periods`, whose number the calendar bounds."""
+        return store(rows, periods=F.collect_set(self._period))
+
+    def add(self, staged: Stored, batch_id: int) -> None:
+        """Store the staged rows of one batch. A replayed batch replaces its own parts."""
+        days = self._days(staged.figures["periods"])
+        if not days:
+            return
+        for day in days:
+            self._compact(day, batch_id)
+        rows = conform(staged.rows.withColumn("period", self._period), self._schema).withColumns(
+            {
+                "day": F.floor(F.col("period") * self._period_seconds / DAY),
+                "batches": F.lit(f"{batch_id}_{batch_id}"),
+            }
+        )
+        writer = rows.hint("rebalance", "day").sortWithinPartitions("day", "period").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self._folder, mode="overwrite", partitionBy=["day", "batches"]
+        )
+        self._own_parts.update(_Part(day, batch_id, batch_id) for day in days)
+
+    def read(self, periods: Collection[int], before: int) -> DataFrame:
+        """The rows in the given periods that came before the current batch, numbered `before`."""
+        parts = [part for day in self._days(periods) for part in self._parts(day, before)]
+        wanted = ", ".join(map(str, sorted(periods))) or "NULL"
+        return self._rows(parts).where(f"period IN ({wanted})").drop("period")
+
+    def _compact(self, day: int, batch_id: int) -> None:
+        """Merge a day's earlier parts, which no replay can change any more."""
+        merges = defaultdict(list)
+        for part in self._parts(day, batch_id):
+            size = 1
+            while part.first // (wider := size * self.parts_per_merge) < batch_id // wider:
+                size = wider
+            first = part.first - part.first % size
+            merges[_Part(day, first, first + size - 1)].append(part)
+        for merged, parts in merges.items():
+            if len(parts) > 1:
+                rows = self._rows(parts).hint("rebalance").sortWithinPartitions("period")
+                rows.write.parquet(self._path(merged), mode="overwrite")
+                self._own_parts.add(merged)
+                # Parts from an earlier run are not this run's to remove. Readers pass over them.
+                for part in self._own_parts.intersection(parts):
+                    file_system, own_folder = hadoop_path(self._spark, self._path(part))
+                    file_system.delete(own_folder, True)
+                    self._own_parts.remove(part)
+
+    def _parts(self, day: int, before: int) -> list[_Part]:
+        """The finished parts of a day that no other finished part covers."""
+        folder, listed, parts = f"{self._folder}/day={day}", [], []
+        for entry in list_folder(self._spark, folder) if exists(self._spark, folder) else ():
+            if entry.name.startswith("batches="):
+                listed.append(_Part(day, *map(int, entry.name.removeprefix("batches=").split("_"))))
+        for part in sorted(listed, key=lambda part: (part.first, -part.last)):
+            if part.last >= before or (parts and part.first <= parts[-1].last):
+                continue
+            # A batch is finished before the next one starts, but a merge may have been cut short.
+            if part.first == part.last or is_complete(self._spark, self._path(part)):
+                parts.append(part)
+        return parts
+
+    def _rows(self, parts: Iterable[_Part]) -> DataFrame:
+        paths = list(map(self._path, parts))
+        return read_parts(self._spark, self._folder, paths, self._schema).drop("day", "batches")
+
+    def _days(self, periods: Iterable[int]) -> list[int]:
+        return sorted({period * self._period_seconds // DAY for period in periods})
+
+    def _path(self, part: _Part) -> str:
+        return f"{self._folder}/day={part.day}/batches={part.first}_{part.last}"

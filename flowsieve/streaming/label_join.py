@@ -1,12 +1,14 @@
 """Matching a stream of flows with a stream of label corrections."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsieve.functions.labels import is_attack
-from flowsieve.functions.times import DAY, further_apart, whole_seconds_between
-from flowsieve.operators.joins import lookup
+from flowsieve.functions.times import DAY, HOUR, further_apart, whole_seconds_between
+from flowsieve.operators.joins import join_many
 from flowsieve.operators.reshape import union_all
 from flowsieve.streaming.history import History
 from flowsieve.streaming.job import BatchTable, StreamJob
@@ -16,7 +18,8 @@ class LabelJoin(StreamJob):
     """Append to the table `matches` each flow and correction of its uid made within a week.
 
     Either side may come first, and any time later. A stream-to-stream join would have to hold both
-    streams in state for ever, so each batch is matched with the stored days that it can reach.
+    streams in state for ever, so each batch is matched with the stored hours that it can reach:
+    new flows with all updates, and new updates with earlier flows. No pair is looked at twice.
     """
 
     within_days = 7
@@ -29,22 +32,24 @@ class LabelJoin(StreamJob):
         return self._start(union_all([flows.dropna(), updates.dropna()]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        flows = self._flows.add(batch.where(F.col("row_id").isNotNull()), batch_id)
-        updates = self._updates.add(batch.where(F.col("update_id").isNotNull()), batch_id)
-        reach = range(self.within_days + 1)
-        flow_days = {day - lag for day in updates.days for lag in reach}
-        update_days = {day + lag for day in flows.days for lag in reach} | set(updates.days)
-        near_flows = _marked(flows.rows, self._flows.on_days(flow_days, batch_id))
-        near_updates = _marked(updates.rows, self._updates.on_days(update_days, batch_id))
+        # Copies of an update are equal, so an earlier one lies in the same hour.
+        arrived = self._updates.stage(batch)
+        seen = self._updates.read(arrived.figures["periods"], before=batch_id)
+        updates = arrived.rows.select(*seen.columns).dropna().distinct()
+        updates = self._updates.stage(updates.join(seen, "update_id", "left_anti"))
+        flows = self._flows.stage(arrived.rows.drop("update_id", "changed_at", "new_label").dropna())
+        self._updates.add(updates, batch_id)
+        self._flows.add(flows, batch_id)
 
-        # Copies of an update are equal, day included. It is new if all its copies are.
-        distinct_updates = near_updates.groupBy(*updates.rows.columns).agg(
-            F.bool_and("is_new").alias("is_new_update")
-        )
+        reach = range(self.within_days * DAY // HOUR + 1)
+        flow_hours = {hour - lag for hour in updates.figures["periods"] for lag in reach}
+        update_hours = {hour + lag for hour in flows.figures["periods"] for lag in reach}
+        earlier_flows = self._flows.read(flow_hours, before=batch_id)
+        all_updates = self._updates.read(update_hours, before=batch_id).unionByName(updates.rows)
         start, change = F.col("datetime"), F.col("changed_at")
         matches = (
-            lookup(near_flows, distinct_updates, ["uid"])
-            .where(F.col("is_new") | F.col("is_new_update"))
+            join_many(all_updates, flows, ["uid"])
+            .unionByName(join_many(earlier_flows, updates, ["uid"]))
             .where((start <= change) & ~further_apart(start, change, self.within_days * DAY))
             .withColumn("delay_seconds", whole_seconds_between(start, change))
         )
@@ -53,15 +58,15 @@ class LabelJoin(StreamJob):
     def result(self) -> DataFrame:
         return self._matches.read()
 
-    @property
+    @cached_property
     def _flows(self) -> History:
         columns = "row_id long, uid string, datetime timestamp, old_label boolean"
-        return History(self.spark, f"{self.job_dir}/flows", columns, time_column="datetime")
+        return History(self.spark, f"{self.job_dir}/flows", columns, "datetime", HOUR)
 
-    @property
+    @cached_property
     def _updates(self) -> History:
         columns = "update_id long, uid string, changed_at timestamp, new_label boolean"
-        return History(self.spark, f"{self.job_dir}/updates", columns, time_column="changed_at")
+        return History(self.spark, f"{self.job_dir}/updates", columns, "changed_at", HOUR)
 
     @property
     def _matches(self) -> BatchTable:
@@ -70,7 +75,3 @@ class LabelJoin(StreamJob):
             "row_id long, update_id long, uid string, delay_seconds long, old_label boolean, "
             "new_label boolean",
         )
-
-
-def _marked(new: DataFrame, old: DataFrame) -> DataFrame:
-    return new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))

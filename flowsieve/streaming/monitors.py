@@ -1,6 +1,6 @@
 """Running figures per time window. A window costs one small row of state, so all stay open."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,12 +9,12 @@ from flowsieve.functions.times import HOUR, period_start
 from flowsieve.operators.cleaning import fill_missing
 from flowsieve.plans.cleaning import ADDRESS, RANGE, REQUIRED, Validation, convert_types
 from flowsieve.rules import FILLERS
-from flowsieve.session import settings
+from flowsieve.session import settings, shuffle_partitions
 from flowsieve.streaming.job import BatchTable, StreamJob
 
 # Only partial counts are shuffled, and the state grows with the calendar rather than the traffic.
 # A cluster's thousands of shuffle partitions would each write nearly empty files in every batch.
-_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
+_PARTITIONS_PER_STATE_STORE = 50
 
 
 class QualityMonitor(StreamJob):
@@ -33,7 +33,7 @@ class QualityMonitor(StreamJob):
             *(F.count_if(stage == name).alias(f"n_{name}") for name in (REQUIRED, ADDRESS, RANGE)),
             F.count_if(stage.isNull()).alias("n_valid"),
         )
-        with settings(self.spark, _FEW_STATE_STORES):
+        with settings(self.spark, _few_state_stores(self.spark)):
             return self._start(counts, "update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,7 +65,7 @@ class AttackRatio(StreamJob):
             "window_start": F.col("window.start"),
             "attack_pct": percentage(F.col("n_attack"), F.col("n_flows")),
         }
-        with settings(self.spark, _FEW_STATE_STORES):
+        with settings(self.spark, _few_state_stores(self.spark)):
             return self._start(counts.withColumns(figures), "update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -80,3 +80,8 @@ class AttackRatio(StreamJob):
             "windows",
             "window_start timestamp, proto string, n_flows long, n_attack long, attack_pct double",
         )
+
+
+def _few_state_stores(spark: SparkSession) -> dict[str, str]:
+    n_stores = max(shuffle_partitions(spark) // _PARTITIONS_PER_STATE_STORE, 2)
+    return {"spark.sql.shuffle.partitions": str(n_stores)}

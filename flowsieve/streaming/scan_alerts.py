@@ -1,5 +1,7 @@
 """Alerts on sources that touch many hosts or ports within minutes."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowsieve.functions.times import MINUTE, period_start
 from flowsieve.operators.joins import lookup
 from flowsieve.plans.hosts import with_hosts
-from flowsieve.sources.scratch import store
-from flowsieve.streaming.history import History, days_of
+from flowsieve.streaming.history import History
 from flowsieve.streaming.job import BatchTable, StreamJob
 
 _KEY = ["window_start", "host"]
@@ -36,10 +37,12 @@ class ScanAlerts(StreamJob):
         contacts = batch.groupBy(*_KEY, *_TARGET).agg(
             F.count("*").alias("n_flows"), F.count_if("label_binary").alias("n_attack")
         )
-        contacts = self._contacts.add(contacts, batch_id).rows
-        touched = store(contacts.select(*_KEY).distinct(), days=days_of(F.col("window_start")))
+        new = self._contacts.stage(contacts)
+        self._contacts.add(new, batch_id)
+        earlier = self._contacts.read(new.figures["periods"], before=batch_id)
         totals = (
-            lookup(self._contacts.on_days(touched.figures["days"]), touched, _KEY, "left_semi")
+            lookup(earlier, new.rows.select(*_KEY).distinct(), _KEY, "left_semi")
+            .unionByName(new.rows)
             .groupBy(*_KEY)
             .agg(
                 F.count_distinct(*_TARGET).alias("n_targets"),
@@ -52,7 +55,7 @@ class ScanAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts.latest(_KEY)
 
-    @property
+    @cached_property
     def _contacts(self) -> History:
         return History(
             self.spark,
@@ -60,6 +63,7 @@ class ScanAlerts(StreamJob):
             "window_start timestamp, host string, destination string, dest_port_zeek double, "
             "n_flows long, n_attack long",
             time_column="window_start",
+            period_seconds=self.window_seconds,
         )
 
     @property

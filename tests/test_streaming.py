@@ -11,9 +11,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowsieve import CsvLoad
 from flowsieve.schema import ARCHIVE_SCHEMA, LABEL_UPDATE_SCHEMA, RAW_SCHEMA
+from flowsieve.sources.tables import small_table
 from flowsieve.streaming.csv_intake import CsvIntake
 from flowsieve.streaming.episodes import AttackEpisodes
 from flowsieve.streaming.first_arrivals import CleanFlowStream, UnknownLabelWarnings
+from flowsieve.streaming.history import History
 from flowsieve.streaming.job import read_stream
 from flowsieve.streaming.label_join import LabelJoin
 from flowsieve.streaming.late_rows import LateRows
@@ -153,6 +155,22 @@ def test_flows_and_corrections_match_whichever_comes_first(spark, tmp_path):
     )
 
 
+def test_history_opens_few_files_of_the_wanted_day_only(spark, tmp_path):
+    def restarted() -> History:
+        history = History(spark, str(tmp_path), "n long, time timestamp", "time", 600)
+        history.parts_per_merge = 3
+        return history
+
+    history, period = restarted(), int(START.timestamp()) // 600
+    for batch_id in [*range(5), *range(4, 11)]:
+        history = restarted() if batch_id == 4 else history
+        rows = [(batch_id, at(0)), (-1, at(10)), (-2, at(1440 * (batch_id + 1)))]
+        history.add(history.stage(small_table(spark, rows, "n long, time timestamp")), batch_id)
+    assert_rows(history.read([period], before=10), [(n, at(0)) for n in range(10)])
+    assert len(history.read([period], before=10).inputFiles()) == 2
+    assert len(history.read([period + 144], before=10).inputFiles()) == 1
+
+
 def test_each_csv_file_is_loaded_once(spark, tmp_path, monkeypatch):
     # Made-up exports, one of them cut off inside a quote.
     header = b"src_ip_zeek,dest_ip_zeek,proto,src_port_zeek,dest_port_zeek,note\n"
