@@ -1,110 +1,150 @@
 """Reachability along chains of edges that are possible in time.
 
-After k passes, every node knows the earliest time at which a chain of at most k edges reaches it.
-Only nodes whose time has just improved send offers in the next pass. Edges that arrive no earlier
-than their target's present time can never matter again and are dropped along the way.
-"""
+After k hops, every node knows the earliest time at which a chain of at most k edges reaches it.
+Only nodes whose time has just improved make offers in the next hop.
 
-from collections import defaultdict
-from collections.abc import Iterator
+The edges are partitioned once and stay put, so a hop shuffles nothing but offers. Several hops run
+as one job, after which only what has changed is written. These changes are merged with earlier ones
+of a similar size, so no row is rewritten more than a logarithmic number of times.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from flowsieve.functions.aggregates import sum_if
 from flowsieve.operators.joins import lookup
 from flowsieve.operators.reshape import union_all
-from flowsieve.session import task_rows
-from flowsieve.sources.scratch import Stored, row_bytes, store
+from flowsieve.session import settings, shuffle_partitions, task_rows
+from flowsieve.sources.scratch import Stored, store
+
+_HOPS_PER_JOB = 8
+
+# With fewer edges than this per partition, starting the tasks of a hop costs more than their work.
+_FEWEST_EDGES = 50_000
 
 
 def temporal_reach(edges: DataFrame) -> DataFrame:
     """For a table of source, target and timestamp: the nodes that chains from the origins reach.
 
     An origin has outgoing edges but no incoming ones; loops are ignored. Each edge of a chain
-    leaves the previous edge's target at the same time or later. Gives `node`, the `min_hops` of
-    any chain to it, and the time it is `first_reached` by any chain.
+    leaves the previous edge's target at the same time or later, and chains may have any length.
+    Gives `node`, the `min_hops` of any chain to it, and the time it is `first_reached` by any chain.
     """
+    spark = edges.sparkSession
     edges = edges.toDF("node", "target", "time").dropna().where(F.col("node") != F.col("target"))
-    live = store(edges.withColumn("time", F.unix_micros("time")))
-    targets = live.rows.select(F.col("target").alias("node")).distinct()
-    from_origins = lookup(live.rows, targets, ["node"], "left_anti")
-
-    hops = 1
-    reached, frontier = _settle(_offers(from_origins, hops))
-    while frontier.n_rows:
-        # Dropping edges rewrites them, so it is done after 1, 2, 4, 8... passes.
-        if hops.bit_count() == 1:
-            live = store(_still_useful(live.rows, reached))
-        if live.n_rows <= task_rows(edges.sparkSession):
-            reached, _ = _settle(_finish_remainder(live.rows, frontier, hops), reached)
-            break
-        hops += 1
-        usable = lookup(live.rows, frontier, ["node"]).where(F.col("time") >= F.col("arrival"))
-        reached, frontier = _settle(_offers(usable, hops), reached)
-    return reached.rows.select(
+    timed = store(edges.withColumn("time", F.unix_micros("time")))
+    nodes = store(_nodes(timed.rows), has_hubs=F.bool_or(F.col("n_parts") > 1))
+    usable = store(_usable(timed.rows, nodes))
+    timed.release()
+    nodes.release()
+
+    keys = ["node", "part"] if nodes.figures["has_hubs"] else ["node"]
+    n_partitions = min(shuffle_partitions(spark), usable.n_rows // _FEWEST_EDGES + 2)
+    # With a fixed number of partitions, each hop's result already lies where the edges do.
+    fixed = {"spark.sql.shuffle.partitions": str(n_partitions), "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, fixed):
+        links = usable.rows.where("NOT from_origin").repartition(*keys).sortWithinPartitions(*keys)
+        try:
+            changes = _spread(usable.rows.where("from_origin"), links.persist(), keys)
+        finally:
+            links.unpersist()
+    usable.release()
+    return _best(changes).select(
         "node", "min_hops", F.timestamp_micros("arrival").alias("first_reached")
     )
 
 
-def _offers(usable: DataFrame, hops: int) -> DataFrame:
-    return usable.select(
-        F.col("target").alias("node"), F.lit(hops).alias("min_hops"), F.col("time").alias("offer")
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Per node: the time of its first incoming edge, and how many parts its outgoing ones need."""
+    ends = edges.selectExpr("stack(2, node, NULL, target, time) AS (node, time_in)")
+    n_parts = F.floor(F.count_if(F.isnull("time_in")) / task_rows(edges.sparkSession)) + 1
+    return ends.groupBy("node").agg(F.min("time_in").alias("first_in"), n_parts.alias("n_parts"))
+
+
+def _usable(edges: DataFrame, nodes: Stored) -> DataFrame:
+    """The edges that do not leave before anything arrives, with the `n_parts` of their target."""
+    leaving = (
+        lookup(edges, nodes, ["node"])
+        .where("first_in IS NULL OR time >= first_in")
+        .selectExpr(
+            *edges.columns,
+            "first_in IS NULL AS from_origin",
+            "pmod(xxhash64(target, time), n_parts) AS part",
+        )
     )
+    targets = nodes.narrowed(nodes.rows.selectExpr("node AS target", "n_parts AS target_parts"))
+    return lookup(leaving, targets, ["target"], keys_from=edges).distinct()
+
+
+def _spread(first_edges: DataFrame, links: DataFrame, keys: list[str]) -> list[Stored]:
+    """Tables of `node`, `min_hops` and `arrival`, whose minima per node are the answer."""
+    state = first_edges.groupBy(F.col("target").alias("node")).agg(
+        F.max("target_parts").alias("n_parts"),
+        F.lit(1).alias("min_hops"),
+        F.min("time").alias("arrival"),
+        F.lit(True).alias("is_fresh"),
+        F.lit(1).alias("hops"),
+    )
+    changes = []
+    while True:
+        for _ in range(_HOPS_PER_JOB):
+            state = _hop(state, links, keys)
+        news = _news(store(state, n_fresh=F.count_if("is_fresh")), changes)
+        if not news.figures["n_fresh"]:
+            return [*changes, news]
+        changes, state = [*_merged(changes), news], news.rows.where("is_fresh")
+
 
+def _hop(state: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    """Let the fresh nodes make offers.
 
-def _settle(offers: DataFrame, reached: Stored | None = None) -> tuple[Stored, Stored]:
-    """Merge offers into what is known. Returns all reached nodes, and those that improved."""
-    candidates = offers.withColumn("arrival", F.lit(None).cast("bigint"))
-    if reached:
-        candidates = union_all([candidates, reached.rows])
-    best = F.least(F.min("arrival"), F.min("offer"))
-    merged = candidates.groupBy("node").agg(
-        F.min("min_hops").alias("min_hops"),
-        best.alias("arrival"),
-        (~best.eqNullSafe(F.min("arrival"))).alias("improved"),
+    The state is read once, which keeps the plan linear. It counts its own `hops`, so that all hops
+    share the same compiled code.
+    """
+    if "part" in keys:
+        state = state.selectExpr("*", "explode(sequence(0L, if(is_fresh, n_parts - 1, 0))) AS part")
+    rows = state.join(links.hint("merge"), keys, "left").selectExpr(
+        "hops",
+        """stack(2,
+            node, n_parts, min_hops, arrival, NULL,
+            if(is_fresh AND time >= arrival, target, NULL), target_parts, hops + 1, NULL, time
+        ) AS (node, n_parts, min_hops, known, offer)"""
     )
-    stored = store(
-        merged,
-        n_improved=F.count_if("improved"),
-        improved_bytes=sum_if(F.col("improved"), row_bytes(merged)),
+    return (
+        rows.where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(
+            F.expr("max(n_parts) AS n_parts"),
+            F.expr("min(min_hops) AS min_hops"),
+            F.expr("least(min(known), min(offer)) AS arrival"),
+            F.expr("coalesce(min(offer) < min(known), min(known) IS NULL) AS is_fresh"),
+            F.expr("max(hops) + 1 AS hops"),
+        )
     )
-    improved = stored.rows.where("improved").select("node", "arrival")
-    return stored, Stored(improved, stored.figures["n_improved"], stored.figures["improved_bytes"])
-
-
-def _still_useful(edges: DataFrame, reached: Stored) -> DataFrame:
-    arrivals = reached.narrowed(reached.rows.select(F.col("node").alias("target"), "arrival"))
-    could_improve = F.col("arrival").isNull() | (F.col("time") < F.col("arrival"))
-    return lookup(edges, arrivals, ["target"], "left").where(could_improve).drop("arrival")
-
-
-def _finish_remainder(edges: DataFrame, frontier: Stored, hops_so_far: int) -> DataFrame:
-    """The offers of all further passes, once the edges left were measured to fit one task."""
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unused, senders = defaultdict(list), {}
-        for batch in batches:
-            for edge in batch.to_pylist():
-                unused[edge["node"]].append((edge["time"], edge["target"]))
-                if edge["arrival"] is not None:
-                    senders[edge["node"]] = edge["arrival"]
-        offers, hops = [], hops_so_far
-        while senders:
-            hops, arrivals = hops + 1, {}
-            for node, arrival in senders.items():
-                while unused[node] and unused[node][-1][0] >= arrival:
-                    time, target = unused[node].pop()
-                    arrivals[target] = min(time, arrivals.get(target, time))
-            offers += [
-                {"node": node, "min_hops": hops, "offer": time} for node, time in arrivals.items()
-            ]
-            senders = arrivals
-        yield pa.RecordBatch.from_pylist(offers, arrow_schema)
-
-    schema = _offers(edges, hops_so_far).schema
-    arrow_schema = to_arrow_schema(schema)
-    remainder = lookup(edges, frontier, ["node"], "left").repartition(1)
-    return remainder.sortWithinPartitions("time").mapInArrow(finish, schema)
+
+
+def _news(found: Stored, changes: list[Stored]) -> Stored:
+    """Those of the found arrivals that are earlier than any known before."""
+    if not changes:
+        return found
+    earlier = lookup(union_all(table.rows for table in changes), found, ["node"], "left_semi")
+    known = earlier.groupBy("node").agg(F.min("arrival").alias("known"))
+    better = found.rows.join(known, "node", "left").where("known IS NULL OR arrival < known")
+    news = store(better.drop("known"), n_fresh=F.count_if("is_fresh"))
+    found.release()
+    return news
+
+
+def _merged(changes: list[Stored]) -> list[Stored]:
+    """The same knowledge in tables of which each is larger than all later ones together."""
+    for place, table in enumerate(changes):
+        if table.n_rows <= sum(later.n_rows for later in changes[place + 1 :]):
+            merged = store(_best(changes[place:]))
+            for replaced in changes[place:]:
+                replaced.release()
+            return [*changes[:place], merged]
+    return changes
+
+
+def _best(changes: list[Stored]) -> DataFrame:
+    minima = (F.min(name).alias(name) for name in ("min_hops", "arrival"))
+    return union_all(table.rows for table in changes).groupBy("node").agg(*minima)

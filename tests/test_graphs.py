@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,7 @@ from flowsieve.operators.pagerank import pagerank
 from flowsieve.operators.reachability import temporal_reach
 from flowsieve.queries import duplicates, statistics, traffic
 from flowsieve.schema import IDS
+from flowsieve.sources.scratch import application_folder
 from flowsieve.sources.tables import small_table
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of, table_records
@@ -83,8 +85,12 @@ def test_a_longer_but_earlier_chain_opens_further_edges(spark):
     moves += [("hub", "early", 3), ("hub", "too early", 1), ("origin", "origin", 0)]
     moves += [(f"ring {n}", f"ring {(n + 1) % 3}", 5) for n in range(3)]
     moves += [(a, b, 9) for a, b in pairwise(["hub", *map(str, range(300))])]
+    moves += [("ring 0", f"unreachable {n}", 6) for n in range(500)]
     edges = [(source, target, START + timedelta(hours=hour)) for source, target, hour in moves]
+    scratch = Path(application_folder(spark).removeprefix("file:"))
+    n_tables = len(list(scratch.iterdir()))
     reached = temporal_reach(small_table(spark, edges, "a string, b string, time timestamp"))
+    assert len(list(scratch.iterdir())) - n_tables < 8
     assert ("early", 4, START + timedelta(hours=3)) in rows_of(reached)
     assert_rows(reached, brute_force.temporal_reach(edges))
 
