@@ -14,9 +14,9 @@ from flowsieve.operators.dedup import keep_first
 from flowsieve.operators.joins import lookup
 from flowsieve.operators.reshape import conform
 from flowsieve.rules import FILLERS
-from flowsieve.schema import ARCHIVE_SCHEMA, text_schema
+from flowsieve.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, text_schema
 from flowsieve.sources.folders import complete_parts, is_complete
-from flowsieve.sources.scratch import scratch_scope
+from flowsieve.sources.scratch import Stored, scratch_scope, store
 from flowsieve.sources.tables import (
     check_not_read,
     read_parquet,
@@ -60,8 +60,9 @@ class MergeReport(NamedTuple):
 class Archive:
     """A flow table that grows by deliveries and keeps the first record of each connection.
 
-    Each delivery is one partition, named by its `origin`. Stored rows are never rewritten, and a
-    partition counts only once its write is complete, so any step can be repeated after a stop.
+    Each delivery is one partition, named by its `origin` and a digest of its content. Stored rows
+    are never rewritten, and a partition counts only once its write is complete, so any step can be
+    repeated after a stop.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str):
@@ -73,7 +74,7 @@ class Archive:
         schema = StructType([*ARCHIVE_SCHEMA, *text_schema("origin")])
         parts = complete_parts(self._spark, self._table_dir)
         flows = read_parts(self._spark, self._table_dir, parts, schema)
-        return flows.select("origin", *ARCHIVE_SCHEMA.names)
+        return flows.select(F.substring_index("origin", "~", 1).alias("origin"), *ARCHIVE_COLUMNS)
 
     def start_from(self, flows: DataFrame, origin: str = "archive") -> None:
         """Copy existing flows in as they are, unless that was done before."""
@@ -83,18 +84,23 @@ class Archive:
     def merge(self, delivery: DataFrame, origin: str) -> MergeReport:
         """Add the cleaned flows whose uid is not stored yet; a null uid matches nothing.
 
-        `origin` identifies the delivery: merging it again adds nothing, with or without uids.
-        The counts of the first merge are also kept in the folder `_reports`.
+        A delivery is recognised by its rows, in any order and under any `origin`: merging it again
+        adds nothing, with or without uids. Different deliveries may share an origin. The counts of
+        each first merge are also kept in the folder `_reports`.
         """
-        if is_complete(self._spark, self._part(origin)):
-            report = MergeReport(n_added=0, n_skipped=delivery.count())
-        else:
-            with scratch_scope(self._spark):
-                report = self._add_unseen(conform(delivery, ARCHIVE_SCHEMA), origin)
+        folder = self._part(origin)
+        with scratch_scope(self._spark):
+            stored, digest = _with_digest(conform(delivery, ARCHIVE_SCHEMA))
+            if any(part.endswith(digest) for part in complete_parts(self._spark, self._table_dir)):
+                report = MergeReport(n_added=0, n_skipped=stored.n_rows)
+            else:
+                report = self._add_unseen(stored.rows, folder + digest)
+                row = small_table(self._spark, [report], "n_added long, n_skipped long")
+                replace_report(row, f"{self._table_dir}/_reports/{origin}{digest}")
         logger.info("merged %s: %d rows added, %d skipped as known", origin, *report)
         return report
 
-    def _add_unseen(self, delivery: DataFrame, origin: str) -> MergeReport:
+    def _add_unseen(self, delivery: DataFrame, folder: str) -> MergeReport:
         """The archive outgrows any delivery, so its uids are first cut down to delivered ones."""
         stored_uids, delivered_uids = self.read().select("uid"), delivery.select("uid").distinct()
         known = lookup(stored_uids, delivered_uids, ["uid"], "left_semi").distinct()
@@ -103,11 +109,8 @@ class Archive:
         marked = lookup(delivery, known, ["uid"], "left").observe(
             counts, F.count_if(is_new).alias("n_added"), F.count("is_known").alias("n_skipped")
         )
-        replace_table(marked.where(is_new).drop("is_known"), self._part(origin))
-        report = MergeReport(**counts.get)
-        row = small_table(self._spark, [report], "n_added long, n_skipped long")
-        replace_report(row, f"{self._table_dir}/_reports/{origin}")
-        return report
+        replace_table(marked.where(is_new).drop("is_known"), folder)
+        return MergeReport(**counts.get)
 
     def _part(self, origin: str) -> str:
         if not re.fullmatch(r"[\w.-]+", origin, re.ASCII):
@@ -115,6 +118,14 @@ class Archive:
         return f"{self._table_dir}/origin={origin}"
 
 
+def _with_digest(delivery: DataFrame) -> tuple[Stored, str]:
+    """Store a delivery, and name it by its number of rows and the sum of their hashes."""
+    # A hash passes over nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*delivery.columns, *map(F.isnull, delivery.columns))
+    stored = store(delivery, total=F.sum(row_hash.cast("decimal(20, 0)")))
+    return stored, f"~{stored.n_rows}-{int(stored.figures['total'] or 0) % 2**64:016x}"
+
+
 def with_label_updates(flows: DataFrame, updates: DataFrame) -> DataFrame:
     """Give each flow the labels of the latest update of its uid, by `changed_at` and `update_id`.
 

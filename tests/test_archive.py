@@ -2,9 +2,11 @@
 
 import pytest
 
+from flowsieve.operators.reshape import conform
 from flowsieve.plans import archive
 from flowsieve.queries import audits, storage
 from flowsieve.queries.inputs import archived_flows, cleaned_flows, raw_flows
+from flowsieve.schema import ADDRESSES, ARCHIVE_SCHEMA, IDS, PORTS, RAW_SCHEMA, text_schema
 from flowsieve.sources.tables import read_table, small_table
 from tests.support.compare import assert_rows, rows_of, table_records
 from tests.support.files import write_files
@@ -34,6 +36,7 @@ def test_merges_can_be_repeated_and_restarted(spark, tmp_path):
 
     table.start_from(flows("a", "a", None))
     assert table.merge(flows("a", "b", None), "monday") == (0, 3)
+    assert table.merge(flows("a", "b", None).repartition(2), "sent_again") == (0, 3)
     assert table.merge(flows("b", "b "), "2025-03-04") == (1, 1)
     assert table.merge(flows("b "), "nothing_new") == (0, 1)
     assert_rows(
@@ -43,6 +46,31 @@ def test_merges_can_be_repeated_and_restarted(spark, tmp_path):
     assert table.read().count() == 6
 
 
+def test_a_second_delivery_is_added_and_the_first_is_recognised(spark, tmp_path, caplog):
+    # Made-up deliveries, in which one flow each has no uid.
+    def data_dir(name, *uids):
+        flows = [(n, "a.csv", uid, f"{name}{n}", "::1", "::2", "tcp", "1", "2") for n, uid in uids]
+        names = ("source_file", *IDS, *ADDRESSES, "proto", *PORTS)
+        raw = small_table(spark, flows, f"row_id long, {text_schema(*names).toDDL()}")
+        conform(raw, RAW_SCHEMA).write.parquet(f"{tmp_path}/{name}/raw_flows.parquet")
+        stored = small_table(spark, [(0, "old")], "row_id long, uid string")
+        conform(stored, ARCHIVE_SCHEMA).write.parquet(f"{tmp_path}/{name}/flow_archive.parquet")
+        return f"{tmp_path}/{name}"
+
+    first = data_dir("a", (1, "old"), (2, "x"), (3, None))
+    second = data_dir("b", (1, "x"), (2, "y"), (3, None), (4, "z"))
+    with caplog.at_level("INFO", "flowsieve"):
+        for folder in (first, second, first):
+            merged = storage.merge_delivery_into_archive(spark, folder, f"{tmp_path}/merged")
+    added = [("x", "a2"), (None, "a3"), ("y", "b2"), (None, "b3"), ("z", "b4")]
+    assert_rows(
+        merged.select("origin", "uid", "community_id"),
+        [("archive", "old", None), *(("delivery", *flow) for flow in added)],
+    )
+    counts = [record.args[1:] for record in caplog.records if record.name == archive.__name__]
+    assert counts == [(2, 1), (3, 1), (0, 3)]
+
+
 def test_an_origin_cannot_name_another_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="an origin may hold"):
         archive.Archive(spark, str(tmp_path)).merge(spark.range(1), "../elsewhere")
