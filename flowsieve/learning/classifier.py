@@ -1,55 +1,67 @@
-"""A random forest that predicts a label from a flow's behaviour, never its ids, hosts or time."""
+"""A random forest that predicts a label from a flow's behaviour, never its ids, hosts or time.
+
+The forest does not see categories by name. Each value of a category is counted against the labels,
+and stands for its usual label and how reliably it has that label. These counts are a table that is
+joined to the flows, so no value and no label is ever left out, however many there are.
+"""
+
+import re
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.functions.aggregates import most_frequent
 from flowsieve.functions.columns import column
 from flowsieve.learning.features import numeric_features
-from flowsieve.operators.frequencies import leading_rows, value_counts
+from flowsieve.operators.joins import lookup
+from flowsieve.operators.reshape import cells
 from flowsieve.plans.labels import NO_LABEL
 from flowsieve.schema import CATEGORIES
+from flowsieve.sources.folders import exists, is_complete, list_folder
+from flowsieve.sources.scratch import Stored, store
+from flowsieve.sources.tables import read_parquet
 
-# A model names this many values per category and label. Rarer ones share one further value, so
-# every row is learnt from while the size of the model does not depend on the data.
-_VOCABULARY_SIZE = 63
+# A value's reliability is its usual label's share among its rows and this many imagined others.
+_SCEPTICISM = 2
 
 
 class FlowClassifier:
     """A trained model. It accepts null and unseen feature values, and can be saved and loaded."""
 
-    def __init__(self, model: PipelineModel):
+    def __init__(self, model: PipelineModel, habits: Stored):
         self._model = model
+        self._habits = habits
 
     @classmethod
     def fit(
-        cls, flows: DataFrame, label: str, n_trees: int = 12, max_depth: int = 10, seed: int = 7
+        cls,
+        flows: DataFrame,
+        label: str,
+        n_trees: int = 12,
+        max_depth: int | None = None,
+        seed: int = 7,
     ) -> "FlowClassifier":
-        """Learn the column `label`, taken as text, from all of the cleaned `flows`."""
-        vocabulary = _vocabulary(flows, [*CATEGORIES, label])
-        if not vocabulary[label]:
+        """Learn the column `label`, taken as text, from all of the cleaned `flows` that have it.
+
+        By default, trees may grow eight levels deeper than it takes to tell all labels apart.
+        """
+        flows = flows.withColumn("_label", column(label).cast("string")).dropna(subset="_label")
+        labels = sorted(name for (name,) in flows.select("_label").distinct().collect())
+        if not labels:
             raise ValueError(f"there are no flows with a {label} to learn from")
-        indexes = [f"_index_{name}" for name in CATEGORIES]
-        encoders = [
-            StringIndexerModel.from_arrays_of_labels(
-                [vocabulary[name] or [""] for name in CATEGORIES], list(CATEGORIES), indexes, "keep"
-            ),
-            VectorAssembler(inputCols=[*indexes, *_features()], outputCol="_vector"),
-        ]
-        # A spare class keeps MLlib from attaching its two-class summary, which holds the session
+        # Spare classes keep MLlib from attaching its two-class summary, which holds the session
         # and in Spark 4.1 then stops the model from being sent to executors.
-        spare = max(vocabulary[label]) + "_"
-        classes = StringIndexerModel.from_labels(
-            [*vocabulary[label], spare], "_label", "_class", "keep"
-        )
-        examples = flows.withColumns({**_features(), "_label": column(label).cast("string")})
-        examples = PipelineModel([*encoders, classes]).transform(examples)
-        if flows.count() <= _VOCABULARY_SIZE:
-            # Trees refuse more categories than examples. Without metadata they count as numbers.
-            examples = examples.withMetadata("_vector", {})
+        spare = labels[-1] + "_"
+        classes = StringIndexerModel.from_labels([*labels, spare], "_label", "_class", "keep")
+        flows = classes.transform(flows)
+        habits = store(_habits(flows))
+        examples = _with_features(flows, habits)
+        features = [name for name in examples.columns if name not in flows.columns]
+        assembler = VectorAssembler(inputCols=features, outputCol="_vector")
         forest = RandomForestClassifier(
             featuresCol="_vector",
             labelCol="_class",
@@ -57,29 +69,36 @@ class FlowClassifier:
             rawPredictionCol="",
             probabilityCol="_probabilities",
             numTrees=n_trees,
-            maxDepth=max_depth,
-            maxBins=_VOCABULARY_SIZE + 1,
-            featureSubsetStrategy="onethird",
+            maxDepth=max_depth or len(labels).bit_length() + 8,
+            maxBins=len(labels) + 64,
+            impurity="entropy",
+            featureSubsetStrategy="0.5",
             seed=seed,
-        ).fit(examples)
-        names = IndexToString(inputCol="_prediction", outputCol="_name", labels=vocabulary[label])
-        return cls(PipelineModel([*encoders, forest, names]))
+        ).fit(assembler.transform(examples))
+        names = IndexToString(inputCol="_prediction", outputCol="_name", labels=labels)
+        return cls(PipelineModel([assembler, forest, names]), habits)
 
     @classmethod
-    def load(cls, folder: str) -> "FlowClassifier":
-        """Read a saved model."""
-        return cls(PipelineModel.load(folder))
+    def load(cls, spark: SparkSession, folder: str) -> "FlowClassifier":
+        """Read the latest version that was saved completely."""
+        for number in reversed(_versions(spark, folder)):
+            if is_complete(spark, f"{folder}/v{number}/habits"):
+                habits = store(read_parquet(spark, f"{folder}/v{number}/habits"))
+                return cls(PipelineModel.load(f"{folder}/v{number}/forest"), habits)
+        raise FileNotFoundError(f"{folder} holds no saved model")
 
     def save(self, folder: str) -> None:
-        """Write the model to a folder that does not exist yet."""
-        self._model.save(folder)
+        """Write the model as the next version in `folder`. Earlier versions stay."""
+        number = max(_versions(self._habits.rows.sparkSession, folder), default=0) + 1
+        self._model.save(f"{folder}/v{number}/forest")
+        self._habits.rows.write.parquet(f"{folder}/v{number}/habits")
 
     def predict(self, flows: DataFrame) -> DataFrame:
         """Add `probabilities`, a map from each learnt label, and the `most_likely` of those."""
         labels = self._model.stages[-1].getLabels()
         chances = F.slice(vector_to_array(F.col("_probabilities")), 1, len(labels))
         best = F.array_position(chances, F.array_max(chances)).cast("int")
-        return self._model.transform(flows.withColumns(_features())).select(
+        return self._model.transform(_with_features(flows, self._habits)).select(
             *map(column, flows.columns),
             F.map_from_arrays(F.lit(labels), chances).alias("probabilities"),
             F.element_at(F.lit(labels), best).alias("most_likely"),
@@ -110,12 +129,29 @@ def suggest_tactics(classifier: FlowClassifier, flows: DataFrame) -> DataFrame:
     return predictions.selectExpr("row_id", "label_tactic", "most_likely AS predicted_tactic")
 
 
-def _features() -> dict[str, Column]:
-    return {f"_feature_{name}": value for name, value in numeric_features().items()}
+def _habits(flows: DataFrame) -> DataFrame:
+    """Per category and value: the number of its `usual` label, and its `reliability`."""
+    n = F.col("count")
+    counts = cells(flows, CATEGORIES, ["_class"]).groupBy("column_name", "value", "_class").count()
+    return counts.groupBy("column_name", "value").agg(
+        most_frequent(F.col("_class"), n).alias("usual"),
+        (F.max(n) / (F.sum(n) + _SCEPTICISM)).alias("reliability"),
+    )
+
+
+def _with_features(flows: DataFrame, habits: Stored) -> DataFrame:
+    rows = flows.withColumns({f"_{name}": value for name, value in numeric_features().items()})
+    for name in CATEGORIES:
+        own = habits.rows.where(F.col("column_name") == name).select(
+            F.col("value").alias(name),
+            F.col("usual").alias(f"_{name}_usual"),
+            F.col("reliability").alias(f"_{name}_reliability"),
+        )
+        rows = lookup(rows, habits.narrowed(own), [name], "left", match_nulls=True, keys_from=flows)
+        rows = rows.fillna(0.0, own.columns[1:])
+    return rows
 
 
-def _vocabulary(flows: DataFrame, names: list[str]) -> dict[str, list[str]]:
-    counts = value_counts(flows, names)
-    frequent = leading_rows(counts, ["column_name"], _VOCABULARY_SIZE, F.desc("n"), "value")
-    rows = frequent.collect()
-    return {name: sorted(row.value for row in rows if row.column_name == name) for name in names}
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    entries = list_folder(spark, folder) if exists(spark, folder) else []
+    return sorted(int(entry.name[1:]) for entry in entries if re.fullmatch("v[0-9]+", entry.name))

@@ -51,7 +51,7 @@ def test_attack_classifier(spark, sample_dir, odd_dir, tmp_path):
     n_missed = sum(label and not predicted for _, label, _, predicted in scored)
     assert quality["false_negatives"] == n_missed
 
-    saved = classifier.FlowClassifier.load(f"{tmp_path}/model")
+    saved = classifier.FlowClassifier.load(spark, f"{tmp_path}/model")
     assert_rows(classifier.score_attacks(saved, delivery), scored)
     odd_scores = rows_of(classifier.score_attacks(saved, archived_flows(spark, odd_dir)))
     assert len(odd_scores) == 600 and all(0 <= score <= 1 for _, _, score, _ in odd_scores)
@@ -76,6 +76,24 @@ def test_a_classifier_with_hundreds_of_labels_predicts_only_those_it_saw(spark,
     model = classifier.FlowClassifier.fit(flows, "row_id", n_trees=2, max_depth=3)
     predicted = dict(rows_of(model.predict(flows).select("row_id", "most_likely")))
     assert set(predicted.values()) <= set(map(str, predicted))
+    assert len(model.predict(flows).first().probabilities) == 600
+
+
+def test_a_hundred_tactics_are_learnt_from_their_services(spark, sample_dir, tmp_path):
+    # Made-up labels: each of 100 services has its own tactic, whatever else the flow shows.
+    made_up = {
+        "service": F.expr("'service ' || pmod(hash(row_id), 100)"),
+        "label_tactic": F.expr("'tactic ' || pmod(hash(row_id), 100) * 37 % 100"),
+        "label_binary": F.lit(True),
+    }
+    flows = archived_flows(spark, sample_dir).withColumns(made_up)
+    model = classifier.train_tactic_classifier(flows.where("row_id % 2 = 0"))
+    model.save(str(tmp_path))
+    model.save(str(tmp_path))
+    saved = classifier.FlowClassifier.load(spark, str(tmp_path))
+    suggested = rows_of(classifier.suggest_tactics(saved, flows.where("row_id % 2 = 1")))
+    assert mean(tactic == predicted for _, tactic, predicted in suggested) >= 0.95
+    assert len({predicted for *_, predicted in suggested}) == 100
 
 
 def test_learning_from_one_flow_or_from_none(spark, odd_dir):
