@@ -14,28 +14,33 @@ from flowsieve.operators.reshape import cells
 from flowsieve.sources.scratch import Stored, store
 
 _METHODS = ("pearson", "spearman")
-_RANK_ROW_BYTES = 32
 
 
 def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per pair of columns: Pearson's and Spearman's correlation over the `n` all-finite rows.
 
     Ranks are exact, tied values sharing their average rank. They are worked out per distinct
-    value and joined back, so the rows are never sorted. Constant columns give null.
+    value and joined to all cells at once, so the number of shuffles does not depend on the number
+    of columns. Constant columns give null.
     """
     finite = df.select(*(column(name).cast("double").alias(name) for name in names))
     finite = finite.where(all_of(applied(is_finite, name) for name in names))
-    counts = store(cells(finite, names).groupBy("column_name", "value").count())
-    ranks = _average_ranks(counts)
+    numbered = store(finite.withColumn("row number", F.monotonically_increasing_id())).rows
+    values = cells(numbered, names, keep=["row number"])
+    counts = store(values.groupBy("column_name", "value").count())
+    ranked = lookup(values, _average_ranks(counts), ["column_name", "value"])
+    rows = ranked.groupBy("row number").agg(
+        *(
+            F.max(F.when(F.col("column_name") == name, F.col(kind))).alias(f"{kind} {name}")
+            for kind in ("value", "rank")
+            for name in names
+        )
+    )
 
     # Centring and scaling keep the sums of products accurate. Constant columns stay all zero.
     centred = {f"{method} {name}": F.lit(0.0) for method in _METHODS for name in names}
-    rows = finite
-    for name, n_distinct, n, mean, scale in _varying_columns(counts.rows):
-        own = ranks.where(F.col("column_name") == name).select("value", "rank")
-        own_ranks = Stored(own.toDF(name, f"rank {name}"), n_distinct, n_distinct * _RANK_ROW_BYTES)
-        rows = lookup(rows, own_ranks, [name], keys_from=finite)
-        centred[f"pearson {name}"] = (column(name) - mean) / scale
+    for name, _, n, mean, scale in _varying_columns(counts.rows):
+        centred[f"pearson {name}"] = (column(f"value {name}") - mean) / scale
         centred[f"spearman {name}"] = column(f"rank {name}") - (n + 1) / 2
 
     pairs = (
@@ -53,7 +58,7 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def _average_ranks(counts: Stored) -> DataFrame:
     ranked = with_preceding(counts, ["column_name"], "value", F.sum, {"n_below": "count"})
     rank = F.coalesce("n_below", F.lit(0)) + (F.col("count") + 1) / 2
-    return store(ranked.select("column_name", "value", rank.alias("rank"))).rows
+    return ranked.select("column_name", "value", rank.alias("rank"))
 
 
 def _varying_columns(counts: DataFrame) -> list[Row]:

@@ -6,10 +6,16 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowsieve import read_csv_folder
+from flowsieve.operators.correlation import correlations
+from flowsieve.operators.joins import join_many
 from flowsieve.queries import cleaning, reports
-from flowsieve.queries.inputs import cleaned_flows
+from flowsieve.queries.inputs import archived_flows, cleaned_flows
+from flowsieve.schema import MEASURES
+from flowsieve.session import settings
+from flowsieve.sources import csv_records
 from flowsieve.sources.scratch import scratch_scope, shared_folder, store
 from tests.support.files import write_files
 
@@ -48,11 +54,29 @@ def test_the_range_filter_parses_each_number_once(spark, sample_dir, plan_of):
     assert len(re.findall(r"trim\(orig_bytes#", plan)) == 1
 
 
-def test_regular_csv_files_are_split_into_columns_without_a_shuffle(spark, tmp_path, plan_of):
-    folder = write_files(tmp_path, {"a.csv": b'a,b\n"1,2",3\n', "b.csv": b"b\n4\n"})
+def test_csv_files_without_quoted_line_breaks_are_never_shuffled(
+    spark, tmp_path, plan_of, monkeypatch
+):
+    monkeypatch.delattr(csv_records, "_placed")
+    folder = write_files(tmp_path, {"a.csv": b'a,b\n"1,2",3\n', "blanks.csv": b"\nb\n\r\n4\n\n"})
     assert shuffled_widths(plan_of(read_csv_folder(spark, folder))) == []
 
 
+def test_more_columns_to_correlate_add_no_shuffle(spark, odd_dir, plan_of, as_if_large):
+    flows = archived_flows(spark, odd_dir)
+    few, many = (shuffled_widths(plan_of(correlations(flows, MEASURES[:n]))) for n in (2, 8))
+    assert len(few) == len(many) == 4
+
+
+def test_a_key_that_is_hot_on_the_right_of_a_join_is_split(spark, as_if_large):
+    left = spark.range(40).selectExpr("id % 20 AS key", "id AS flow")
+    right = spark.range(1000).selectExpr("if(id < 900, 7, id) AS key", "id AS update")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = join_many(left, right, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in pairs) == [(7, f, u) for f in (7, 27) for u in range(900)]
+    assert len({row.task for row in pairs}) > 1
+
+
 def test_a_scope_releases_only_its_own_tables(spark):
     def on_disk(stored):
         return Path(re.sub("^file:/+", "/", stored.rows.inputFiles()[0])).exists()
