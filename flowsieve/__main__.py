@@ -5,12 +5,17 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.learning import classifier
 from flowsieve.plans.cleaning_job import clean_csv_folder
 from flowsieve.plans.exports import header_drift, salvage_failed_files
 from flowsieve.queries import TOPICS
+from flowsieve.queries.inputs import cleaned_flows
+from flowsieve.rules import FLOW_RULES
 from flowsieve.session import build_session
 from flowsieve.sources.csv_folder import CsvLoad
 from flowsieve.sources.folders import check_apart
@@ -26,15 +31,26 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments.pop("command")(spark or build_session(), **arguments)
 
 
-def clean(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+def clean(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    time_layout: str | None = None,
+    explore: bool = False,
+    infer_numbers: bool = False,
+) -> None:
     """Clean a folder of CSV exports; write the cleaned CSV and the quality reports."""
-    for name, report in clean_csv_folder(spark, input_dir, output_dir).reports.items():
+    rules = replace(FLOW_RULES, time_layout=time_layout)
+    result = clean_csv_folder(
+        spark, input_dir, output_dir, rules, explore=explore, infer_numbers=infer_numbers
+    )
+    for name, report in result.reports.items():
         _show(name, report)
 
 
 def check(spark: SparkSession, input_dir: str) -> None:
     """List which CSV exports of a folder would load, and how their headers differ."""
-    load = CsvLoad.of_folder(spark, input_dir)
+    load = CsvLoad.inspect(spark, input_dir)
     _show("files", load.manifest().orderBy("status", "file_path"))
     _show("headers", header_drift(load))
 
@@ -42,7 +58,7 @@ def check(spark: SparkSession, input_dir: str) -> None:
 def salvage(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Recover the sound records of exports that fail to load, and quarantine the others."""
     quarantined = salvage_failed_files(spark, input_dir, output_dir).quarantined
-    _show("quarantined", quarantined.groupBy("file_path", "reason").count())
+    _show("quarantined", quarantined.where("piece_no = 1").groupBy("file_path", "reason").count())
 
 
 def watch(spark: SparkSession, input_dir: str, job_dir: str, interval: str | None = None) -> None:
@@ -52,16 +68,41 @@ def watch(spark: SparkSession, input_dir: str, job_dir: str, interval: str | Non
     _show("files", job.result())
 
 
-def query(spark: SparkSession, name: str, data_dir: str, result_dir: str | None = None) -> None:
-    """Run a named query on a folder of Parquet tables; show its result, or write it as Parquet."""
+def query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    result_dir: str | None = None,
+    output_dir: str | None = None,
+) -> None:
+    """Run a named query on a folder of Parquet tables; show its result, or write it as Parquet.
+
+    Models, tables and reports that the query writes are kept only if it gets an output folder.
+    """
     queries = named_queries()
     if name not in queries:
         raise SystemExit(f"unknown query {name}; choose from: {', '.join(sorted(queries))}")
+    run = partial(queries[name], spark, data_dir)
+    if output_dir:
+        if "output_dir" not in inspect.signature(run).parameters:
+            raise SystemExit(f"{name} writes nothing but its result; use --result-dir")
+        check_apart(spark, output_dir, [data_dir])
+        run = partial(run, output_dir=output_dir)
     if result_dir:
-        check_apart(spark, result_dir, [data_dir])
-        replace_table(queries[name](spark, data_dir), result_dir)
+        check_apart(spark, result_dir, filter(None, [data_dir, output_dir]))
+        replace_table(run(), result_dir)
     else:
-        _show(name, queries[name](spark, data_dir))
+        _show(name, run())
+
+
+def score(
+    spark: SparkSession, model_dir: str, data_dir: str, result_dir: str, tactics: bool = False
+) -> None:
+    """Score a data folder's delivery with a saved attack model, or with a saved tactic model."""
+    check_apart(spark, result_dir, [data_dir, model_dir])
+    apply = classifier.suggest_tactics if tactics else classifier.score_attacks
+    model = classifier.FlowClassifier.load(spark, model_dir)
+    replace_table(apply(model, cleaned_flows(spark, data_dir)), result_dir)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -84,13 +125,16 @@ def _parser() -> argparse.ArgumentParser:
     """One subcommand per function above, whose parameters with a default become options."""
     parser = argparse.ArgumentParser(prog="flowsieve")
     commands = parser.add_subparsers(required=True)
-    for command in (clean, check, salvage, watch, query):
+    for command in (clean, check, salvage, watch, query, score):
         subparser = commands.add_parser(command.__name__, help=command.__doc__)
         subparser.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             option = "--" + parameter.name.replace("_", "-")
-            subparser.add_argument(option if parameter.default is None else parameter.name)
+            if parameter.default is False:
+                subparser.add_argument(option, action="store_true")
+            else:
+                subparser.add_argument(option if parameter.default is None else parameter.name)
     return parser
 
 

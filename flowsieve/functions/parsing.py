@@ -4,6 +4,8 @@ Spark's own casts are too generous for dirty exports: they read `7d` and `0x1p4`
 as true and `08:15:00` as a time of today. Each parser therefore checks the spelling first.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _ZONE = "(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
+# The first second of the year 1 and the last of the year 9999, in Unix time.
+_FOUR_DIGIT_YEARS = (-62_135_596_800, 253_402_300_799)
+
 
 def is_number(text: Column) -> Column:
     """Whether `parse_number` accepts the text."""
@@ -49,3 +54,15 @@ def parse_timestamp(text: Column) -> Column:
         .when(matches_stripped(text, _DATE), "T00:00:00Z")
     )
     return F.concat(strip(text), completion).try_cast("timestamp_ltz")
+
+
+def parse_timestamp_as(text: Column, layout: str) -> Column:
+    """A time in the years 1 to 9999 that fits the whole of `layout`, a Spark datetime pattern.
+
+    Unless the layout has a zone or offset, the time is UTC.
+    """
+    text = strip(text)
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", layout)):
+        text, layout = F.concat(text, F.lit(" Z")), f"{layout} X"
+    time = F.try_to_timestamp(text, F.lit(layout))
+    return F.when(F.unix_seconds(time).between(*_FOUR_DIGIT_YEARS), time)

@@ -8,6 +8,9 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Unix times beyond this are taken for another unit, such as milliseconds.
+LATEST_UNIX_TIME = 1e11
+
 
 def period_number(time: Column, seconds: int) -> Column:
     """Which period of this length holds the time, counting from the Unix epoch."""

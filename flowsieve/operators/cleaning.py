@@ -12,7 +12,12 @@ from flowsieve.functions.addresses import has_ip_shape
 from flowsieve.functions.columns import all_of, applied, column, evaluated_once
 from flowsieve.functions.labels import ATTACK_WORDS, is_attack
 from flowsieve.functions.numbers import is_within
-from flowsieve.functions.parsing import parse_boolean, parse_number, parse_timestamp
+from flowsieve.functions.parsing import (
+    parse_boolean,
+    parse_number,
+    parse_timestamp,
+    parse_timestamp_as,
+)
 from flowsieve.functions.text import MISSING_TOKENS, null_if_missing, strip_lower, strip_upper
 from flowsieve.operators.reshape import as_text, map_columns, present
 
@@ -32,13 +37,13 @@ def coerce_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return _coerce(without_nan, names, "double", parse_number)
 
 
-def coerce_timestamps(df: DataFrame, names: Sequence[str], pattern: str | None = None) -> DataFrame:
+def coerce_timestamps(df: DataFrame, names: Sequence[str], layout: str | None = None) -> DataFrame:
     """Make the columns timestamps, reading ISO 8601. Whatever is no time becomes null.
 
-    A Spark datetime `pattern` reads other spellings; without a zone it means the session's zone.
+    A `layout` such as `MM/dd/yyyy HH:mm:ss` reads that spelling instead.
     """
-    if pattern:
-        return map_columns(df, _of_type(df, names, "string"), _parse_by_pattern, pattern)
+    if layout:
+        df = map_columns(df, _of_type(df, names, "string"), parse_timestamp_as, layout)
     return _coerce(df, names, "timestamp", parse_timestamp)
 
 
@@ -115,9 +120,5 @@ def _null_if_nan(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
-def _parse_by_pattern(text: Column, pattern: str) -> Column:
-    return F.try_to_timestamp(text, F.lit(pattern))
-
-
 def _or_else(value: Column, filler: str | float) -> Column:
     return F.coalesce(value, F.lit(filler))

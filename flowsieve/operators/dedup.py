@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.aggregates import is_constant
-from flowsieve.functions.columns import applied, column
+from flowsieve.functions.columns import applied, column, unused_name
 from flowsieve.operators.joins import lookup
 from flowsieve.operators.reshape import by_value
 
@@ -43,8 +43,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Colu
     """
     window = Window.partitionBy(*(by_value(df, name) for name in keys))
     order = [column(item) if isinstance(item, str) else item for item in order_by]
-    position = F.row_number().over(window.orderBy(*order))
-    return df.withColumn("_copy", position).where(F.col("_copy") == 1).drop("_copy")
+    copy, position = unused_name("_copy", df.columns), F.row_number().over(window.orderBy(*order))
+    return df.withColumn(copy, position).where(F.col(copy) == 1).drop(copy)
 
 
 def keep_first_counted(df: DataFrame, key: Column, row_id: str, **figures: Column) -> DataFrame:

@@ -1,8 +1,8 @@
 """What a table's columns hold: types, gaps, constants and agreement between columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -14,6 +14,7 @@ from flowsieve.functions.text import strip
 from flowsieve.functions.times import DAY, whole_seconds_between
 from flowsieve.operators.frequencies import value_counts
 from flowsieve.operators.reshape import cells, map_columns, per_column, with_every_column
+from flowsieve.sources.tables import small_table
 
 _PARSERS = {"bigint": parse_integer, "double": parse_number, "boolean": parse_boolean}
 
@@ -46,6 +47,31 @@ def column_summary(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return summary.withColumn("data_type", _types(df, names)[F.col("column_name")])
 
 
+def observe_column_summary(
+    df: DataFrame, names: Sequence[str], fault: str
+) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Gather the `column_summary` of the rows whose `fault` is null, without a pass of its own.
+
+    Returns the table to write in place of `df`, and a function to call once it is written.
+    """
+    observation, types = Observation(), dict(df.dtypes)
+    figures = F.array(*(applied(_values_and_sameness, name, fault) for name in names))
+    n_rows = F.count_if(column(fault).isNull())
+    observed = df.observe(observation, n_rows.alias("n_rows"), figures.alias("figures"))
+
+    def summary() -> DataFrame:
+        found = observation.get
+        n_rows = found["n_rows"]
+        rows = (
+            (name, n_rows, n_rows - n, n == 0 or (n == n_rows and are_same), types[name])
+            for name, (n, are_same) in zip(names, found["figures"], strict=True)
+        )
+        ddl = "column_name string, n_rows long, n_null long, is_constant boolean, data_type string"
+        return small_table(df.sparkSession, rows, ddl)
+
+    return observed, summary
+
+
 def drop_constant_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The table without those of the named columns that are constant. Reads the table once now."""
     constant = column_summary(df, names).where("is_constant").collect()
@@ -174,6 +200,11 @@ def _nulls_and_constancy(value: Column) -> Column:
     )
 
 
+def _values_and_sameness(value: Column, fault: str) -> Column:
+    valid = F.when(column(fault).isNull(), value)
+    return F.struct(F.count(valid).alias("n"), (F.min(valid) == F.max(valid)).alias("are_same"))
+
+
 def _comparable(df: DataFrame, name: str, partner: str) -> Column:
     own_type, other_type = df.schema[name].dataType, df.schema[partner].dataType
     if isinstance(own_type, StringType) and isinstance(other_type, NumericType):

@@ -10,6 +10,7 @@ from flowsieve.functions.aggregates import most_frequent, sum_if, sum_or_zero
 from flowsieve.functions.columns import all_of, applied, column
 from flowsieve.functions.numbers import percentage
 from flowsieve.functions.text import null_if_missing
+from flowsieve.functions.times import LATEST_UNIX_TIME
 from flowsieve.operators.cleaning import fill_missing, has_values
 from flowsieve.operators.dedup import repeated_keys
 from flowsieve.operators.frequencies import top_counts, value_counts
@@ -19,7 +20,6 @@ from flowsieve.operators.reshape import cells, present, union_all
 from flowsieve.plans.cleaning import (
     ADDRESS,
     DUPLICATE,
-    FAULT,
     RANGE,
     REQUIRED,
     FlowCleaning,
@@ -32,9 +32,6 @@ from flowsieve.plans.cleaning import (
 from flowsieve.rules import COUNTERS, FLOW_RULES, CleaningRules
 from flowsieve.schema import ADDRESSES, PORTS
 
-# Unix times beyond this are taken for another unit, such as milliseconds.
-_LATEST_UNIX_TIME = 1e11
-
 
 def rejected_rows(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> DataFrame:
     """Every row that cleaning removes, as delivered, with the reason.
@@ -96,7 +93,7 @@ def file_scorecard(cleaning: FlowCleaning, file: str = "source_file") -> DataFra
         F.count("*").alias("rows_in"),
         F.count_if(~has_values(cleaning.rules.required)).alias("n_required"),
     )
-    stage, is_kept = cleaning.validation.failed_stage, F.col(FAULT).isNull()
+    stage, is_kept = cleaning.validation.failed_stage, F.isnull(cleaning.validation.fault)
     firsts = standardize(cleaning.deduplicated, cleaning.rules).groupBy(file).agg(
         F.count("*").alias("n_first"),
         F.count_if(stage == ADDRESS).alias("n_address"),
@@ -184,7 +181,7 @@ def clock_disagreement(raw: DataFrame, tolerance_seconds: int = 1) -> DataFrame:
     A usual offset of whole hours points to an export that wrote local time as UTC.
     """
     ts, offset, n = F.col("ts"), F.col("offset"), F.col("n")
-    is_unix_time = ts.between(0, _LATEST_UNIX_TIME)
+    is_unix_time = ts.between(0, LATEST_UNIX_TIME)
     seconds_apart = F.when(is_unix_time, F.unix_seconds("datetime") - F.floor(ts))
     is_off = F.abs(offset) > tolerance_seconds
     return (

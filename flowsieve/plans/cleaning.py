@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.addresses import has_ip_shape
-from flowsieve.functions.columns import applied, column
+from flowsieve.functions.columns import applied, column, unused_name
 from flowsieve.functions.numbers import is_within
 from flowsieve.operators import cleaning
 from flowsieve.operators.dedup import DedupKey, choose_dedup_key, keep_first
+from flowsieve.operators.profiling import column_summary, observe_column_summary
 from flowsieve.operators.reshape import present
 from flowsieve.rules import FLOW_RULES, CleaningRules
 from flowsieve.sources.scratch import store
@@ -31,7 +32,7 @@ from flowsieve.sources.scratch import store
 # The stages that remove rows, in order.
 REQUIRED, DUPLICATE, ADDRESS, RANGE = STAGES = ("required", "duplicate", "address", "range")
 
-# The number of the first check that a row fails; null for a valid row.
+# The usual name for the number of the first check that a row fails; null for a valid row.
 FAULT = "_fault"
 
 
@@ -44,7 +45,7 @@ def convert_types(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> DataFram
     """Turn placeholders into null, and parse times, numbers and flags."""
     return (
         without_placeholders(raw, rules)
-        .transform(cleaning.coerce_timestamps, rules.timestamps)
+        .transform(cleaning.coerce_timestamps, rules.timestamps, rules.time_layout)
         .transform(cleaning.coerce_numbers, rules.numbers)
         .transform(cleaning.coerce_booleans, rules.booleans)
     )
@@ -72,11 +73,12 @@ class Check(NamedTuple):
 class Validation:
     """The row-by-row checks that apply to a table, in the order in which they remove rows.
 
-    The verdict is a single small number, `FAULT`. A report can carry that through the shuffle in
-    place of the ten columns it was derived from.
+    The verdict is a single small number, in a new column named `fault`. A report can carry that
+    through the shuffle in place of the ten columns it was derived from.
     """
 
     def __init__(self, df: DataFrame, rules: CleaningRules = FLOW_RULES):
+        self.fault = unused_name(FAULT, df.columns)
         self.checks = [
             *(Check(REQUIRED, name, applied(F.isnotnull, name)) for name in rules.required),
             *(
@@ -90,19 +92,19 @@ class Validation:
         ]
 
     def with_fault(self, filled: DataFrame) -> DataFrame:
-        """Add `FAULT` to typed and filled rows."""
+        """Add the `fault` to typed and filled rows."""
         failures = (F.when(~check.passes, number) for number, check in enumerate(self.checks))
-        return filled.withColumn(FAULT, F.coalesce(*failures, F.lit(None).cast("int")))
+        return filled.withColumn(self.fault, F.coalesce(*failures, F.lit(None).cast("int")))
 
     @property
     def failed_stage(self) -> Column:
         """The stage that a checked row fails, or null."""
-        return F.get(F.lit([check.stage for check in self.checks]), FAULT)
+        return F.get(F.lit([check.stage for check in self.checks]), self.fault)
 
     @property
     def failed_column(self) -> Column:
         """The name of the column that a checked row fails on, or null."""
-        return F.get(F.lit([check.column_name for check in self.checks]), FAULT)
+        return F.get(F.lit([check.column_name for check in self.checks]), self.fault)
 
 
 class Census(NamedTuple):
@@ -151,25 +153,40 @@ class FlowCleaning:
 
     @cached_property
     def deduplicated(self) -> DataFrame:
-        """The first row of each key, valid or not, with its `FAULT`."""
+        """The first row of each key, valid or not, with its fault."""
         checked = self.validation.with_fault(self.filled)
         return keep_first(checked, self.key.columns, self.rules.order_by)
 
     @property
     def valid(self) -> DataFrame:
         """The surviving rows, with text and labels still as delivered."""
-        return self.deduplicated.where(F.col(FAULT).isNull()).drop(FAULT)
+        return self.deduplicated.where(F.isnull(self.validation.fault)).drop(self.validation.fault)
 
     @property
     def cleaned(self) -> DataFrame:
         """The surviving rows in their final form, constant columns included."""
         return standardize(self.valid, self.rules)
 
-    def stored(self) -> "FlowCleaning":
-        """Parse and shuffle now, once: in the result, all later stages read a scratch table."""
-        rows = store(self.deduplicated).rows
+    @cached_property
+    def summary(self) -> DataFrame:
+        """The `column_summary` of the cleaned rows."""
+        return column_summary(self.cleaned, self.columns)
+
+    def stored(self, summarize: bool = False) -> "FlowCleaning":
+        """Parse and shuffle now, once: in the result, all later stages read a scratch table.
+
+        With `summarize`, the `summary` is gathered along the way.
+        """
+        rows = self.deduplicated
         resumed = copy(self)
-        resumed.deduplicated = rows
+        if not summarize:
+            resumed.deduplicated = store(rows).rows
+            return resumed
+        delivered = unused_name("_delivered", rows.columns)
+        both = standardize(rows.withColumn(delivered, F.struct("*")), self.rules)
+        observed, summary = observe_column_summary(both, self.columns, self.validation.fault)
+        resumed.deduplicated = store(observed.select(f"{delivered}.*")).rows
+        resumed.summary = summary()
         return resumed
 
 

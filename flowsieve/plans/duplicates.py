@@ -9,7 +9,7 @@ from flowsieve.functions.text import MISSING_TOKENS, fingerprint, null_if_missin
 from flowsieve.operators.components import connected_components, with_component
 from flowsieve.operators.dedup import conflicting_copies, keep_first_counted, repeated_keys
 from flowsieve.operators.joins import lookup
-from flowsieve.plans.cleaning import FAULT, FlowCleaning, convert_types, without_placeholders
+from flowsieve.plans.cleaning import FlowCleaning, convert_types, without_placeholders
 from flowsieve.rules import FLOW_RULES
 from flowsieve.schema import IDS
 from flowsieve.sources.scratch import store
@@ -36,11 +36,12 @@ def conflicting_records(raw: DataFrame) -> DataFrame:
 
 def lost_connections(cleaning: FlowCleaning) -> DataFrame:
     """The uids that cleaning loses: their first record is invalid, though a later one is not."""
-    is_valid = F.col(FAULT).isNull()
+    fault = cleaning.validation.fault
+    is_valid = F.isnull(fault)
     records = cleaning.validation.with_fault(cleaning.filled.where(F.col("uid").isNotNull()))
     connections = records.groupBy("uid").agg(
         F.min("row_id").alias("first_row_id"),
-        F.min_by(FAULT, "row_id").alias(FAULT),
+        F.min_by(fault, "row_id").alias(fault),
         F.min(F.when(is_valid, F.col("row_id"))).alias("rescue_row_id"),
         F.count_if(is_valid).alias("n_valid"),
     )

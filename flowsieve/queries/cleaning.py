@@ -8,11 +8,12 @@ from flowsieve.operators.cleaning import fill_missing, keep_in_range, keep_valid
 from flowsieve.operators.reshape import conform, union_all
 from flowsieve.plans import audits, cleaning
 from flowsieve.plans.cleaning_job import clean_table
+from flowsieve.plans.repair import repair_and_clean
 from flowsieve.queries.inputs import EXPORTS, cleaning_of, given_values, raw_flows
 from flowsieve.rules import BOUNDS, FILLERS
 from flowsieve.schema import ADDRESSES, FLOW_COLUMNS, TWINS
 from flowsieve.sources.scratch import new_folder
-from flowsieve.sources.tables import read_table
+from flowsieve.sources.tables import read_table, replace_table
 
 
 def clean_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,6 +35,12 @@ def clean_probe_flows(
     return _clean_export(read_table(spark, data_dir, "probe_flows"), output_dir)
 
 
+def repair_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restore bad addresses, ports and times from their counterparts, then clean and write."""
+    repaired = repair_and_clean(raw_flows(spark, data_dir))
+    return replace_table(repaired, output_dir or new_folder(spark))
+
+
 def union_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all three layouts in one table, aligned by column name."""
     return union_all(

@@ -2,6 +2,7 @@
 
 from flowsieve.queries import sql_fragments as sql
 from flowsieve.queries.sql_fragments import STAGES, each
+from flowsieve.schema import FLOW_COLUMNS
 
 _NULL_IF_CONSTANT = f"CASE WHEN NOT (SELECT {sql.constant('$')} FROM cleaned) THEN $ END AS $"
 
@@ -13,6 +14,29 @@ SELECT row_id, {each(_NULL_IF_CONSTANT, sql.BRANCH_COLUMNS)} FROM cleaned"""
 CLEAN_PROBE_FLOWS = f"""{sql.PROBE_STAGES}
 SELECT row_id, {each(_NULL_IF_CONSTANT, sql.PROBE_COLUMNS)} FROM cleaned"""
 
+_REMEDIES = {
+    "datetime": "CASE WHEN datetime IS NULL AND ts BETWEEN 0 AND 1e11 THEN to_timestamp(floor(ts)) END",
+    **{
+        f"{twin}_zeek": f"CASE WHEN NOT {sql.ip_shaped(f'{twin}_zeek')} "
+        f"AND {sql.ip_shaped(twin)} THEN {twin} END"
+        for twin in ("src_ip", "dest_ip")
+    },
+    **{
+        f"{twin}_zeek": f"CASE WHEN ({twin}_zeek BETWEEN 0 AND 65535) IS NOT TRUE "
+        f"AND {sql.number(twin)} BETWEEN 0 AND 65535 THEN {sql.number(twin)} END"
+        for twin in ("src_port", "dest_port")
+    },
+}
+_REPAIRED = f"""(
+    SELECT * REPLACE ({each("coalesce(new_$, $) AS $", _REMEDIES)}),
+        flatten([{each("if(new_$ IS NULL, [], ['$'])", sorted(_REMEDIES))}]) AS repaired_columns
+    FROM ({STAGES}
+        SELECT *, {", ".join(f"{value} AS new_{name}" for name, value in _REMEDIES.items())}
+        FROM typed))"""
+REPAIR_FLOWS = f"""
+{sql.cleaning_stages(_REPAIRED, FLOW_COLUMNS, "row_id, source_file, repaired_columns", True)}
+SELECT * EXCLUDE (repaired_columns), repaired_columns FROM cleaned"""
+
 UNION_EXPORTS = each(
     "SELECT '$' AS table_name, * FROM $",
     ("raw_flows", "branch_flows", "probe_flows"),

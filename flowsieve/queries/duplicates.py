@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.operators.reshape import union_all
 from flowsieve.plans import duplicates
-from flowsieve.plans.cleaning import FAULT, FlowCleaning
+from flowsieve.plans.cleaning import FlowCleaning
 from flowsieve.plans.reports import key_choice
 from flowsieve.queries.inputs import EXPORTS, cleaning_of, raw_flows
 from flowsieve.sources.tables import read_table
@@ -29,7 +29,8 @@ def dedup_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed and filled rows that win the key chosen for the delivery, valid or not."""
     cleaning = cleaning_of(spark, data_dir)
-    return cleaning.deduplicated.drop(FAULT).withColumn("dedup_key", F.lit(cleaning.key.name))
+    winners = cleaning.deduplicated.drop(cleaning.validation.fault)
+    return winners.withColumn("dedup_key", F.lit(cleaning.key.name))
 
 
 def dedup_key_choice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,7 @@ from flowsieve.sources.scratch import store
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns before and after cleaning, the retention, and the nulls that are left."""
-    cleaning = cleaning_of(spark, data_dir)
-    return reports.retention(cleaning, profiling.column_summary(cleaning.cleaned, cleaning.columns))
+    return reports.retention(cleaning_of(spark, data_dir))
 
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def twin_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the cleaned numeric columns."""
     numbers = store(cleaned_flows(spark, data_dir).select(*NUMBERS))
-    return reports.numeric_summary(numbers.rows, NUMBERS)
+    return reports.numeric_summary(numbers.rows, NUMBERS, numbers.n_rows)
 
 
 def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,7 +145,9 @@ def standardized(columns: Iterable[str]) -> str:
     return ", ".join(f"{changed.get(name, name)} AS {name}" for name in columns)
 
 
-def cleaning_stages(table: str, columns: tuple[str, ...], origin: str = "row_id") -> str:
+def cleaning_stages(
+    table: str, columns: tuple[str, ...], origin: str = "row_id", is_typed: bool = False
+) -> str:
     """A `WITH` clause with the stages of cleaning: `typed`, `filled`, `checked` and `cleaned`.
 
     `checked` is `filled` with the `first_row_id` of its key and any `stage` that removes it.
@@ -156,9 +158,10 @@ def cleaning_stages(table: str, columns: tuple[str, ...], origin: str = "row_id"
         key = "if(dedup_key = 'uid', uid, community_id)"
     else:
         key_name, key = "'all_columns'", ", ".join(columns)
+    typing = ", ".join(name if is_typed else f"{_typed(name)} AS {name}" for name in columns)
     return f"""
     WITH typed AS (
-        SELECT {origin}, {", ".join(f"{_typed(name)} AS {name}" for name in columns)} FROM {table}
+        SELECT {origin}, {typing} FROM {table}
     ), filled AS (
         SELECT {origin}, {", ".join(f"{_filled(name)} AS {name}" for name in columns)}
         FROM typed WHERE {IS_COMPLETE}

@@ -27,13 +27,15 @@ class CleaningRules:
 
     `order_by` gives the load order, which decides the surviving copy of a duplicate, and must be
     unique per row. It and `provenance` describe where a row came from: these columns pass through
-    untouched and are never compared, profiled or dropped.
+    untouched and are never compared, profiled or dropped. `time_layout` is a Spark datetime pattern
+    for exports whose times are not ISO 8601.
     """
 
     order_by: tuple[str, ...] = ("row_id",)
     provenance: tuple[str, ...] = ("source_file",)
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     timestamps: tuple[str, ...] = ("datetime",)
+    time_layout: str | None = None
     numbers: tuple[str, ...] = schema.NUMBERS
     booleans: tuple[str, ...] = schema.LOCAL_FLAGS
     required: tuple[str, ...] = (*schema.ADDRESSES, "proto")
@@ -53,6 +55,13 @@ class CleaningRules:
         """Those of `columns` that describe the flow rather than its origin."""
         return [name for name in columns if name not in (*self.order_by, *self.provenance)]
 
+    def undeclared(self, columns: list[str]) -> list[str]:
+        """Those data columns to which no rule gives a type or a role."""
+        typed = (*self.timestamps, *self.numbers, *self.booleans, *self.fillers, self.label)
+        texts = (*self.required, *self.addresses, *self.lower_case, *self.upper_case)
+        declared = {*typed, *texts, self.primary_key, self.fallback_key}
+        return [name for name in self.data_columns(columns) if name not in declared]
+
     def carrying(self, *names: str) -> "CleaningRules":
         """These rules, with further columns passing through untouched."""
         return replace(self, provenance=(*self.provenance, *names))

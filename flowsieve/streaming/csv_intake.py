@@ -1,7 +1,5 @@
 """Loading each CSV export that appears in a folder exactly once."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,14 +8,19 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 from flowsieve.functions.columns import column
 from flowsieve.operators.cleaning import fill_missing
 from flowsieve.operators.reshape import conform
-from flowsieve.plans.cleaning import FAULT, Validation, convert_types, standardize
+from flowsieve.plans.cleaning import Validation, convert_types, standardize
 from flowsieve.rules import CleaningRules
 from flowsieve.schema import FLOW_COLUMNS, clean_schema, text_schema
-from flowsieve.sources.csv_files import is_hidden_from_spark, list_csv_files
+from flowsieve.sources.csv_files import CSV_NAME, HIDDEN_FROM_SPARK
 from flowsieve.sources.csv_folder import LOAD_ORDER, POSITION_SCHEMA, CsvLoad
-from flowsieve.sources.folders import Entry, check_apart, without_wildcards
-from flowsieve.sources.scratch import scratch_scope, store
-from flowsieve.sources.tables import small_table
+from flowsieve.sources.folders import (
+    Entry,
+    check_apart,
+    hadoop_path,
+    without_wildcards,
+    write_listing,
+)
+from flowsieve.sources.scratch import new_folder, scratch_scope, store
 from flowsieve.streaming.job import StreamJob
 
 _RULES = CleaningRules(order_by=LOAD_ORDER, provenance=("_raw", "other_columns"))
@@ -53,9 +56,8 @@ class CsvIntake(StreamJob):
 
     def start(self, files_per_batch: int = 1000) -> StreamingQuery:
         """Start watching. The stream carries only the paths of new files, not their content."""
-        if any(map(is_hidden_from_spark, list_csv_files(self.spark, self._input_dir))):
-            with scratch_scope(self.spark):
-                self._load(self._pending(announced=()))
+        with scratch_scope(self.spark):
+            self._load(self._unloaded(self._listing().where(F.col("name").rlike(HIDDEN_FROM_SPARK))))
         paths = (
             self.spark.readStream.format("binaryFile")
             .schema(_FILE_SOURCE)
@@ -66,7 +68,11 @@ class CsvIntake(StreamJob):
         return self._start(paths)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._load(self._pending({row.path.rpartition("/")[2] for row in batch.collect()}))
+        listing = self._listing()
+        announced = batch.select(F.substring_index("path", "/", -1).alias("name"))
+        never_announced = F.col("name").rlike(HIDDEN_FROM_SPARK) | (F.col("n_bytes") == 0)
+        new = listing.join(announced, "name", "left_semi").union(listing.where(never_announced))
+        self._load(self._unloaded(new))
 
     def accepted(self) -> DataFrame:
         """The valid records of all finished loads."""
@@ -87,17 +93,18 @@ class CsvIntake(StreamJob):
     def _n_loads(self) -> int:
         return len(self._files.batch_ids())
 
-    def _pending(self, announced: Collection[str]) -> list[Entry]:
-        """The unloaded files among the announced ones and those that Spark never announces."""
-        files = {
-            file.name: file
-            for file in list_csv_files(self.spark, self._input_dir)
-            if file.name in announced or file.n_bytes == 0 or is_hidden_from_spark(file)
-        }
-        names = small_table(self.spark, zip(files), "file_path string")
-        loaded = self._files.read().join(names, "file_path", "left_semi").select("file_path")
-        done = {row.file_path for row in loaded.collect()}
-        return [file for name, file in files.items() if name not in done]
+    def _listing(self) -> DataFrame:
+        """The folder's CSV files, as a table of `Entry` rows that never passes through Python."""
+        path = f"{new_folder(self.spark)}.json"
+        file_system, located = hadoop_path(self.spark, path)
+        write_listing(self.spark, self._input_dir, file_system.create(located))
+        entries = self.spark.read.json(without_wildcards(path), "path string, len long, file boolean")
+        named = entries.select(F.substring_index("path", "/", -1), "*").toDF(*Entry._fields)
+        return named.where(F.col("is_file") & F.col("name").rlike(CSV_NAME))
+
+    def _unloaded(self, entries: DataFrame) -> list[Entry]:
+        loaded = self._files.read().select(F.col("file_path").alias("name"))
+        return sorted({Entry(*row) for row in entries.join(loaded, "name", "left_anti").collect()})
 
     def _load(self, files: list[Entry]) -> None:
         """Load files under the next free number, replacing what an unfinished load left there."""
@@ -108,7 +115,7 @@ class CsvIntake(StreamJob):
         validation = Validation(raw, _RULES)
         typed = convert_types(raw.withColumn("_raw", F.struct(*raw.columns)), _RULES)
         checked = validation.with_fault(fill_missing(typed, _RULES.fillers))
-        is_valid = F.col(FAULT).isNull()
+        is_valid = F.isnull(validation.fault)
         rows = store(checked.withColumn("_raw", F.when(~is_valid, F.col("_raw")))).rows
         rejected = rows.where(~is_valid).select(
             "_raw.*",

@@ -52,6 +52,8 @@ def at_any_size(request: pytest.FixtureRequest) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic delivery and archive of a few thousand flows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -17,6 +17,14 @@ def test_a_query_result_can_be_written(spark, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 5
 
 
+def test_a_model_is_kept_and_scores_a_later_delivery(spark, odd_dir, sample_dir, tmp_path):
+    main(["query", "tactic_classifier", odd_dir, "--output-dir", f"{tmp_path}/out"], spark)
+    main(["score", f"{tmp_path}/out/model", sample_dir, f"{tmp_path}/scores", "--tactics"], spark)
+    assert spark.read.parquet(f"{tmp_path}/scores").dropna().count() > 100
+    with pytest.raises(SystemExit, match="writes nothing"):
+        main(["query", "first_rows", sample_dir, "--output-dir", f"{tmp_path}/none"], spark)
+
+
 def test_an_unknown_query_lists_the_known_ones(spark, sample_dir):
     with pytest.raises(SystemExit, match="stage_funnel"):
         main(["query", "read_table", sample_dir], spark)

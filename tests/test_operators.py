@@ -97,6 +97,7 @@ def test_types_are_inferred_from_all_values(spark):
 
 def test_inferring_types_loses_no_value(spark, sample_dir):
     typed = cleaning.infer_column_types(spark, sample_dir)
+    assert [kind for _, kind in typed.dtypes[1:]] == ["string", "string", "bigint", "string"]
     raw = table_records(sample_dir, "raw_flows")
     expected = [sum(row[name] not in MISSING for row in raw) for name in typed.columns]
     assert_rows(typed.agg(*map(F.count, typed.columns)), [expected])
