@@ -21,8 +21,8 @@ def digest_chats(decoded: DataFrame) -> DataFrame:
     `loss_chars`, `loss_sha256` and `formatted_chars`. SHA-256 cannot be computed in parallel, so
     the parts of a conversation stream through one task in order, but are never held together.
     """
-    line_break = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, line_break, turn.text, line_break))
+    ending = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, ending, turn.text, ending))
     parts = decoded.select(
         "conv_id",
         "part",

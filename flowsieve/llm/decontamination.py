@@ -6,20 +6,21 @@ broadcast limit is dealt into shards that fit, and the documents are searched on
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.functions.aggregates import sum_or_zero
 from flowsieve.functions.columns import unused_name
-from flowsieve.llm.arrays import ranges, struct_array
+from flowsieve.llm.arrays import ranges, slices, struct_array
 from flowsieve.llm.execution import materialize, text_function, with_row_key
 from flowsieve.llm.words import NOT_ALPHANUMERIC, split_words
 from flowsieve.llm.wu_manber import PhraseSearch
 from flowsieve.session import broadcast_bytes
 
+_LOTS_PER_SHARD = 16
 _FINDINGS = "struct<n_words: bigint, hit_words: array<int>, item_ids: array<string>>"
 
 
@@ -69,14 +70,13 @@ def _with_findings(docs: DataFrame, name: str, benchmark: DataFrame, window: int
         F.col("text").cast("string").alias("text"),
     ).distinct()
     # Each byte of an item is in up to `window` phrases, and the tables take as much again.
-    index_bytes = 2 * window * (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    n_shards = index_bytes // max(broadcast_bytes(docs.sparkSession), 1) + 1
-    if n_shards == 1:
-        return docs.withColumn(name, _search(docs.sparkSession, items, window))
+    shards = _shards(items, max(broadcast_bytes(docs.sparkSession) // (2 * window), 1))
+    if len(shards) == 1:
+        return docs.withColumn(name, _search(docs.sparkSession, shards[0], window))
 
     rows, key = with_row_key(docs)
     merged = None
-    for shard in _shards(items, n_shards):
+    for shard in shards:
         found = rows.select(key, _search(docs.sparkSession, shard, window).alias(name))
         earlier = merged
         merged = materialize(found if earlier is None else _merged(earlier.rows, found, key, name))
@@ -85,10 +85,15 @@ def _with_findings(docs: DataFrame, name: str, benchmark: DataFrame, window: int
     return rows.join(merged.rows, key).drop(key)
 
 
-def _shards(items: DataFrame, n_shards: int) -> Iterator[DataFrame]:
-    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-    for (number,) in items.select(shard).distinct().collect():
-        yield items.where(shard == number)
+def _shards(items: DataFrame, limit: int) -> list[DataFrame]:
+    """The items in shards of about `limit` bytes, each filled with small lots of measured size."""
+    n_bytes = sum_or_zero(F.octet_length("text"))
+    (total,) = items.agg(n_bytes).first()
+    if total <= limit:
+        return [items]
+    lot = F.pmod(F.xxhash64("item_id", "text"), F.lit(_LOTS_PER_SHARD * total // limit))
+    lots, sizes = np.array(sorted(items.groupBy(lot).agg(n_bytes).collect())).T
+    return [items.where(lot.isin(lots[part].tolist())) for part in slices(sizes, limit)]
 
 
 def _merged(earlier: DataFrame, found: DataFrame, key: str, name: str) -> DataFrame:

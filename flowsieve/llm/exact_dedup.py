@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.columns import column
 from flowsieve.llm.execution import (
     join_groups,
     materialize,
@@ -44,7 +45,7 @@ def find_exact_duplicates(
     gives an empty result. Carried columns with the name of a result column give way to it.
     """
     rows, key = with_row_key(docs)
-    carried = [name for name in carry if name.lower() not in _RESULT_COLUMNS]
+    carried = [column(name) for name in carry if name.lower() not in _RESULT_COLUMNS]
     copies = _copies(rows, key, prefix_chars).withColumnRenamed("row", key)
     is_alone = F.col("kept").isNull()
     return (

@@ -118,9 +118,9 @@ def join_groups(
     """
     on, hot = list(on), is_hot(groups)
     if hot is None:
-        return rows.join(groups.rows, on, how)
-    hot_groups = F.broadcast(groups.rows.where(hot))
-    others = rows.join(hot_groups, on, "left_anti").join(groups.rows.where(~hot), on, how)
+        return rows.join(groups.rows.hint("merge"), on, how)
+    hot_groups, ordinary = F.broadcast(groups.rows.where(hot)), groups.rows.where(~hot)
+    others = rows.join(hot_groups, on, "left_anti").join(ordinary.hint("merge"), on, how)
     return others.unionByName(rows.join(hot_groups, on))
 
 

@@ -96,8 +96,9 @@ _PASSAGES = [
 def _one_line_grants() -> list[tuple[str, str, str, str]]:
     names = list(_NAMES)
     for short, terms, spelled in _CREATIVE_COMMONS:
-        names.append((f"CC-{short}-4.0", terms, f"CC {short} 4", f"CC {short} 4.0"))
-        names.append((f"CC-{short}-4.0", terms, f"{spelled} 4", f"a Creative Commons {spelled} 4.0"))
+        identifier = f"CC-{short}-4.0"
+        names.append((identifier, terms, f"CC {short} 4", f"CC {short} 4.0"))
+        names.append((identifier, terms, f"{spelled} 4", f"a Creative Commons {spelled} 4.0"))
     verbs = ("Licensed", "Released")
     return [(*facts, f"{verb} under {name}") for *facts, name in names for verb in verbs]
 

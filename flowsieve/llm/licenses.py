@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from flowsieve.llm.arrays import run_of
 from flowsieve.llm.execution import text_function
@@ -22,9 +23,6 @@ from flowsieve.llm.license_templates import TEMPLATES, TERMS, LicenseTemplate
 from flowsieve.llm.patience import align
 from flowsieve.llm.words import NOT_ALPHANUMERIC, split_words
 
-_NOTICES = (
-    "array<struct<license: string, terms: string, coverage: double, start: bigint, end: bigint>>"
-)
 _NOTICE_TYPE = pa.struct(
     {
         "license": pa.string(),
@@ -50,7 +48,8 @@ def scan_licenses(
     Rows with null or repeated ids are scanned one by one. An empty table gives no rows.
     """
     scanner = _Scanner(templates, min_coverage)
-    notices = text_function(docs.sparkSession, scanner.notices, _NOTICES)
+    ddl = from_arrow_type(pa.list_(_NOTICE_TYPE)).simpleString()
+    notices = text_function(docs.sparkSession, scanner.notices, ddl)
     found = docs.select("doc_id", notices(F.col("text").cast("string")).alias("notices"))
     in_order = F.array_intersect(F.lit(list(TERMS)), "notices.terms")
     return found.select(
@@ -70,23 +69,30 @@ class _Alignment(NamedTuple):
 class _Pattern:
     """A template whose words are numbers in the scanner's vocabulary."""
 
-    def __init__(self, codes: np.ndarray, keys: np.ndarray, min_coverage: float) -> None:
+    def __init__(
+        self, codes: np.ndarray, keys: np.ndarray, word_lengths: np.ndarray, min_coverage: float
+    ) -> None:
         self.codes, self.keys = codes.tolist(), set(keys.tolist())
         if not self.codes or not self.keys <= set(self.codes):
             raise ValueError("a template needs words, and its key words must be among them")
         self.n_needed = max(math.ceil(min_coverage * len(codes) - 1e-9), 1)
         self.window = len(codes) + len(codes) // 2
+        # More of these words are listed than may be missing. The longest ones tend to be rarest.
+        self.telling = codes[np.argsort(word_lengths[codes])[self.n_needed - 1 :]].tolist()
+
+    def __len__(self) -> int:
+        return len(self.codes)
 
     def alignments(
         self, codes: np.ndarray, known: np.ndarray, bounds: np.ndarray
     ) -> Iterator[_Alignment]:
         """The occurrences in some texts. `known` lists the places of words that have a code."""
-        best = None
+        best, perfect = None, _merit(_Alignment(0, len(self), len(self)))
         for start, end in self._windows(codes, known, bounds):
             if best and start >= best.end:
                 yield best
                 best = None
-            if best and (start < best.start or best.n_aligned == best.end - best.start == len(self)):
+            if best and (start < best.start or _merit(best) == perfect):
                 continue
             found = self._align(codes, start, end)
             if found and (not best or _merit(found) > _merit(best)):
@@ -94,19 +100,16 @@ class _Pattern:
         if best:
             yield best
 
-    def __len__(self) -> int:
-        return len(self.codes)
-
     def _windows(self, codes: np.ndarray, known: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
         places = known[np.isin(codes[known], self.codes, kind="table")]
         lasts = places[self.n_needed - 1 :]
         starts = places[: len(lasts)]
         starts = starts[lasts - starts < self.window]
         ends = np.minimum(starts + self.window, bounds[run_of(starts, bounds) + 1])
-        for key in self.keys:
-            own = places[codes[places] == key]
-            has_key = np.searchsorted(own, starts) < np.searchsorted(own, ends)
-            starts, ends = starts[has_key], ends[has_key]
+        for any_of in [self.telling, *self.keys]:
+            own = places[np.isin(codes[places], any_of)]
+            has_one = np.searchsorted(own, starts) < np.searchsorted(own, ends)
+            starts, ends = starts[has_one], ends[has_one]
         return np.column_stack([starts, ends]).tolist()
 
     def _align(self, codes: np.ndarray, start: int, end: int) -> _Alignment | None:
@@ -122,15 +125,18 @@ def _merit(found: _Alignment) -> tuple[int, int]:
 
 class _Scanner:
     def __init__(self, templates: Sequence[LicenseTemplate], min_coverage: float) -> None:
+        if not 0 < min_coverage <= 1:
+            raise ValueError("a coverage is above 0 and at most 1")
         if unknown := {template.terms for template in templates} - set(TERMS):
             raise ValueError(f"unknown terms: {sorted(unknown)}")
         wordings = [text for template in templates for text in (template.text, template.key_words)]
         words = split_words(pa.array(wordings, pa.string()), NOT_ALPHANUMERIC)
         coded = words.spellings().dictionary_encode()
         parts = np.split(coded.indices.to_numpy(), words.bounds[1:])
+        lengths = pc.binary_length(coded.dictionary).to_numpy()
         self._vocabulary = coded.dictionary
         self._patterns = {
-            template: _Pattern(*parts[2 * number : 2 * number + 2], min_coverage)
+            template: _Pattern(*parts[2 * number : 2 * number + 2], lengths, min_coverage)
             for number, template in enumerate(templates)
         }
 
@@ -141,7 +147,7 @@ class _Scanner:
         present = set(np.flatnonzero(np.bincount(codes[known])).tolist())
         rivals = defaultdict(list)
         for template, pattern in self._patterns.items():
-            if pattern.keys <= present:
+            if pattern.keys <= present and not present.isdisjoint(pattern.telling):
                 for found in pattern.alignments(codes, known, words.bounds):
                     rivals[run_of(found.start, words.bounds)].append((template, found))
         notices = [
@@ -160,5 +166,6 @@ class _Scanner:
             if taken.isdisjoint(range(start, end)):
                 taken.update(range(start, end))
                 coverage = n_aligned / len(self._patterns[template])
-                notices[start] = template.license, template.terms, coverage, start - base, end - base
+                words = start - base, end - base
+                notices[start] = template.license, template.terms, coverage, *words
         return [notices[start] for start in sorted(notices)]

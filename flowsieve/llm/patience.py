@@ -26,7 +26,8 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Match]
         if a == a_end or b == b_end:
             continue
         ours, theirs = _unique_places(text, a, a_end), _unique_places(template, b, b_end)
-        anchors = longest_increasing([(ours[word], theirs[word]) for word in ours if word in theirs])
+        candidates = [(place, theirs[word]) for word, place in ours.items() if word in theirs]
+        anchors = longest_increasing(candidates)
         matches += anchors
         for anchor in [*anchors, (a_end, b_end)] if anchors else []:
             gaps.append((a, b, *anchor))

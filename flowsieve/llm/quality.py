@@ -5,7 +5,6 @@ dimensions. The labelled vectors are a bounded sample, so the model has a fixed
 broadcast. Every document is compared with every one of them, block by block and without a shuffle.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -101,19 +100,22 @@ def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.
     examples rejects nothing: it scores 1 throughout. Rows with null or repeated ids are scored one
     by one, and an empty table gives no rows.
     """
-    scored = docs.select("doc_id", _scorer(docs.sparkSession, model)("text").alias("score"))
+    scored = docs.select("doc_id", _score(docs.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.7) -> DataFrame:
     """The rows of `docs` for which `score_quality` predicts 1, with all their columns."""
-    return docs.where(_scorer(docs.sparkSession, model)("text") >= threshold)
+    return docs.where(_score(docs.sparkSession, model) >= threshold)
 
 
-def _scorer(spark: SparkSession, model: QualityModel) -> Callable[[str], Column]:
+def _score(spark: SparkSession, model: QualityModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
-    score = text_function(spark, lambda texts: pa.array(shared.value.scores(texts)), "double", 2**19)
-    return lambda name: score(F.col(name).cast("string"))
+
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(texts))
+
+    return text_function(spark, scores, "double", block_bytes=2**19)(F.col("text").cast("string"))
 
 
 def _packed_terms(texts: pa.Array) -> pa.Array:

@@ -25,7 +25,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.llm.arrays import (
@@ -73,9 +73,10 @@ def remove_repeated_spans(docs: DataFrame, *, min_bytes: int = 200) -> DataFrame
     whole = ranked.rows.where(F.col("rank").isNotNull()).select(
         "row", F.col("start").alias("first"), (F.col("start") + F.col("width") - 1).alias("last")
     )
-    repeats = whole.unionByName(_check_edges(ranked.rows, texts, min_bytes))
+    excerpts, hot = _edge_excerpts(ranked.rows, texts, min_bytes)
+    repeats = whole.unionByName(_check_edges(excerpts.rows, hot, min_bytes))
     per_row = materialize(_gathered(repeats))
-    ranked.release()
+    _release(ranked, excerpts)
     return map_batches(
         texts.join(per_row.rows, "row", "left"),
         partial(_cut_out, min_bytes),
@@ -141,8 +142,13 @@ def _rerank(runs: DataFrame, keys: list[str]) -> tuple[DataFrame, Stored]:
     return join_groups(runs, ranks, keys).drop(*keys, "size"), ranks
 
 
-def _check_edges(ranked: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
-    """`row`, `first` and `last` repeated suffix of the runs that were compared one by one."""
+def _edge_excerpts(
+    ranked: DataFrame, texts: DataFrame, min_bytes: int
+) -> tuple[Stored, Column | None]:
+    """The bytes of the undecided runs and their possible partners, and the test for a hot class.
+
+    A class is the runs with the same `follower`.
+    """
     undecided = F.col("rank").isNull()
     # Runs of one last rank are alike, so one of them stands witness for all.
     place = F.min(F.struct("row", "start", "width")).alias("place")
@@ -162,12 +168,17 @@ def _check_edges(ranked: DataFrame, texts: DataFrame, min_bytes: int) -> DataFra
             partial(_read_excerpts, min_bytes),
             "row bigint, start int, width int, follower bigint, size bigint, excerpt binary",
         )
-    ).rows
+    )
     _release(entrants, classes)
+    return excerpts, is_hot(classes)
 
-    # An ordinary class is compared in the task that receives it. The suffixes of a hot one are
-    # counted where they lie, and only those counts are shuffled.
-    hot = is_hot(classes)
+
+def _check_edges(excerpts: DataFrame, hot: Column | None, min_bytes: int) -> DataFrame:
+    """`row`, `first` and `last` repeated suffix of each excerpt that has one.
+
+    An ordinary class is compared in the task that receives it. The suffixes of a hot one are
+    counted where they lie, and only those counts are shuffled.
+    """
     ordinary = excerpts if hot is None else excerpts.where(~hot)
     lone = _lone_suffixes(ordinary.repartition("follower"), min_bytes)
     if hot is not None:
@@ -194,7 +205,8 @@ def _lone_suffixes(excerpts: DataFrame, min_bytes: int) -> DataFrame:
 
 def _gathered(runs: DataFrame) -> DataFrame:
     """The `runs` of each row as one list, whose size is bounded by that of the row's text."""
-    return runs.groupBy("row").agg(F.collect_list(F.struct(*runs.drop("row").columns)).alias("runs"))
+    run = F.struct(*runs.drop("row").columns)
+    return runs.groupBy("row").agg(F.collect_list(run).alias("runs"))
 
 
 def _read_excerpts(min_bytes: int, batches: Batches) -> Iterator[dict]:

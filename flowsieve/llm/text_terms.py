@@ -1,8 +1,8 @@
 """The terms by which the quality classifier knows a text.
 
-Four families describe what a text says and how it is written, in any language: its words, the shapes
-of its characters, the lengths of its words, and how often its word pairs recur. They are hashed or
-binned into a fixed number of columns, so there is no vocabulary to gather or to cut off.
+Four families describe what a text says and how it is written, in any language: its words, the
+shapes of its characters, the lengths of its words, and how often its word pairs recur. They are
+hashed or binned into a fixed number of columns, so there is no vocabulary to gather or cut off.
 """
 
 import string

@@ -92,7 +92,8 @@ def exact_duplicates(docs: Sequence[Doc]) -> list[tuple]:
     """Rows of id, keep_id, group_size and kept, in the order of `docs`."""
     keys = [re.sub(r"[\x20\x09-\x0D]", "", text or "") for _, text in docs]
     sizes, first = Counter(keys), {}
-    for row in sorted(range(len(docs)), key=lambda r: (-len(docs[r][1] or ""), _null_last(docs[r][0]))):
+    preference = [(-len(text or ""), _null_last(doc_id)) for doc_id, text in docs]
+    for row in sorted(range(len(docs)), key=preference.__getitem__):
         first.setdefault(keys[row], row)
     return [(docs[r][0], docs[first[k]][0], sizes[k], r == first[k]) for r, k in enumerate(keys)]
 

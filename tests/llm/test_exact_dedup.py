@@ -20,7 +20,8 @@ DOCS = [
 
 
 def test_matches_the_definition(spark, at_any_size):
-    assert bag(find_exact_duplicates(table(spark, DOCS))) == bag(by_definition.exact_duplicates(DOCS))
+    found = find_exact_duplicates(table(spark, DOCS))
+    assert bag(found) == bag(by_definition.exact_duplicates(DOCS))
 
 
 def test_one_row_of_each_group_stays_with_all_columns(spark):
@@ -40,8 +41,9 @@ def test_only_survivors_are_hashed_in_full_and_nothing_runs_in_python(spark, mon
         return steps[-1][1]
 
     monkeypatch.setattr(exact_dedup, "materialize", recording)
-    texts = ["lonely", "abcd", "wxyz", "startA", "startB", "twin!", "t w i n !", "of its own length"]
-    found = find_exact_duplicates(table(spark, enumerate(texts)), prefix_chars=4, carry=["size", "kept"])
+    texts = ["lonely", "abcd", "wxyz", "startA", "startB", "twin!", "t w i n !", "the longest"]
+    docs = table(spark, enumerate(texts))
+    found = find_exact_duplicates(docs, prefix_chars=4, carry=["size", "kept"])
     assert found.columns == ["doc_id", "keep_id", "group_size", "kept", "size"]
     assert bag(found.where("NOT kept")) == [(5, 6, 2, False, "extra")]
     (hashed,) = (stored for df, stored in steps if "digest" in df.columns)

@@ -1,3 +1,4 @@
+import re
 from itertools import combinations, pairwise
 
 import pytest
@@ -53,7 +54,7 @@ def test_reworded_repeated_and_partial_notices(spark):
     reworded = " ".join("blah" if n % 12 == 5 else word for n, word in enumerate(words))
     cases = {
         "\n# ".join(MIT.upper().split("\n")): [("MIT", 1.0)],
-        reworded: [("MIT", 0.91)],
+        reworded: [("MIT", round(1 - reworded.count("blah") / len(re.findall(r"\w+", MIT)), 2))],
         " ".join([*words[:40], prose(1, 20), *words[40:]]): [("MIT", 1.0)],
         f"{MIT} {MIT}": [("MIT", 1.0)] * 2,
         " ".join(words[:55]): [],

@@ -30,7 +30,8 @@ def unpacked(sequences: list, length: int) -> list[tuple]:
 @pytest.mark.parametrize(("length", "n_partitions"), [(2048, 9), (50, 2)])
 def test_every_id_lies_in_one_piece(spark, byte_vocabulary, byte_ids, length, n_partitions):
     docs = odd_docs() + [(100 + n, prose(n, 7 * n)) for n in range(60)]
-    packed = pack_documents(table(spark, docs, n_partitions), byte_vocabulary, end_id=1, length=length)
+    rows = table(spark, docs, n_partitions)
+    packed = pack_documents(rows, byte_vocabulary, end_id=1, length=length)
     found = unpacked(sorted(packed.collect()), length)
     assert bag(found) == bag((doc_id, [*byte_ids(text), 1]) for doc_id, text in docs)
 

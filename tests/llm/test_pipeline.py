@@ -11,7 +11,7 @@ from tests.llm.corpora import CLASHING, bag, given, odd_docs
 from tests.llm.test_packing import unpacked
 
 
-def run_on(spark, sample_dir, folder, docs) -> list[pa.Table]:
+def run_on(spark, sample_dir, folder, docs) -> list[list]:
     """The result of each stage for `docs`, with the sample's labels and benchmark."""
     columns = {
         "doc_id": pa.array([doc_id for doc_id, _ in docs], pa.int64()),
@@ -31,7 +31,9 @@ def run_on(spark, sample_dir, folder, docs) -> list[pa.Table]:
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path, byte_ids):
     sample = given(sample_dir, "documents", "doc_id", "text")
     odd = [(None if doc_id is None else -1, text) for doc_id, text in odd_docs()]
-    good, distinct, varied, clean, packed = run_on(spark, sample_dir, tmp_path, sample * 2 + odd)
+    near_copies = [(10**6 + doc_id, f"{text} more") for doc_id, text in sample if len(text) > 9_000]
+    docs = sample * 2 + odd + near_copies
+    good, distinct, varied, clean, packed = run_on(spark, sample_dir, tmp_path, docs)
 
     labels, good_ids = given(sample_dir, "labels", "doc_id", "quality"), dict(good)
     assert np.mean([doc_id in good_ids for doc_id, label in labels if label == 1]) > 0.97

@@ -26,8 +26,9 @@ def label_table(spark, rows):
 def model(spark):
     docs = [(n, junk(n) if n % 4 == 0 else prose(n, 20 + n)) for n in range(100, 340)]
     labels = [(n, int(n % 4 != 0)) for n, _ in docs]
-    unusable = [(None, 0), (101, None), (102, 7), (999, 0), (103, 1), (1, 1), (7, 1)]
-    return train_quality_model(table(spark, docs + odd_docs()), label_table(spark, labels + unusable))
+    odd_labels = [(None, 0), (101, None), (102, 7), (999, 0), (103, 1), (1, 1), (7, 1)]
+    labels = label_table(spark, labels + odd_labels)
+    return train_quality_model(table(spark, docs + odd_docs()), labels)
 
 
 def test_tells_unseen_junk_from_prose_and_keeps_all_columns(spark, model):
@@ -84,5 +85,6 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
 def test_held_out_labels_do_not_reach_the_model(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality)")
-    first, second = (queries.quality_model(docs, x) for x in (labels, labels.withColumn("quality", flipped)))
+    first = queries.quality_model(docs, labels)
+    second = queries.quality_model(docs, labels.withColumn("quality", flipped))
     assert np.array_equal(first.labels, second.labels)

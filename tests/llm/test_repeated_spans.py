@@ -7,7 +7,7 @@ from flowsieve.llm import queries
 from flowsieve.llm.repeated_spans import remove_repeated_spans
 from flowsieve.session import settings
 from tests.llm import by_definition
-from tests.llm.corpora import bag, given, odd_docs, prose, table
+from tests.llm.corpora import bag, given, odd_docs, table
 
 
 def letters(seed: int, count: int, alphabet: str = "abcdefghijklmnop") -> str:
@@ -32,14 +32,16 @@ def test_odd_rows_and_repeats_around_the_threshold(spark):
     docs += [(33, "=" * 200), (34, "-" * 201), (35, "é語 " * 300), (36, "\0" * 199), (37, "\0" * 60)]
     docs += [(38, f"{letters(3, 250)} and again {letters(3, 250)}!")]
     # The third text shares a passage with a pair of copies, in the middle of what they share.
-    docs += [(40, letters(4, 2000)), (41, letters(4, 2000)), (42, f"<{letters(4, 2000)[900:1100]}>")]
+    copied = letters(4, 2000)
+    docs += [(40, copied), (41, copied), (42, f"<{copied[900:1100]}>")]
     removed = check(spark, docs)
     assert [removed[i] for i in (1199, 1200, 32, 33, 34, 38, 42)] == [0, 200, 0, 0, 201, 500, 200]
 
 
 def test_a_passage_in_a_third_of_the_documents(spark):
     passage = letters(0, 260)
-    docs = [(n, letters(n, 120) + passage * (n % 3 == 0) + letters(n + 999, 90)) for n in range(1, 900)]
+    middles = {n: passage if n % 3 == 0 else "" for n in range(1, 900)}
+    docs = [(n, letters(n, 120) + middle + letters(n + 999, 90)) for n, middle in middles.items()]
     docs += [(1000 + n, letters(5000, 300)) for n in range(300)]
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         check(spark, docs)

@@ -39,7 +39,8 @@ def test_odd_rows_come_back_from_files_in_id_order(spark, word_vocabulary, word_
         write_token_files(table(spark, docs), word_vocabulary, str(tmp_path), end_id=1)
     rows = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
     expected = [(doc_id, [*word_ids(text), 1]) for doc_id, text in docs]
-    assert bag((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows) == bag(expected)
+    found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
+    assert bag(found) == bag(expected)
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
 
     in_order = [None] * 3 + sorted(doc_id for doc_id, _ in docs if doc_id is not None)

@@ -13,7 +13,8 @@ from flowsieve.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from flowsieve.llm.tokenizer import Encoder, Vocabulary, tokenizer_path
 from tests.llm.corpora import prose
 
-AWKWARD = [*" \n\t\r\v\x00\x1c\x85\xa0\u1680\u2003\u3000\u0301'sΣİ9.é語🙂", "  ", "'ll", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\v\x00\x1c\x85\xa0\u1680\u2003\u3000\u0301'sΣİ9.é語🙂"]
+AWKWARD += ["  ", "'ll", "<|endoftext|>", "a,", "Z!"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=25).map("".join)
 
 
