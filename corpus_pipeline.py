@@ -43,8 +43,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 2,048 tokens, with their boundary records."""
-    return training_sequences(docs)
+    """Pack what is left into sequences of 2,048 tokens, with their documents and boundaries."""
+    return training_sequences(docs).selectExpr("*", "pieces.doc_id AS doc_ids")
 
 
 STAGES = [
