@@ -27,7 +27,7 @@ def temporal_reach(edges: DataFrame) -> DataFrame:
 
     An origin has outgoing edges but no incoming ones; loops are ignored. Each edge of a chain
     leaves the previous edge's target at the same time or later, and chains may have any length.
-    Gives `node`, the `min_hops` of any chain to it, and the time it is `first_reached` by any chain.
+    Gives `node`, the `min_hops` of any chain to it, and when it is `first_reached` by any chain.
     """
     spark = edges.sparkSession
     edges = edges.toDF("node", "target", "time").dropna().where(F.col("node") != F.col("target"))
@@ -40,7 +40,10 @@ def temporal_reach(edges: DataFrame) -> DataFrame:
     keys = ["node", "part"] if nodes.figures["has_hubs"] else ["node"]
     n_partitions = min(shuffle_partitions(spark), usable.n_rows // _FEWEST_EDGES + 2)
     # With a fixed number of partitions, each hop's result already lies where the edges do.
-    fixed = {"spark.sql.shuffle.partitions": str(n_partitions), "spark.sql.adaptive.enabled": "false"}
+    fixed = {
+        "spark.sql.shuffle.partitions": str(n_partitions),
+        "spark.sql.adaptive.enabled": "false",
+    }
     with settings(spark, fixed):
         links = usable.rows.where("NOT from_origin").repartition(*keys).sortWithinPartitions(*keys)
         try:

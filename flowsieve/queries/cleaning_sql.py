@@ -15,7 +15,8 @@ CLEAN_PROBE_FLOWS = f"""{sql.PROBE_STAGES}
 SELECT row_id, {each(_NULL_IF_CONSTANT, sql.PROBE_COLUMNS)} FROM cleaned"""
 
 _REMEDIES = {
-    "datetime": "CASE WHEN datetime IS NULL AND ts BETWEEN 0 AND 1e11 THEN to_timestamp(floor(ts)) END",
+    "datetime": "CASE WHEN datetime IS NULL AND ts BETWEEN 0 AND 1e11 "
+    "THEN to_timestamp(floor(ts)) END",
     **{
         f"{twin}_zeek": f"CASE WHEN NOT {sql.ip_shaped(f'{twin}_zeek')} "
         f"AND {sql.ip_shaped(twin)} THEN {twin} END"

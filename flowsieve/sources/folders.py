@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # What Spark's file writers leave in a folder: data, checksums, markers, unfinished attempts.
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d+-.*|_SUCCESS.*|_temporary|spark-staging-.*)")
 
+# The columns that `write_listing` gives.
+LISTING = "path string, len long, file boolean"
+
 
 class Entry(NamedTuple):
     """One file or folder of a listing."""
@@ -61,11 +64,10 @@ def write_listing(spark: SparkSession, folder: str, target) -> None:
     whereas reading its listing from Python would take several calls per file.
     """
     file_system, located = hadoop_path(spark, folder)
-    lines = _status_writer(spark._jvm).writeValues(target)
+    scala, lines = spark._jvm.scala, _status_writer(spark._jvm).writeValues(target)
     try:
-        scala = spark._jvm.scala
-        statuses = scala.collection.immutable.ArraySeq.unsafeWrapArray(file_system.listStatus(located))
-        lines.writeAll(scala.jdk.javaapi.CollectionConverters.asJavaCollection(statuses))
+        found = scala.collection.immutable.ArraySeq.unsafeWrapArray(file_system.listStatus(located))
+        lines.writeAll(scala.jdk.javaapi.CollectionConverters.asJavaCollection(found))
     finally:
         lines.close()
         target.close()
@@ -106,11 +108,12 @@ def _resolved(spark: SparkSession, path: str) -> str:
 @cache
 def _status_writer(jvm):
     jackson, hadoop = jvm.com.fasterxml.jackson, jvm.org.apache.hadoop.fs
-    status_class, as_text = hadoop.FileStatus._java_lang_class, jackson.databind.module.SimpleModule()
-    as_text.addSerializer(hadoop.Path._java_lang_class, jackson.databind.ser.std.ToStringSerializer())
+    databind, status_class = jackson.databind, hadoop.FileStatus._java_lang_class
+    as_text = databind.module.SimpleModule()
+    as_text.addSerializer(hadoop.Path._java_lang_class, databind.ser.std.ToStringSerializer())
     # These properties cost a lookup per file, or fail for ordinary files.
     left_out = {"owner", "group", "permission", "symlink"}
-    mapper = jackson.databind.ObjectMapper().registerModule(as_text)
+    mapper = databind.ObjectMapper().registerModule(as_text)
     ignored = jackson.annotation.JsonIgnoreProperties.Value.forIgnoredProperties(left_out)
     mapper.configOverride(status_class).setIgnorals(ignored)
     return mapper.writerFor(status_class).withRootValueSeparator("\n")

@@ -14,6 +14,7 @@ from flowsieve.schema import FLOW_COLUMNS, clean_schema, text_schema
 from flowsieve.sources.csv_files import CSV_NAME, HIDDEN_FROM_SPARK
 from flowsieve.sources.csv_folder import LOAD_ORDER, POSITION_SCHEMA, CsvLoad
 from flowsieve.sources.folders import (
+    LISTING,
     Entry,
     check_apart,
     hadoop_path,
@@ -57,7 +58,8 @@ class CsvIntake(StreamJob):
     def start(self, files_per_batch: int = 1000) -> StreamingQuery:
         """Start watching. The stream carries only the paths of new files, not their content."""
         with scratch_scope(self.spark):
-            self._load(self._unloaded(self._listing().where(F.col("name").rlike(HIDDEN_FROM_SPARK))))
+            hidden = self._listing().where(F.col("name").rlike(HIDDEN_FROM_SPARK))
+            self._load(self._unloaded(hidden))
         paths = (
             self.spark.readStream.format("binaryFile")
             .schema(_FILE_SOURCE)
@@ -98,7 +100,7 @@ class CsvIntake(StreamJob):
         path = f"{new_folder(self.spark)}.json"
         file_system, located = hadoop_path(self.spark, path)
         write_listing(self.spark, self._input_dir, file_system.create(located))
-        entries = self.spark.read.json(without_wildcards(path), "path string, len long, file boolean")
+        entries = self.spark.read.json(without_wildcards(path), LISTING)
         named = entries.select(F.substring_index("path", "/", -1), "*").toDF(*Entry._fields)
         return named.where(F.col("is_file") & F.col("name").rlike(CSV_NAME))
 

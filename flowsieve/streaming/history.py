@@ -30,7 +30,7 @@ class _Part(NamedTuple):
 
 
 class History:
-    """Rows by period of `time_column`. A period lasts `period_seconds` and lies on its first day."""
+    """Rows by period of `time_column`. A period is filed under the day on which it starts."""
 
     parts_per_merge = 16
 

@@ -37,7 +37,8 @@ class LabelJoin(StreamJob):
         seen = self._updates.read(arrived.figures["periods"], before=batch_id)
         updates = arrived.rows.select(*seen.columns).dropna().distinct()
         updates = self._updates.stage(updates.join(seen, "update_id", "left_anti"))
-        flows = self._flows.stage(arrived.rows.drop("update_id", "changed_at", "new_label").dropna())
+        flows = arrived.rows.select("row_id", "uid", "datetime", "old_label").dropna()
+        flows = self._flows.stage(flows)
         self._updates.add(updates, batch_id)
         self._flows.add(flows, batch_id)
 

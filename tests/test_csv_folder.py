@@ -82,7 +82,8 @@ def test_random_files_cut_into_many_splits(spark, tmp_path, as_if_large):
         quotes = number % 4
         weights = [30, 10, quotes, quotes, quotes, 12, 4, 3, 0.02, 0.3]
         body = b"".join(draw.choices(pieces, weights, k=500))
-        contents[["{}.csv", "_{}.csv", "{}:00.csv"][number % 3].format(number)] = f"{header}\n".encode() + body
+        name = ["{}.csv", "_{}.csv", "{}:00.csv"][number % 3].format(number)
+        contents[name] = f"{header}\n".encode() + body
     contents["regular.csv"] = b"c0,c1\n" + b"".join(b'%d,"x,y"\n' % n for n in range(500))
     no_opening_cost = {"spark.sql.files.openCostInBytes": "1"}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"} | no_opening_cost):
