@@ -14,7 +14,7 @@ from flowsieve.operators.dedup import keep_first
 from flowsieve.operators.joins import lookup
 from flowsieve.operators.reshape import conform
 from flowsieve.rules import FILLERS
-from flowsieve.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, text_schema
+from flowsieve.schema import ARCHIVE_SCHEMA, text_schema
 from flowsieve.sources.folders import complete_parts, is_complete
 from flowsieve.sources.scratch import Stored, scratch_scope, store
 from flowsieve.sources.tables import (
@@ -74,7 +74,8 @@ class Archive:
         schema = StructType([*ARCHIVE_SCHEMA, *text_schema("origin")])
         parts = complete_parts(self._spark, self._table_dir)
         flows = read_parts(self._spark, self._table_dir, parts, schema)
-        return flows.select(F.substring_index("origin", "~", 1).alias("origin"), *ARCHIVE_COLUMNS)
+        origin = F.substring_index("origin", "~", 1).alias("origin")
+        return flows.select(origin, *ARCHIVE_SCHEMA.names)
 
     def start_from(self, flows: DataFrame, origin: str = "archive") -> None:
         """Copy existing flows in as they are, unless that was done before."""
