@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.csv_syntax import count_fields, ends_quoted
 from flowsieve.session import left_open, settings, tune
-from flowsieve.sources.folders import Entry, list_folder, without_wildcards
+from flowsieve.sources.folders import Entry, list_folder, paths_to_jvm
 from flowsieve.sources.tables import small_table
 
 # The names of CSV files, and of files that Spark's own sources skip or reject. Both patterns mean
@@ -67,10 +67,7 @@ def scan_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
 
 def _read_with_spark(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     reader = tune(spark).read.options(ignoreMissingFiles=True, lineSep="\n")
-    # A Python list would reach the JVM in one call per path.
-    joined = "\0".join(map(without_wildcards, paths))
-    java_paths = spark._jvm.org.apache.commons.lang3.StringUtils.split(joined, "\0")
-    return DataFrame(reader._jreader.text(java_paths), spark).select(
+    return DataFrame(reader._jreader.text(paths_to_jvm(spark, paths)), spark).select(
         F.col("_metadata.file_name").alias("encoded_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("text"),

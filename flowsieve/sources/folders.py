@@ -45,8 +45,22 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def complete_parts(spark: SparkSession, folder: str) -> list[str]:
     """The subfolders of `folder` whose writes ran to their end."""
     file_system, markers = hadoop_path(spark, f"{without_wildcards(folder)}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(status.getPath().getParent().toString() for status in found)
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(markers))
+    return sorted(path.rpartition("/")[0] for path in paths_from_jvm(spark, found))
+
+
+def paths_from_jvm(spark: SparkSession, array) -> list[str]:
+    """A JVM array of paths in one call, where Py4J would make one per path."""
+    if not array:
+        return []
+    wrapped = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array)
+    return wrapped.mkString("\0").split("\0")
+
+
+def paths_to_jvm(spark: SparkSession, paths: Iterable[str]):
+    """A JVM array for one of Spark's readers, likewise in one call, and `without_wildcards`."""
+    joined = "\0".join(map(without_wildcards, paths))
+    return spark._jvm.org.apache.commons.lang3.StringUtils.split(joined, "\0")
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:

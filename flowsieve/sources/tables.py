@@ -9,7 +9,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowsieve.session import tune
-from flowsieve.sources.folders import check_apart, check_replaceable, exists, without_wildcards
+from flowsieve.sources.folders import (
+    check_apart,
+    check_replaceable,
+    exists,
+    paths_from_jvm,
+    paths_to_jvm,
+    without_wildcards,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,7 +37,7 @@ def read_parts(
     if not parts:
         return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
     reader = tune(spark).read.schema(schema).option("basePath", table_dir)
-    return reader.parquet(*map(without_wildcards, parts))
+    return DataFrame(reader._jreader.parquet(paths_to_jvm(spark, parts)), spark)
 
 
 def replace_table(df: DataFrame, folder: str) -> DataFrame:
@@ -57,7 +64,8 @@ def check_not_read(folder: str, *inputs: DataFrame) -> None:
     """Raise `ValueError` if one of the tables is read from within `folder`."""
     spark = inputs[0].sparkSession
     if exists(spark, folder):
-        parents = {path.rpartition("/")[0] for df in inputs for path in df.inputFiles()}
+        files = (path for df in inputs for path in paths_from_jvm(spark, df._jdf.inputFiles()))
+        parents = {path.rpartition("/")[0] for path in files}
         check_apart(spark, folder, map(unquote, parents))
 
 
