@@ -1,8 +1,9 @@
 """Encoding texts with a vocabulary of the `tokenizers` library.
 
-A pre-tokenizer never lets a token run from a visible character into white space. Texts are cut at
-those points into pieces, mostly single words, and each worker sends a piece through the library
-only the first time it meets it. The ids are those of the whole text, at a fraction of the cost.
+A pre-tokenizer never lets a token run from a visible character into white space, and most also stop
+between a letter and punctuation. Texts are cut at those points into pieces, mostly single words,
+and each worker sends a piece through the library only the first time it meets it. The ids are those
+of the whole text, at a fraction of the cost.
 """
 
 import hashlib
@@ -19,10 +20,12 @@ from tokenizers import Tokenizer
 
 from flowsieve.llm.arrays import binary_array, flat_bytes, offsets_of, text_slices
 
-ENCODING_BYTES = 2**22
+ENCODING_BYTES = 5 * 2**20
 
 _CACHE_BYTES = 48 * 2**20
 _CUT_BEFORE = np.isin(np.arange(256), list(b" \t\n\r"))
+_PUNCTUATION = b"!\"#$%&)*,-./:;?"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _PROBE = "It's  a test,\n\n\tof 12 cuts:   né \r\nend "
 
 
@@ -55,16 +58,41 @@ class Encoder:
         self.tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
         self._pieces = self._ids = pa.array([], pa.large_binary())
+        self._ends_word = np.isin(np.arange(256), list(filter(self._stands_apart, _PUNCTUATION)))
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode whole texts without adding special tokens. Null has no ids."""
         data, offsets = flat_bytes(texts)
-        cuts = safe_cuts(data, offsets)
+        cuts = self._safe_cuts(data, offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
         ids, starts = flat_bytes(self._recall(pieces.dictionary).take(pieces.indices))
         bounds = np.searchsorted(cuts, offsets)
         return Encoded(data, cuts, ids.view(self.id_type), starts // self.id_type.itemsize, bounds)
 
+    def _stands_apart(self, mark: int) -> bool:
+        """Whether a punctuation mark after a letter always starts a new pre-token."""
+        tokenizer, sample = self.tokenizer, f"a{chr(mark)}"
+        special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if chr(mark) in special or not tokenizer.pre_tokenizer:
+            return False
+        whole, *halves = map(tokenizer.pre_tokenizer.pre_tokenize_str, [sample, *sample])
+        return [text for text, _ in whole] == [text for half in halves for text, _ in half]
+
+    def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The texts' borders, and the places in them where the two neighbours allow a cut."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        visible = data > ord(" ")
+        is_cut[1:-1] = visible[:-1] & ~visible[1:]
+        controls = np.flatnonzero(data < ord(" "))
+        is_cut[controls] &= _CUT_BEFORE[data[controls]]
+        # White space beyond ASCII starts with C2 (two bytes) or E1 to E3 (three bytes).
+        is_cut[np.flatnonzero(data == 0xC2) + 2] = False
+        is_cut[np.flatnonzero((data >= 0xE1) & (data <= 0xE3)) + 3] = False
+        marks = np.flatnonzero(visible & (data <= max(_PUNCTUATION)))
+        is_cut[marks] = self._ends_word[data[marks]] & _IS_LETTER[data[marks - 1]]
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
     def _recall(self, distinct: pa.Array) -> pa.Array:
         """The ids of each piece, as bytes. Pieces that are new are encoded and remembered."""
         while self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
@@ -126,17 +154,3 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     if not folder:
         raise ValueError("give the folder of the tokenizer files, or set TOKENIZER_DIR")
     return os.path.join(folder, name)
-
-
-def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' borders, and the places in them where white space follows a visible character."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    visible = data > ord(" ")
-    is_cut[1:-1] = visible[:-1] & ~visible[1:]
-    controls = np.flatnonzero(data < ord(" "))
-    is_cut[controls] &= _CUT_BEFORE[data[controls]]
-    # White space beyond ASCII starts with C2 (two bytes) or E1 to E3 (three bytes).
-    is_cut[np.flatnonzero(data == 0xC2) + 2] = False
-    is_cut[np.flatnonzero((data >= 0xE1) & (data <= 0xE3)) + 3] = False
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
