@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 
 from flowsieve.functions.columns import unused_name
 from flowsieve.llm.arrays import text_slices
-from flowsieve.session import broadcast_bytes, settings, shuffle_partitions
+from flowsieve.session import broadcast_bytes, left_open, settings, shuffle_partitions
 from flowsieve.sources.folders import hadoop_path
 from flowsieve.sources.scratch import Stored, application_folder, store
 
@@ -26,6 +26,8 @@ _LEAN_ON_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
 }
+# Tasks work on a few megabytes at a time. Larger batches only swell buffers outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _SMALLEST_HOT_GROUP = 100
 _shipped_to: set[str] = set()
 
@@ -38,13 +40,14 @@ def materialize(df: DataFrame, **figures: Column) -> Stored:
 
 def map_batches(df: DataFrame, task: Callable[[Batches], Iterator[dict]], ddl: str) -> DataFrame:
     """Run `task` on each partition. It yields dictionaries of the columns that `ddl` declares."""
-    ship_library(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
         for columns in task(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
@@ -56,7 +59,7 @@ def text_function(
     block_bytes: int = 2**21,
 ) -> Callable[[Column | str], Column]:
     """A column function that gives `compute` whole texts, about `block_bytes` at a time."""
-    ship_library(spark)
+    _prepare_workers(spark)
     result_type = DataType.fromDDL(ddl)
     arrow_type = to_arrow_type(result_type)
 
@@ -124,11 +127,17 @@ def join_groups(
     return others.unionByName(rows.join(hot_groups, on))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library even where it is not installed, once per application."""
-    context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
+def _prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches that Python gets, unless the session does, and send it this library."""
+    for name, value in left_open(spark, _SMALL_BATCHES).items():
+        spark.conf.set(name, value)
+    if spark.sparkContext.applicationId not in _shipped_to:
+        _ship_library(spark)
+        _shipped_to.add(spark.sparkContext.applicationId)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Let executors import this library even where it is not installed."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(files("flowsieve"), "flowsieve"):
@@ -140,8 +149,7 @@ def ship_library(spark: SparkSession) -> None:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    context.addPyFile(path)
-    _shipped_to.add(context.applicationId)
+    spark.sparkContext.addPyFile(path)
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

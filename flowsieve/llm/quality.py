@@ -86,10 +86,12 @@ def fit_quality_model(
     has_terms = weights.any(axis=1)
     weights, labels = weights[has_terms], labels[has_terms]
     rarity = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)))
-    matrix = _unit_rows(weights * rarity)
-    strengths, directions = np.linalg.eigh(matrix.T @ matrix)
+    blocks = np.array_split(weights, len(weights) // 1024 + 1)
+    scatter = sum(rows.T @ rows for rows in (_unit_rows(block * rarity) for block in blocks))
+    strengths, directions = np.linalg.eigh(scatter)
     projection = rarity[:, None] * directions[:, strengths > _TIE][:, -n_dimensions:]
-    return QualityModel(projection, _unit_rows(weights @ projection), labels, n_neighbours)
+    vectors = np.vstack([_unit_rows(block @ projection) for block in blocks])
+    return QualityModel(projection, vectors, labels, n_neighbours)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.7) -> DataFrame:
