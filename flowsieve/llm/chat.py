@@ -23,6 +23,7 @@ from flowsieve.llm.execution import (
 )
 from flowsieve.llm.tokenizer import ENCODING_BYTES, Vocabulary
 
+_PLACE = ("conv_id", "part", "is_whole")
 _PROBE = " Mixed CASE,\ttabs  and é\n"
 
 
@@ -36,10 +37,10 @@ def format_chats(
 ) -> DataFrame:
     """Format a table of `conv_id`, `turn`, `role` and `text`.
 
-    Returns `conv_id`, `part`, `input_ids` and `loss_mask`. The mask covers the texts of
-    `trained_role` and, with `train_on_end`, the id that ends each. A conversation is one row with
-    `part` 0. One of more than `turns_per_part` turns goes on in parts 1, 2 and so forth, so that no
-    task has to hold it whole.
+    Returns `conv_id`, `part`, `is_whole`, `input_ids` and `loss_mask`. The mask covers the texts of
+    `trained_role` and, with `train_on_end`, the id that ends each. A conversation `is_whole` in one
+    row with `part` 0, unless it has more than `turns_per_part` turns. Then it goes on in parts 1, 2
+    and so forth, so that no task has to hold all of it.
 
     Rows are ordered by turn, null last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and long texts stay whole. Rows without a `conv_id` form
@@ -56,44 +57,44 @@ def format_chats(
     )
     parts = (
         _with_parts(turns, turns_per_part)
-        .groupBy("conv", "part")
+        .groupBy("conv", "part", "is_whole")
         .agg(
             F.sort_array(F.collect_list("turn")).alias("turns"),
             F.sum(F.octet_length("turn.text") + 64).alias("n_bytes"),
         )
     )
     return map_batches(
-        parts.select("conv.conv_id", "part", "turns.role", "turns.text", "n_bytes"),
+        parts.select("conv.conv_id", "part", "is_whole", "turns.role", "turns.text", "n_bytes"),
         partial(_format, vocabulary, trained_role, train_on_end),
-        f"conv_id {type_of(conversations, 'conv_id')}, part bigint, input_ids array<int>, "
-        "loss_mask array<boolean>",
+        f"conv_id {type_of(conversations, 'conv_id')}, part bigint, is_whole boolean, "
+        "input_ids array<int>, loss_mask array<boolean>",
     )
 
 
 def read_chats(formatted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Decode the rows of `format_chats`.
 
-    Returns `conv_id`, `part`, `formatted` (the text form), `turns` (each `role` and `text`) and
-    `loss_text` (the content under the mask). The last two are unescaped.
+    Returns `conv_id`, `part`, `is_whole`, `formatted` (the text form), `turns` (each `role` and
+    `text`) and `loss_text` (the content under the mask). The last two are unescaped.
     """
     return map_batches(
-        formatted.select("conv_id", "part", "input_ids", "loss_mask"),
+        formatted.select(*_PLACE, "input_ids", "loss_mask"),
         partial(_read, vocabulary),
-        f"conv_id {type_of(formatted, 'conv_id')}, part bigint, formatted string, "
-        "turns array<struct<role: string, text: string>>, loss_text string",
+        f"conv_id {type_of(formatted, 'conv_id')}, part bigint, is_whole boolean, "
+        "formatted string, turns array<struct<role: string, text: string>>, loss_text string",
     )
 
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     sizes = turns.groupBy("conv").agg(F.count("*").alias("size"))
     long = store_groups(sizes.where(F.col("size") > turns_per_part))
-    first_part = F.lit(0).cast("bigint").alias("part")
+    whole = "conv", "turn", "0L AS part", "true AS is_whole"
     if not long.n_rows:
-        return turns.select("conv", "turn", first_part)
+        return turns.selectExpr(*whole)
     sized, is_long = join_groups(turns, long, ["conv"], "left"), F.col("size").isNotNull()
     numbered = _numbered(sized.where(is_long).drop("size"))
-    later_parts = numbered.selectExpr("conv", "turn", f"number DIV {turns_per_part} AS part")
-    return sized.where(~is_long).select("conv", "turn", first_part).union(later_parts)
+    in_parts = numbered.selectExpr("conv", "turn", f"number DIV {turns_per_part}", "false")
+    return sized.where(~is_long).selectExpr(*whole).union(in_parts)
 
 
 def _numbered(turns: DataFrame) -> DataFrame:
@@ -121,8 +122,7 @@ def _format(
             ids, turn_starts = template.assemble(roles, texts, trained_role)
             offsets = turn_starts[offsets_of(pc.list_value_length(block["role"]).to_numpy())]
             yield {
-                "conv_id": block["conv_id"],
-                "part": block["part"],
+                **{name: block[name] for name in _PLACE},
                 "input_ids": list_array(ids, offsets),
                 "loss_mask": list_array(template.loss_mask(ids, train_on_end), offsets),
             }
@@ -137,4 +137,4 @@ def _read(vocabulary: Vocabulary, batches: Batches) -> Iterator[dict]:
                 ids, mask = np.asarray(ids.values), np.asarray(mask.values)
                 decoded.append((*template.read(ids), template.unescape(template.decode(ids[mask]))))
             columns = zip(("formatted", "turns", "loss_text"), zip(*decoded), strict=True)
-            yield {"conv_id": block["conv_id"], "part": block["part"], **dict(columns)}
+            yield {name: block[name] for name in _PLACE} | dict(columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowsieve.llm.arrays import text_slices
 from flowsieve.llm.execution import Batches, map_batches, type_of
 
+_DIGESTS = ("turns_sha256", "loss_sha256")
 _SUMS = ("n_turns", "loss_chars", "formatted_chars")
 
 
@@ -18,16 +19,19 @@ def digest_chats(decoded: DataFrame) -> DataFrame:
     """Summarize the rows of `read_chats` per conversation.
 
     Returns `conv_id`, `n_turns`, `turns_sha256` (of each role and text, a line break after each),
-    `loss_chars`, `loss_sha256` and `formatted_chars`. SHA-256 cannot be computed in parallel, so
-    the parts of a conversation stream through one task in order, but are never held together.
+    `loss_chars`, `loss_sha256` and `formatted_chars`. A whole conversation is digested where it
+    lies. SHA-256 cannot be computed in parallel, so the parts of a longer one stream through one
+    task in order, but are never held together.
     """
     ending = F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, ending, turn.text, ending))
+    contents = zip(_DIGESTS, [F.array_join(lines, ""), F.col("loss_text")], strict=True)
+    is_whole = F.col("is_whole")
     parts = decoded.select(
         "conv_id",
         "part",
-        F.array_join(lines, "").alias("transcript"),
-        "loss_text",
+        is_whole,
+        *(F.when(is_whole, F.sha2(text, 256)).otherwise(text).alias(to) for to, text in contents),
         F.size("turns").alias("n_turns"),
         F.length("loss_text").alias("loss_chars"),
         F.length("formatted").alias("formatted_chars"),
@@ -44,7 +48,7 @@ def _digest_partition(batches: Batches) -> Iterator[dict]:
     parts = (
         row
         for batch in batches
-        for block in text_slices(batch["transcript"], 2**21)
+        for block in text_slices(batch["turns_sha256"], 2**21)
         for row in batch[block].to_pylist()
     )
     digests = (_digest(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
@@ -53,10 +57,12 @@ def _digest_partition(batches: Batches) -> Iterator[dict]:
 
 
 def _digest(conv_id: object, parts: Iterator[dict]) -> dict:
-    turns, loss, sums = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_SUMS, 0)
+    """Each part holds the finished digests if it is whole, and otherwise the text to digest."""
+    running, sums = {name: hashlib.sha256() for name in _DIGESTS}, dict.fromkeys(_SUMS, 0)
     for part in parts:
-        turns.update(part["transcript"].encode())
-        loss.update(part["loss_text"].encode())
+        if part["is_whole"]:
+            return {name: part[name] for name in ("conv_id", *_DIGESTS, *_SUMS)}
+        for name, digest in running.items():
+            digest.update(part[name].encode())
         sums = {name: sums[name] + part[name] for name in _SUMS}
-    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-    return {"conv_id": conv_id, **digests, **sums}
+    return {"conv_id": conv_id, **{name: running[name].hexdigest() for name in _DIGESTS}, **sums}
