@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 @lru_cache(maxsize=4096)
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """A column's name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 @lru_cache(maxsize=4096, typed=True)

@@ -13,6 +13,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.functions.columns import applied
 from flowsieve.functions.csv_syntax import count_fields, ends_quoted
 from flowsieve.session import left_open, settings, tune
 from flowsieve.sources.folders import Entry, list_folder, paths_to_jvm
@@ -23,7 +24,8 @@ from flowsieve.sources.tables import small_table
 CSV_NAME = r"(?s)^(?!\.).*\.csv(?!.)"
 HIDDEN_FROM_SPARK = "^_|:"
 
-_SMALLEST_SPLIT = 2**22
+_SMALLEST_SPLIT = 2**20
+_READ_BYTES = 2**22
 # Spark starts a task per path merely to look it up, by default from 33 paths on.
 _FEW_LOOKUP_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 
@@ -54,14 +56,13 @@ def scan_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
     lines = _read_with_spark(spark, [file.path for file in files if file not in hidden])
     if hidden:
         lines = lines.union(_read_with_arrow(spark, sorted(hidden)))
-    text = F.col("text")
     return lines.select(
         "*",
-        F.monotonically_increasing_id().alias("counter"),
-        F.when(~text.isin("", "\r"), F.monotonically_increasing_id()).alias("filled_counter"),
-        count_fields(text).alias("n_fields"),
-        ends_quoted(text, starts_quoted=False).alias("opens_quote"),
-        ends_quoted(text, starts_quoted=True).alias("keeps_quote"),
+        F.expr("monotonically_increasing_id() AS counter"),
+        F.expr("if(text IN ('', chr(13)), NULL, monotonically_increasing_id()) AS filled_counter"),
+        applied(count_fields, "text").alias("n_fields"),
+        applied(ends_quoted, "text", False).alias("opens_quote"),
+        applied(ends_quoted, "text", True).alias("keeps_quote"),
     )
 
 
@@ -88,7 +89,7 @@ def _read_with_arrow(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
             place = 0
             if start > 0:
                 place = stream.seek(min(start - 1, stream.raw.size())) + len(stream.readline())
-            while place < end and (block := stream.read(min(end - place, _SMALLEST_SPLIT))):
+            while place < end and (block := stream.read(min(end - place, _READ_BYTES))):
                 block += b"" if block.endswith(b"\n") else stream.readline()
                 content = block if place else block.removeprefix(BOM_UTF8)
                 place += len(block)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from flowsieve.functions.columns import column, total
+from flowsieve.functions.columns import quoted
 from flowsieve.sources.folders import hadoop_path, without_wildcards
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -60,14 +60,13 @@ def store(df: DataFrame, **figures: Column) -> Stored:
 
 def row_bytes(df: DataFrame) -> Column:
     """The memory that a row of `df` takes in the hash table of a join, estimated generously."""
-    sizes = [F.lit(16 + 8 * len(df.schema)).cast("bigint")]
+    sizes = [f"{16 + 8 * len(df.schema)}L"]
     for item in df.schema:
         if isinstance(item.dataType, StringType | BinaryType):
-            sizes.append(F.coalesce(F.octet_length(column(item.name)) + 8, F.lit(0)))
+            sizes.append(f"coalesce(octet_length({quoted(item.name)}) + 8L, 0L)")
         elif isinstance(item.dataType, ArrayType | MapType | StructType):
-            printed = F.octet_length(column(item.name).cast("string"))
-            sizes.append(F.coalesce(4 * printed.cast("bigint"), F.lit(0)))
-    return total(sizes)
+            sizes.append(f"coalesce(4L * octet_length(string({quoted(item.name)})), 0L)")
+    return F.expr(" + ".join(sizes))
 
 
 def new_folder(spark: SparkSession) -> str:
