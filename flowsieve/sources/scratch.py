@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from flowsieve.functions.columns import quoted
+from flowsieve.functions.columns import applied, total
 from flowsieve.sources.folders import hadoop_path, without_wildcards
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -60,13 +60,21 @@ def store(df: DataFrame, **figures: Column) -> Stored:
 
 def row_bytes(df: DataFrame) -> Column:
     """The memory that a row of `df` takes in the hash table of a join, estimated generously."""
-    sizes = [f"{16 + 8 * len(df.schema)}L"]
+    sizes = [F.lit(16 + 8 * len(df.schema)).cast("bigint")]
     for item in df.schema:
         if isinstance(item.dataType, StringType | BinaryType):
-            sizes.append(f"coalesce(octet_length({quoted(item.name)}) + 8L, 0L)")
+            sizes.append(applied(_text_bytes, item.name))
         elif isinstance(item.dataType, ArrayType | MapType | StructType):
-            sizes.append(f"coalesce(4L * octet_length(string({quoted(item.name)})), 0L)")
-    return F.expr(" + ".join(sizes))
+            sizes.append(applied(_nested_bytes, item.name))
+    return total(sizes)
+
+
+def _text_bytes(value: Column) -> Column:
+    return F.coalesce(F.octet_length(value) + 8, F.lit(0))
+
+
+def _nested_bytes(value: Column) -> Column:
+    return F.coalesce(4 * F.octet_length(value.cast("string")).cast("bigint"), F.lit(0))
 
 
 def new_folder(spark: SparkSession) -> str:

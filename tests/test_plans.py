@@ -81,7 +81,7 @@ def test_a_scope_releases_only_its_own_tables(spark):
     def on_disk(stored):
         return Path(re.sub("^file:/+", "/", stored.rows.inputFiles()[0])).exists()
 
-    outer = store(spark.range(3))
+    outer = store(spark.range(3).withColumn("${a}.`b", F.lit("any name")))
     with scratch_scope(spark):
         inner = store(spark.range(3))
         assert on_disk(inner)
