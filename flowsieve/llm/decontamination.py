@@ -5,19 +5,18 @@ searched where they lie, without a shuffle. The benchmark is measured first: one
 broadcast limit is dealt into shards that fit, and the documents are searched once per shard.
 """
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.aggregates import sum_or_zero
 from flowsieve.functions.columns import unused_name
-from flowsieve.llm.arrays import ranges, slices, struct_array
+from flowsieve.llm.arrays import list_array, offsets_of, ranges, run_of, slices, struct_array
 from flowsieve.llm.execution import materialize, text_function, with_row_key
 from flowsieve.llm.words import NOT_ALPHANUMERIC, split_words
-from flowsieve.llm.wu_manber import PhraseSearch
+from flowsieve.llm.wu_manber import TABLE_BYTES_PER_WORD, PhraseSearch
 from flowsieve.session import broadcast_bytes
 
 _LOTS_PER_SHARD = 16
@@ -68,9 +67,8 @@ def _with_findings(docs: DataFrame, name: str, benchmark: DataFrame, window: int
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
         F.col("text").cast("string").alias("text"),
-    ).distinct()
-    # Each byte of an item is in up to `window` phrases, and the tables take as much again.
-    shards = _shards(items, max(broadcast_bytes(docs.sparkSession) // (2 * window), 1))
+    )
+    shards = _shards(items.dropna().distinct(), max(broadcast_bytes(docs.sparkSession), 1))
     if len(shards) == 1:
         return docs.withColumn(name, _search(docs.sparkSession, shards[0], window))
 
@@ -86,8 +84,10 @@ def _with_findings(docs: DataFrame, name: str, benchmark: DataFrame, window: int
 
 
 def _shards(items: DataFrame, limit: int) -> list[DataFrame]:
-    """The items in shards of about `limit` bytes, each filled with small lots of measured size."""
-    n_bytes = sum_or_zero(F.octet_length("text"))
+    """The items in shards whose index has about `limit` bytes, filled with small measured lots."""
+    n_words = F.regexp_count("text", F.lit(r"[\p{Alnum}\P{ASCII}]+")).cast("bigint")
+    table_bytes = TABLE_BYTES_PER_WORD * (n_words + 1)
+    n_bytes = sum_or_zero(table_bytes + F.octet_length("text") + F.octet_length("item_id"))
     (total,) = items.agg(n_bytes).first()
     if total <= limit:
         return [items]
@@ -117,34 +117,32 @@ class _BenchmarkIndex:
 
     def __init__(self, items: pa.Table, window: int) -> None:
         words = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
+        self._item_ids = items["item_id"].unique().sort()
+        owners = pc.index_in(items["item_id"], self._item_ids).to_numpy()
         counts, lengths = words.windows(window)
-        lengths = np.repeat(lengths, counts)
-        phrases = words.phrases(ranges(words.bounds[:-1], counts), lengths)
-        item_ids = np.repeat(items["item_id"].to_numpy(), counts)
-        owners = defaultdict(lambda: defaultdict(set))
-        for length, phrase, item_id in zip(lengths.tolist(), phrases, item_ids, strict=True):
-            owners[length][phrase].add(item_id)
-        self._searches = [
-            (PhraseSearch(list(by_phrase), length), list(map(tuple, by_phrase.values())))
-            for length, by_phrase in owners.items()
-        ]
+        self._searches = []
+        for length in np.unique(lengths[counts > 0]).tolist():
+            own = np.flatnonzero(lengths == length)
+            firsts, labels = ranges(words.bounds[own], counts[own]), owners[own].repeat(counts[own])
+            self._searches.append(PhraseSearch(words, firsts, length, labels))
 
     def findings(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, NOT_ALPHANUMERIC)
-        bounds = words.bounds.tolist()
-        hits, items = defaultdict(set), defaultdict(set)
-        for search, owners in self._searches:
-            for text, first, phrase in search.occurrences(words):
-                start = first - bounds[text]
-                hits[text].update(range(start, start + search.length))
-                items[text].update(owners[phrase])
-
-        def per_text(found: dict[int, set], item_type: pa.DataType) -> pa.Array:
-            lists = [sorted(found.get(text, ())) for text in range(len(texts))]
-            return pa.array(lists, pa.list_(item_type))
-
+        is_hit, items = np.zeros(len(words), bool), [np.zeros(0, np.int32)] * len(texts)
+        for search in self._searches:
+            firsts, phrases = search.occurrences(words)
+            for step in range(search.length):
+                is_hit[firsts + step] = True
+            bounds = np.searchsorted(firsts, words.bounds)
+            for text in np.flatnonzero(np.diff(bounds)).tolist():
+                found = search.labels_of(phrases[bounds[text] : bounds[text + 1]])
+                items[text] = np.union1d(items[text], found)
+
+        hits = np.flatnonzero(is_hit)
+        in_text = hits - words.bounds[run_of(hits, words.bounds)]
+        item_ids = self._item_ids.take(np.concatenate(items))
         return struct_array(
             n_words=np.diff(words.bounds),
-            hit_words=per_text(hits, pa.int32()),
-            item_ids=per_text(items, pa.string()),
+            hit_words=list_array(in_text, np.searchsorted(hits, words.bounds)),
+            item_ids=list_array(item_ids, offsets_of([len(own) for own in items])),
         )

@@ -3,16 +3,19 @@
 Wu and Manber, "A fast algorithm for multi-pattern searching" (1994). A window slides over the text.
 The block of words at its end is looked up in a shift table, which says how far the window can move
 without passing a phrase. Where that is zero, the block's hash selects a bucket of phrases, the hash
-of the window's first block narrows it, and what remains is compared with the text itself.
+of the words before the block narrows it, and what remains is compared with the text itself.
 """
 
-from collections.abc import Iterator, Sequence
+import operator
+from collections.abc import Iterable
 
 import numpy as np
-import pyarrow as pa
 
-from flowsieve.llm.arrays import run_of
-from flowsieve.llm.words import Words, mix, split_words
+from flowsieve.llm.arrays import ranges, run_of
+from flowsieve.llm.words import Words, mix
+
+# For each word of a large source: a key, a span, a label with its bound, and up to 16 shifts.
+TABLE_BYTES_PER_WORD = 40
 
 # The text is searched in lanes of this many words, whose windows all advance in one array step.
 _LANE_WORDS = 128
@@ -20,39 +23,44 @@ _PREFIX_BITS = np.uint64(32)
 
 
 class PhraseSearch:
-    """The tables for distinct phrases of the same number of words, joined by single spaces."""
+    """The tables for the phrases of `length` words that start at the words `firsts` of `source`.
 
-    def __init__(self, phrases: Sequence[bytes], length: int) -> None:
-        self.phrases, self.length = phrases, length
-        # Longer blocks shift less far, but keep the table sparse when phrases are many.
-        self._block = min(2 if len(phrases) < 2_000 else 3, (length + 1) // 2)
-        words = split_words(pa.array(phrases, pa.large_binary()), b" ")
-        firsts, last_place = words.bounds[:-1], length - self._block
+    A phrase is kept as a span of the source, so overlapping phrases share their bytes. Equal ones
+    are tested once, and `labels_of` gives the `labels` of them all.
+    """
 
-        slot_bits = min(len(phrases).bit_length() + 7, 25)
-        self._unused_bits = np.uint64(64 - slot_bits)
-        self._shifts = np.full(2**slot_bits, last_place + 1, np.min_scalar_type(length))
-        for place in range(last_place + 1):
-            slots = self._block_hashes(words, firsts + place) >> self._unused_bits
-            self._shifts[slots] = last_place - place
+    def __init__(self, source: Words, firsts: np.ndarray, length: int, labels: np.ndarray) -> None:
+        self.length = length
+        # Longer blocks shift less far, but keep the table sparse when phrases are many.
+        self._block = min(2 if len(firsts) < 2_000 else 3, (length + 1) // 2)
+        self._fill_shifts(source, firsts)
 
-        keys = self._bucket_keys(words, firsts)
-        self._by_key = np.argsort(keys)
-        self._keys = keys[self._by_key]
+        keys = self._bucket_keys(source, firsts)
+        order = np.argsort(keys)
+        keys, firsts, self._labels = keys[order], firsts[order], labels[order]
+        tied, is_new = np.flatnonzero(keys[1:] == keys[:-1]), np.ones(len(keys), bool)
+        is_new[tied + 1] = ~_equal(*(source.phrases(firsts[tied + k], length) for k in (0, 1)))
+        self._label_bounds = np.append(np.flatnonzero(is_new), len(keys)).astype(np.uint32)
+        self._keys, self._source = keys[is_new], source.data
+        self._spans = source.starts[firsts[is_new] + [[0], [length]]].astype(np.uint32)
 
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """Text, first word and phrase number of every occurrence, overlapping ones included."""
-        firsts = self.stops(words)
-        texts = run_of(firsts, words.bounds)
+    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """First word and phrase number of every occurrence, in order, overlapping ones included."""
+        firsts = np.sort(self.stops(words))
+        firsts = firsts[firsts + self.length <= words.bounds[run_of(firsts, words.bounds) + 1]]
         keys = self._bucket_keys(words, firsts)
         lows, highs = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
-        likely = (lows < highs) & (firsts + self.length <= words.bounds[texts + 1])
-        tests = np.column_stack([texts, firsts, lows, highs])[likely].tolist()
-        windows = words.phrases(firsts[likely], self.length)
-        for (text, first, low, high), window in zip(tests, windows, strict=True):
-            for number in self._by_key[low:high].tolist():
-                if self.phrases[number] == window:
-                    yield text, first, number
+        firsts, numbers = np.repeat(firsts, highs - lows), ranges(lows, highs - lows)
+        source, (starts, ends) = self._source.data, self._spans.take(numbers, axis=1)
+        tests = (source[start : end - 1] for start, end in zip(starts.data, ends.data, strict=True))
+        confirmed = _equal(words.phrases(firsts, self.length), tests)
+        return firsts[confirmed], numbers[confirmed]
+
+    def labels_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The distinct labels of some phrase numbers, in order."""
+        numbers = np.unique(numbers)
+        lows, highs = self._label_bounds[numbers], self._label_bounds[numbers + 1]
+        return np.unique(self._labels[ranges(lows, highs - lows)])
 
     def stops(self, words: Words) -> np.ndarray:
         """The first words of the windows that the shift table cannot skip."""
@@ -61,21 +69,39 @@ class PhraseSearch:
         limits = np.minimum(firsts + _LANE_WORDS, n_windows)
         found = [firsts[:0]]
         while len(firsts):
-            ends = self._block_hashes(words, firsts + self.length - self._block)
-            shifts = self._shifts[ends >> self._unused_bits]
+            shifts = self._shifts[self._slots(words, firsts + self.length - self._block)]
             found.append(firsts[shifts == 0])
             firsts = firsts + np.maximum(shifts, 1)
             running = firsts < limits
             firsts, limits = firsts[running], limits[running]
         return np.concatenate(found)
 
+    def _fill_shifts(self, source: Words, firsts: np.ndarray) -> None:
+        last_place = self.length - self._block
+        block_bits = min(len(firsts) * (last_place + 1), len(source)).bit_length()
+        # Over 128 slots per block while the table fits a megabyte, and over 8 however large it is.
+        slot_bits = min(block_bits + 7, max(block_bits + 3, 20))
+        self._unused_bits = np.uint64(64 - slot_bits)
+        self._shifts = np.full(2**slot_bits, last_place + 1, np.min_scalar_type(self.length))
+        for place in range(last_place + 1):
+            self._shifts[self._slots(source, firsts + place)] = last_place - place
+
+    def _slots(self, words: Words, firsts: np.ndarray) -> np.ndarray:
+        return _hashes(words, firsts, self._block) >> self._unused_bits
+
     def _bucket_keys(self, words: Words, firsts: np.ndarray) -> np.ndarray:
         """The suffix hash of each window in the high bits, and its prefix hash in the low ones."""
-        suffix = self._block_hashes(words, firsts + self.length - self._block) >> _PREFIX_BITS
-        return suffix << _PREFIX_BITS | self._block_hashes(words, firsts) >> _PREFIX_BITS
-
-    def _block_hashes(self, words: Words, firsts: np.ndarray) -> np.ndarray:
-        hashes = words.hashes(firsts)
-        for step in range(1, self._block):
-            hashes = mix(hashes, words.hashes(firsts + step))
-        return hashes
+        n_before = self.length - self._block
+        suffix = _hashes(words, firsts + n_before, self._block) >> _PREFIX_BITS
+        return suffix << _PREFIX_BITS | _hashes(words, firsts, n_before) >> _PREFIX_BITS
+
+
+def _hashes(words: Words, firsts: np.ndarray, n_words: int) -> np.ndarray:
+    hashes = np.zeros(len(firsts), np.uint64)
+    for step in range(n_words):
+        hashes = mix(hashes, words.hashes(firsts + step))
+    return hashes
+
+
+def _equal(ours: Iterable[bytes], theirs: Iterable[bytes | memoryview]) -> np.ndarray:
+    return np.fromiter(map(operator.eq, ours, theirs), bool)

@@ -1,3 +1,6 @@
+import pickle
+
+import numpy as np
 import pyarrow as pa
 from hypothesis import given as for_all
 from hypothesis import settings as hypothesis_settings
@@ -5,7 +8,7 @@ from hypothesis import strategies as st
 
 from flowsieve.llm.decontamination import drop_contaminated, find_contamination
 from flowsieve.llm.words import NOT_ALPHANUMERIC, split_words
-from flowsieve.llm.wu_manber import PhraseSearch
+from flowsieve.llm.wu_manber import TABLE_BYTES_PER_WORD, PhraseSearch
 from flowsieve.session import BROADCAST_BYTES, settings
 from flowsieve.sources.tables import small_table
 from tests.llm import by_definition
@@ -40,6 +43,16 @@ def benchmark(spark, items=ITEMS):
     return small_table(spark, items, "item_id bigint, text string")
 
 
+def words_of(texts):
+    return split_words(pa.array(texts, pa.string()), NOT_ALPHANUMERIC)
+
+
+def search_for_windows(text: str) -> PhraseSearch:
+    source = words_of([text])
+    firsts = np.arange(len(source) - 12)
+    return PhraseSearch(source, firsts, 13, firsts.astype(np.int32))
+
+
 def test_matches_the_definition_without_a_shuffle(spark):
     found = find_contamination(table(spark, DOCS), benchmark(spark))
     assert bag(found) == bag(by_definition.contamination(DOCS, ITEMS))
@@ -47,9 +60,18 @@ def test_matches_the_definition_without_a_shuffle(spark):
 
 
 def test_a_benchmark_beyond_the_broadcast_limit_is_searched_in_shards(spark):
-    with settings(spark, {BROADCAST_BYTES: "5000"}):
+    with settings(spark, {BROADCAST_BYTES: "1000"}):
         found = find_contamination(table(spark, DOCS), benchmark(spark))
     assert bag(found) == bag(by_definition.contamination(DOCS, ITEMS))
+    assert "Join" in plan_of(found)
+
+
+def test_items_of_one_template_all_own_the_windows_that_they_share(spark):
+    items = [(n, f"{PASSAGE} what is {n} plus {7 * n}? Give only a number") for n in range(300)]
+    docs = [(1, items[5][1]), (2, f"{PASSAGE} " * 50), (3, " ".join(items[8][1].split()[-14:]))]
+    found = bag(find_contamination(table(spark, docs), benchmark(spark, items)))
+    assert found == bag(by_definition.contamination(docs, items))
+    assert [len(row[4]) for row in found] == [300, 300, 1]
 
 
 def test_drops_from_a_twentieth_of_the_words_on_and_keeps_all_columns(spark):
@@ -71,23 +93,29 @@ def test_the_search_finds_every_occurrence(data, length):
     # The last two words have equal hashes, so only the direct comparison tells them apart.
     word = st.sampled_from(["a", "b", "samestart1samefinish", "samestart2samefinish"])
     phrase = st.lists(word, min_size=length, max_size=length)
-    phrases = data.draw(st.lists(phrase, min_size=1, max_size=6, unique_by=tuple))
+    phrases = data.draw(st.lists(phrase, min_size=1, max_size=8))
     texts = data.draw(st.lists(st.lists(word, max_size=40).map(lambda w: w * 9), max_size=4))
-    words = split_words(pa.array(map(" ".join, texts), pa.string()), NOT_ALPHANUMERIC)
-    search = PhraseSearch([" ".join(phrase).encode() for phrase in phrases], length)
-    found = [(t, first - words.bounds[t], p) for t, first, p in search.occurrences(words)]
-    assert sorted(found) == [
-        (t, start, phrases.index(text[start : start + length]))
+    source, words = words_of(map(" ".join, phrases)), words_of(map(" ".join, texts))
+    search = PhraseSearch(source, source.bounds[:-1], length, np.arange(len(phrases)))
+    found = zip(*search.occurrences(words), strict=True)
+    assert sorted((first, p) for first, number in found for p in search.labels_of(number)) == [
+        (words.bounds[t] + start, p)
         for t, text in enumerate(texts)
         for start in range(len(text))
-        if text[start : start + length] in phrases
+        for p, phrase in enumerate(phrases)
+        if text[start : start + length] == phrase
     ]
 
 
 def test_the_shift_table_skips_nearly_all_of_a_clean_text():
-    item = by_definition.lower_ascii(prose(1, 3_000)).replace(",", "").replace(".", "").split()
-    phrases = [" ".join(item[start : start + 13]).encode() for start in range(len(item) - 12)]
-    search = PhraseSearch(phrases, 13)
-    assert len(search.stops(split_words(pa.array([prose(2, 20_000)]), NOT_ALPHANUMERIC))) < 50
-    own = split_words(pa.array([prose(1, 3_000)]), NOT_ALPHANUMERIC)
-    assert len(list(search.occurrences(own))) == len(phrases)
+    search = search_for_windows(prose(1, 3_000))
+    assert len(search.stops(words_of([prose(2, 20_000)]))) < 50
+    assert search.occurrences(words_of([prose(1, 3_000)]))[0].tolist() == list(range(3_000 - 12))
+
+
+def test_the_tables_stay_within_the_size_by_which_shards_are_measured():
+    # Just above a power of two, the shift table is at its largest for the number of words.
+    n_words = 2**17 + 1
+    text = prose(1, n_words)
+    limit = len(text.encode()) + TABLE_BYTES_PER_WORD * n_words + 1_000
+    assert len(pickle.dumps(search_for_windows(text))) <= limit
