@@ -2,7 +2,7 @@
 
 Documents are scanned where they lie, without a shuffle. A notice may be reworded, rewrapped or
 interrupted, but must fit a window half as long again as its template. Only windows that hold all
-key words and enough other words of a template can reach its coverage, so only they are aligned.
+key words, and enough other words in the template's order, can reach its coverage and are aligned.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from flowsieve.llm.arrays import run_of
 from flowsieve.llm.execution import text_function
 from flowsieve.llm.license_templates import TEMPLATES, TERMS, LicenseTemplate
-from flowsieve.llm.patience import align
+from flowsieve.llm.patience import align, common_length
 from flowsieve.llm.words import NOT_ALPHANUMERIC, split_words
 
 _NOTICE_TYPE = pa.struct(
@@ -88,13 +88,20 @@ class _Pattern:
     ) -> Iterator[_Alignment]:
         """The occurrences in some texts. `known` lists the places of words that have a code."""
         best, perfect = None, _merit(_Alignment(0, len(self), len(self)))
+        n_in_order, measured_end = len(self), 0
         for start, end in self._windows(codes, known, bounds):
             if best and start >= best.end:
                 yield best
                 best = None
             if best and (start < best.start or _merit(best) == perfect):
                 continue
-            found = self._align(codes, start, end)
+            # A window gains at most one word in order for each word by which its end moves on.
+            n_wanted = best.n_aligned if best else self.n_needed
+            if n_in_order + end - measured_end < n_wanted:
+                continue
+            window = codes[start:end].tolist()
+            n_in_order, measured_end = common_length(window, self.codes), end
+            found = self._align(window, start) if n_in_order >= n_wanted else None
             if found and (not best or _merit(found) > _merit(best)):
                 best = found
         if best:
@@ -112,8 +119,8 @@ class _Pattern:
             starts, ends = starts[has_one], ends[has_one]
         return np.column_stack([starts, ends]).tolist()
 
-    def _align(self, codes: np.ndarray, start: int, end: int) -> _Alignment | None:
-        matches = align(codes[start:end].tolist(), self.codes)
+    def _align(self, window: list[int], start: int) -> _Alignment | None:
+        matches = align(window, self.codes)
         if len(matches) < self.n_needed or not self.keys <= {self.codes[b] for _, b in matches}:
             return None
         return _Alignment(start + matches[0][0], start + matches[-1][0] + 1, len(matches))

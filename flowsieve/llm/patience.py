@@ -1,6 +1,7 @@
 """Patience alignment of two sequences of words, after Bram Cohen's diff algorithm."""
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
 
 Match = tuple[int, int]
@@ -35,6 +36,21 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Match]
     return sorted(matches)
 
 
+def common_length(text: Sequence[Hashable], template: Sequence[Hashable]) -> int:
+    """The length of a longest common subsequence, which no alignment can exceed.
+
+    One integer holds a row of the usual table, a bit per template word (Crochemore et al., 2001).
+    """
+    places: dict[Hashable, int] = defaultdict(int)
+    for place, word in enumerate(template):
+        places[word] |= 1 << place
+    row = ones = (1 << len(template)) - 1
+    for word in text:
+        matched = row & places[word]
+        row = (row + matched | row - matched) & ones
+    return len(template) - row.bit_count()
+
+
 def longest_increasing(pairs: Sequence[Match]) -> list[Match]:
     """A longest subsequence whose second members ascend, by patience sorting."""
     top_values: list[int] = []

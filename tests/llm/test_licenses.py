@@ -1,15 +1,18 @@
+import random
 import re
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
 
-from flowsieve.llm import queries
+from flowsieve.llm import licenses, queries
 from flowsieve.llm.license_templates import TEMPLATES, LicenseTemplate
 from flowsieve.llm.licenses import scan_licenses
-from flowsieve.llm.patience import align, longest_increasing
+from flowsieve.llm.patience import align, common_length, longest_increasing
 from tests.llm.corpora import bag, given, odd_docs, prose, table
 
 MIT = TEMPLATES[0].text
@@ -43,6 +46,40 @@ def test_the_increasing_subsequence_is_a_longest_one(values):
     assert not any(list(more) == sorted(more) for more in combinations(values, len(found) + 1))
 
 
+@settings(deadline=None, database=None)
+@for_all(st.text("abcd", max_size=9), st.text("abcd", max_size=9))
+def test_the_common_length_is_exact_and_bounds_the_alignment(text, template):
+    ours, theirs = ({c for n in range(10) for c in combinations(s, n)} for s in (text, template))
+    longest = max(map(len, ours & theirs))
+    assert len(align(text, template)) <= common_length(text, template) == longest
+
+
+def test_skipping_hopeless_windows_changes_no_notice(monkeypatch):
+    # The notices are damaged on purpose: words are dropped, replaced and added.
+    rng = random.Random(0)
+
+    def damaged(text: str, rate: float) -> str:
+        words = text.split()
+        stray = (" ".join(rng.choices(words, k=rng.randrange(3))) for _ in words)
+        return " ".join(next(stray) if rng.random() < rate else word for word in words)
+
+    texts = pa.array(
+        " ".join(damaged(t.text, rng.random() / 3) for t in rng.choices(TEMPLATES[:20], k=3))
+        for _ in range(150)
+    )
+    scanner = licenses._Scanner(TEMPLATES, 0.8)
+    found = scanner.notices(texts)
+    monkeypatch.setattr(licenses, "common_length", lambda text, template: len(template))
+    assert found == scanner.notices(texts) and 200 < len(found.flatten()) < 450
+
+
+def test_license_words_out_of_order_are_rarely_aligned(monkeypatch):
+    monkeypatch.setattr(licenses, "align", Mock(wraps=align))
+    jumbled = " ".join(random.Random(0).choices(MIT.split(), k=20_000))
+    assert licenses._Scanner(TEMPLATES, 0.8).notices(pa.array([jumbled])).to_pylist() == [[]]
+    assert licenses.align.call_count < 20
+
+
 def test_every_template_is_told_from_all_others(spark):
     texts = [f"{prose(n, 40)}\n{t.text}\n{prose(n + 1, 40)}" for n, t in enumerate(TEMPLATES)]
     assert notices(spark, texts) == [[(template.license, 1.0)] for template in TEMPLATES]
