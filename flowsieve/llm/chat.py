@@ -21,7 +21,7 @@ from flowsieve.llm.execution import (
     store_groups,
     type_of,
 )
-from flowsieve.llm.tokenizer import ENCODING_BYTES, Vocabulary
+from flowsieve.llm.tokenizer import ENCODING_BYTES, Vocabulary, encodable
 
 _PLACE = ("conv_id", "part", "is_whole")
 _PROBE = " Mixed CASE,\ttabs  and é\n"
@@ -44,12 +44,13 @@ def format_chats(
 
     Rows are ordered by turn, null last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and long texts stay whole. Rows without a `conv_id` form
-    one conversation. An empty table gives no rows. Raises `ValueError` for a lossy vocabulary.
+    one conversation. Bytes that are not UTF-8 become U+FFFD. An empty table gives no rows. Raises
+    `ValueError` for a lossy vocabulary.
     """
     template = ChatTemplate(vocabulary.encoder())
     if template.decode(template.assemble([""], [_PROBE], trained_role)[0]) != _PROBE:
         raise ValueError("formatting needs a vocabulary that decodes to exactly what it encoded")
-    content = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
+    content = (encodable(F.col(name)).alias(name) for name in ("role", "text"))
     # Wrapped in a struct, a null id joins and groups like any other.
     turns = conversations.select(
         F.struct("conv_id").alias("conv"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flowsieve.llm.arrays import offsets_of, ranges, text_slices
 from flowsieve.llm.count_tree import CountTree, build_tree
 from flowsieve.llm.execution import Batches, map_batches, type_of
-from flowsieve.llm.tokenizer import ENCODING_BYTES, Encoder, Vocabulary
+from flowsieve.llm.tokenizer import ENCODING_BYTES, Encoder, Vocabulary, encodable
 
 EDITS = "array<struct<position: bigint, n_deleted: bigint, inserted: string>>"
 
@@ -27,10 +27,11 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row: `doc_id`, `text`, `n_tokens`, and the `tree` that `apply_edits` needs.
 
     A null text becomes empty and has no tokens, and a long one is counted whole. Rows with null or
-    repeated ids are counted one by one. An empty table gives no rows.
+    repeated ids are counted one by one. An empty table gives no rows. Bytes that are not UTF-8
+    become U+FFFD, here and in what edits insert.
     """
     return map_batches(
-        docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))),
+        docs.select("doc_id", encodable(F.col("text")).alias("text")),
         partial(_count, vocabulary),
         f"doc_id {type_of(docs, 'doc_id')}, text string, n_tokens bigint, tree binary",
     )
@@ -45,8 +46,11 @@ def apply_edits(counted: DataFrame, edits: Column, vocabulary: Vocabulary) -> Da
 
     Returns the columns of `count_tokens`, and `n_tokens_before`, `n_edits` and `n_chars_encoded`.
     """
+    edits = F.transform(
+        edits.cast(EDITS), lambda edit: edit.withField("inserted", encodable(edit["inserted"]))
+    )
     return map_batches(
-        counted.select("doc_id", "text", "n_tokens", "tree", edits.cast(EDITS).alias("edits")),
+        counted.select("doc_id", "text", "n_tokens", "tree", edits.alias("edits")),
         partial(_edit, vocabulary),
         f"doc_id {type_of(counted, 'doc_id')}, text string, n_tokens bigint, tree binary, "
         "n_tokens_before bigint, n_edits bigint, n_chars_encoded bigint",

@@ -36,7 +36,8 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, *, e
 
     A null or empty text is the end id alone, and a long one is one large block. Rows without an id
     come first. Rows that share an id are all written, ordered by a hash of their text. An empty
-    table gives empty files. Raises `FileExistsError` before any work if token files are there.
+    table gives empty files. Bytes that are not UTF-8 are encoded as U+FFFD. Raises
+    `FileExistsError` before any work if token files are there.
     """
     spark = docs.sparkSession
     if any(exists(spark, f"{folder}/{table}") for table in ("ranks", "blocks")):

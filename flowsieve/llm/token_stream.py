@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm.arrays import binary_array, list_array, slices, text_slices
 from flowsieve.llm.execution import Batches, map_batches, materialize, type_of
-from flowsieve.llm.tokenizer import ENCODING_BYTES, Vocabulary
+from flowsieve.llm.tokenizer import ENCODING_BYTES, Vocabulary, encodable
 from flowsieve.sources.tables import small_table
 
 _BLOCK_TOKENS = 2**17
@@ -31,7 +31,7 @@ def token_stream(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFr
         raise ValueError(f"the end id {end_id} does not fit the vocabulary's ids")
     blocks = materialize(
         map_batches(
-            docs.select("doc_id", F.col("text").cast("string")),
+            docs.select("doc_id", encodable(F.col("text")).alias("text")),
             partial(_encode_partition, vocabulary, end_id),
             f"part int, start bigint, n_tokens bigint, doc_ids array<{type_of(docs, 'doc_id')}>, "
             "lengths array<bigint>, ids binary",

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowsieve.llm.arrays import binary_array, flat_bytes, offsets_of, text_slices
@@ -148,6 +149,11 @@ class Vocabulary:
         return encoder
 
 
+def encodable(text: Column) -> Column:
+    """A text as an `Encoder` needs it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The file `name` in `folder`, by default the one that `TOKENIZER_DIR` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
