@@ -48,7 +48,8 @@ def format_chats(
     `ValueError` for a lossy vocabulary.
     """
     template = ChatTemplate(vocabulary.encoder())
-    if template.decode(template.assemble([""], [_PROBE], trained_role)[0]) != _PROBE:
+    _, probed = template.read(*template.assemble([""], [_PROBE], trained_role))
+    if probed.to_pylist() != [[{"role": "", "text": _PROBE}]]:
         raise ValueError("formatting needs a vocabulary that decodes to exactly what it encoded")
     content = (encodable(F.col(name)).alias(name) for name in ("role", "text"))
     # Wrapped in a struct, a null id joins and groups like any other.
@@ -132,10 +133,14 @@ def _format(
 def _read(vocabulary: Vocabulary, batches: Batches) -> Iterator[dict]:
     for batch in batches:
         template = ChatTemplate(vocabulary.encoder())
-        for part in slices(pc.list_value_length(batch["input_ids"]).to_numpy(), 2**20):
-            block, decoded = batch[part], []
-            for ids, mask in zip(block["input_ids"], block["loss_mask"], strict=True):
-                ids, mask = np.asarray(ids.values), np.asarray(mask.values)
-                decoded.append((*template.read(ids), template.unescape(template.decode(ids[mask]))))
-            columns = zip(("formatted", "turns", "loss_text"), zip(*decoded), strict=True)
-            yield {name: block[name] for name in _PLACE} | dict(columns)
+        lengths = pc.list_value_length(batch["input_ids"]).to_numpy()
+        for part in slices(lengths, 2**20):
+            block, offsets = batch[part], offsets_of(lengths[part])
+            ids, mask = (np.asarray(block[name].flatten()) for name in ("input_ids", "loss_mask"))
+            formatted, turns = template.read(ids, offsets)
+            yield {
+                **{name: block[name] for name in _PLACE},
+                "formatted": formatted,
+                "turns": turns,
+                "loss_text": template.masked_texts(ids, offsets, mask),
+            }

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from flowsieve.llm.arrays import binary_array, flat_bytes, list_array, struct_array
 from flowsieve.llm.tokenizer import Encoder
 
 CONTROL_STRINGS = ("<s>", "[INST]", "[/INST]", "[REPLY]", "</s>")
 _TURN, _PROMPT, _PROMPT_END, _REPLY, _REPLY_END = range(len(CONTROL_STRINGS))
 
-_ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-
 
 class ChatTemplate:
     """Turns to ids and back, for a byte-level vocabulary."""
@@ -39,9 +39,9 @@ class ChatTemplate:
         return self._needs_backslash.sub(r"\g<0>\\", content)
 
     @staticmethod
-    def unescape(content: str) -> str:
-        """The inverse of `escape`."""
-        return _ESCAPED.sub(r"\1", content)
+    def unescape(contents: pa.Array) -> pa.Array:
+        """The inverse of `escape`, for many contents at once."""
+        return pc.replace_substring_regex(contents, r"(?s)\\(.)", r"\1")
 
     def assemble(
         self, roles: Sequence[str], texts: Sequence[str], trained_role: str
@@ -66,18 +66,28 @@ class ChatTemplate:
         in_reply = np.cumsum(opens) - opens > np.cumsum(closes)
         return in_reply | closes if train_on_end else in_reply
 
-    def read(self, ids: np.ndarray) -> tuple[str, list[dict]]:
-        """The text form of whole turns, and the role and text of each."""
-        places = np.flatnonzero(ids >= self.first_reserved_id)
-        controls = [CONTROL_STRINGS[kind] for kind in ids[places] - self.first_reserved_id]
-        segments = [self.decode(part[1:]) for part in np.split(ids, places)[1:]]
-        turns = [
-            {"role": self.unescape(role), "text": self.unescape(text)}
-            for role, text in zip(segments[::3], segments[1::3], strict=True)
-        ]
-        return "".join(map(str.__add__, controls, segments)), turns
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The content that `ids` spell, still escaped. Reserved ids spell nothing."""
-        content = ids[ids < self.first_reserved_id].tolist()
-        return self._encoder.tokenizer.decode(content, skip_special_tokens=False)
+    def read(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """For the whole turns between consecutive offsets: their text form, and roles and texts."""
+        data, starts = self._spell(ids)
+        opens, middles, closes = np.flatnonzero(ids >= self.first_reserved_id).reshape(-1, 3).T
+
+        def between(before: np.ndarray, after: np.ndarray) -> pa.Array:
+            borders = np.append(np.column_stack([before + 1, after]), len(ids))
+            return self.unescape(_texts(data, starts[borders])[::2])
+
+        turns = struct_array(role=between(opens, middles), text=between(middles, closes))
+        return _texts(data, starts[offsets]), list_array(turns, np.searchsorted(opens, offsets))
+
+    def masked_texts(self, ids: np.ndarray, offsets: np.ndarray, mask: np.ndarray) -> pa.Array:
+        """Between consecutive offsets, the unescaped content under the mask."""
+        places = np.flatnonzero(mask & (ids < self.first_reserved_id))
+        data, starts = self._spell(ids[places])
+        return self.unescape(_texts(data, starts[np.searchsorted(places, offsets)]))
+
+    def _spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        controls = pa.array(CONTROL_STRINGS, pa.large_binary())
+        return flat_bytes(pa.concat_arrays([self._encoder.spellings, controls]).take(ids))
+
+
+def _texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return binary_array(data, offsets).cast(pa.large_string())

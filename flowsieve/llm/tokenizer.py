@@ -9,6 +9,7 @@ of the whole text, at a fraction of the cost.
 import hashlib
 import os
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,9 @@ _CACHE_BYTES = 48 * 2**20
 _CUT_BEFORE = np.isin(np.arange(256), list(b" \t\n\r"))
 _PUNCTUATION = b"!\"#$%&)*,-./:;?"
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# Byte-level vocabularies write the bytes without a visible character as U+0100, U+0101 and so on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_BYTE_OF = dict(enumerate(_INVISIBLE_BYTES, 0x100))
 _PROBE = "It's  a test,\n\n\tof 12 cuts:   né \r\nend "
 
 
@@ -70,6 +74,15 @@ class Encoder:
         bounds = np.searchsorted(cuts, offsets)
         return Encoded(data, cuts, ids.view(self.id_type), starts // self.id_type.itemsize, bounds)
 
+    @cached_property
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for, if the vocabulary is byte-level."""
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        spelled = [token.translate(_BYTE_OF).encode("latin-1", "replace") for token in tokens]
+        for token_id, token in self.tokenizer.get_added_tokens_decoder().items():
+            spelled[token_id] = token.content.encode()
+        return pa.array(spelled, pa.large_binary())
+
     def _stands_apart(self, mark: int) -> bool:
         """Whether a punctuation mark after a letter always starts a new pre-token."""
         tokenizer, sample = self.tokenizer, f"a{chr(mark)}"

@@ -1,6 +1,7 @@
 import hashlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
@@ -61,8 +62,15 @@ def test_ids_and_mask_of_a_short_conversation(spark, byte_vocabulary, byte_ids):
         (row,) = formatted.collect()
         assert row.input_ids == [*before, *byte_ids("Hello you"), reply_end]
         assert row.loss_mask == [False] * len(before) + [True, True, train_on_end]
-    text = read_chats(formatted, byte_vocabulary).first().formatted
-    assert text == "<s>user[INST]Hi there[/INST]<s>assistant[REPLY]Hello you</s>"
+    decoded = read_chats(formatted, byte_vocabulary).first()
+    assert decoded.formatted == "<s>user[INST]Hi there[/INST]<s>assistant[REPLY]Hello you</s>"
+    assert decoded.loss_text == "Hello you"
+
+
+def test_a_conversation_without_replies_has_nothing_under_its_mask(spark):
+    turns = [(4, 0, "user", "")]
+    found = queries.chat_round_trip(conversations(spark, turns))
+    assert bag(found.drop("formatted_chars")) == bag(expected_digests(turns))
 
 
 def test_odd_conversations_come_back_exactly(spark):
@@ -85,7 +93,7 @@ def test_a_very_long_conversation_is_split_into_full_parts(spark, byte_vocabular
 def test_escaping_is_reversible_and_leaves_no_control_string(byte_vocabulary, content):
     template = ChatTemplate(byte_vocabulary.encoder())
     escaped = template.escape(content)
-    assert template.unescape(escaped) == content
+    assert template.unescape(pa.array([escaped])).to_pylist() == [content]
     assert not any(control in escaped for control in (*CONTROL_STRINGS, "<|endoftext|>"))
 
 

@@ -41,6 +41,15 @@ def test_forgetting_pieces_changes_no_id(encoder, monkeypatch):
         check(encoder, [prose(seed, 500), prose(0, 100)])
 
 
+def test_every_id_is_spelled_as_the_library_decodes_it():
+    encoder = Encoder(Path(tokenizer_path(BYTE_TOKENIZER)).read_text(encoding="utf-8"))
+    spellings = encoder.spellings.to_pylist()
+    decoded = [encoder.tokenizer.decode([n], skip_special_tokens=False) for n in range(50_257)]
+    assert [spelling.decode(errors="replace") for spelling in spellings] == decoded
+    text = "".join(map(chr, [*range(0x800), *range(0x800, 0xD800, 99), 0xE000, 0xF000, 0x1F642]))
+    assert b"".join(spellings[n] for n in encoder.encode(pa.array([text])).ids) == text.encode()
+
+
 def test_a_tokenizer_that_needs_whole_texts_is_refused(spark, tmp_path):
     marking = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
     marking.normalizer = normalizers.Prepend("^")
