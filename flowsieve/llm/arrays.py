@@ -51,6 +51,11 @@ def flat_bytes(values: pa.Array, ending: bytes = b"") -> tuple[np.ndarray, np.nd
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def chars_before(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The number of characters that start before each of some places in UTF-8 bytes."""
+    return places - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), places)
+
+
 def binary_array(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of the items between consecutive offsets, without copying them."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * items.itemsize), pa.py_buffer(items)]

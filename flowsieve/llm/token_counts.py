@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.llm.arrays import offsets_of, ranges, text_slices
+from flowsieve.llm.arrays import chars_before, offsets_of, ranges, text_slices
 from flowsieve.llm.count_tree import CountTree, build_tree
 from flowsieve.llm.execution import Batches, map_batches, type_of
 from flowsieve.llm.tokenizer import ENCODING_BYTES, Encoder, Vocabulary, encodable
@@ -113,7 +113,6 @@ def _leaves(encoder: Encoder, texts: pa.Array) -> list[np.ndarray]:
     numbers = ranges(np.zeros_like(counts), counts)
     first_pieces = np.repeat(encoded.bounds[:-1], counts) + _PIECES_PER_LEAF * numbers
     borders = np.append(first_pieces, encoded.bounds[-1])
-    continuation_bytes = np.flatnonzero(encoded.data & 0xC0 == 0x80)
-    chars = encoded.cuts[borders] - np.searchsorted(continuation_bytes, encoded.cuts[borders])
+    chars = chars_before(encoded.data, encoded.cuts[borders])
     leaves = np.column_stack([np.diff(chars), np.diff(encoded.id_starts[borders])])
     return [leaves[start:end] for start, end in pairwise(offsets_of(counts).tolist())]

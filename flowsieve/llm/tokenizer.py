@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowsieve.llm.arrays import binary_array, flat_bytes, offsets_of, text_slices
+from flowsieve.llm.arrays import binary_array, chars_before, flat_bytes, text_slices
 
 ENCODING_BYTES = 5 * 2**20
 
@@ -119,16 +119,23 @@ class Encoder:
         places[wanted_as[known]] = known
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
-        new_ids = [self._encode_each(new[part]) for part in text_slices(new, 2**17)]
+        new_ids = [self._encode_each(new[part]) for part in text_slices(new, 2**19)]
         self._pieces = pa.concat_arrays([self._pieces, new])
         self._ids = pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(places)
 
     def _encode_each(self, pieces: pa.Array) -> pa.Array:
-        words = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        return binary_array(np.array(found.ids, self.id_type), offsets_of(lengths))
+        """The library is quicker on fewer strings, so pieces are chained where a cut is safe."""
+        data, offsets = flat_bytes(pieces)
+        borders = np.setdiff1d(offsets, self._safe_cuts(data, offsets[[0, -1]])[1:-1], True)
+        chains = binary_array(data, borders).cast(pa.large_string()).to_pylist()
+        found = self.tokenizer.encode(chains, is_pretokenized=True, add_special_tokens=False)
+        chain_starts, owners = chars_before(data, borders), np.array(found.word_ids, np.int64)
+        starts = chain_starts[owners] + np.array([start for start, _ in found.offsets], np.int64)
+        # A token of trailing white space may be reported as empty, at the very end of its chain.
+        starts = np.minimum(starts, chain_starts[owners + 1] - 1)
+        id_starts = np.searchsorted(starts, chars_before(data, offsets))
+        return binary_array(np.array(found.ids, self.id_type), id_starts)
 
 
 _encoders: dict[str, Encoder] = {}
