@@ -22,28 +22,45 @@ from flowsieve.sources.tables import read_parquet, read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the data folder's labelled documents."""
+    """Drop what the classifier rejects. It learns from the data folder's labelled documents.
+
+    Each row is judged by its whole text alone, so repeated rows share their fate. Null and empty
+    texts go. Without any labelled document, nothing goes.
+    """
     examples, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return drop_low_quality(docs, quality_model(examples, labels))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of texts that differ in white space only, keep the longest."""
+    """Of texts that differ in white space only, keep the longest, then the smallest id.
+
+    Null, empty and blank texts are copies of each other, as are repeated rows. A null id is last.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of texts with linked fingerprints, keep the one with the smallest id."""
+    """Of each group of texts with linked fingerprints, keep the one with the smallest id.
+
+    Texts without words form one group, and one of repeated rows stays. A null id is last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more comes from the benchmark."""
+    """Drop documents of which a twentieth or more comes from the benchmark.
+
+    Each row is judged by its whole text alone, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 2,048 tokens, with their documents and boundaries."""
+    """Pack what is left into sequences of 2,048 tokens, with their documents and boundaries.
+
+    Every row is packed, whatever its id. A null or empty text is the end id alone, and a long one
+    spans many sequences.
+    """
     return training_sequences(docs).selectExpr("*", "pieces.doc_id AS doc_ids")
 
 
