@@ -74,6 +74,14 @@ class Encoder:
         bounds = np.searchsorted(cuts, offsets)
         return Encoded(data, cuts, ids.view(self.id_type), starts // self.id_type.itemsize, bounds)
 
+    def survives_cuts(self, text: str) -> bool:
+        """Whether a text has the same ids when encoded whole, piece by piece, and by `encode`."""
+        encoded = self.encode(pa.array([text]))
+        pieces = binary_array(encoded.data, encoded.cuts).cast(pa.large_string()).to_pylist()
+        apart = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        whole = self.tokenizer.encode(text, add_special_tokens=False)
+        return whole.ids == apart.ids == encoded.ids.tolist()
+
     @cached_property
     def spellings(self) -> pa.Array:
         """The bytes that each id stands for, if the vocabulary is byte-level."""
@@ -154,9 +162,7 @@ class Vocabulary:
         definition = Path(path).read_text(encoding="utf-8")
         digest = hashlib.sha256(definition.encode()).hexdigest()
         vocabulary = cls(digest, spark.sparkContext.broadcast(definition))
-        encoder = vocabulary.encoder()
-        whole = encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if encoder.encode(pa.array([_PROBE])).ids.tolist() != whole:
+        if not vocabulary.encoder().survives_cuts(_PROBE):
             raise ValueError(f"the tokenizer {path} does not split text before white space")
         return vocabulary
 
