@@ -52,6 +52,20 @@ def map_batches(df: DataFrame, task: Callable[[Batches], Iterator[dict]], ddl: s
     return df.mapInArrow(run, schema)
 
 
+def map_groups(
+    df: DataFrame, keys: Sequence[str], task: Callable[[Batches], Iterator[dict]], ddl: str
+) -> DataFrame:
+    """Like `map_batches`, but `task` gets the batches of one group at a time."""
+    _prepare_workers(df.sparkSession)
+    schema = StructType.fromDDL(ddl)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in task(batches))
+
+    return df.groupBy(*keys).applyInArrow(run, schema)
+
+
 def text_function(
     spark: SparkSession,
     compute: Callable[[pa.Array], pa.Array],
@@ -75,17 +89,17 @@ def type_of(df: DataFrame, name: str) -> str:
     return df.select(name).schema[0].dataType.simpleString()
 
 
-def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+def with_row_key(docs: DataFrame, id_column: str = "doc_id") -> tuple[DataFrame, str]:
     """`docs` with one more column that tells its rows apart, and that column's name.
 
-    The key is `doc_id` if that is a complete and unique integer, which takes a look at this one
+    The key is the id if that is a complete and unique integer, which takes a look at this one
     column. Otherwise the rows are numbered and stored, so that they keep their numbers.
     """
     key = unused_name("_row", docs.columns)
-    if isinstance(docs.select("doc_id").schema[0].dataType, IntegralType):
-        n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if isinstance(docs.select(id_column).schema[0].dataType, IntegralType):
+        n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct(id_column)).first()
         if n_rows == n_ids:
-            return docs.withColumn(key, F.col("doc_id").cast("bigint")), key
+            return docs.withColumn(key, F.col(id_column).cast("bigint")), key
     return materialize(docs.withColumn(key, F.monotonically_increasing_id())).rows, key
 
 

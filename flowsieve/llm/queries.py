@@ -1,8 +1,9 @@
 """The corpus operators with their production settings, as functions of `(spark, data_dir)`.
 
-A data folder holds the Parquet tables `documents` (doc_id, text), `benchmark` (item_id, text),
-`labels` (doc_id, quality) and `conversations` (conv_id, turn, role, text). The queries report
-digests in place of bulky outputs, so that two runs are cheap to compare.
+A data folder holds the Parquet tables `documents` (doc_id, text, lang), `benchmark` (item_id,
+text), `labels` (doc_id, quality), `conversations` (conv_id, turn, role, text) and `embeddings`
+(vec_id, embedding, label). The queries report digests in place of bulky outputs, so that two runs
+are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm.chat import format_chats, read_chats
 from flowsieve.llm.chat_digests import digest_chats
+from flowsieve.llm.collocations import mine_collocations
 from flowsieve.llm.decontamination import find_contamination
+from flowsieve.llm.embedding_dedup import find_similar_embeddings
 from flowsieve.llm.exact_dedup import find_exact_duplicates, without_white_space
 from flowsieve.llm.execution import materialize
 from flowsieve.llm.licenses import scan_licenses
@@ -151,6 +154,16 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 within its label, and the group that they form."""
+    return find_similar_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of 2 to 5 words that occur at least 100 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
 def byte_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
     """The byte-level vocabulary, which can encode any text without loss."""
     return Vocabulary.load(spark, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))

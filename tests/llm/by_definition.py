@@ -1,8 +1,10 @@
 """Slow and plain versions of the corpus operators, written straight from their definitions."""
 
+import os
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import combinations
 
 import numpy as np
 import xxhash
@@ -98,5 +100,97 @@ def exact_duplicates(docs: Sequence[Doc]) -> list[tuple]:
     return [(docs[r][0], docs[first[k]][0], sizes[k], r == first[k]) for r, k in enumerate(keys)]
 
 
+def similar_embeddings(rows: Sequence[tuple], min_cosine: float = 0.98) -> list[tuple]:
+    """Rows of id, n_links, component_id and kept, from rows of id, vector and label."""
+    classes, partners = defaultdict(list), defaultdict(set)
+    for number, (_, vector, label) in enumerate(rows):
+        if label is not None and vector and None not in vector:
+            if np.isfinite(vector).all() and any(vector):
+                classes[label, len(vector)].append(number)
+    for numbers in classes.values():
+        vectors = np.array([rows[number][1] for number in numbers], np.float64)
+        norms = np.linalg.norm(vectors, axis=1)
+        for a, b in np.argwhere(vectors @ vectors.T / np.outer(norms, norms) >= min_cosine):
+            if a != b:
+                partners[numbers[a]].add(numbers[b])
+    leader = {}
+    for first in sorted(range(len(rows)), key=lambda row: _null_last(rows[row][0])):
+        reached = {first} - leader.keys()
+        while reached:
+            leader.update(dict.fromkeys(reached, first))
+            reached = set().union(*(partners[row] for row in reached)) - leader.keys()
+    return [(rows[r][0], len(partners[r]), rows[best][0], r == best) for r, best in leader.items()]
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[A-Za-zÀ-ÿ]+", lower_ascii(text))
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    same = len(os.path.commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    return a != b and (a[1:] == b[1:] or a[1:] == b or a == b[1:])
+
+
+def spelling_variants(runs: Iterable[str]) -> list[tuple]:
+    """Rows of word, form, root, n, n_near and form_n. One edit spares two letters at one end."""
+    counts = {word: n for word, n in Counter(runs).items() if len(word) >= 5 and n >= 3}
+    starting, ending = defaultdict(set), defaultdict(set)
+    for word in counts:
+        starting[word[:2]].add(word)
+        ending[word[-2:]].add(word)
+    near = {
+        word: [w for w in starting[word[:2]] | ending[word[-2:]] if one_edit_apart(word, w)]
+        for word in counts
+    }
+    best = {word: min(own, key=lambda w: (-counts[w], w)) for word, own in near.items() if own}
+    forms = {word: form for word, form in best.items() if counts[form] >= 2 * counts[word]}
+    rows = []
+    for word, n in counts.items():
+        root, form = word, forms.get(word)
+        while root in forms:
+            root = forms[root]
+        rows.append((word, form, root, n, len(near[word]), counts.get(form)))
+    return rows
+
+
+def phrase_counts(rows: Iterable[tuple], max_words: int = 5) -> dict[str, Counter]:
+    """From rows of language and text, each language's counts of tuples of words."""
+    counts = defaultdict(Counter)
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower_ascii(text)):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            counts["und" if lang is None else lang].update(
+                words[start : start + length]
+                for start in range(len(words))
+                for length in range(min(max_words, len(words) - start) + 1)
+            )
+    return counts
+
+
+def collocations(
+    rows: Iterable[tuple], min_count: int = 100, percent: int = 100, top: int = 2000
+) -> list[tuple]:
+    """Rows of lang, rank, phrase, a, l, r, n and score."""
+    result = []
+    for lang, f in phrase_counts(rows).items():
+        candidates = [words for words, a in f.items() if len(words) > 1 and a >= min_count]
+        absorbed = {
+            longer[start:end]
+            for longer in candidates
+            for start, end in combinations(range(len(longer) + 1), 2)
+            if end - start < len(longer) and 100 * f[longer] >= percent * f[longer[start:end]]
+        }
+        scored = []
+        for words in set(candidates) - absorbed:
+            cuts = [(k, f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
+            a, n = f[words], f[()]
+            score, _, *parts = min((1000 * a * n // (x * y), k, x, y) for k, x, y in cuts)
+            scored.append((" ".join(words), a, *parts, n, score))
+        scored.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
+        result += [(lang, rank, *row) for rank, row in enumerate(scored[:top], 1)]
+    return result
+
+
 def _null_last(doc_id: int | None) -> tuple[bool, int]:
     return doc_id is None, doc_id or 0
