@@ -1,5 +1,7 @@
 """The wordings that the license scan looks for unless it is given others."""
 
+from collections.abc import Iterator
+from itertools import chain, starmap
 from typing import NamedTuple
 
 # Kinds of terms, from the least to the most restrictive.
@@ -7,7 +9,11 @@ TERMS = ("public-domain", "permissive", "copyleft", "restricted", "reserved")
 
 
 class LicenseTemplate(NamedTuple):
-    """One wording of a license. `key_words` set it apart from similar ones and must all match."""
+    """One wording of a license.
+
+    `key_words` are the names in it that set it apart from similar ones, separated by semicolons.
+    Each must be found word for word, with nothing in between.
+    """
 
     license: str
     terms: str
@@ -15,21 +21,34 @@ class LicenseTemplate(NamedTuple):
     text: str
 
 
-# SPDX identifier, terms, key words and the usual name, of licenses that are granted in one line.
+# SPDX identifier, terms and usual names of the licenses that have no version in their name.
 _NAMES = [
-    ("MIT", "permissive", "MIT", "the MIT License"),
-    ("ISC", "permissive", "ISC", "the ISC License"),
-    ("Apache-2.0", "permissive", "Apache 2", "the Apache License, Version 2.0"),
-    ("BSD-2-Clause", "permissive", "BSD 2", "the BSD 2-Clause License"),
-    ("BSD-3-Clause", "permissive", "BSD 3", "the BSD 3-Clause License"),
-    ("MPL-2.0", "copyleft", "Mozilla 2", "the Mozilla Public License, Version 2.0"),
-    ("GPL-2.0", "copyleft", "GNU 2", "the GNU General Public License, version 2"),
-    ("GPL-3.0", "copyleft", "GNU 3", "the GNU General Public License, version 3"),
-    ("LGPL-3.0", "copyleft", "Lesser 3", "the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "copyleft", "Affero 3", "the GNU Affero General Public License, version 3"),
-    ("CC0-1.0", "public-domain", "CC0", "CC0 1.0"),
+    ("MIT", "permissive", ["the MIT License", "MIT License"]),
+    ("MIT-0", "permissive", ["the MIT No Attribution License"]),
+    ("ISC", "permissive", ["the ISC License"]),
+    *(
+        (f"BSD-{n}-Clause", "permissive", [f"the BSD {n}-Clause License", f"the {n}-Clause BSD"])
+        for n in (2, 3, 4)
+    ),
+    ("Unlicense", "public-domain", ["the Unlicense"]),
+    ("CC0-1.0", "public-domain", ["CC0 1.0", "CC0", "the CC0 1.0", "the CC0 License"]),
+]
+
+# Abbreviation, version, terms and name of the others, and what follows the version in their title.
+_VERSIONS = [
+    ("Apache", "2.0", "permissive", "Apache License", "January 2004"),
+    ("MPL", "2.0", "copyleft", "Mozilla Public License", "1. Definitions"),
+    ("GPL", "2", "copyleft", "GNU General Public License", "June 1991"),
+    ("GPL", "3", "copyleft", "GNU General Public License", "29 June 2007"),
+    ("LGPL", "2", "copyleft", "GNU Library General Public License", "June 1991"),
+    ("LGPL", "2.1", "copyleft", "GNU Lesser General Public License", "February 1999"),
+    ("LGPL", "3", "copyleft", "GNU Lesser General Public License", "29 June 2007"),
+    ("AGPL", "3", "copyleft", "GNU Affero General Public License", "19 November 2007"),
 ]
 
+# What turns the mention of a license into a grant.
+_LEAD_INS = ("Licensed under", "Released under", "under", "under the terms of")
+
 # The Creative Commons licenses: their abbreviation, terms and conditions spelled out.
 _CREATIVE_COMMONS = [
     ("BY", "permissive", "Attribution"),
@@ -58,8 +77,11 @@ the above copyright notice, this list of conditions and the following disclaimer
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
-_BSD_3 = f"""{_BSD_2} Neither the name of the copyright holder nor the names of its contributors may
-be used to endorse or promote products derived from this software without specific prior written
+_ADVERTISING = """All advertising materials mentioning features or use of this software must display
+the following acknowledgement: This product includes software developed by"""
+
+_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific prior written
 permission."""
 
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
@@ -68,8 +90,12 @@ file except in compliance with the License. You may obtain a copy of the License
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
-_GNU = """is free software: you can redistribute it and/or modify it under the terms of the GNU {}
-Public License as published by the Free Software Foundation, either version {} of the License"""
+_GNU = """is free software: you can redistribute it and/or modify it under the terms of the {} as
+published by the Free Software {} of the License"""
+
+_CC0 = """To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer
+hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders
+all of Affirmer's Copyright and Related Rights"""
 
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is
 free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
@@ -80,27 +106,51 @@ _PASSAGES = [
     ("MIT", "permissive", "", _MIT),
     ("ISC", "permissive", "", _ISC),
     ("BSD-2-Clause", "permissive", "", _BSD_2),
-    ("BSD-3-Clause", "permissive", "endorse", _BSD_3),
-    ("Apache-2.0", "permissive", "Apache 2", _APACHE),
-    ("MPL-2.0", "copyleft", "Mozilla 2", _MOZILLA),
-    ("GPL-2.0", "copyleft", "GNU 2", _GNU.format("General", 2)),
-    ("GPL-3.0", "copyleft", "GNU 3", _GNU.format("General", 3)),
-    ("LGPL-2.1", "copyleft", "Lesser 2 1", _GNU.format("Lesser General", 2.1)),
-    ("LGPL-3.0", "copyleft", "Lesser 3", _GNU.format("Lesser General", 3)),
-    ("AGPL-3.0", "copyleft", "Affero 3", _GNU.format("Affero General", 3)),
+    ("BSD-3-Clause", "permissive", "endorse", f"{_BSD_2} {_ENDORSEMENT}"),
+    ("BSD-4-Clause", "permissive", "advertising", f"{_BSD_2} {_ADVERTISING} {_ENDORSEMENT}"),
+    ("Apache-2.0", "permissive", "Apache License, Version 2.0", _APACHE),
+    ("MPL-2.0", "copyleft", "Mozilla Public License, v. 2.0", _MOZILLA),
     ("Unlicense", "public-domain", "", _UNLICENSE),
-    ("All-Rights-Reserved", "reserved", "rights reserved", "All rights reserved."),
+    ("CC0-1.0", "public-domain", "Affirmer", _CC0),
+    ("All-Rights-Reserved", "reserved", "All rights reserved", "All rights reserved."),
 ]
 
-
-def _one_line_grants() -> list[tuple[str, str, str, str]]:
-    names = list(_NAMES)
-    for short, terms, spelled in _CREATIVE_COMMONS:
-        identifier = f"CC-{short}-4.0"
-        names.append((identifier, terms, f"CC {short} 4", f"CC {short} 4.0"))
-        names.append((identifier, terms, f"{spelled} 4", f"a Creative Commons {spelled} 4.0"))
-    verbs = ("Licensed", "Released")
-    return [(*facts, f"{verb} under {name}") for *facts, name in names for verb in verbs]
-
-
-TEMPLATES = tuple(LicenseTemplate(*row) for row in _PASSAGES + _one_line_grants())
+_Rows = Iterator[tuple[str, str, str, str]]
+
+
+def _grants(identifier: str, terms: str, names: list[str]) -> _Rows:
+    """The lines that grant a license. They say little but its name, so they must match whole."""
+    lines = [f"{lead_in} {name}" for name in names for lead_in in _LEAD_INS]
+    for line in [*lines, f"SPDX-License-Identifier: {identifier}"]:
+        yield identifier, terms, line, line
+
+
+def _versioned(short: str, version: str, terms: str, name: str, after_title: str) -> _Rows:
+    identifier = f"{short}-{float(version)}"
+    title = f"{name} Version {version}, {after_title}"
+    yield identifier, terms, title, title
+    if name.startswith("GNU"):
+        for choice in (f"Foundation, either version {version}", f"Foundation, version {version}"):
+            yield identifier, terms, f"{name}; {choice}", _GNU.format(name, choice)
+    long_names = [f"the {name}{joint}{version}" for joint in (", version ", " v", " v. ", " ")]
+    short_names = [f"{the}{short}{joint}{version}" for the in ("", "the ") for joint in " v"]
+    yield from _grants(identifier, terms, long_names + short_names)
+
+
+def _creative_commons(short: str, terms: str, spelled: str) -> _Rows:
+    identifier, name = f"CC-{short}-4.0", f"Creative Commons {spelled}"
+    title = f"{name} 4.0 International Public License"
+    yield identifier, terms, title, title
+    names = (f"CC {short} 4.0", f"{name} 4.0", f"{name} License 4.0")
+    yield from _grants(identifier, terms, [a + name for name in names for a in ("", "a ", "the ")])
+
+
+TEMPLATES = tuple(
+    LicenseTemplate(*row)
+    for row in chain(
+        _PASSAGES,
+        *starmap(_grants, _NAMES),
+        *starmap(_versioned, _VERSIONS),
+        *starmap(_creative_commons, _CREATIVE_COMMONS),
+    )
+)

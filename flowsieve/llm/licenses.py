@@ -1,12 +1,10 @@
 """Finding license texts and notices in documents, by patience alignment with templates.
 
 Documents are scanned where they lie, without a shuffle. A notice may be reworded, rewrapped or
-interrupted, but must fit a window half as long again as its template. Only windows that hold all
-key words, and enough other words in the template's order, can reach its coverage and are aligned.
+interrupted by any amount of other text (see `license_search`). A text is spared the alignment with
+a template only if it lacks one of the template's names, or too many of its words.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from flowsieve.llm.arrays import run_of
+from flowsieve.llm.arrays import as_bytes, run_of
 from flowsieve.llm.execution import text_function
+from flowsieve.llm.license_search import Text, Wording
 from flowsieve.llm.license_templates import TEMPLATES, TERMS, LicenseTemplate
-from flowsieve.llm.patience import align, common_length
-from flowsieve.llm.words import NOT_ALPHANUMERIC, split_words
+from flowsieve.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
 _NOTICE_TYPE = pa.struct(
     {
@@ -35,19 +33,26 @@ _NOTICE_TYPE = pa.struct(
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLATES, *, min_coverage: float = 0.8
+    docs: DataFrame,
+    templates: Sequence[LicenseTemplate] = TEMPLATES,
+    *,
+    min_coverage: float = 0.8,
+    heading_words: int = 40,
 ) -> DataFrame:
     """Per row: `doc_id`, `notices`, their distinct `licenses` and their `strictest_terms`.
 
     A notice has its `license` and `terms`, its `coverage` (the share of the template's words that
     align, at least `min_coverage`) and its words, from `start` to before `end`. Case and
-    punctuation are ignored. Where templates compete for the same words, the one with the most
-    aligned less missing words wins, then the tighter match, then the earlier template.
+    punctuation are ignored, and a license's name and version must stand unbroken. Where templates
+    compete for the same words, the one with the most aligned less missing words wins, then the
+    tighter match, then the earlier template. Rights that are reserved at most `heading_words`
+    before a grant belong to its copyright lines, and are not reported.
 
     Null and empty texts have no notice, and null `strictest_terms`. Long texts are scanned whole.
-    Rows with null or repeated ids are scanned one by one. An empty table gives no rows.
+    Rows with null or repeated ids are scanned one by one. Other columns are neither read nor
+    returned, whatever their names. An empty table gives no rows.
     """
-    scanner = _Scanner(templates, min_coverage)
+    scanner = _Scanner(templates, min_coverage, heading_words)
     ddl = from_arrow_type(pa.list_(_NOTICE_TYPE)).simpleString()
     notices = text_function(docs.sparkSession, scanner.notices, ddl)
     found = docs.select("doc_id", notices(F.col("text").cast("string")).alias("notices"))
@@ -60,119 +65,75 @@ def scan_licenses(
     )
 
 
-class _Alignment(NamedTuple):
+class _Notice(NamedTuple):
+    license: str
+    terms: str
+    coverage: float
     start: int
     end: int
-    n_aligned: int
 
 
-class _Pattern:
-    """A template whose words are numbers in the scanner's vocabulary."""
-
+class _Scanner:
     def __init__(
-        self, codes: np.ndarray, keys: np.ndarray, word_lengths: np.ndarray, min_coverage: float
+        self, templates: Sequence[LicenseTemplate], min_coverage: float, heading_words: int
     ) -> None:
-        self.codes, self.keys = codes.tolist(), set(keys.tolist())
-        if not self.codes or not self.keys <= set(self.codes):
-            raise ValueError("a template needs words, and its key words must be among them")
-        self.n_needed = max(math.ceil(min_coverage * len(codes) - 1e-9), 1)
-        self.window = len(codes) + len(codes) // 2
-        # More of these words are listed than may be missing. The longest ones tend to be rarest.
-        self.telling = codes[np.argsort(word_lengths[codes])[self.n_needed - 1 :]].tolist()
-
-    def __len__(self) -> int:
-        return len(self.codes)
-
-    def alignments(
-        self, codes: np.ndarray, known: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[_Alignment]:
-        """The occurrences in some texts. `known` lists the places of words that have a code."""
-        best, perfect = None, _merit(_Alignment(0, len(self), len(self)))
-        n_in_order, measured_end = len(self), 0
-        for start, end in self._windows(codes, known, bounds):
-            if best and start >= best.end:
-                yield best
-                best = None
-            if best and (start < best.start or _merit(best) == perfect):
-                continue
-            # A window gains at most one word in order for each word by which its end moves on.
-            n_wanted = best.n_aligned if best else self.n_needed
-            if n_in_order + end - measured_end < n_wanted:
-                continue
-            window = codes[start:end].tolist()
-            n_in_order, measured_end = common_length(window, self.codes), end
-            found = self._align(window, start) if n_in_order >= n_wanted else None
-            if found and (not best or _merit(found) > _merit(best)):
-                best = found
-        if best:
-            yield best
-
-    def _windows(self, codes: np.ndarray, known: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
-        places = known[np.isin(codes[known], self.codes, kind="table")]
-        lasts = places[self.n_needed - 1 :]
-        starts = places[: len(lasts)]
-        starts = starts[lasts - starts < self.window]
-        ends = np.minimum(starts + self.window, bounds[run_of(starts, bounds) + 1])
-        for any_of in [self.telling, *self.keys]:
-            own = places[np.isin(codes[places], any_of)]
-            has_one = np.searchsorted(own, starts) < np.searchsorted(own, ends)
-            starts, ends = starts[has_one], ends[has_one]
-        return np.column_stack([starts, ends]).tolist()
-
-    def _align(self, window: list[int], start: int) -> _Alignment | None:
-        matches = align(window, self.codes)
-        if len(matches) < self.n_needed or not self.keys <= {self.codes[b] for _, b in matches}:
-            return None
-        return _Alignment(start + matches[0][0], start + matches[-1][0] + 1, len(matches))
-
-
-def _merit(found: _Alignment) -> tuple[int, int]:
-    return found.n_aligned, found.start - found.end
-
-
-class _Scanner:
-    def __init__(self, templates: Sequence[LicenseTemplate], min_coverage: float) -> None:
         if not 0 < min_coverage <= 1:
             raise ValueError("a coverage is above 0 and at most 1")
         if unknown := {template.terms for template in templates} - set(TERMS):
             raise ValueError(f"unknown terms: {sorted(unknown)}")
-        wordings = [text for template in templates for text in (template.text, template.key_words)]
-        words = split_words(pa.array(wordings, pa.string()), NOT_ALPHANUMERIC)
-        coded = words.spellings().dictionary_encode()
-        parts = np.split(coded.indices.to_numpy(), words.bounds[1:])
-        lengths = pc.binary_length(coded.dictionary).to_numpy()
-        self._vocabulary = coded.dictionary
-        self._patterns = {
-            template: _Pattern(*parts[2 * number : 2 * number + 2], lengths, min_coverage)
-            for number, template in enumerate(templates)
-        }
+        self._heading_words = heading_words
+        self._wordings = [Wording(template, min_coverage) for template in templates]
+        vocabulary = sorted({word for wording in self._wordings for word in wording.words})
+        self._codes = {word: code for code, word in enumerate(vocabulary)}
+        self._spellings = pa.array([word + b" " for word in vocabulary], pa.large_binary())
 
     def notices(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts, NOT_ALPHANUMERIC)
-        codes = pc.index_in(words.spellings(), self._vocabulary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(codes >= 0)
-        present = set(np.flatnonzero(np.bincount(codes[known])).tolist())
-        rivals = defaultdict(list)
-        for template, pattern in self._patterns.items():
-            if pattern.keys <= present and not present.isdisjoint(pattern.telling):
-                for found in pattern.alignments(codes, known, words.bounds):
-                    rivals[run_of(found.start, words.bounds)].append((template, found))
-        notices = [
-            self._winners(rivals[text], words.bounds[text]) if text in rivals else []
-            for text in range(len(texts))
-        ]
+        notices, contents = [[]] * len(texts), as_bytes(texts)
+        is_possible = self._possible(split_words(texts, NOT_ALPHANUMERIC))
+        for number in np.flatnonzero(is_possible.any(axis=0)):
+            text = Text(contents[number].as_py())
+            wordings = (self._wordings[own] for own in np.flatnonzero(is_possible[:, number]))
+            rivals = [(wording, places) for wording in wordings for places in wording.notices(text)]
+            notices[number] = self._without_headings(_winners(rivals))
         return pa.array(notices, pa.list_(_NOTICE_TYPE))
 
-    def _winners(self, rivals: list[tuple[LicenseTemplate, _Alignment]], base: int) -> list[tuple]:
-        def rank(rival: tuple[LicenseTemplate, _Alignment]) -> tuple[int, int]:
-            template, found = rival
-            return len(self._patterns[template]) - 2 * found.n_aligned, found.end - found.start
-
-        taken, notices = set(), {}
-        for template, (start, end, n_aligned) in sorted(rivals, key=rank):
-            if taken.isdisjoint(range(start, end)):
-                taken.update(range(start, end))
-                coverage = n_aligned / len(self._patterns[template])
-                words = start - base, end - base
-                notices[start] = template.license, template.terms, coverage, *words
-        return [notices[start] for start in sorted(notices)]
+    def _possible(self, words: Words) -> np.ndarray:
+        """Per wording and text, whether the text has enough of its words and all of its names'."""
+        codes = pc.index_in(words.spellings(), self._spellings).fill_null(-1).to_numpy()
+        known = np.flatnonzero(codes >= 0)
+        has_word = np.zeros((len(self._codes), len(words.bounds) - 1), bool)
+        has_word[codes[known], run_of(known, words.bounds)] = True
+        present = {word for word, found in zip(self._codes, has_word.any(axis=1)) if found}
+
+        is_possible = np.zeros((len(self._wordings), has_word.shape[1]), bool)
+        for row, wording in zip(is_possible, self._wordings, strict=True):
+            if all(map(present.issuperset, wording.names)):
+                own = [self._codes[word] for word in wording.words]
+                named = [self._codes[word] for name in wording.names for word in name]
+                row[:] = has_word[own].sum(axis=0) >= wording.n_needed
+                row &= has_word[named].all(axis=0)
+        return is_possible
+
+    def _without_headings(self, notices: Iterator[_Notice]) -> list[_Notice]:
+        kept, grant_start = [], np.inf
+        for notice in sorted(notices, key=lambda notice: -notice.start):
+            is_grant = notice.terms != "reserved"
+            is_heading = not is_grant and grant_start - notice.end <= self._heading_words
+            if is_grant or is_heading:
+                grant_start = notice.start
+            if not is_heading:
+                kept.append(notice)
+        return kept[::-1]
+
+
+def _winners(rivals: list[tuple[Wording, list[int]]]) -> Iterator[_Notice]:
+    def rank(rival: tuple[Wording, list[int]]) -> tuple[int, int]:
+        wording, places = rival
+        return len(wording.words) - 2 * len(places), places[-1] - places[0]
+
+    taken = set()
+    for wording, places in sorted(rivals, key=rank):
+        if taken.isdisjoint(places):
+            taken.update(places)
+            template, coverage = wording.template, len(places) / len(wording.words)
+            yield _Notice(template.license, template.terms, coverage, places[0], places[-1] + 1)

@@ -2,9 +2,10 @@
 
 import os
 import re
+import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import xxhash
@@ -192,5 +193,127 @@ def collocations(
     return result
 
 
+def patience(text: list[tuple], template: list[tuple]) -> list[tuple]:
+    """The aligned places of two lists of places and words."""
+    for end, rest in ((0, slice(1, None)), (-1, slice(-1))):
+        if text and template and text[end][1] == template[end][1]:
+            return sorted([(text[end][0], template[end][0]), *patience(text[rest], template[rest])])
+    ours, theirs = ([word for _, word in side] for side in (text, template))
+    once = {word for word in theirs if ours.count(word) == theirs.count(word) == 1}
+    chains = [[]]
+    for a, b in sorted((ours.index(word), theirs.index(word)) for word in once):
+        before = (chain for chain in chains[::-1] if not chain or chain[-1][1] < b)
+        chains.append([*max(before, key=len), (a, b)])
+    anchors = max(chains[::-1], key=len)
+    matches = [(text[a][0], template[b][0]) for a, b in anchors]
+    for (a, b), (c, d) in pairwise([(-1, -1), *anchors, (None, None)] if anchors else []):
+        matches += patience(text[a + 1 : c], template[b + 1 : d])
+    return sorted(matches)
+
+
+def plain_words(text: str) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+
+
+def license_notices(text: str, templates: Iterable[tuple]) -> list[tuple]:
+    """License, coverage, start and end of each notice. Every template is tried on all the text."""
+    rivals, taken, notices = [], set(), []
+    for name, _, key_words, wording in templates:
+        template, names = plain_words(wording), map(plain_words, key_words.split(";"))
+        for places in _readings(text, template, list(filter(None, names))):
+            rivals.append((len(template), places, name))
+    rivals.sort(key=lambda rival: (rival[0] - 2 * len(rival[1]), rival[1][-1] - rival[1][0]))
+    for length, places, name in rivals:
+        if not taken & set(places):
+            taken |= set(places)
+            notices.append((name, len(places) / length, places[0], places[-1] + 1))
+    return sorted(notices, key=lambda notice: notice[2])
+
+
+def _readings(text: str, template: list[str], names: list[list[str]]) -> Iterable[list[int]]:
+    words, marked = plain_words(text), plain_words(re.sub(r"(?<=\d)\.(?=[1-9])", "… ", text))
+    own, pairs = [item for item in enumerate(words) if item[1] in template], [*pairwise(template)]
+    in_a_row = enumerate(pairwise(word for _, word in own))
+    seeds = [(spot, pairs.index(pair)) for spot, pair in in_a_row if pairs.count(pair) == 1]
+    n_enough = sum(pairs.count(pair) == 1 for pair in pairs) // 2 + 1
+
+    def chains(low: int, high: int) -> list[tuple]:
+        """Per seed of a stretch: the longest chain that ends in it, its latest start, the seed."""
+        found = []
+        for seed in (seed for seed in seeds if low <= seed[0] < high - 1):
+            longer = ((n + 1, first) for n, first, last in found if last[1] < seed[1])
+            found.append((*max(longer, default=(1, seed)), seed))
+        return found
+
+    def aligned(low: int, high: int) -> list[int]:
+        place_of = {b: a for a, b in patience(own[low:high], [*enumerate(template)])}
+        for name in names:
+            start = next(n for n in range(len(template)) if template[n:][: len(name)] == name)
+            at = slice(first := place_of.get(start, len(words)), first + len(name))
+            if words[at] != name or marked[at][-1] != name[-1]:
+                return []
+        return [*place_of.values()] if 5 * len(place_of) >= 4 * len(template) else []
+
+    borders, low = [], 0
+    while copy := next((chain for chain in chains(low, len(own)) if chain[0] == n_enough), None):
+        borders.append(copy[1][0])
+        low = copy[2][0] + 1
+    low = 0
+    for high in [*borders[1:], len(own)]:
+        tried, next_low = [aligned(low, high)], low
+        if found := chains(low, high):
+            _, (first, n_before), (last, place) = max(found, key=lambda chain: chain[0])
+            end, next_low = last + len(template) - place, last + 2
+            tried.insert(0, aligned(max(first - n_before, low), min(end, high)))
+        if any(tried):
+            best = max(filter(None, tried), key=lambda at: (len(at), at[0] - at[-1]))
+            next_low = sum(place <= best[-1] for place, _ in own)
+            yield best
+        low = next_low
+
+
+def quality_terms(text: str) -> dict[tuple, float]:
+    """The square root of each term's share in its family."""
+    kinds = [".,", "!?", string.punctuation, string.ascii_uppercase, string.digits, " \t", "\r\n"]
+    shape = [next((k for k in kinds if chr(byte) in k), "") for byte in f"{text}\n\n".encode()]
+    words = [word.encode() + b" " for word in plain_words(text)]
+    pairs = Counter(pairwise([*words, None]))
+
+    def bucket(word: bytes, golden: int = 0x9E3779B97F4A7C15) -> int:
+        head = int.from_bytes(word[:8], "little") * golden % 2**64
+        return ((head ^ head >> 29) + int.from_bytes(word[-8:], "little")) * golden % 2**64 >> 56
+
+    families = [
+        Counter(zip(shape, shape[1:], shape[2:], strict=False)),
+        Counter(map(bucket, words)),
+        Counter(min(len(word), 25) for word in words),
+        Counter(min(pairs[pair].bit_length(), 8) for pair in pairs.elements()),
+    ]
+    return {
+        (family, term): (count / counts.total()) ** 0.5
+        for family, counts in enumerate(families)
+        for term, count in counts.items()
+    }
+
+
+def quality_scores(examples: Sequence[tuple[str, int]], texts: Sequence[str]) -> list[float]:
+    """The votes of the 15 nearest examples in the 48 strongest directions of their terms."""
+    bags = [quality_terms(text) for text in [*(text for text, _ in examples), *texts]]
+    n, seen = len(examples), Counter(term for bag in bags[: len(examples)] for term in bag)
+    rarity = 1 + np.log((1 + n) / (1 + np.array([*seen.values()])))
+
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    weighted = np.array([[bag.get(term, 0) for term in seen] for bag in bags]) * rarity
+    latent = unit(weighted @ np.linalg.svd(unit(weighted[:n])).Vh[:48].T)
+    scores = []
+    for cosines in latent[n:] @ latent[:n].T:
+        nearest = np.argsort(-cosines)[:15]
+        labels = [examples[number][1] for number in nearest]
+        scores.append(np.average(labels, weights=2 ** (cosines[nearest] / 0.05)))
+    return scores
+
+
 def _null_last(doc_id: int | None) -> tuple[bool, int]:
     return doc_id is None, doc_id or 0

@@ -1,7 +1,7 @@
 import random
 import re
 from itertools import combinations, pairwise
-from unittest.mock import Mock
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -13,9 +13,22 @@ from flowsieve.llm import licenses, queries
 from flowsieve.llm.license_templates import TEMPLATES, LicenseTemplate
 from flowsieve.llm.licenses import scan_licenses
 from flowsieve.llm.patience import align, common_length, longest_increasing
+from tests.llm import by_definition
 from tests.llm.corpora import bag, given, odd_docs, prose, table
 
 MIT = TEMPLATES[0].text
+SCANNER = licenses._Scanner(TEMPLATES, 0.8, 40)
+# All granting passages, and some of the lines.
+SOME = [t for n, t in enumerate(TEMPLATES) if len(t.text) > 120 or n % 50 == 0]
+# The license files of a Debian system. The last three have no template, but one reserves rights.
+STANDARD_TEXTS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "BSD": "BSD-3-Clause",
+    "GPL-1": None,
+    "GFDL-1.3": None,
+    "MPL-1.1": "All-Rights-Reserved",
+}
 
 
 def notices(spark, texts, *args, **options):
@@ -54,30 +67,82 @@ def test_the_common_length_is_exact_and_bounds_the_alignment(text, template):
     assert len(align(text, template)) <= common_length(text, template) == longest
 
 
-def test_skipping_hopeless_windows_changes_no_notice(monkeypatch):
-    # The notices are damaged on purpose: words are dropped, replaced and added.
-    rng = random.Random(0)
+def damaged(rng: random.Random, text: str) -> str:
+    """A notice that is damaged on purpose: words are dropped, replaced and added."""
+    words, rate, parts = text.split(), rng.random() / 4, []
+    for word in words:
+        stray = " ".join(rng.choices(words, k=rng.randrange(3)))
+        parts.append(stray if rng.random() < rate else word)
+        if rng.random() < 0.02:
+            parts.append(prose(rng.randrange(99), rng.choice([3, 70, 400])))
+    return " ".join(parts)
 
-    def damaged(text: str, rate: float) -> str:
-        words = text.split()
-        stray = (" ".join(rng.choices(words, k=rng.randrange(3))) for _ in words)
-        return " ".join(next(stray) if rng.random() < rate else word for word in words)
 
-    texts = pa.array(
-        " ".join(damaged(t.text, rng.random() / 3) for t in rng.choices(TEMPLATES[:20], k=3))
-        for _ in range(150)
-    )
-    scanner = licenses._Scanner(TEMPLATES, 0.8)
-    found = scanner.notices(texts)
-    monkeypatch.setattr(licenses, "common_length", lambda text, template: len(template))
-    assert found == scanner.notices(texts) and 200 < len(found.flatten()) < 450
+@settings(deadline=None, database=None, max_examples=150)
+@for_all(st.integers(0, 2**32), st.integers(1, 4))
+def test_the_scan_equals_a_plain_one_without_shortcuts(seed, n_notices):
+    rng = random.Random(seed)
+    text = " ".join(damaged(rng, t.text) for t in rng.choices(rng.sample(SOME, 3), k=n_notices))
+    (found,) = licenses._Scanner(SOME, 0.8, 40).notices(pa.array([text])).to_pylist()
+    rows = [(n["license"], n["coverage"], n["start"], n["end"]) for n in found]
+    assert rows == by_definition.license_notices(text, SOME)
 
 
-def test_license_words_out_of_order_are_rarely_aligned(monkeypatch):
-    monkeypatch.setattr(licenses, "align", Mock(wraps=align))
+@settings(deadline=None, database=None, max_examples=150)
+@for_all(st.integers(0, 2**32))
+def test_no_notice_is_lost_that_aligning_the_whole_text_finds(seed):
+    text = f"{prose(1, 50)} {damaged(random.Random(seed), MIT)} {prose(2, 50)}"
+    template = by_definition.plain_words(MIT)
+    words = [word for word in by_definition.plain_words(text) if word in template]
+    coverage = len(align(words, template)) / len(template)
+    (found,) = SCANNER.notices(pa.array([text])).to_pylist()
+    assert coverage < 0.8 or found[0]["coverage"] >= coverage
+
+
+def test_interruptions_of_any_length_cost_no_coverage(spark):
+    words, english = MIT.split(), "the rights to the software and all of the copies in this " * 90
+    texts = [" ".join([*words[:45], prose(1, n), *words[45:]]) for n in (70, 1000, 500_000)]
+    texts += [" ".join([english, *words[:45], english, *words[45:], english])]
+    texts += [" <span class=word> ".join(words)]
+    assert notices(spark, texts) == [[("MIT", 1.0)]] * 5
+
+
+def test_license_words_out_of_order_are_no_notice_and_many_copies_are_many():
     jumbled = " ".join(random.Random(0).choices(MIT.split(), k=20_000))
-    assert licenses._Scanner(TEMPLATES, 0.8).notices(pa.array([jumbled])).to_pylist() == [[]]
-    assert licenses.align.call_count < 20
+    found = SCANNER.notices(pa.array([jumbled, f"{MIT} " * 3000])).to_pylist()
+    assert list(map(len, found)) == [0, 3000]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Licensed under the GNU Lesser General Public License, version 2.1", ["LGPL-2.1"]),
+        ("Licensed under the GNU General Public License, version 2.1", []),
+        ("Licensed under the GNU General Public License, version 2.0", ["GPL-2.0"]),
+        ("Licensed under the Apache License, Version 1.2", []),
+        ("SPDX-License-Identifier: GPL-3.0-only", ["GPL-3.0"]),
+        ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("It is distributed under GPLv3.", ["GPL-3.0"]),
+        ("available under the Creative Commons Attribution-ShareAlike 4.0", ["CC-BY-SA-4.0"]),
+        ("We looked under every stone, and read about the MIT License.", []),
+        ("All of us have rights, and some have reserved a table.", []),
+        # The copyright holders are made up.
+        (f"(c) Ann. All rights reserved. (c) Bo. All rights reserved. {MIT}", ["MIT"]),
+        (f"All rights reserved. {prose(1, 41)} {MIT}", ["All-Rights-Reserved", "MIT"]),
+    ],
+    ids=lambda value: str(value)[:60],
+)
+def test_names_versions_and_copyright_lines(text, expected):
+    assert [n["license"] for n in SCANNER.notices(pa.array([text]))[0].as_py()] == expected
+
+
+@pytest.mark.parametrize("name", STANDARD_TEXTS)
+def test_a_standard_text_names_its_own_license_only(name):
+    path = Path("/usr/share/common-licenses", name)
+    if not path.exists():
+        pytest.skip("this system does not carry the text")
+    (found,) = SCANNER.notices(pa.array([path.read_text()])).to_pylist()
+    assert {notice["license"] for notice in found} == {STANDARD_TEXTS[name]} - {None}
 
 
 def test_every_template_is_told_from_all_others(spark):
