@@ -6,26 +6,35 @@ bytes each, with the lengths of four ranks in one byte of a separate control str
 
 A folder of token files has two Parquet tables, which Spark commits atomically on any file system:
 
-- `ranks`: `rank`, `token_id` and `frequency` of each id that occurs.
-- `blocks`: `start` (ids before the block), `doc_ids`, `lengths`, `control` and `data`. Files and
-  the blocks in them ascend by `doc_id`, and each block can be decoded by itself.
+- `blocks`: `offset` (the ids before the block in its file), `doc_ids`, `lengths`, `control` and
+  `data`. Read file by file in order of name, the documents ascend by `doc_id`. Each block can be
+  decoded by itself.
+- `ranks`, written last: `rank`, `token_id` and `frequency` of each id that occurs.
+
+Texts are encoded where they lie. Only their ids are sorted, by the very tasks that write the files.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsieve.llm.arrays import binary_array, flat_bytes, offsets_of
-from flowsieve.llm.execution import Batches, map_batches
-from flowsieve.llm.token_stream import token_stream
-from flowsieve.llm.tokenizer import Vocabulary
+from flowsieve.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, text_slices
+from flowsieve.llm.execution import Batches, map_batches, materialize, type_of
+from flowsieve.llm.token_stream import check_end_id, encode_documents
+from flowsieve.llm.tokenizer import Vocabulary, encodable
+from flowsieve.session import shuffle_partitions
 from flowsieve.sources.folders import exists
 from flowsieve.sources.scratch import scratch_scope
 from flowsieve.sources.tables import read_parquet, small_table
 
+_BLOCK_TOKENS = 2**17
+# Spark numbers files with five digits. Names with more would sort out of turn.
+_MOST_FILES = 100_000
+
 # For each control byte: which of the 16 bytes of its four ranks are in the data stream.
 _CODES = (np.arange(256)[:, None] >> np.arange(0, 8, 2)) & 3
 _STORED_BYTES = (np.arange(4) <= _CODES[:, :, None]).reshape(256, 16)
@@ -35,37 +44,57 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, *, e
     """Encode all documents, each followed by `end_id`, into the new folder `folder`.
 
     A null or empty text is the end id alone, and a long one is one large block. Rows without an id
-    come first. Rows that share an id are all written, ordered by a hash of their text. An empty
-    table gives empty files. Bytes that are not UTF-8 are encoded as U+FFFD. Raises
-    `FileExistsError` before any work if token files are there.
+    come first. Rows that share an id are all written, ordered by a hash of their tokens. Other
+    columns are not read, whatever their names. An empty table gives empty files. Bytes that are not
+    UTF-8 are encoded as U+FFFD. Raises `FileExistsError` before any work if token files are there.
     """
     spark = docs.sparkSession
     if any(exists(spark, f"{folder}/{table}") for table in ("ranks", "blocks")):
         raise FileExistsError(f"{folder} already holds token files")
-    order = F.col("doc_id"), F.xxhash64("text")
-    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    id_type = vocabulary.encoder().id_type
+    check_end_id(vocabulary, end_id)
+    id_type, doc_id_type = vocabulary.encoder().id_type, type_of(docs, "doc_id")
     with scratch_scope(spark):
-        blocks = token_stream(ordered, vocabulary, end_id)
-        ranking = _ranking(blocks, id_type)
+        encoded = map_batches(
+            docs.select("doc_id", encodable(F.col("text")).alias("text")),
+            partial(_document_ids, vocabulary, end_id),
+            f"doc_id {doc_id_type}, ids binary",
+        )
+        rows = materialize(encoded.withColumn("serial", F.monotonically_increasing_id())).rows
+        ranking = _ranking(rows, id_type)
         token_ids = np.array([token_id for _, token_id, _ in ranking], np.int64)
         rank_of = np.zeros(token_ids.max(initial=0) + 1, "<u4")
         rank_of[token_ids] = np.arange(len(token_ids))
-        ddl = f"{blocks.drop('ids').schema.toDDL()}, control binary, data binary"
-        coded = map_batches(blocks, partial(_encode_blocks, rank_of, id_type), ddl)
-        coded.write.parquet(f"{folder}/blocks", compression="none")
+
+        # The serial number lets even the copies of one row be shared among many files.
+        order = F.col("doc_id"), F.xxhash64("ids"), F.col("serial")
+        in_ranges = rows.repartitionByRange(min(shuffle_partitions(spark), _MOST_FILES), *order)
+        blocks = map_batches(
+            in_ranges.sortWithinPartitions(*order),
+            partial(_encode_blocks, rank_of, id_type),
+            f"offset bigint, doc_ids array<{doc_id_type}>, lengths array<bigint>, "
+            "control binary, data binary",
+        )
+        blocks.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/blocks", compression="none")
     ranks = small_table(spark, ranking, "rank int, token_id bigint, frequency bigint")
     ranks.coalesce(1).write.parquet(f"{folder}/ranks")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: `doc_id`, `start`, `n_tokens`, and `ids` as little-endian 32-bit integers."""
+    """Per document: `doc_id`, `start`, `n_tokens`, and `ids` as little-endian 32-bit integers.
+
+    `start` counts the ids that lie before the document, in its own file and in those of earlier
+    names. Raises `ValueError` if a block does not lie where its offset says.
+    """
     ranks = read_parquet(spark, f"{folder}/ranks").toArrow().sort_by("rank")
     token_ids = ranks["token_id"].to_numpy().astype("<u4")
     blocks = read_parquet(spark, f"{folder}/blocks")
+    blocks = blocks.select("*", "_metadata.file_name", "_metadata.row_index")
+    placed = blocks.join(F.broadcast(_file_starts(blocks)), "file_name").selectExpr(
+        "file_start + offset AS start", "doc_ids", "lengths", "control", "data"
+    )
     doc_id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
     ddl = f"doc_id {doc_id_type}, start bigint, n_tokens bigint, ids binary"
-    return map_batches(blocks, partial(_decode_blocks, token_ids), ddl)
+    return map_batches(placed, partial(_decode_blocks, token_ids), ddl)
 
 
 def encode_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -85,34 +114,64 @@ def decode_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
     return spread.view("<u4")[:count]
 
 
-def _ranking(blocks: DataFrame, id_type: np.dtype) -> list[tuple[int, int, int]]:
-    """Rank, id and frequency over all blocks: one row per id of the vocabulary at most."""
+def _ranking(rows: DataFrame, id_type: np.dtype) -> list[tuple[int, int, int]]:
+    """Rank, id and frequency over all documents: one row per id of the vocabulary at most."""
     counts = map_batches(
-        blocks.select("ids"), partial(_count_ids, id_type), "token_id bigint, frequency bigint"
+        rows.select("ids"), partial(_count_ids, id_type), "token_id bigint, frequency bigint"
     )
     totals = counts.groupBy("token_id").agg(F.sum("frequency")).collect()
     totals.sort(key=lambda row: (-row[1], row[0]))
     return [(rank, *row) for rank, row in enumerate(totals)]
 
 
+def _file_starts(blocks: DataFrame) -> DataFrame:
+    """The ids before each of the at most `_MOST_FILES` files. No token is read for this."""
+    n_tokens = F.expr("aggregate(lengths, 0L, (sum, length) -> sum + length)")
+    so_far = F.sum("n_tokens").over(Window.partitionBy("file_name").orderBy("row_index"))
+    files = sorted(
+        blocks.select("file_name", "row_index", "offset", n_tokens.alias("n_tokens"))
+        .withColumn("in_place", F.col("offset") + F.col("n_tokens") == so_far)
+        .groupBy("file_name")
+        .agg(F.sum("n_tokens").alias("n_tokens"), F.bool_and("in_place").alias("is_sound"))
+        .collect()
+    )
+    if broken := [file.file_name for file in files if not file.is_sound]:
+        raise ValueError(f"blocks are missing or out of order in {broken[0]}")
+    starts = accumulate((file.n_tokens for file in files), initial=0)
+    rows = zip((file.file_name for file in files), starts, strict=False)
+    return small_table(blocks.sparkSession, rows, "file_name string, file_start bigint")
+
+
+def _document_ids(vocabulary: Vocabulary, end_id: int, batches: Batches) -> Iterator[dict]:
+    for doc_ids, ids, offsets in encode_documents(vocabulary, end_id, batches):
+        yield {"doc_id": doc_ids, "ids": binary_array(ids, offsets)}
+
+
 def _count_ids(id_type: np.dtype, batches: Batches) -> Iterator[dict]:
     totals = np.zeros(0, np.int64)
     for batch in batches:
-        for content in batch["ids"]:
-            counts = np.bincount(np.frombuffer(content.as_buffer(), id_type), minlength=len(totals))
-            counts[: len(totals)] += totals
-            totals = counts
+        counts = np.bincount(flat_bytes(batch["ids"])[0].view(id_type), minlength=len(totals))
+        counts[: len(totals)] += totals
+        totals = counts
     yield {"token_id": np.flatnonzero(totals), "frequency": totals[totals > 0]}
 
 
 def _encode_blocks(rank_of: np.ndarray, id_type: np.dtype, batches: Batches) -> Iterator[dict]:
+    n_before = 0
     for batch in batches:
-        for row in range(batch.num_rows):
-            block = batch.slice(row, 1)
-            content, _ = flat_bytes(block["ids"])
+        for rows in text_slices(batch["ids"], _BLOCK_TOKENS * id_type.itemsize, overhead=0):
+            content, borders = flat_bytes(batch["ids"][rows])
             control, data = encode_numbers(rank_of.take(content.view(id_type)))
-            index = {name: block[name] for name in ("start", "doc_ids", "lengths")}
-            yield {**index, "control": [control], "data": [data]}
+            lengths = np.diff(borders) // id_type.itemsize
+            whole = np.array([0, len(lengths)])
+            yield {
+                "offset": [n_before],
+                "doc_ids": list_array(batch["doc_id"][rows], whole),
+                "lengths": list_array(lengths, whole),
+                "control": [control],
+                "data": [data],
+            }
+            n_before += lengths.sum()
 
 
 def _decode_blocks(token_ids: np.ndarray, batches: Batches) -> Iterator[dict]:

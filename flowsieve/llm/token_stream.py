@@ -5,6 +5,7 @@ from functools import partial
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,7 @@ def token_stream(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFr
     Returns blocks of whole documents: `start`, `doc_ids`, their `lengths`, and `ids` as bytes of
     the encoder's `id_type`.
     """
-    if not 0 <= end_id <= np.iinfo(vocabulary.encoder().id_type).max:
-        raise ValueError(f"the end id {end_id} does not fit the vocabulary's ids")
+    check_end_id(vocabulary, end_id)
     blocks = materialize(
         map_batches(
             docs.select("doc_id", encodable(F.col("text")).alias("text")),
@@ -45,22 +45,35 @@ def token_stream(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFr
     )
 
 
-def _encode_partition(vocabulary: Vocabulary, end_id: int, batches: Batches) -> Iterator[dict]:
-    part, n_before = TaskContext.get().partitionId(), 0
+def check_end_id(vocabulary: Vocabulary, end_id: int) -> None:
+    """Raise `ValueError` if the id cannot be stored like the vocabulary's own."""
+    if not 0 <= end_id <= np.iinfo(vocabulary.encoder().id_type).max:
+        raise ValueError(f"the end id {end_id} does not fit the vocabulary's ids")
+
+
+def encode_documents(
+    vocabulary: Vocabulary, end_id: int, batches: Batches
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For blocks of ids and texts: those ids, all tokens with the end ids, and their offsets."""
     for batch in batches:
         for rows in text_slices(batch[1], ENCODING_BYTES):
             doc_ids, texts = batch[rows].columns
             encoded = vocabulary.encoder().encode(texts)
             ids = np.insert(encoded.ids, encoded.offsets[1:], end_id)
-            offsets = encoded.offsets + np.arange(len(texts) + 1)
-            lengths = np.diff(offsets)
-            bounds = np.array([0, *(block.stop for block in slices(lengths, _BLOCK_TOKENS))])
-            yield {
-                "part": [part] * (len(bounds) - 1),
-                "start": n_before + offsets[bounds[:-1]],
-                "n_tokens": np.diff(offsets[bounds]),
-                "doc_ids": list_array(doc_ids, bounds),
-                "lengths": list_array(lengths, bounds),
-                "ids": binary_array(ids, offsets[bounds]),
-            }
-            n_before += len(ids)
+            yield doc_ids, ids, encoded.offsets + np.arange(len(texts) + 1)
+
+
+def _encode_partition(vocabulary: Vocabulary, end_id: int, batches: Batches) -> Iterator[dict]:
+    part, n_before = TaskContext.get().partitionId(), 0
+    for doc_ids, ids, offsets in encode_documents(vocabulary, end_id, batches):
+        lengths = np.diff(offsets)
+        bounds = np.array([0, *(block.stop for block in slices(lengths, _BLOCK_TOKENS))])
+        yield {
+            "part": [part] * (len(bounds) - 1),
+            "start": n_before + offsets[bounds[:-1]],
+            "n_tokens": np.diff(offsets[bounds]),
+            "doc_ids": list_array(doc_ids, bounds),
+            "lengths": list_array(lengths, bounds),
+            "ids": binary_array(ids, offsets[bounds]),
+        }
+        n_before += len(ids)

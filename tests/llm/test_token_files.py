@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -20,6 +21,21 @@ from flowsieve.session import settings as spark_settings
 from tests.llm.corpora import bag, given, odd_docs, prose, table
 
 
+def read_by_name(folder) -> list[tuple]:
+    """Id, start, length and checksum of each document, as a reader without Spark meets them."""
+    token_ids = pq.read_table(folder / "ranks").sort_by("rank")["token_id"].to_numpy().astype("<u4")
+    rows, start = [], 0
+    for file in sorted(folder.glob("blocks/*.parquet")):
+        file_start = start
+        for block in pq.read_table(file).to_pylist():
+            assert file_start + block["offset"] == start
+            ids = token_ids[decode_numbers(block["control"], block["data"], sum(block["lengths"]))]
+            for doc_id, length in zip(block["doc_ids"], block["lengths"], strict=True):
+                rows.append((doc_id, start, length, zlib.crc32(ids[:length])))
+                ids, start = ids[length:], start + length
+    return rows
+
+
 def test_the_byte_layout():
     control, data = encode_numbers(np.array([0x01, 0x0302, 0x060504, 0x0A090807, 0xFF]))
     assert control == bytes([0b11100100, 0])
@@ -55,6 +71,38 @@ def test_odd_rows_come_back_from_files_in_id_order(spark, word_vocabulary, word_
     assert ranked == sorted(counts.items(), key=lambda item: (-item[1], item[0]))
 
 
+@pytest.mark.parametrize("sizes", ["rising", "random"])
+def test_files_ascend_whatever_their_sizes(spark, word_vocabulary, tmp_path, sizes):
+    n_words = [4 * n for n in range(300)]
+    if sizes == "random":
+        n_words = [random.Random(n // 20).randrange(1200) for n in range(300)]
+    docs = [(doc_id, prose(doc_id, count)) for doc_id, count in enumerate(n_words)]
+    many_files = {"spark.sql.shuffle.partitions": "12", "spark.sql.files.maxRecordsPerFile": "7"}
+    with spark_settings(spark, many_files):
+        write_token_files(table(spark, docs), word_vocabulary, str(tmp_path), end_id=1)
+    rows = read_by_name(tmp_path)
+    assert len(list(tmp_path.glob("blocks/*.parquet"))) == 12
+    assert [row[0] for row in rows] == list(range(300))
+    found = read_token_files(spark, str(tmp_path))
+    assert bag(found.selectExpr("doc_id", "start", "n_tokens", "crc32(ids)")) == bag(rows)
+
+
+def test_texts_of_megabytes_and_a_file_whose_blocks_were_moved(
+    spark, word_vocabulary, word_ids, tmp_path
+):
+    docs = [(1, prose(1, 400_000)), (2, "short")]
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_token_files(table(spark, docs), word_vocabulary, str(tmp_path), end_id=1)
+    expected = [zlib.crc32(np.array([*word_ids(text), 1], "<u4")) for _, text in docs]
+    assert [row[3] for row in read_by_name(tmp_path)] == expected
+
+    for name in ("ranks", "blocks"):
+        rows = pq.read_table(tmp_path / name)
+        pq.write_to_dataset(rows.take(np.arange(len(rows))[::-1].copy()), tmp_path / "moved" / name)
+    with pytest.raises(ValueError, match="out of order"):
+        read_token_files(spark, str(tmp_path / "moved"))
+
+
 def test_empty_table_and_existing_files(spark, word_vocabulary, tmp_path):
     write_token_files(table(spark, []), word_vocabulary, str(tmp_path), end_id=1)
     assert read_token_files(spark, str(tmp_path)).collect() == []
@@ -69,4 +117,5 @@ def test_query_on_the_sample_takes_under_two_bytes_an_id(spark, sample_dir, word
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert bag(queries.token_file_index(spark, sample_dir, str(tmp_path))) == bag(expected)
+    assert read_by_name(tmp_path) == expected
     assert sum(file.stat().st_size for file in tmp_path.glob("blocks/**/*.parquet")) < 1.8 * start
