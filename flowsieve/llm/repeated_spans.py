@@ -15,12 +15,16 @@ neighbouring suffixes (see `suffix_runs`), and a rank is shared only if all of t
 4. The remaining runs lie at the edges of repeats. An exact check compares their suffixes one by
    one, with those of the runs that are followed by the same first rank.
 
+A long text is ranked in chunks, which overlap so that each string lies in exactly one of them. Its
+runs thus never meet in one place, and its repeats are merged before they do.
+
 Bytes are compared through 64-bit hashes. A collision matters only between strings whose
 surroundings agree as well, so the chance of a wrong byte does not grow with unrelated text.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,7 @@ from flowsieve.llm.arrays import (
     merge_spans,
     offsets_of,
     run_of,
+    slices,
     struct_array,
     text_slices,
 )
@@ -54,7 +59,9 @@ from flowsieve.sources.scratch import Stored
 _BLOCK_BYTES = 2**21
 
 
-def remove_repeated_spans(docs: DataFrame, *, min_bytes: int = 200) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, *, min_bytes: int = 200, chunk_bytes: int = 2**16
+) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` which also starts somewhere else.
 
     Texts are UTF-8 bytes. A string never crosses documents, its other occurrence may overlap it or
@@ -62,20 +69,24 @@ def remove_repeated_spans(docs: DataFrame, *, min_bytes: int = 200) -> DataFrame
     `n_removed`, `spans` (the maximal removed ranges, `start` to before `end`) and `kept`, the
     remaining bytes. They are binary, since a span may end inside a character.
 
-    A null text is empty, and a long one is searched whole. Every row is a document of its own, also
-    with a null or repeated id, so repeated rows remove each other. An empty table gives no rows.
+    A null text is empty. A long one is searched whole, in chunks of `chunk_bytes` that do not
+    affect the result. Every row is a document of its own, also with a null or repeated id, so
+    repeated rows remove each other. Other columns are neither read nor returned, whatever their
+    names. An empty table gives no rows.
     """
-    shape = RunShape(min_bytes)
+    shape, chunking = RunShape(min_bytes), _Chunking(chunk_bytes, min_bytes)
     rows, key = with_row_key(docs.select("doc_id", "text"))
     texts = rows.select(F.col(key).alias("row"), "doc_id", F.col("text").cast("binary"))
-    runs = materialize(map_batches(texts.drop("doc_id"), partial(cut_runs, shape), RUNS))
-    ranked = _rank_past_threshold(runs, shape)
-    whole = ranked.rows.where(F.col("rank").isNotNull()).select(
-        "row", F.col("start").alias("first"), (F.col("start") + F.col("width") - 1).alias("last")
-    )
-    excerpts, hot = _edge_excerpts(ranked.rows, texts, min_bytes)
-    repeats = whole.unionByName(_check_edges(excerpts.rows, hot, min_bytes))
-    per_row = materialize(_gathered(repeats))
+    chunks = chunking.cut(texts)
+    runs = materialize(map_batches(chunks, partial(cut_runs, shape), RUNS), n=F.count("n_settled"))
+    known = []
+    if runs.figures["n"]:
+        known.append(materialize(_places(runs.rows.where("n_settled > 0"), "n_settled")).rows)
+    ranked = _rank_past_threshold(runs, shape, chunking)
+    known.append(_places(ranked.rows.where("rank IS NOT NULL"), "width"))
+    excerpts, hot = _edge_excerpts(ranked.rows, chunks, chunking)
+    repeats = reduce(DataFrame.unionByName, known, _check_edges(excerpts.rows, hot, min_bytes))
+    per_row = materialize(_gathered(chunking.merged(repeats), "row"))
     _release(ranked, excerpts)
     return map_batches(
         texts.join(per_row.rows, "row", "left"),
@@ -85,19 +96,71 @@ def remove_repeated_spans(docs: DataFrame, *, min_bytes: int = 200) -> DataFrame
     )
 
 
-def _rank_past_threshold(runs: Stored, shape: RunShape) -> Stored:
+@dataclass(frozen=True)
+class _Chunking:
+    """Places in a chunk count from its `base`, and bases lie so far apart that none is shared."""
+
+    size: int
+    min_bytes: int
+
+    def __post_init__(self) -> None:
+        if self.size < 1:
+            raise ValueError("a chunk holds at least one byte")
+
+    @property
+    def stride(self) -> int:
+        return self.size + self.min_bytes - 1
+
+    @property
+    def base(self) -> Column:
+        return F.col("start") - F.col("start") % self.stride
+
+    def cut(self, texts: DataFrame) -> DataFrame:
+        """`row`, `base` and `text` of the chunks in which a string of `min_bytes` starts."""
+        last = f"(length(text) - {self.min_bytes}) div {self.size}"
+        return (
+            texts.where(F.length("text") >= self.min_bytes)
+            .selectExpr("row", "text", f"explode(sequence(0L, {last})) AS number")
+            .selectExpr(
+                "row",
+                f"number * {self.stride} AS base",
+                f"substring(text, int(number * {self.size} + 1), {self.stride}) AS text",
+            )
+        )
+
+    def merged(self, repeats: DataFrame) -> DataFrame:
+        """The repeats as places in their text. Those that begin close together become one."""
+        # A run at the end of a chunk may reach beyond the last string that starts in it.
+        in_text = (
+            f"{at} div {self.stride} * {self.size} + least({at} % {self.stride}, {self.size - 1})"
+            for at in ("first", "last")
+        )
+        return (
+            repeats.selectExpr("row", *in_text)
+            .toDF("row", "first", "last")
+            .groupBy("row", F.expr(f"first div {self.min_bytes}"))
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .select("row", "first", "last")
+        )
+
+
+def _places(stretches: DataFrame, length: str) -> DataFrame:
+    return stretches.selectExpr("row", "start AS first", f"start + {length} - 1 AS last")
+
+
+def _rank_past_threshold(runs: Stored, shape: RunShape, chunking: _Chunking) -> Stored:
     """The runs that may hold repeats: `row`, `start`, `width`, `follower` and `rank`.
 
     `follower` is the first rank of the next run. `rank` is null unless it is shared to the end.
     """
-    named, names = _rerank(runs.rows, ["name"])
+    named, names = _rerank(runs.rows.where("name IS NOT NULL").drop("n_settled"), ["name"])
     first = materialize(named)
     _release(runs, names)
 
     ranked, length, spent = first.rows, shape.first_length, ()
     while length < shape.min_bytes:
         offset = min(length, shape.min_bytes - length)
-        pairs = materialize(_rank_pairs(ranked, offset, shape.width))
+        pairs = materialize(_rank_pairs(ranked, chunking.base, offset, shape.width))
         _release(*spent)
         ranked, ranks = _rerank(pairs.rows, ["head", "tail", "gap"])
         length, spent = length + offset, (pairs, ranks)
@@ -115,11 +178,12 @@ def _rank_past_threshold(runs: Stored, shape: RunShape) -> Stored:
     return result
 
 
-def _rank_pairs(ranked: DataFrame, offset: int, widest: int) -> DataFrame:
+def _rank_pairs(ranked: DataFrame, chunk: Column, offset: int, widest: int) -> DataFrame:
     """Pair each run's rank with that of the run in which its last position plus `offset` lies."""
     last = F.col("start") + F.col("width") - 1
-    ahead = Window.partitionBy("row").orderBy(last).rangeBetween(offset, offset + widest - 1)
-    pairs = ranked.select(
+    in_chunk = Window.partitionBy("row", "chunk").orderBy("last")
+    ahead = in_chunk.rangeBetween(offset, offset + widest - 1)
+    pairs = ranked.withColumns({"chunk": chunk, "last": last}).select(
         "row",
         "start",
         "width",
@@ -143,7 +207,7 @@ def _rerank(runs: DataFrame, keys: list[str]) -> tuple[DataFrame, Stored]:
 
 
 def _edge_excerpts(
-    ranked: DataFrame, texts: DataFrame, min_bytes: int
+    ranked: DataFrame, chunks: DataFrame, chunking: _Chunking
 ) -> tuple[Stored, Column | None]:
     """The bytes of the undecided runs and their possible partners, and the test for a hot class.
 
@@ -162,11 +226,12 @@ def _edge_excerpts(
         .where((F.col("size") > 1) & F.col("is_open"))
     )
     wanted = join_groups(entrants.rows, classes, ["follower"]).drop("rank", "is_open")
+    per_chunk = _gathered(wanted.withColumn("base", chunking.base), "row", "base")
     excerpts = materialize(
         map_batches(
-            texts.drop("doc_id").join(_gathered(wanted), "row"),
-            partial(_read_excerpts, min_bytes),
-            "row bigint, start int, width int, follower bigint, size bigint, excerpt binary",
+            chunks.join(per_chunk.hint("merge"), ["row", "base"]),
+            partial(_read_excerpts, chunking.min_bytes),
+            "row bigint, start bigint, width int, follower bigint, size bigint, excerpt binary",
         )
     )
     _release(entrants, classes)
@@ -203,22 +268,26 @@ def _lone_suffixes(excerpts: DataFrame, min_bytes: int) -> DataFrame:
     return lone.selectExpr("row", "start", "shiftleft(1L, step) AS bits")
 
 
-def _gathered(runs: DataFrame) -> DataFrame:
-    """The `runs` of each row as one list, whose size is bounded by that of the row's text."""
-    run = F.struct(*runs.drop("row").columns)
-    return runs.groupBy("row").agg(F.collect_list(run).alias("runs"))
+def _gathered(runs: DataFrame, *keys: str) -> DataFrame:
+    """The `runs` of each row or chunk as one list, whose size is bounded by that of its text."""
+    run = F.struct(*runs.drop(*keys).columns)
+    return runs.groupBy(*keys).agg(F.collect_list(run).alias("runs"))
 
 
 def _read_excerpts(min_bytes: int, batches: Batches) -> Iterator[dict]:
     """For each wanted run, the first `min_bytes` of all its suffixes that are so long."""
     for block, runs, owners in _blocks(batches):
         data, offsets = flat_bytes(block["text"])
-        starts = offsets[owners] + runs["start"].to_numpy()
+        starts = (offsets[:-1] - block["base"].to_numpy())[owners] + runs["start"].to_numpy()
         ends = np.minimum(starts + runs["width"].to_numpy() + (min_bytes - 1), offsets[owners + 1])
         content = data.tobytes()
-        excerpts = [content[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        places = {name: runs[name] for name in runs.schema.names}
-        yield {**places, "row": block["row"].take(owners), "excerpt": excerpts}
+        for part in slices(ends - starts, _BLOCK_BYTES):
+            spans = zip(starts[part].tolist(), ends[part].tolist(), strict=True)
+            yield {
+                **{name: runs[name][part] for name in runs.schema.names},
+                "row": block["row"].take(owners[part]),
+                "excerpt": [content[start:end] for start, end in spans],
+            }
 
 
 def _cut_out(min_bytes: int, batches: Batches) -> Iterator[dict]:

@@ -3,6 +3,10 @@
 Each position looks at the next `width` byte grams and picks the one with the lowest hash, its
 minimizer (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). A run is a stretch of positions that
 pick the same gram. Wherever two texts agree for long enough, they are divided in the same way.
+
+In text with a short period, no gram is lower than its copies, and runs shrink to that period. Such
+a text is ranked by itself first. What it repeats of its own is settled on the spot, and only the
+runs around the first copy of each string go on to meet other texts.
 """
 
 from collections.abc import Iterator
@@ -16,13 +20,15 @@ from flowsieve.llm.arrays import eight_bytes, flat_bytes, run_of, text_slices
 from flowsieve.llm.execution import Batches
 from flowsieve.llm.words import SPREAD
 
-RUNS = "row bigint, start int, width tinyint, width_before tinyint, name bigint"
+RUNS = "row bigint, start bigint, width tinyint, width_before tinyint, name bigint, n_settled int"
 
 # The positions of a run are later the bits of one signed 64-bit number.
 _WIDEST_RUN = 63
 _POSITION_BITS = np.uint64(2**32 - 1)
 _BLOCK_BYTES = 2**20
 _STRIDE = 2**15
+# A text counts as periodic with this many times the runs that ordinary text has.
+_CROWDING = 3
 
 
 @dataclass(frozen=True)
@@ -52,17 +58,18 @@ class RunShape:
 
 
 def cut_runs(shape: RunShape, batches: Batches) -> Iterator[dict]:
-    """The `RUNS` of batches of row keys and texts.
+    """The `RUNS` of batches of `row`, `base` and `text`. Places count from the base on.
 
     `name` is a hash of the run's width and of the first bytes of all its suffixes. `width_before`
-    is the width of the previous run, or 0 if no string of `min_bytes` starts there.
+    is the width of the previous run, or 0 if no string of `min_bytes` starts there. A row with
+    `n_settled` is no run: so many positions from its `start` on are known to start repeats.
     """
     for batch in batches:
-        for part in text_slices(batch[1], _BLOCK_BYTES):
-            yield _runs(shape, *batch[part].columns)
+        for part in text_slices(batch["text"], _BLOCK_BYTES):
+            yield from _runs(shape, *batch[part].columns)
 
 
-def _runs(shape: RunShape, rows: pa.Array, texts: pa.Array) -> dict:
+def _runs(shape: RunShape, rows: pa.Array, bases: pa.Array, texts: pa.Array) -> Iterator[dict]:
     # The padding keeps a text's last borders independent of the text that follows it.
     padding = shape.width + shape.gram
     data, offsets = flat_bytes(texts, ending=bytes(padding))
@@ -74,24 +81,53 @@ def _runs(shape: RunShape, rows: pa.Array, texts: pa.Array) -> dict:
     owners = run_of(starts, offsets)
     in_text = starts < text_ends[owners]
     starts, widths, owners = starts[in_text], widths[in_text], owners[in_text]
+    before, limits = np.roll(widths, 1), text_ends[owners]
+    before[(starts == offsets[owners]) | (starts - before + shape.min_bytes > limits)] = 0
 
-    content, limits = data.tobytes(), text_ends[owners]
-    ends = np.minimum(starts + widths - 1 + shape.first_length, limits)
+    lengths, bounds = text_ends - offsets[:-1], np.searchsorted(starts, offsets)
+    is_periodic = np.diff(bounds) * (shape.width + 1) > 2 * _CROWDING * lengths
+    goes_on = np.ones(len(starts), bool)
+    for text in np.flatnonzero(is_periodic & (lengths > 2 * shape.min_bytes)):
+        own = slice(*bounds[text : text + 2])
+        firsts, is_repeat = _own_repeats(data[offsets[text] : text_ends[text]], shape.min_bytes)
+        # Ranking a string takes all the runs that it reaches into.
+        places = starts[own] - offsets[text]
+        latest = firsts[np.searchsorted(firsts, places + widths[own]) - 1]
+        goes_on[own] = places - latest <= shape.min_bytes
+        lows, highs = np.flatnonzero(np.diff(is_repeat, prepend=0, append=0)).reshape(-1, 2).T
+        no_run = dict.fromkeys(("width", "width_before", "name"), [None] * len(lows))
+        owner, base = pa.repeat(rows[text], len(lows)), bases[text].as_py()
+        yield {"row": owner, "start": base + lows, **no_run, "n_settled": highs - lows}
+
+    starts, widths, owners = starts[goes_on], widths[goes_on], owners[goes_on]
+    content = data.tobytes()
+    ends = np.minimum(starts + widths - 1 + shape.first_length, limits[goes_on])
     names = [
         xxh3_64_intdigest(content[start:end], width)
         for start, end, width in zip(starts.tolist(), ends.tolist(), widths.tolist(), strict=True)
     ]
-    before = np.roll(widths, 1)
-    before[(starts == offsets[owners]) | (starts - before + shape.min_bytes > limits)] = 0
-    return {
+    yield {
         "row": rows.take(owners),
-        "start": starts - offsets[owners],
+        "start": starts + (bases.to_numpy() - offsets[:-1])[owners],
         "width": widths,
-        "width_before": before,
+        "width_before": before[goes_on],
         "name": np.array(names, np.uint64).view(np.int64),
+        "n_settled": pa.nulls(len(starts), pa.int32()),
     }
 
 
+def _own_repeats(text: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """By prefix doubling: where each string first starts, and which places start a repeated one."""
+    ranks, length = text.astype(np.int64), 1
+    while length < min_bytes:
+        offset = min(length, min_bytes - length)
+        if ranks.max() >= 2**31:
+            _, ranks = np.unique(ranks, return_inverse=True)
+        ranks, length = ranks[:-offset] * (ranks.max() + 1) + ranks[offset:], length + offset
+    found = np.unique_all(ranks)
+    return np.sort(found.indices), found.counts[found.inverse_indices] > 1
+
+
 def _minimizer_changes(shape: RunShape, data: np.ndarray) -> np.ndarray:
     """Whether each position picks another gram than the one before it. Ties go to the left."""
     grams, changes = eight_bytes(data), np.zeros(len(data), bool)

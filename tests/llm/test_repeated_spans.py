@@ -1,10 +1,12 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from flowsieve.llm import queries
 from flowsieve.llm.repeated_spans import remove_repeated_spans
+from flowsieve.llm.suffix_runs import RunShape, cut_runs
 from flowsieve.session import settings
 from tests.llm import by_definition
 from tests.llm.corpora import bag, given, odd_docs, table
@@ -14,8 +16,8 @@ def letters(seed: int, count: int, alphabet: str = "abcdefghijklmnop") -> str:
     return "".join(random.Random(seed).choices(alphabet, k=count))
 
 
-def check(spark, docs, min_bytes=200):
-    found = remove_repeated_spans(table(spark, docs), min_bytes=min_bytes).collect()
+def check(spark, docs, min_bytes=200, **options):
+    found = remove_repeated_spans(table(spark, docs), min_bytes=min_bytes, **options).collect()
     rows = [(*row[:3], list(map(tuple, row.spans)), bytes(row.kept)) for row in found]
     assert bag(rows) == bag(by_definition.repeated_spans(docs, min_bytes))
     return {row.doc_id: row.n_removed for row in found}
@@ -59,6 +61,30 @@ def test_other_thresholds_on_mutated_copies(spark, min_bytes):
     check(spark, docs, min_bytes)
 
 
+def test_periodic_stretches_and_repeats_across_the_borders_of_chunks(spark):
+    rng, docs = random.Random(0), []
+    units = ["=", "ab", "é語 ", "-" * 20 + "+", *(letters(n, 1 + n % 9) for n in range(60))]
+    for doc_id in range(120):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            length = rng.choice([199, 200, 201, 205, 450, rng.randrange(3000)])
+            parts += [(rng.choice(units) * 3000)[:length], letters(rng.randrange(9), length % 290)]
+        docs.append((doc_id, "".join(parts)[rng.randrange(9) :]))
+    for doc_id, (_, text) in enumerate(docs[:], 1000):
+        docs.append((doc_id, f"<{text[rng.randrange(len(text)) :][:200]}>"))
+    check(spark, docs, chunk_bytes=777)
+
+
+def test_megabytes_of_one_character_or_of_a_short_period(spark):
+    size = 2**22
+    docs = [(1, "=" * size), (2, f"<{'abcdefg' * (size // 7)}>"), (3, f"({'cdefgab' * 29})")]
+    batch = pa.record_batch({"row": [1], "base": [0], "text": [b"=" * 2**16]})
+    assert sum(len(rows["start"]) for rows in cut_runs(RunShape(200), [batch])) < 300
+    found = remove_repeated_spans(table(spark, docs))
+    rows = found.selectExpr("doc_id", "size(spans)", "string(kept)")
+    assert bag(rows) == [(1, 1, ""), (2, 1, "<>"), (3, 1, "()")]
+
+
 def test_empty_table_and_too_low_a_threshold(spark):
     assert check(spark, []) == {}
     with pytest.raises(ValueError, match="at least 4"):
