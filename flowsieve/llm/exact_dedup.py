@@ -2,12 +2,19 @@
 
 Texts are equal if they are identical without their ASCII white space. One scan notes each text's
 length and a hash of its beginning. Rows that are alone in their length are settled, then those that
-are alone in their length and beginning. Only the rest are hashed in full. No text is shuffled to
-find the copies.
+are alone in their length and beginning. A second scan hashes only the survivors in full.
+
+That scan picks its rows by a Bloom filter that is sized from the survivors. If they are too many
+for one broadcast, the table's files are read in waves, each with a filter of its own, so that every
+file is still read once and no text is shuffled. What cannot be divided by file is joined with its
+filter instead.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +27,14 @@ from flowsieve.llm.execution import (
     without_rows,
 )
 from flowsieve.llm.words import WHITE_SPACE
+from flowsieve.operators.membership import build_bloom_filter, probe_bloom_filter
 from flowsieve.session import broadcast_bytes
+from flowsieve.sources.scratch import Stored
 
 _RESULT_COLUMNS = ("doc_id", "keep_id", "group_size", "kept")
-_BYTES_PER_BITMAP_WORD = 64
+# Twice what a key takes in a broadcast filter, since waves come out uneven.
+_BYTES_PER_SURVIVOR = 8
+_FILE_HASHES = 2**30
 
 
 def without_white_space(text: Column) -> Column:
@@ -42,21 +53,23 @@ def find_exact_duplicates(
     Of equal texts, the row with the most code points stays, then the one with the smallest id; a
     null id comes last. Null, empty and blank texts are equal. Exactly one of repeated rows is
     `kept`, and each counts towards `group_size`. Long texts are compared whole. An empty table
-    gives an empty result. Carried columns with the name of a result column give way to it.
+    gives an empty result. Carried columns are taken in the first scan, and those with the name of
+    a result column give way to it.
     """
     rows, key = with_row_key(docs)
     carried = [column(name) for name in carry if name.lower() not in _RESULT_COLUMNS]
-    copies = _copies(rows, key, prefix_chars).withColumnRenamed("row", key)
+    texts = _texts(rows, key, F.struct("doc_id", *carried).alias("given"))
+    outlines = _outlines(texts, prefix_chars)
     is_alone = F.col("kept").isNull()
     return (
-        rows.select(key, "doc_id", *carried)
-        .join(copies, key, "left")
+        outlines.select("row", "given")
+        .join(_copies(texts, outlines).hint("merge"), "row", "left")
         .select(
-            "doc_id",
-            F.when(is_alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+            "given.doc_id",
+            F.when(is_alone, F.col("given.doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
             (is_alone | F.col("kept")).alias("kept"),
-            *carried,
+            *(F.col("given")[name].alias(name) for name in rows.select(*carried).columns),
         )
     )
 
@@ -64,33 +77,39 @@ def find_exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, *, prefix_chars: int = 64) -> DataFrame:
     """The rows of `docs` that `find_exact_duplicates` keeps, with all their columns."""
     rows, key = with_row_key(docs)
-    return without_rows(rows, key, _copies(rows, key, prefix_chars).where("NOT kept").select("row"))
+    texts = _texts(rows, key)
+    copies = _copies(texts, _outlines(texts, prefix_chars))
+    return without_rows(rows, key, copies.where("NOT kept").select("row"))
+
+
+def _texts(rows: DataFrame, key: str, *extras: Column) -> DataFrame:
+    """`row`, `doc_id`, `text`, and a hash of the row's `file`, or 0 if it has none."""
+    own = F.col(key).alias("row"), "doc_id", F.col("text").cast("string"), *extras
+    try:
+        path = rows.metadataColumn("_metadata")["file_path"]
+        return rows.select(*own, F.pmod(F.xxhash64(path), F.lit(_FILE_HASHES)).alias("file"))
+    except AnalysisException:
+        return rows.select(*own, F.lit(0).alias("file"))
 
 
-def _copies(rows: DataFrame, key: str, prefix_chars: int) -> DataFrame:
+def _outlines(texts: DataFrame, prefix_chars: int) -> DataFrame:
+    """The first scan, which keeps `length` and `prefix` in place of each text."""
+    outline = {
+        "length": F.octet_length("text"),
+        "prefix": F.xxhash64(F.substring("text", 1, prefix_chars)),
+    }
+    normalized = texts.withColumn("text", without_white_space(F.col("text")))
+    return materialize(normalized.withColumns(outline).drop("doc_id", "text")).rows
+
+
+def _copies(texts: DataFrame, outlines: DataFrame) -> DataFrame:
     """`row`, `keep_id`, `group_size` and `kept` of the rows whose text occurs more than once."""
-    texts = rows.select(F.col(key).alias("row"), "doc_id", F.col("text").cast("string"))
-    normalized = without_white_space(F.col("text"))
-    outlines = materialize(
-        texts.select("row", normalized.alias("text")).select(
-            "row",
-            F.octet_length("text").alias("length"),
-            F.xxhash64(F.substring("text", 1, prefix_chars)).alias("prefix"),
-        )
-    )
-    same_length = _in_company(outlines.rows, ["length"])
+    same_length = _in_company(outlines.select("row", "file", "length", "prefix"), ["length"])
     same_prefix = _in_company(same_length.drop("size"), ["length", "prefix"])
-    digests = materialize(
-        _at_least(texts, same_prefix.select("row")).select(
-            "row",
-            "doc_id",
-            F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
-            F.unhex(F.sha2(normalized, 256)).alias("digest"),
-        )
-    )
-    outlines.release()
+    survivors = materialize(same_prefix.select("row", "file").sortWithinPartitions("file"))
+    digests = reduce(DataFrame.union, map(_digests, _waves(texts, survivors)))
     preference = F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "row")
-    return _in_company(digests.rows, ["digest"], F.min(preference).alias("best")).select(
+    return _in_company(digests, ["digest"], F.min(preference).alias("best")).select(
         "row",
         F.col("best.doc_id").alias("keep_id"),
         F.col("size").alias("group_size"),
@@ -104,15 +123,20 @@ def _in_company(rows: DataFrame, keys: list[str], *facts: Column) -> DataFrame:
     return join_groups(rows, store_groups(groups), keys)
 
 
-def _at_least(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `wanted` rows of `texts` and possibly others, picked without shuffling any text.
+def _waves(texts: DataFrame, survivors: Stored) -> Iterator[DataFrame]:
+    """The survivors' rows, some files at a time. One other row in 700 passes, and proves alone."""
+    limit = max(broadcast_bytes(texts.sparkSession), 1)
+    n_waves = max(math.ceil(survivors.n_rows * _BYTES_PER_SURVIVOR / limit), 1)
+    width, lows = math.ceil(_FILE_HASHES / n_waves), [(0,)]
+    if n_waves > 1:
+        lows = survivors.rows.selectExpr(f"file - file % {width}").distinct().collect()
+    for (low,) in lows:
+        in_wave = F.col("file").between(low, low + width - 1)
+        wanted = materialize(build_bloom_filter(survivors.rows.where(in_wave), "row")).rows
+        yield probe_bloom_filter(texts.where(in_wave), "row", wanted, "passes").where("passes")
 
-    The wanted keys are hashed into a bitmap whose size is capped by the broadcast limit. A row
-    that passes by chance costs one needless digest, and then turns out to be alone.
-    """
-    n_words = max(broadcast_bytes(texts.sparkSession) // _BYTES_PER_BITMAP_WORD, 1)
-    word = F.pmod(F.shiftright(F.xxhash64("row"), 6), F.lit(n_words)).alias("word")
-    bit = F.expr("shiftleft(1L, int(xxhash64(row) & 63))")
-    bitmap = materialize(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))).rows
-    marked = texts.select("*", word).join(F.broadcast(bitmap), "word")
-    return marked.where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+def _digests(texts: DataFrame) -> DataFrame:
+    n_chars = F.coalesce(F.length("text"), F.lit(0)).alias("n_chars")
+    digest = F.unhex(F.sha2(without_white_space(F.col("text")), 256)).alias("digest")
+    return materialize(texts.select("row", "doc_id", n_chars, digest)).rows

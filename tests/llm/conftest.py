@@ -1,13 +1,15 @@
-"""The vocabularies that the tests encode with, and the library's own encoding to compare with."""
+"""Vocabularies to encode with, the library's own encoding, and a record of stored steps."""
 
 from collections.abc import Callable
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
+from flowsieve.llm import execution
 from flowsieve.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from flowsieve.llm.tokenizer import Vocabulary, tokenizer_path
+from flowsieve.sources.scratch import Stored, store
 
 
 def plain_encoding(name: str) -> Callable[[str | None], list[int]]:
@@ -33,3 +35,16 @@ def byte_ids() -> Callable[[str | None], list[int]]:
 @pytest.fixture(scope="session")
 def word_ids() -> Callable[[str | None], list[int]]:
     return plain_encoding(WORD_TOKENIZER)
+
+
+@pytest.fixture
+def stored_steps(monkeypatch: pytest.MonkeyPatch) -> list[tuple[DataFrame, Stored]]:
+    """Every step that an operator stores during the test, with its result."""
+    steps = []
+
+    def recording(df: DataFrame, **figures) -> Stored:
+        steps.append((df, store(df, **figures)))
+        return steps[-1][1]
+
+    monkeypatch.setattr(execution, "store", recording)
+    return steps

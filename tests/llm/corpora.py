@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts and ids in them are made up."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow.parquet as pq
@@ -63,3 +64,9 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
 def plan_of(df: DataFrame) -> str:
     """The physical plan, as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_text(df: DataFrame) -> bool:
+    """Whether a column named `text` goes through an exchange of the plan."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return bool(re.search(r"\) Exchange\nInput.*\btext#", plan))

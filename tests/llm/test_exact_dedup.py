@@ -1,10 +1,13 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from flowsieve.llm import exact_dedup
+from flowsieve.llm import exact_dedup, queries
 from flowsieve.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from flowsieve.llm.execution import materialize
+from flowsieve.session import BROADCAST_BYTES, settings
 from tests.llm import by_definition
-from tests.llm.corpora import bag, odd_docs, plan_of, prose, table
+from tests.llm.corpora import bag, odd_docs, plan_of, prose, shuffles_text, table
 
 DOCS = [
     *odd_docs(),
@@ -52,5 +55,35 @@ def test_only_survivors_are_hashed_in_full_and_nothing_runs_in_python(spark, mon
     assert "Python" not in plans and "Arrow" not in plans
 
 
+def files_read(df) -> int:
+    """The number of files that the plan's scan of the documents selects."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        scan = df.select("*")._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.selectedPartitions().totalNumberOfFiles()
+
+
+def test_survivors_beyond_the_broadcast_limit_are_read_in_waves(spark, tmp_path, stored_steps):
+    docs = [(n, f"text {n if n % 10 else n % 3000}") for n in range(6000)]
+    rows = pa.table({"doc_id": [n for n, _ in docs], "text": [text for _, text in docs]})
+    for start in range(0, 6000, 250):
+        pq.write_to_dataset(rows.slice(start, 250), tmp_path / "documents.parquet")
+    with settings(spark, {BROADCAST_BYTES: "2000"}):
+        found = queries.exact_duplicates(spark, str(tmp_path))
+    assert bag(found.drop("text_sha256")) == bag(by_definition.exact_duplicates(docs))
+
+    plans = [*stored_steps, (found, None)]
+    _, *waves = ((df, step) for df, step in plans if "documents" in "".join(df.inputFiles()))
+    assert len(waves) > 1 and sum(files_read(df) for df, _ in waves) == 24
+    assert 600 <= sum(step.n_rows for _, step in waves) < 640
+    assert not any(shuffles_text(df) for df, _ in plans)
+
+
+def test_texts_of_megabytes_that_differ_in_their_last_character(spark):
+    text = prose(1, 20_000) * 30
+    docs = [(1, f"{text}a"), (2, f"{text}b"), (3, f" {text} b")]
+    found = find_exact_duplicates(table(spark, docs))
+    assert bag(found) == [(1, 1, 1, True), (2, 3, 2, False), (3, 3, 2, True)]
+
+
 def test_empty_table(spark):
     assert find_exact_duplicates(table(spark, [])).collect() == []
