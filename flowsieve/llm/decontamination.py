@@ -1,8 +1,9 @@
 """Finding benchmark passages in documents, so that a model is not tested on what it has read.
 
 The benchmark's windows of words are compiled into Wu-Manber tables and broadcast, and documents are
-searched where they lie, without a shuffle. The benchmark is measured first: one that exceeds the
-broadcast limit is dealt into shards that fit, and the documents are searched once per shard.
+searched where they lie, without a shuffle. The benchmark is measured first. If its tables exceed
+the broadcast limit, only the shifts travel and the buckets stay a table (see `window_search`).
+Either way the documents are searched once.
 """
 
 import numpy as np
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.aggregates import sum_or_zero
 from flowsieve.functions.columns import unused_name
-from flowsieve.llm.arrays import list_array, offsets_of, ranges, run_of, slices, struct_array
-from flowsieve.llm.execution import materialize, text_function, with_row_key
+from flowsieve.llm.arrays import list_array, offsets_of, run_of, struct_array
+from flowsieve.llm.execution import text_function, with_row_key, without_rows
+from flowsieve.llm.window_search import search_windows
 from flowsieve.llm.words import NOT_ALPHANUMERIC, split_words
 from flowsieve.llm.wu_manber import TABLE_BYTES_PER_WORD, PhraseSearch
 from flowsieve.session import broadcast_bytes
 
-_LOTS_PER_SHARD = 16
 _FINDINGS = "struct<n_words: bigint, hit_words: array<int>, item_ids: array<string>>"
 
 
@@ -36,9 +37,14 @@ def find_contamination(
     (distinct, as sorted strings) and `contaminated`: at least one word and `min_percent` percent of
     all are hit. Null and empty texts have no words, on either side, and long ones are searched
     whole. Rows with null or repeated ids are judged one by one. Items that share an id count as
-    one, and a null item id is the empty string. An empty benchmark hits nothing.
+    one, and a null item id is the empty string. Other columns are neither read nor returned,
+    whatever their names. An empty benchmark hits nothing, and an empty table gives no rows.
     """
-    searched = _with_findings(docs.select("doc_id", "text"), "found", benchmark, window)
+    texts, items = docs.select("doc_id", "text"), _items(benchmark)
+    if _fits_a_broadcast(items):
+        searched = texts.withColumn("found", _search(docs.sparkSession, items, window))
+    else:
+        searched = search_windows(*with_row_key(texts), items, window)
     return searched.select(
         "doc_id",
         "found.n_words",
@@ -53,9 +59,16 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, window: int = 13, min_percent: float = 5
 ) -> DataFrame:
     """The rows of `docs` that `find_contamination` does not flag, with all their columns."""
-    found = unused_name("_found", docs.columns)
-    searched = _with_findings(docs, found, benchmark, window)
-    return searched.where(~_is_contaminated(F.col(found), min_percent)).drop(found)
+    items = _items(benchmark)
+    if _fits_a_broadcast(items):
+        found = unused_name("_found", docs.columns)
+        searched = docs.withColumn(found, _search(docs.sparkSession, items, window))
+        return searched.where(~_is_contaminated(F.col(found), min_percent)).drop(found)
+    rows, key = with_row_key(docs)
+    flagged = search_windows(rows, key, items, window).where(
+        _is_contaminated(F.col("found"), min_percent)
+    )
+    return without_rows(rows, key, flagged.select("row"))
 
 
 def _is_contaminated(found: Column, min_percent: float) -> Column:
@@ -63,47 +76,15 @@ def _is_contaminated(found: Column, min_percent: float) -> Column:
     return (n_hit > 0) & (100 * n_hit >= min_percent * found["n_words"])
 
 
-def _with_findings(docs: DataFrame, name: str, benchmark: DataFrame, window: int) -> DataFrame:
-    items = benchmark.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
-        F.col("text").cast("string").alias("text"),
-    )
-    shards = _shards(items.dropna().distinct(), max(broadcast_bytes(docs.sparkSession), 1))
-    if len(shards) == 1:
-        return docs.withColumn(name, _search(docs.sparkSession, shards[0], window))
-
-    rows, key = with_row_key(docs)
-    merged = None
-    for shard in shards:
-        found = rows.select(key, _search(docs.sparkSession, shard, window).alias(name))
-        earlier = merged
-        merged = materialize(found if earlier is None else _merged(earlier.rows, found, key, name))
-        if earlier:
-            earlier.release()
-    return rows.join(merged.rows, key).drop(key)
-
-
-def _shards(items: DataFrame, limit: int) -> list[DataFrame]:
-    """The items in shards whose index has about `limit` bytes, filled with small measured lots."""
-    n_words = F.regexp_count("text", F.lit(r"[\p{Alnum}\P{ASCII}]+")).cast("bigint")
-    table_bytes = TABLE_BYTES_PER_WORD * (n_words + 1)
-    n_bytes = sum_or_zero(table_bytes + F.octet_length("text") + F.octet_length("item_id"))
-    (total,) = items.agg(n_bytes).first()
-    if total <= limit:
-        return [items]
-    lot = F.pmod(F.xxhash64("item_id", "text"), F.lit(_LOTS_PER_SHARD * total // limit))
-    lots, sizes = np.array(sorted(items.groupBy(lot).agg(n_bytes).collect())).T
-    return [items.where(lot.isin(lots[part].tolist())) for part in slices(sizes, limit)]
-
+def _items(benchmark: DataFrame) -> DataFrame:
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
+    return benchmark.select(item_id, F.col("text").cast("string").alias("text")).dropna().distinct()
 
-def _merged(earlier: DataFrame, found: DataFrame, key: str, name: str) -> DataFrame:
-    def union(field: str) -> Column:
-        both = F.flatten(F.collect_list(F.col(name)[field]))
-        return F.sort_array(F.array_distinct(both)).alias(field)
 
-    n_words = F.max(F.col(name)["n_words"]).alias("n_words")
-    findings = F.struct(n_words, union("hit_words"), union("item_ids"))
-    return earlier.union(found).groupBy(key).agg(findings.alias(name))
+def _fits_a_broadcast(items: DataFrame) -> bool:
+    n_words = F.regexp_count("text", F.lit(r"[\p{Alnum}\P{ASCII}]+")).cast("bigint")
+    n_bytes = TABLE_BYTES_PER_WORD * (n_words + 1) + F.octet_length(F.concat("text", "item_id"))
+    return items.agg(sum_or_zero(n_bytes)).first()[0] <= broadcast_bytes(items.sparkSession)
 
 
 def _search(spark: SparkSession, items: DataFrame, window: int) -> Column:
@@ -119,12 +100,10 @@ class _BenchmarkIndex:
         words = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
         self._item_ids = items["item_id"].unique().sort()
         owners = pc.index_in(items["item_id"], self._item_ids).to_numpy()
-        counts, lengths = words.windows(window)
-        self._searches = []
-        for length in np.unique(lengths[counts > 0]).tolist():
-            own = np.flatnonzero(lengths == length)
-            firsts, labels = ranges(words.bounds[own], counts[own]), owners[own].repeat(counts[own])
-            self._searches.append(PhraseSearch(words, firsts, length, labels))
+        self._searches = [
+            PhraseSearch(words, firsts, length, owners[texts])
+            for length, firsts, texts in words.windows_by_length(window)
+        ]
 
     def findings(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, NOT_ALPHANUMERIC)

@@ -52,6 +52,11 @@ class HashFilter:
         return isinstance(other, HashFilter) and np.array_equal(self.words, other.words)
 
 
+def stored_keys(batch: pa.RecordBatch) -> np.ndarray:
+    """The hashing of a table that has its keys in the column `key`."""
+    return batch["key"].to_numpy().view(np.uint64)
+
+
 def spread_over(keys: np.ndarray, n_places: int) -> np.ndarray:
     """One of `n_places` for each key, chosen by its high bits."""
     half = np.uint64(32)

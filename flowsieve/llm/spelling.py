@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm.arrays import binary_array, flat_bytes, text_slices
 from flowsieve.llm.execution import Batches, join_groups, map_batches, materialize, store_groups
-from flowsieve.llm.hash_filter import HashFilter
+from flowsieve.llm.hash_filter import HashFilter, stored_keys
 from flowsieve.llm.reduced_words import ReducedWords, one_edit_apart
 from flowsieve.llm.words import Words, split_words
 
@@ -105,7 +105,8 @@ def _near_words(words: DataFrame, n_symbols: int, class_size: int) -> DataFrame:
             "key bigint, other_id bigint, other string, other_n bigint",
         )
     )
-    known = HashFilter.sized_for(spark, index.n_rows).with_keys(index.rows.select("key"), _keys)
+    known = HashFilter.sized_for(spark, index.n_rows)
+    known = known.with_keys(index.rows.select("key"), stored_keys)
     generate = partial(_neighbours, n_symbols, spark.sparkContext.broadcast(known))
     neighbours = map_batches(words, generate, "id bigint, key bigint")
     met = _join_in_parts(neighbours, index.rows, class_size).where("id != other_id")
@@ -163,10 +164,6 @@ def _index(n_symbols: int, batches: Batches) -> Iterator[dict]:
         }
 
 
-def _keys(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["key"].to_numpy().view(np.uint64)
-
-
 def _neighbours(n_symbols: int, known: Broadcast, batches: Batches) -> Iterator[dict]:
     for block in _blocks(batches):
         found = []

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from flowsieve.llm.arrays import binary_array, eight_bytes, flat_bytes
+from flowsieve.llm.arrays import binary_array, eight_bytes, flat_bytes, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -60,6 +60,13 @@ class Words:
         lengths = np.minimum(n_words, size)
         return np.where(n_words > 0, n_words - lengths + 1, 0), lengths
 
+    def windows_by_length(self, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each length of the `windows`, with the first word and the text of those that have it."""
+        counts, lengths = self.windows(size)
+        for length in np.unique(lengths[counts > 0]).tolist():
+            own = np.flatnonzero(lengths == length)
+            yield length, ranges(self.bounds[own], counts[own]), own.repeat(counts[own])
+
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:
     """The runs of bytes other than `separators`, with A to Z in lower case."""

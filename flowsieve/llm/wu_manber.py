@@ -7,7 +7,8 @@ of the words before the block narrows it, and what remains is compared with the
 """
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -22,6 +23,63 @@ _LANE_WORDS = 128
 _PREFIX_BITS = np.uint64(32)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How phrases of `length` words are hashed into a shift table and into buckets."""
+
+    length: int
+    block: int
+    slot_bits: int
+
+    @classmethod
+    def of(cls, length: int, n_phrases: int, n_words: int) -> "Layout":
+        """The layout for so many phrases, which together have so many words."""
+        # Longer blocks shift less far, but keep the table sparse when phrases are many.
+        block = min(2 if n_phrases < 2_000 else 3, (length + 1) // 2)
+        block_bits = min(n_phrases * (length - block + 1), n_words).bit_length()
+        # Over 128 slots per block while the table fits a megabyte, and over 8 however large it is.
+        return cls(length, block, min(block_bits + 7, max(block_bits + 3, 20)))
+
+    @property
+    def shift_type(self) -> np.dtype:
+        """The type of the table's entries."""
+        return np.min_scalar_type(self.length)
+
+    def longest_shifts(self, n_slots: int | None = None) -> np.ndarray:
+        """The table, or so many slots of it, before any phrase is entered."""
+        return np.full(n_slots or 2**self.slot_bits, self.length - self.block + 1, self.shift_type)
+
+    def entries(self, source: Words, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """The slots of the phrases' blocks with the shift that they allow, longest shift first."""
+        last_place = self.length - self.block
+        for place in range(last_place + 1):
+            yield self._slots(source, firsts + place), last_place - place
+
+    def stops(self, shifts: np.ndarray, words: Words) -> np.ndarray:
+        """In order, the first words of the windows in a text that the table cannot skip."""
+        n_windows = max(len(words) - self.length + 1, 0)
+        firsts = np.arange(0, n_windows, _LANE_WORDS)
+        limits = np.minimum(firsts + _LANE_WORDS, n_windows)
+        found = [firsts[:0]]
+        while len(firsts):
+            steps = shifts[self._slots(words, firsts + self.length - self.block)]
+            found.append(firsts[steps == 0])
+            firsts = firsts + np.maximum(steps, 1)
+            running = firsts < limits
+            firsts, limits = firsts[running], limits[running]
+        firsts = np.sort(np.concatenate(found))
+        return firsts[firsts + self.length <= words.bounds[run_of(firsts, words.bounds) + 1]]
+
+    def bucket_keys(self, words: Words, firsts: np.ndarray) -> np.ndarray:
+        """The suffix hash of each window in the high bits, and its prefix hash in the low ones."""
+        n_before = self.length - self.block
+        suffix = _hashes(words, firsts + n_before, self.block) >> _PREFIX_BITS
+        return suffix << _PREFIX_BITS | _hashes(words, firsts, n_before) >> _PREFIX_BITS
+
+    def _slots(self, words: Words, firsts: np.ndarray) -> np.ndarray:
+        return _hashes(words, firsts, self.block) >> np.uint64(64 - self.slot_bits)
+
+
 class PhraseSearch:
     """The tables for the phrases of `length` words that start at the words `firsts` of `source`.
 
@@ -30,12 +88,12 @@ class PhraseSearch:
     """
 
     def __init__(self, source: Words, firsts: np.ndarray, length: int, labels: np.ndarray) -> None:
-        self.length = length
-        # Longer blocks shift less far, but keep the table sparse when phrases are many.
-        self._block = min(2 if len(firsts) < 2_000 else 3, (length + 1) // 2)
-        self._fill_shifts(source, firsts)
+        self.length, self._layout = length, Layout.of(length, len(firsts), len(source))
+        self._shifts = self._layout.longest_shifts()
+        for slots, shift in self._layout.entries(source, firsts):
+            self._shifts[slots] = shift
 
-        keys = self._bucket_keys(source, firsts)
+        keys = self._layout.bucket_keys(source, firsts)
         order = np.argsort(keys)
         keys, firsts, self._labels = keys[order], firsts[order], labels[order]
         tied, is_new = np.flatnonzero(keys[1:] == keys[:-1]), np.ones(len(keys), bool)
@@ -46,9 +104,8 @@ class PhraseSearch:
 
     def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """First word and phrase number of every occurrence, in order, overlapping ones included."""
-        firsts = np.sort(self.stops(words))
-        firsts = firsts[firsts + self.length <= words.bounds[run_of(firsts, words.bounds) + 1]]
-        keys = self._bucket_keys(words, firsts)
+        firsts = self.stops(words)
+        keys = self._layout.bucket_keys(words, firsts)
         lows, highs = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
         firsts, numbers = np.repeat(firsts, highs - lows), ranges(lows, highs - lows)
         source, (starts, ends) = self._source.data, self._spans.take(numbers, axis=1)
@@ -64,36 +121,7 @@ class PhraseSearch:
 
     def stops(self, words: Words) -> np.ndarray:
         """The first words of the windows that the shift table cannot skip."""
-        n_windows = max(len(words) - self.length + 1, 0)
-        firsts = np.arange(0, n_windows, _LANE_WORDS)
-        limits = np.minimum(firsts + _LANE_WORDS, n_windows)
-        found = [firsts[:0]]
-        while len(firsts):
-            shifts = self._shifts[self._slots(words, firsts + self.length - self._block)]
-            found.append(firsts[shifts == 0])
-            firsts = firsts + np.maximum(shifts, 1)
-            running = firsts < limits
-            firsts, limits = firsts[running], limits[running]
-        return np.concatenate(found)
-
-    def _fill_shifts(self, source: Words, firsts: np.ndarray) -> None:
-        last_place = self.length - self._block
-        block_bits = min(len(firsts) * (last_place + 1), len(source)).bit_length()
-        # Over 128 slots per block while the table fits a megabyte, and over 8 however large it is.
-        slot_bits = min(block_bits + 7, max(block_bits + 3, 20))
-        self._unused_bits = np.uint64(64 - slot_bits)
-        self._shifts = np.full(2**slot_bits, last_place + 1, np.min_scalar_type(self.length))
-        for place in range(last_place + 1):
-            self._shifts[self._slots(source, firsts + place)] = last_place - place
-
-    def _slots(self, words: Words, firsts: np.ndarray) -> np.ndarray:
-        return _hashes(words, firsts, self._block) >> self._unused_bits
-
-    def _bucket_keys(self, words: Words, firsts: np.ndarray) -> np.ndarray:
-        """The suffix hash of each window in the high bits, and its prefix hash in the low ones."""
-        n_before = self.length - self._block
-        suffix = _hashes(words, firsts + n_before, self._block) >> _PREFIX_BITS
-        return suffix << _PREFIX_BITS | _hashes(words, firsts, n_before) >> _PREFIX_BITS
+        return self._layout.stops(self._shifts, words)
 
 
 def _hashes(words: Words, firsts: np.ndarray, n_words: int) -> np.ndarray:

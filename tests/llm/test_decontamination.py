@@ -1,4 +1,5 @@
 import pickle
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from flowsieve.llm.wu_manber import TABLE_BYTES_PER_WORD, PhraseSearch
 from flowsieve.session import BROADCAST_BYTES, settings
 from flowsieve.sources.tables import small_table
 from tests.llm import by_definition
-from tests.llm.corpora import bag, odd_docs, plan_of, prose, table
+from tests.llm.corpora import bag, odd_docs, plan_of, prose, shuffles_text, table
 
 # Made-up benchmark items: long, short, empty, repeated, and with null or shared ids.
 PASSAGE = prose(100, 30)
@@ -59,14 +60,35 @@ def test_matches_the_definition_without_a_shuffle(spark):
     assert "hashpartitioning" not in plan_of(found)
 
 
-def test_a_benchmark_beyond_the_broadcast_limit_is_searched_in_shards(spark):
+def test_a_benchmark_beyond_the_broadcast_limit_is_joined(spark):
     with settings(spark, {BROADCAST_BYTES: "1000"}):
         found = find_contamination(table(spark, DOCS), benchmark(spark))
     assert bag(found) == bag(by_definition.contamination(DOCS, ITEMS))
     assert "Join" in plan_of(found)
 
 
-def test_items_of_one_template_all_own_the_windows_that_they_share(spark):
+def test_a_large_benchmark_costs_one_search_and_no_shuffle_of_texts(spark, tmp_path, stored_steps):
+    # One item alone is five times the limit.
+    items = [*ITEMS, (50, prose(50, 40_000))]
+    rows = [*DOCS[-7:], (27, " ".join(items[-1][1].split()[-500:]))]
+    table(spark, rows).write.parquet(f"{tmp_path}/corpus")
+    with settings(spark, {BROADCAST_BYTES: "400000"}):
+        kept = drop_contaminated(spark.read.parquet(f"{tmp_path}/corpus"), benchmark(spark, items))
+    assert bag(kept.select("doc_id", "text")) == bag(d for d in rows if d[0] in (21, 22, 24, 26))
+
+    ((search, stops),) = (step for step in stored_steps if "/corpus" in str(step[0].inputFiles()))
+    assert len(re.findall("MapInArrow|EvalPython", plan_of(search) + plan_of(kept))) == 1
+    assert not shuffles_text(search) and not shuffles_text(kept)
+    assert stops.n_rows < 700
+
+
+def test_a_passage_at_the_end_of_a_text_of_megabytes(spark):
+    docs = [(1, f"{prose(1, 20_000)} " * 30 + WINDOW)]
+    (row,) = find_contamination(table(spark, docs), benchmark(spark)).collect()
+    assert (row.hit_words, row.item_ids) == (list(range(600_000, 600_013)), ["10", "9"])
+
+
+def test_items_of_one_template_all_own_the_windows_that_they_share(spark, at_any_size):
     items = [(n, f"{PASSAGE} what is {n} plus {7 * n}? Give only a number") for n in range(300)]
     docs = [(1, items[5][1]), (2, f"{PASSAGE} " * 50), (3, " ".join(items[8][1].split()[-14:]))]
     found = bag(find_contamination(table(spark, docs), benchmark(spark, items)))
