@@ -5,6 +5,7 @@ dimensions. The labelled vectors are a bounded sample, so the model has a fixed
 broadcast. Every document is compared with every one of them, block by block and without a shuffle.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ from flowsieve.llm.arrays import binary_array, flat_bytes
 from flowsieve.llm.execution import materialize, text_function, with_row_key
 from flowsieve.llm.text_terms import N_TERMS, term_weights
 
+logger = logging.getLogger(__name__)
+
 _BLOCK_ROWS = 64
 # A neighbour's vote halves with every 0.05 by which its cosine falls short of the nearest one's.
 _HALVING_COSINE = 0.05
@@ -65,7 +68,9 @@ def train_quality_model(
 
     At most `max_examples` labelled rows are used, picked by a hash of their id. That bounds the
     model and the memory for fitting it, at about 10 KB per example. Labels that are null, neither 0
-    nor 1, or without a document are ignored, and several labels of one id are averaged.
+    nor 1, or without a document are ignored, and several labels of one id are averaged. A warning
+    is logged if the examples are fewer than `n_neighbours` or all alike, as the model then cannot
+    tell documents apart.
     """
     rows, key = with_row_key(docs.select("doc_id", "text"))
     marks = labels.select("doc_id", F.col("quality").cast("double")).where("quality IN (0, 1)")
@@ -76,7 +81,11 @@ def train_quality_model(
     examples = rows.join(F.broadcast(sample), key).select(key, "label", terms.alias("terms"))
     table = examples.toArrow().sort_by(key)
     weights = flat_bytes(table["terms"].combine_chunks())[0].view(np.float32).reshape(-1, N_TERMS)
-    return fit_quality_model(weights, table["label"].to_numpy(), n_dimensions, n_neighbours)
+    model = fit_quality_model(weights, table["label"].to_numpy(), n_dimensions, n_neighbours)
+    if len(model.labels) < n_neighbours or len(set(model.labels)) < 2:
+        figures = len(model.labels), np.count_nonzero(model.labels)
+        logger.warning("the quality model has only %d examples, %d of them good", *figures)
+    return model
 
 
 def fit_quality_model(
@@ -100,7 +109,8 @@ def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.
     A score depends on the whole text, however long, and on nothing else. All neighbours that tie
     for the last place vote. Null and empty texts resemble no example and score 0. A model without
     examples rejects nothing: it scores 1 throughout. Rows with null or repeated ids are scored one
-    by one, and an empty table gives no rows.
+    by one. Other columns are neither read nor returned, whatever their names. An empty table gives
+    no rows.
     """
     scored = docs.select("doc_id", _score(docs.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -9,6 +9,7 @@ from flowsieve.llm import queries
 from flowsieve.llm.quality import drop_low_quality, score_quality, train_quality_model
 from flowsieve.llm.text_terms import term_weights
 from flowsieve.sources.tables import read_table, small_table
+from tests.llm import by_definition
 from tests.llm.corpora import bag, given, odd_docs, plan_of, prose, table
 
 
@@ -51,6 +52,17 @@ def test_scores_are_the_weighted_votes_of_the_nearest_examples(model):
     assert any(0.01 < score < 0.99 for score in expected)
 
 
+def test_fitting_and_scoring_match_the_definition_also_on_megabytes(spark):
+    examples = [(prose(n, 20 + n), 1) if n % 4 else (junk(n), 0) for n in range(100, 220)]
+    texts = [f"{prose(n, 50)} {junk(n)[: 25 * n]}" for n in range(30)] + [prose(1, 300_000)]
+    docs = table(spark, enumerate(text for text, _ in examples))
+    fitted = train_quality_model(docs, label_table(spark, enumerate(y for _, y in examples)))
+    rows = sorted(score_quality(table(spark, enumerate(texts)), fitted).collect())
+    expected = by_definition.quality_scores(examples, texts)
+    assert [row.score for row in rows] == pytest.approx(expected, abs=1e-4)
+    assert any(0.01 < score < 0.99 for score in expected)
+
+
 def test_odd_rows_are_scored_by_their_text_alone_without_a_shuffle(spark, model):
     scored = score_quality(table(spark, odd_docs()), model)
     alone = [(i, float(model.scores(pa.array([text], pa.string()))[0])) for i, text in odd_docs()]
@@ -64,11 +76,12 @@ def test_the_end_of_a_long_text_counts(model):
     assert model.scores(pa.array([start, start + junk(3) * 500])).round().tolist() == [1, 0]
 
 
-def test_the_sample_is_bounded_and_may_be_empty(spark):
+def test_the_sample_is_bounded_and_may_be_empty(spark, caplog):
     docs = table(spark, [(n, prose(n, 30)) for n in range(40)])
     labels = label_table(spark, [(n, n % 2) for n in range(40)])
     assert len(train_quality_model(docs, labels, max_examples=7).labels) == 7
     untrained = train_quality_model(table(spark, []), label_table(spark, []))
+    assert "only 0 examples" in caplog.text
     assert drop_low_quality(docs, untrained).count() == 40
     assert score_quality(table(spark, []), untrained).collect() == []
 
