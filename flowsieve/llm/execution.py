@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from flowsieve.functions.columns import unused_name
+from flowsieve.functions.columns import column, unused_name
 from flowsieve.llm.arrays import text_slices
 from flowsieve.session import broadcast_bytes, left_open, settings, shuffle_partitions
 from flowsieve.sources.folders import hadoop_path
@@ -20,6 +20,9 @@ from flowsieve.sources.scratch import Stored, application_folder, store
 
 Batches = Iterator[pa.RecordBatch]
 
+# The metadata entry that marks a column of 64-bit integers as different in every row.
+ROW_KEY = "flowsieve.row_key"
+
 # Once a step is stored, its shuffle files are never read again and need not wait for the cleaner.
 _LEAN_ON_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -92,10 +95,12 @@ def type_of(df: DataFrame, name: str) -> str:
 def with_row_key(docs: DataFrame, id_column: str = "doc_id") -> tuple[DataFrame, str]:
     """`docs` with one more column that tells its rows apart, and that column's name.
 
-    The key is the id if that is a complete and unique integer, which takes a look at this one
-    column. Otherwise the rows are numbered and stored, so that they keep their numbers.
+    The key is a column marked as `ROW_KEY`, or the id if that is a complete and unique integer,
+    which takes a look at this one column. Otherwise the rows are numbered and stored.
     """
     key = unused_name("_row", docs.columns)
+    if marked := [field.name for field in docs.schema if ROW_KEY in field.metadata]:
+        return docs.withColumn(key, column(marked[0])), key
     if isinstance(docs.select(id_column).schema[0].dataType, IntegralType):
         n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct(id_column)).first()
         if n_rows == n_ids:
