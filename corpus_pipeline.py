@@ -4,20 +4,27 @@
 
 Each stage is a function of `(spark, docs, data_dir)`. Its result is written as Parquet and read
 again as the next one's `docs`, so a lost executor never costs more than part of one stage. All but
-the last return the rows that they keep, with all their columns.
+the last return the rows that they keep, with all their columns, whatever these are named. A stopped
+run is resumed by starting it again with the same folders.
 """
 
 import argparse
+import hashlib
+import logging
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.llm.decontamination import drop_contaminated
 from flowsieve.llm.exact_dedup import drop_exact_duplicates
 from flowsieve.llm.quality import drop_low_quality
-from flowsieve.llm.queries import quality_model, training_sequences
+from flowsieve.llm.queries import BYTE_TOKENIZER, quality_model, training_sequences
 from flowsieve.llm.simhash import drop_near_duplicates
+from flowsieve.llm.stages import read_with_row_key, run_stage, stamp_of
+from flowsieve.llm.tokenizer import tokenizer_path
 from flowsieve.session import build_session
-from flowsieve.sources.scratch import new_folder, scratch_scope
+from flowsieve.sources.scratch import new_folder
 from flowsieve.sources.tables import read_parquet, read_table
 
 
@@ -25,7 +32,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop what the classifier rejects. It learns from the data folder's labelled documents.
 
     Each row is judged by its whole text alone, so repeated rows share their fate. Null and empty
-    texts go. Without any labelled document, nothing goes.
+    texts go. Without any labelled document, nothing goes and a warning is logged. Other columns
+    pass through untouched, also one named `score`.
     """
     examples, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return drop_low_quality(docs, quality_model(examples, labels))
@@ -35,6 +43,7 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Of texts that differ in white space only, keep the longest, then the smallest id.
 
     Null, empty and blank texts are copies of each other, as are repeated rows. A null id is last.
+    Long texts are compared whole. Other columns pass through untouched, whatever their names.
     """
     return drop_exact_duplicates(docs)
 
@@ -42,7 +51,8 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of texts with linked fingerprints, keep the one with the smallest id.
 
-    Texts without words form one group, and one of repeated rows stays. A null id is last.
+    Texts without words form one group, and one of repeated rows stays. A null id is last. Long
+    texts count whole. Other columns pass through untouched, whatever their names.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
@@ -50,7 +60,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more comes from the benchmark.
 
-    Each row is judged by its whole text alone, whatever its id. Null and empty texts stay.
+    Each row is judged by its whole text alone, whatever its id. Null and empty texts stay. Other
+    columns pass through untouched, whatever their names.
     """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
@@ -59,7 +70,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Pack what is left into sequences of 2,048 tokens, with their documents and boundaries.
 
     Every row is packed, whatever its id. A null or empty text is the end id alone, and a long one
-    spans many sequences.
+    spans many sequences. Other columns are neither read nor returned, whatever their names.
     """
     return training_sequences(docs).selectExpr("*", "pieces.doc_id AS doc_ids")
 
@@ -71,23 +82,32 @@ STAGES = [
     ("benchmark_decontamination", keep_uncontaminated),
     ("packing", pack_sequences),
 ]
+# The tables of the data folder that a stage reads beside its predecessor's result.
+_ALSO_READS = {"quality_classifier": ["labels"], "benchmark_decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` in the data folder `sf_dir`, and return the last result.
 
-    Each stage's result is written to a new folder of its name in `output_dir`, by default in
-    scratch space. The operators' docstrings say what happens to odd rows; an empty table stays
-    empty through all stages.
+    Each stage's result is written to a folder of its name in `output_dir`, by default in scratch
+    space. A stage that has finished there on the same files is not run again; one that was stopped,
+    or whose input has changed, writes to a new folder with the next number. Changed code is not
+    noticed, and needs another `output_dir`. An empty table stays empty through all stages.
     """
-    folder = output_dir or new_folder(spark)
-    docs = read_table(spark, sf_dir, "documents")
+    output_dir = output_dir or new_folder(spark)
+    source, docs = f"{sf_dir}/documents.parquet", read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}")
-        docs = read_parquet(spark, f"{folder}/{name}", result.schema)
-    return docs
+        folder, stamp = f"{output_dir}/{name}", _stamp(spark, name, source, sf_dir)
+        source = run_stage(spark, folder, stamp, partial(stage, spark, docs, sf_dir))
+        docs = read_with_row_key(spark, source)
+    return read_parquet(spark, source)
+
+
+def _stamp(spark: SparkSession, name: str, source: str, data_dir: str) -> str:
+    """A digest of everything that a stage reads."""
+    tables = [f"{data_dir}/{table}.parquet" for table in _ALSO_READS.get(name, ())]
+    tokenizer = Path(tokenizer_path(BYTE_TOKENIZER)).read_bytes() if name == "packing" else b""
+    return stamp_of(spark, [source, *tables], hashlib.sha256(tokenizer).hexdigest())
 
 
 if __name__ == "__main__":
@@ -95,4 +115,6 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
     parser.add_argument("output_dir", help="folder that receives one table per stage")
     arguments = parser.parse_args()
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("flowsieve").setLevel(logging.INFO)
     run(build_session(), arguments.data_dir, arguments.output_dir)
