@@ -44,8 +44,9 @@ def format_chats(
 
     Rows are ordered by turn, null last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and long texts stay whole. Rows without a `conv_id` form
-    one conversation. Bytes that are not UTF-8 become U+FFFD. An empty table gives no rows. Raises
-    `ValueError` for a lossy vocabulary.
+    one conversation. Bytes that are not UTF-8 become U+FFFD. Other columns are neither read nor
+    returned, whatever their names. An empty table gives no rows. Raises `ValueError` for a lossy
+    vocabulary.
     """
     template = ChatTemplate(vocabulary.encoder())
     _, probed = template.read(*template.assemble([""], [_PROBE], trained_role))

@@ -33,6 +33,7 @@ def pack_documents(
     A null or empty text is the end id alone, and a long one spans many sequences. Rows with null or
     repeated ids are packed like any other. An empty table gives no sequence. Documents follow each
     other in the order of the input's partitions. Bytes that are not UTF-8 are encoded as U+FFFD.
+    Other columns are neither read nor returned, whatever their names.
     """
     if length < 1:
         raise ValueError("a sequence holds at least one token")

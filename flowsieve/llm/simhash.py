@@ -50,7 +50,8 @@ def find_near_duplicates(
 
     A text of too few words is one shingle. Null, empty and blank texts have the fingerprint zero,
     which links like any other, and long texts count whole. A null id is larger than all others.
-    Repeated rows are copies of each other. An empty table gives no rows.
+    Repeated rows are copies of each other. Other columns are neither read nor returned, whatever
+    their names. An empty table gives no rows.
     """
     rows, key = with_row_key(docs.select("doc_id", "text"))
     return _grouped(rows, key, shingle_words, max_distance, bucket_size).drop("row")

@@ -1,13 +1,17 @@
 import shutil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
+from flowsieve.llm.execution import with_row_key
+from flowsieve.llm.stages import read_with_row_key, run_stage
 from tests.llm import by_definition
-from tests.llm.corpora import CLASHING, bag, given, odd_docs
+from tests.llm.corpora import CLASHING, bag, given, odd_docs, table
 from tests.llm.test_packing import unpacked
 
 
@@ -53,3 +57,41 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
 @pytest.mark.parametrize(("docs", "n_sequences"), [([], 0), ([(None, None), (1, ""), (1, "")], 1)])
 def test_empty_tables_and_texts(spark, sample_dir, tmp_path, docs, n_sequences):
     assert len(run_on(spark, sample_dir, tmp_path, docs)[-1]) == n_sequences
+
+
+def test_a_run_resumes_after_a_stop_and_redoes_what_changed_input_affects(
+    spark, tmp_path, monkeypatch
+):
+    names, ran, failing = [name for name, _ in corpus_pipeline.STAGES], [], set()
+
+    def stage(name, spark, docs, data_dir):
+        ran.append(name)
+        stop = "raise_error('made-up stop') IS NULL" if name in failing else "true"
+        return docs.where(f"doc_id != {names.index(name)} AND {stop}")
+
+    def deliver(table_name, n_rows):
+        pq.write_table(pa.table({"doc_id": range(n_rows)}), tmp_path / f"{table_name}.parquet")
+
+    def run():
+        ran.clear()
+        return bag(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")), ran
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in names])
+    for table_name in ("documents", "labels", "benchmark"):
+        deliver(table_name, 6)
+    failing.add(names[3])
+    with pytest.raises(SparkRuntimeException, match="made-up stop"):
+        run()
+    failing.clear()
+    assert run() == ([(5,)], names[3:])
+    assert run() == ([(5,)], [])
+    deliver("benchmark", 7)
+    assert run() == ([(5,)], names[3:])
+    deliver("documents", 7)
+    assert run() == ([(5,), (6,)], names)
+
+
+def test_a_stored_stage_brings_its_own_row_keys(spark, tmp_path, stored_steps):
+    folder = run_stage(spark, f"{tmp_path}/stage", "stamp", partial(table, spark, odd_docs()))
+    rows, key = with_row_key(read_with_row_key(spark, folder))
+    assert rows.select(key).distinct().count() == len(odd_docs()) and not stored_steps
