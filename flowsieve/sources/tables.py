@@ -31,12 +31,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def read_parts(
-    spark: SparkSession, table_dir: str, parts: Sequence[str], schema: StructType
+    spark: SparkSession, table_dir: str | None, parts: Sequence[str], schema: StructType
 ) -> DataFrame:
-    """Some partition folders of a table, possibly none. `schema` ends with the partition column."""
+    """Some folders, possibly none. As partitions of `table_dir`, they end with its columns."""
     if not parts:
         return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
-    reader = tune(spark).read.schema(schema).option("basePath", table_dir)
+    reader = tune(spark).read.schema(schema)
+    if table_dir:
+        reader = reader.option("basePath", table_dir)
     return DataFrame(reader._jreader.parquet(paths_to_jvm(spark, parts)), spark)
 
 

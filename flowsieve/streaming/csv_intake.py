@@ -23,6 +23,7 @@ from flowsieve.sources.folders import (
 )
 from flowsieve.sources.scratch import new_folder, scratch_scope, store
 from flowsieve.streaming.job import StreamJob
+from flowsieve.streaming.ledger import Ledger
 
 _RULES = CleaningRules(order_by=LOAD_ORDER, provenance=("_raw", "other_columns"))
 _OTHER_COLUMNS = StructField("other_columns", MapType(StringType(), StringType()))
@@ -51,7 +52,7 @@ class CsvIntake(StreamJob):
         super().__init__(spark, job_dir, interval)
         check_apart(spark, job_dir, [input_dir])
         self._input_dir = input_dir
-        self._files = self._table("files", _FILES)
+        self._files = Ledger(spark, f"{job_dir}/files", _FILES)
         self._accepted = self._table("accepted", _ACCEPTED)
         self._rejected = self._table("rejected", _REJECTED)
 
@@ -78,11 +79,11 @@ class CsvIntake(StreamJob):
 
     def accepted(self) -> DataFrame:
         """The valid records of all finished loads."""
-        return self._accepted.read(before=self._n_loads())
+        return self._accepted.read(before=self._files.n_batches())
 
     def rejected(self) -> DataFrame:
         """The invalid records of all finished loads, with their `stage` and `failed_column`."""
-        return self._rejected.read(before=self._n_loads())
+        return self._rejected.read(before=self._files.n_batches())
 
     def result(self) -> DataFrame:
         """Per file: its `status`, and how many of its records are in either table."""
@@ -92,9 +93,6 @@ class CsvIntake(StreamJob):
             files = files.join(counts, "file_path", "left")
         return files.fillna(0)
 
-    def _n_loads(self) -> int:
-        return len(self._files.batch_ids())
-
     def _listing(self) -> DataFrame:
         """The folder's CSV files, as a table of `Entry` rows that never passes through Python."""
         path = f"{new_folder(self.spark)}.json"
@@ -112,7 +110,7 @@ class CsvIntake(StreamJob):
         """Load files under the next free number, replacing what an unfinished load left there."""
         if not files:
             return
-        number, load = self._n_loads(), CsvLoad(self.spark, files, FLOW_COLUMNS)
+        number, load = self._files.n_batches(), CsvLoad(self.spark, files, FLOW_COLUMNS)
         raw = _in_flow_layout(load.rows())
         validation = Validation(raw, _RULES)
         typed = convert_types(raw.withColumn("_raw", F.struct(*raw.columns)), _RULES)

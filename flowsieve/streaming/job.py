@@ -40,7 +40,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one batch, and return them as stored."""
-        return replace_table(conform(rows, self._schema), f"{self._folder}/batch_id={batch_id}")
+        return replace_table(conform(rows, self._schema), self._batch_folder(batch_id))
 
     def batch_ids(self) -> list[int]:
         """The batches that were written completely."""
@@ -56,9 +56,11 @@ class BatchTable:
 
     def _with_batch_ids(self, before: int | None) -> DataFrame:
         wanted = [number for number in self.batch_ids() if before is None or number < before]
-        parts = [f"{self._folder}/batch_id={number}" for number in wanted]
         schema = StructType([*self._schema, *StructType.fromDDL("batch_id bigint")])
-        return read_parts(self._spark, self._folder, parts, schema)
+        return read_parts(self._spark, self._folder, list(map(self._batch_folder, wanted)), schema)
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self._folder}/batch_id={batch_id}"
 
 
 class StreamJob(ABC):

@@ -10,6 +10,7 @@ from flowsieve.operators.ordered import with_preceding
 from flowsieve.operators.reshape import union_all
 from flowsieve.sources.scratch import store
 from flowsieve.streaming.job import BatchTable, StreamJob
+from flowsieve.streaming.ledger import Ledger
 
 
 class LateRows(StreamJob):
@@ -29,11 +30,12 @@ class LateRows(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = store(batch)
-        self._newest.write(_newest_per_file(arrived.rows), batch_id)
+        files = self._newest.write(_newest_per_file(arrived.rows), batch_id).select("source_file")
 
         # Earlier batches enter as one row per file, whose null row id sorts first.
-        earlier = _newest_per_file(self._newest.read(before=batch_id))
-        rows = arrived.narrowed(union_all([arrived.rows, earlier]))
+        past = self._newest.read(before=batch_id)
+        earlier = past.join(files, past.source_file.eqNullSafe(files.source_file), "left_semi")
+        rows = arrived.narrowed(union_all([arrived.rows, _newest_per_file(earlier)]))
         time, newest = F.col("datetime"), F.col("newest_before")
         late = (
             with_preceding(rows, ["source_file"], "row_id", F.max, {"newest_before": "datetime"})
@@ -46,8 +48,9 @@ class LateRows(StreamJob):
         return self._late.read()
 
     @property
-    def _newest(self) -> BatchTable:
-        return self._table("newest_per_file", "source_file string, datetime timestamp")
+    def _newest(self) -> Ledger:
+        columns = "source_file string, datetime timestamp"
+        return Ledger(self.spark, f"{self.job_dir}/newest_per_file", columns, _newest_per_file)
 
     @property
     def _late(self) -> BatchTable:

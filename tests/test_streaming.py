@@ -19,6 +19,7 @@ from flowsieve.streaming.history import History
 from flowsieve.streaming.job import read_stream
 from flowsieve.streaming.label_join import LabelJoin
 from flowsieve.streaming.late_rows import LateRows
+from flowsieve.streaming.ledger import Ledger
 from flowsieve.streaming.monitors import AttackRatio, QualityMonitor
 from flowsieve.streaming.scan_alerts import ScanAlerts
 from tests.support.compare import assert_rows
@@ -171,6 +172,45 @@ def test_history_opens_few_files_of_the_wanted_day_only(spark, tmp_path):
     assert len(history.read([period + 144], before=10).inputFiles()) == 1
 
 
+def write_past(folder: Path, rows: list[dict]) -> None:
+    """A made-up past of one finished batch per row."""
+    for batch_id, row in enumerate(rows):
+        write_files(folder, {f"batch_id={batch_id}/_SUCCESS": b""})
+        pq.write_table(pa.Table.from_pylist([row]), folder / f"batch_id={batch_id}/part-0-.parquet")
+
+
+def test_a_ledger_opens_few_files_however_long_it_is(spark, tmp_path):
+    write_past(tmp_path / "table", [{"n": n} for n in range(200)])
+    # Made up: what a merge leaves when it stops before its write is complete.
+    write_files(tmp_path, {"table_merged/0_15/stopped/part-0-.parquet": b"half a file"})
+    ledger = Ledger(spark, f"{tmp_path}/table", "n long")
+    assert ledger.n_batches() == 200
+    assert [len(ledger.read(before).inputFiles()) for before in (0, 3, 20, 200)] == [0, 3, 2, 5]
+    assert_rows(ledger.read(), zip(range(200)))
+    assert_rows(ledger.read(before=71), zip(range(71)))
+
+
+def test_late_rows_remember_files_of_long_merged_batches(spark, tmp_path):
+    newest = [{"source_file": f"{n % 2}.csv", "datetime": at(200 - n)} for n in range(16)]
+    write_past(tmp_path / "newest_per_file", newest)
+    rows = [(1, "0.csv", at(139)), (2, "1.csv", at(139)), (3, "2.csv", at(0))]
+    batch = small_table(spark, rows, "row_id long, source_file string, datetime timestamp")
+    job = LateRows(spark, str(tmp_path))
+    job.process(batch, 16)
+    assert_rows(job.result(), [(1, "0.csv", at(139), at(200), 3660)])
+    assert_rows(job._newest.read(before=16), [("0.csv", at(200)), ("1.csv", at(199))])
+
+
+def test_files_of_long_merged_loads_are_not_loaded_again(spark, tmp_path):
+    loaded = [{"file_path": f"{n}.csv", "status": "loaded"} for n in range(9)]
+    write_past(tmp_path / "job/files", loaded)
+    write_files(tmp_path / "in", {f"{n}.csv": b"proto\ntcp\n" for n in range(10)})
+    job = CsvIntake(spark, f"{tmp_path}/in", f"{tmp_path}/job")
+    job.start().awaitTermination()
+    assert_rows(job.rejected().select("file_path"), [("9.csv",)])
+    assert job.result().count() == 10 and len(job._files.read(before=9).inputFiles()) == 3
+
+
 def test_each_csv_file_is_loaded_once(spark, tmp_path, monkeypatch):
     # Made-up exports, one of them cut off inside a quote.
     header = b"src_ip_zeek,dest_ip_zeek,proto,src_port_zeek,dest_port_zeek,note\n"
