@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.plans import archive, summaries
+from flowsieve.plans import archive, summaries, withdrawal
 from flowsieve.queries.inputs import archived_flows, cleaned_flows, raw_flows
 from flowsieve.sources.csv_sink import write_csv
 from flowsieve.sources.scratch import new_folder
@@ -40,18 +40,32 @@ def publish_daily_table(
 
 
 def merge_delivery_into_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, origin: str = "delivery"
 ) -> DataFrame:
-    """Add the cleaned delivery's unseen connections to a copy of the archive."""
+    """Add the cleaned delivery's unseen connections to a copy of the archive.
+
+    Row ids are unique only within a delivery, so give each delivery an `origin` of its own.
+    """
     stored, delivery = archived_flows(spark, data_dir), cleaned_flows(spark, data_dir)
     table_dir = output_dir or new_folder(spark)
     check_not_read(table_dir, stored, delivery)
     table = archive.Archive(spark, table_dir)
     table.start_from(stored)
-    table.merge(delivery, origin="delivery")
+    table.merge(delivery, origin)
     return table.read()
 
 
+def withdraw_bad_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_faulty_pct: float = 15
+) -> DataFrame:
+    """Store the cleaned delivery, withdraw its faulty files, and give each flow's `change`."""
+    raw = raw_flows(spark, data_dir)
+    table = withdrawal.CleanedTable(raw, output_dir or new_folder(spark))
+    table.create()
+    table.withdraw(withdrawal.bad_exports(raw, max_faulty_pct))
+    return table.changes()
+
+
 def apply_label_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

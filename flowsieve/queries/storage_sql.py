@@ -1,7 +1,17 @@
 """The results of `flowsieve.queries.storage` in DuckDB SQL."""
 
-from flowsieve.queries.sql_fragments import STAGES, attack, count_where, each, given
-from flowsieve.schema import ADDRESSES, ARCHIVE_COLUMNS, CATEGORIES, IDS, TEXT_LABELS
+from flowsieve.queries.sql_fragments import (
+    HAS_ADDRESSES,
+    IS_COMPLETE,
+    STAGES,
+    attack,
+    cleaning_stages,
+    count_where,
+    each,
+    given,
+    in_range,
+)
+from flowsieve.schema import ADDRESSES, ARCHIVE_COLUMNS, CATEGORIES, FLOW_COLUMNS, IDS, TEXT_LABELS
 
 EXPORT_FLOWS_CSV = f"""
 SELECT * EXCLUDE (row_id)
@@ -19,6 +29,20 @@ SELECT 'archive' AS origin, row_id, {", ".join(ARCHIVE_COLUMNS)} FROM flow_archi
 UNION ALL SELECT 'delivery', row_id, {", ".join(ARCHIVE_COLUMNS)}
 FROM cleaned ANTI JOIN flow_archive USING (uid)"""
 
+_IS_FAULTY = f"({IS_COMPLETE} AND {HAS_ADDRESSES} AND {in_range()}) IS NOT TRUE"
+
+WITHDRAW_BAD_EXPORTS = f"""{STAGES}, sound_files AS (
+    SELECT source_file FROM typed
+    GROUP BY source_file HAVING 100 * {count_where(_IS_FAULTY)} <= 15 * count(*)
+), remaining AS (
+    FROM raw_flows SEMI JOIN sound_files USING (source_file)
+), afterwards AS (
+    {cleaning_stages("remaining", FLOW_COLUMNS, "row_id, source_file")} FROM cleaned
+)
+SELECT 'kept' AS change, * FROM afterwards SEMI JOIN cleaned USING (row_id)
+UNION ALL SELECT 'added', * FROM afterwards ANTI JOIN cleaned USING (row_id)
+UNION ALL SELECT 'removed', * FROM cleaned ANTI JOIN afterwards USING (row_id)"""
+
 _CORRECTED_TEXT = f"if(update_id IS NULL, flow.$, coalesce({given('latest.$')}, 'none')) AS $"
 
 APPLY_LABEL_UPDATES = f"""
