@@ -8,6 +8,7 @@ import pytest
 
 from flowsieve import FLOW_RULES, FlowCleaning, clean_flows
 from flowsieve.operators.cleaning import coerce_numbers, coerce_timestamps
+from flowsieve.plans.repair import repair_and_clean
 from flowsieve.queries.inputs import cleaned_flows, raw_flows
 from flowsieve.sources.tables import small_table
 from tests.support.compare import assert_rows, rows_of
@@ -115,3 +116,26 @@ def test_timestamps_in_another_spelling(spark):
     table = small_table(spark, [("01.03.2024 12:00 +02:00",), ("soon",)], "time string")
     parsed = coerce_timestamps(table, ["time"], "dd.MM.yyyy HH:mm XXX")
     assert_rows(parsed, [(datetime(2024, 3, 1, 10, tzinfo=UTC),), (None,)])
+
+
+def test_invalid_cells_take_their_valid_counterparts(spark):
+    ports = {"src_port_zeek": "1", "dest_port_zeek": "2"}
+    changes = [
+        {"uid": "wins", "src_ip_zeek": None, "src_ip": "10.0.0.7"},
+        {"uid": "wins"},
+        {"uid": "port", "dest_port_zeek": "65536", "dest_port": "53.0", "ts": "86400.9"},
+        {"uid": "disagrees", "src_ip": "10.0.0.8", "datetime": "1970-01-03", "ts": "0"},
+        {"uid": "both are bad", "src_ip_zeek": "host", "src_ip": "other host"},
+        {"uid": "too early", "datetime": "never", "ts": "-1"},
+    ]
+    repaired = repair_and_clean(delivery(spark, *(ports | change for change in changes)))
+    cells = "row_id", "src_ip_zeek", "dest_port_zeek", "unix_millis(datetime)", "repaired_columns"
+    assert_rows(
+        repaired.selectExpr(*cells),
+        [
+            (1, "10.0.0.7", 2.0, None, ["src_ip_zeek"]),
+            (3, "10.0.0.1", 53.0, 86_400_000, ["datetime", "dest_port_zeek"]),
+            (4, "10.0.0.1", 2.0, 172_800_000, []),
+            (6, "10.0.0.1", 2.0, None, []),
+        ],
+    )
