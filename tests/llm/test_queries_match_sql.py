@@ -10,12 +10,15 @@ from tests.llm.corpora import bag
     [
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
         (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES),
+        (queries.repeated_spans, queries_sql.REPEATED_SPANS),
+        (queries.similar_embeddings, queries_sql.SIMILAR_EMBEDDINGS),
+        (queries.collocations, queries_sql.COLLOCATIONS),
     ],
-    ids=["contamination", "exact_duplicates"],
+    ids=["contamination", "exact_duplicates", "repeated_spans", "embeddings", "collocations"],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, sql):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected, found = database.sql(sql), query(spark, sample_dir)
         assert found.columns == expected.columns
