@@ -61,6 +61,12 @@ def left_open(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
     return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one JVM."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from flowsieve.functions.columns import applied, total
+from flowsieve.session import is_local
 from flowsieve.sources.folders import hadoop_path, without_wildcards
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -102,7 +103,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
