@@ -42,13 +42,17 @@ def search_windows(rows: DataFrame, key: str, items: DataFrame, window: int) ->
     occupied = HashFilter.sized_for(spark, buckets.n_rows)
     occupied = occupied.with_keys(buckets.rows.select("key"), stored_keys)
 
+    tables = [spark.sparkContext.broadcast(table) for table in (shifts, occupied)]
     report = materialize(
         map_batches(
             rows.select(F.col(key).alias("row"), "doc_id", F.col("text").cast("string")),
-            partial(_slide, *map(spark.sparkContext.broadcast, (shifts, occupied))),
+            partial(_slide, *tables),
             f"row bigint, doc_id {type_of(rows, 'doc_id')}, n_words bigint, first int, {_WINDOW}",
         )
     ).rows
+    for table in tables:
+        table.destroy()
+
     stops = report.where("first IS NOT NULL").select("row", "first", "length", "key", "phrase")
     hits = materialize(lookup(stops, buckets, ["length", "key", "phrase"]).drop("key", "phrase"))
     findings = {"hit_words": F.expr("sequence(first, first + length - 1)"), "item_ids": "item_ids"}
