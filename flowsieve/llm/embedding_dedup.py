@@ -43,6 +43,7 @@ from flowsieve.session import shuffle_partitions
 
 _LINKS = "point bigint, n_links bigint, leader bigint"
 _DIGEST = ["digest_low", "digest_high"]
+_MOST_LEAVES_PER_TILE = 32
 
 
 def find_similar_embeddings(
@@ -118,29 +119,49 @@ def _whole_links(levels: Levels) -> DataFrame:
 def _leaf_links(levels: Levels, min_cosine: float, leaf_size: int) -> DataFrame:
     """The `_LINKS` of all other pairs of nodes. Each leaf's tree is built once."""
     n_leaves = F.ceil(F.col("size") / leaf_size)
+    n_tasks = shuffle_partitions(levels.points.sparkSession)
+    per_tile = F.least(F.ceil(n_leaves / n_tasks), F.lit(_MOST_LEAVES_PER_TILE))
+    leaf = F.pmod(F.xxhash64("node", "point"), n_leaves)
     members = join_groups(levels.points, levels.nodes, ["node"]).select(
         "node",
-        F.pmod(F.xxhash64("node", "point"), n_leaves).alias("leaf"),
+        leaf.alias("leaf"),
+        F.floor(leaf / per_tile).alias("tile"),
         F.struct("point", "weight", "vector").alias("member"),
     )
-    ddl = f"node string, leaf bigint, members array<{type_of(members, 'member')}>, tree binary"
-    leaves = materialize(map_groups(members, ["node", "leaf"], _build_leaf, ddl)).rows
+    place = members.drop("member").schema
+    ddl = f"{place.toDDL()}, members array<{type_of(members, 'member')}>, tree binary"
+    leaves = materialize(map_groups(members, place.names, _build_leaf, ddl)).rows
 
-    pairs, n_tasks = levels.pairs.where("NOT whole"), shuffle_partitions(members.sparkSession)
-    counts = levels.nodes.rows.select("node", n_leaves)
-    for side in "ab":
-        pairs = pairs.join(counts.toDF(side, f"n_{side}").hint("merge"), side)
-    for side, first_leaf in (("a", "0"), ("b", "if(a = b, leaf_a, 0)")):
-        keys = [side, f"leaf_{side}"]
-        pairs = pairs.selectExpr("*", f"explode(sequence({first_leaf}, n_{side} - 1)) leaf_{side}")
-        own = leaves.toDF(*keys, f"members_{side}", f"tree_{side}")
-        # Left to itself, Spark would merge these small rows, though each stands for much work.
-        pairs = pairs.repartition(n_tasks, *keys).join(own.hint("merge"), keys)
-    is_same = F.expr("a = b AND leaf_a = leaf_b").alias("is_same")
-    work = pairs.select("members_a", "tree_a", "members_b", "tree_b", is_same)
+    counts = levels.nodes.rows.select("node", n_leaves, per_tile)
+    work = _leaf_pairs(levels.pairs.where("NOT whole"), leaves, counts)
     return map_batches(work, partial(_link_leaves, min_cosine), _LINKS)
 
 
+def _leaf_pairs(pairs: DataFrame, leaves: DataFrame, counts: DataFrame) -> DataFrame:
+    """Both leaves of each pair, given every node's number of leaves, in all and per tile.
+
+    The leaves of one side wait in tiles, so that a leaf of the other travels once per tile.
+    """
+    n_tasks = shuffle_partitions(pairs.sparkSession)
+    for side in "ab":
+        pairs = pairs.join(counts.toDF(side, f"n_{side}", f"per_tile_{side}").hint("merge"), side)
+    ours = leaves.drop("tile").toDF("a", "leaf_a", "members_a", "tree_a")
+    tiles = "sequence(if(a = b, leaf_a, 0) div per_tile_b, (n_b - 1) div per_tile_b)"
+    # Left to itself, Spark would merge these partitions, though each row stands for much work.
+    travelling = (
+        pairs.selectExpr("*", "explode(sequence(0, n_a - 1)) AS leaf_a")
+        .repartition(n_tasks, "a", "leaf_a")
+        .join(ours.hint("merge"), ["a", "leaf_a"])
+        .selectExpr("a", "leaf_a", "members_a", "tree_a", "b AS node", f"explode({tiles}) AS tile")
+        .repartition(n_tasks, "node", "tile")
+    )
+    return (
+        travelling.join(leaves.hint("merge"), ["node", "tile"])
+        .where("a != node OR leaf_a <= leaf")
+        .selectExpr("members_a", "tree_a", "members", "tree", "a = node AND leaf_a = leaf AS same")
+    )
+
+
 def _outcomes(distinct: DataFrame, links: DataFrame) -> DataFrame:
     """Per distinct vector: its `size` in rows, their `n_links`, and its component's `best` row."""
     degrees = links.groupBy("point").agg(F.sum("n_links").alias("n_links"))
@@ -168,8 +189,7 @@ def _build_leaf(batches: Batches) -> Iterator[dict]:
     rows = pa.concat_batches(list(batches))
     order, nodes = build_tree(Directions.of(rows["member"].field("vector")))
     yield {
-        "node": rows["node"][:1],
-        "leaf": rows["leaf"][:1],
+        **{name: rows[name][:1] for name in ("node", "leaf", "tile")},
         "members": list_array(rows["member"].take(order), np.array([0, len(rows)])),
         "tree": [nodes.tobytes()],
     }
