@@ -14,7 +14,6 @@ import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,12 +83,21 @@ def drop_exact_duplicates(docs: DataFrame, *, prefix_chars: int = 64) -> DataFra
 
 def _texts(rows: DataFrame, key: str, *extras: Column) -> DataFrame:
     """`row`, `doc_id`, `text`, and a hash of the row's `file`, or 0 if it has none."""
-    own = F.col(key).alias("row"), "doc_id", F.col("text").cast("string"), *extras
-    try:
+    file = F.lit(0)
+    if _is_file_scan(rows):
         path = rows.metadataColumn("_metadata")["file_path"]
-        return rows.select(*own, F.pmod(F.xxhash64(path), F.lit(_FILE_HASHES)).alias("file"))
-    except AnalysisException:
-        return rows.select(*own, F.lit(0).alias("file"))
+        file = F.pmod(F.xxhash64(path), F.lit(_FILE_HASHES))
+    text = F.col("text").cast("string")
+    return rows.select(F.col(key).alias("row"), "doc_id", text, file.alias("file"), *extras)
+
+
+def _is_file_scan(rows: DataFrame) -> bool:
+    """Whether each row comes from one file alone, so that leaving out files leaves out its rows."""
+    plan = rows._jdf.queryExecution().analyzed()
+    knows_files = not plan.metadataOutput().isEmpty()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return knows_files and plan.nodeName() == "LogicalRelation"
 
 
 def _outlines(texts: DataFrame, prefix_chars: int) -> DataFrame:

@@ -76,6 +76,9 @@ def test_survivors_beyond_the_broadcast_limit_are_read_in_waves(spark, tmp_path,
     assert len(waves) > 1 and sum(files_read(df) for df, _ in waves) == 24
     assert 600 <= sum(step.n_rows for _, step in waves) < 640
     assert not any(shuffles_text(df) for df, _ in plans)
+    # A row that stands for several may name any of their files, so it cannot be found by file.
+    stored = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert not exact_dedup._is_file_scan(stored.distinct())
 
 
 def test_texts_of_megabytes_that_differ_in_their_last_character(spark):
