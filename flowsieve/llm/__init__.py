@@ -1,7 +1,7 @@
 """Preparing a text corpus for training language models.
 
-The operators filter, deduplicate, decontaminate, count, format and pack documents. Unless one says
-otherwise it takes a table with the columns `doc_id` and `text`, treats a null text as empty, and
-neither reads nor disturbs other columns, whatever their names. Nothing else in the library depends
-on this package.
+The operators filter, deduplicate, decontaminate, count, format and pack documents, and mine their
+spellings and phrases. Unless one says otherwise it takes a table with the columns `doc_id` and
+`text`, treats a null text as empty, and neither reads nor disturbs other columns, whatever their
+names. Nothing else in the library depends on this package.
 """

@@ -94,10 +94,7 @@ def _runs(shape: RunShape, rows: pa.Array, bases: pa.Array, texts: pa.Array) ->
         places = starts[own] - offsets[text]
         latest = firsts[np.searchsorted(firsts, places + widths[own]) - 1]
         goes_on[own] = places - latest <= shape.min_bytes
-        lows, highs = np.flatnonzero(np.diff(is_repeat, prepend=0, append=0)).reshape(-1, 2).T
-        no_run = dict.fromkeys(("width", "width_before", "name"), [None] * len(lows))
-        owner, base = pa.repeat(rows[text], len(lows)), bases[text].as_py()
-        yield {"row": owner, "start": base + lows, **no_run, "n_settled": highs - lows}
+        yield _settled(rows[text], bases[text].as_py(), is_repeat)
 
     starts, widths, owners = starts[goes_on], widths[goes_on], owners[goes_on]
     content = data.tobytes()
@@ -116,6 +113,16 @@ def _runs(shape: RunShape, rows: pa.Array, bases: pa.Array, texts: pa.Array) ->
     }
 
 
+def _settled(row: pa.Scalar, base: int, is_repeat: np.ndarray) -> dict:
+    lows, highs = np.flatnonzero(np.diff(is_repeat, prepend=0, append=0)).reshape(-1, 2).T
+    return {
+        "row": pa.repeat(row, len(lows)),
+        "start": base + lows,
+        **dict.fromkeys(("width", "width_before", "name"), [None] * len(lows)),
+        "n_settled": highs - lows,
+    }
+
+
 def _own_repeats(text: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """By prefix doubling: where each string first starts, and which places start a repeated one."""
     ranks, length = text.astype(np.int64), 1
