@@ -5,7 +5,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import xxhash
@@ -134,16 +134,16 @@ def one_edit_apart(a: str, b: str) -> bool:
 
 
 def spelling_variants(runs: Iterable[str]) -> list[tuple]:
-    """Rows of word, form, root, n, n_near and form_n. One edit spares two letters at one end."""
+    """Rows of word, form, root, n, n_near and form_n."""
     counts = {word: n for word, n in Counter(runs).items() if len(word) >= 5 and n >= 3}
-    starting, ending = defaultdict(set), defaultdict(set)
+    starting, ending, near = defaultdict(set), defaultdict(set), {}
+    for word, k in product(counts, (2, 3, 4)):
+        starting[word[:k]].add(word)
+        ending[word[-k:]].add(word)
     for word in counts:
-        starting[word[:2]].add(word)
-        ending[word[-2:]].add(word)
-    near = {
-        word: [w for w in starting[word[:2]] | ending[word[-2:]] if one_edit_apart(word, w)]
-        for word in counts
-    }
+        # One edit cannot reach both ends of a word.
+        k = min(len(word) // 2, 4)
+        near[word] = [w for w in starting[word[:k]] | ending[word[-k:]] if one_edit_apart(word, w)]
     best = {word: min(own, key=lambda w: (-counts[w], w)) for word, own in near.items() if own}
     forms = {word: form for word, form in best.items() if counts[form] >= 2 * counts[word]}
     rows = []
