@@ -1,7 +1,7 @@
 """The wordings that the license scan looks for unless it is given others."""
 
 from collections.abc import Iterator
-from itertools import chain, starmap
+from itertools import chain, product, starmap
 from typing import NamedTuple
 
 # Kinds of terms, from the least to the most restrictive.
@@ -24,7 +24,7 @@ class LicenseTemplate(NamedTuple):
 # SPDX identifier, terms and usual names of the licenses that have no version in their name.
 _NAMES = [
     ("MIT", "permissive", ["the MIT License", "MIT License"]),
-    ("MIT-0", "permissive", ["the MIT No Attribution License"]),
+    ("MIT-0", "permissive", ["the MIT No Attribution License", "MIT-0"]),
     ("ISC", "permissive", ["the ISC License"]),
     *(
         (f"BSD-{n}-Clause", "permissive", [f"the BSD {n}-Clause License", f"the {n}-Clause BSD"])
@@ -106,12 +106,13 @@ _PASSAGES = [
     ("MIT", "permissive", "", _MIT),
     ("ISC", "permissive", "", _ISC),
     ("BSD-2-Clause", "permissive", "", _BSD_2),
-    ("BSD-3-Clause", "permissive", "endorse", f"{_BSD_2} {_ENDORSEMENT}"),
-    ("BSD-4-Clause", "permissive", "advertising", f"{_BSD_2} {_ADVERTISING} {_ENDORSEMENT}"),
+    ("BSD-3-Clause", "permissive", "promote products derived", f"{_BSD_2} {_ENDORSEMENT}"),
+    ("BSD-4-Clause", "permissive", "All advertising", f"{_BSD_2} {_ADVERTISING} {_ENDORSEMENT}"),
     ("Apache-2.0", "permissive", "Apache License, Version 2.0", _APACHE),
     ("MPL-2.0", "copyleft", "Mozilla Public License, v. 2.0", _MOZILLA),
     ("Unlicense", "public-domain", "", _UNLICENSE),
     ("CC0-1.0", "public-domain", "Affirmer", _CC0),
+    ("MIT", "permissive", "Licensed under MIT", "Licensed under MIT"),
     ("All-Rights-Reserved", "reserved", "All rights reserved", "All rights reserved."),
 ]
 
@@ -129,20 +130,26 @@ def _versioned(short: str, version: str, terms: str, name: str, after_title: str
     identifier = f"{short}-{float(version)}"
     title = f"{name} Version {version}, {after_title}"
     yield identifier, terms, title, title
+    titles = [f"the {name}"]
     if name.startswith("GNU"):
+        titles.append(f"the GNU {short}")
         for choice in (f"Foundation, either version {version}", f"Foundation, version {version}"):
             yield identifier, terms, f"{name}; {choice}", _GNU.format(name, choice)
-    long_names = [f"the {name}{joint}{version}" for joint in (", version ", " v", " v. ", " ")]
-    short_names = [f"{the}{short}{joint}{version}" for the in ("", "the ") for joint in " v"]
-    yield from _grants(identifier, terms, long_names + short_names)
+    names = product(titles, (", version ", " v", " v. ", " "))
+    names = chain(names, product((short, f"the {short}"), (" ", "v", " v")))
+    yield from _grants(identifier, terms, [start + joint + version for start, joint in names])
 
 
 def _creative_commons(short: str, terms: str, spelled: str) -> _Rows:
-    identifier, name = f"CC-{short}-4.0", f"Creative Commons {spelled}"
-    title = f"{name} 4.0 International Public License"
-    yield identifier, terms, title, title
-    names = (f"CC {short} 4.0", f"{name} 4.0", f"{name} License 4.0")
-    yield from _grants(identifier, terms, [a + name for name in names for a in ("", "a ", "the ")])
+    title = f"Creative Commons {spelled} 4.0 International Public License"
+    yield f"CC-{short}-4.0", terms, title, title
+    older = spelled.replace("NoDerivatives", "NoDerivs")
+    title = f"Creative Commons Legal Code {older} 3.0"
+    yield f"CC-{short}-3.0", terms, title, title
+    for version, conditions in ("4.0", spelled), ("3.0", older):
+        starts = f"CC {short}", *(f"Creative Commons {conditions}{end}" for end in ("", " License"))
+        names = [f"{a}{start} {version}" for start, a in product(starts, ("", "a ", "the "))]
+        yield from _grants(f"CC-{short}-{version}", terms, names)
 
 
 TEMPLATES = tuple(

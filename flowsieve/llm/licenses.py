@@ -44,9 +44,9 @@ def scan_licenses(
     A notice has its `license` and `terms`, its `coverage` (the share of the template's words that
     align, at least `min_coverage`) and its words, from `start` to before `end`. Case and
     punctuation are ignored, and a license's name and version must stand unbroken. Where templates
-    compete for the same words, the one with the most aligned less missing words wins, then the
-    tighter match, then the earlier template. Rights that are reserved at most `heading_words`
-    before a grant belong to its copyright lines, and are not reported.
+    compete for the same words, each gets 2 for an aligned word, -2 for a missing one and -1 for an
+    interruption. Ties go to the tighter match, then to the earlier template. Rights reserved at
+    most `heading_words` before a grant belong to its copyright lines, and are not reported.
 
     Null and empty texts have no notice, and null `strictest_terms`. Long texts are scanned whole.
     Rows with null or repeated ids are scanned one by one. Other columns are neither read nor
@@ -129,7 +129,8 @@ class _Scanner:
 def _winners(rivals: list[tuple[Wording, list[int]]]) -> Iterator[_Notice]:
     def rank(rival: tuple[Wording, list[int]]) -> tuple[int, int]:
         wording, places = rival
-        return len(wording.words) - 2 * len(places), places[-1] - places[0]
+        n_missing, n_gaps = len(wording.words) - len(places), np.count_nonzero(np.diff(places) > 1)
+        return 2 * (n_missing - len(places)) + n_gaps, places[-1] - places[0]
 
     taken = set()
     for wording, places in sorted(rivals, key=rank):

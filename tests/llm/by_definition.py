@@ -221,9 +221,9 @@ def license_notices(text: str, templates: Iterable[tuple]) -> list[tuple]:
     for name, _, key_words, wording in templates:
         template, names = plain_words(wording), map(plain_words, key_words.split(";"))
         for places in _readings(text, template, list(filter(None, names))):
-            rivals.append((len(template), places, name))
-    rivals.sort(key=lambda rival: (rival[0] - 2 * len(rival[1]), rival[1][-1] - rival[1][0]))
-    for length, places, name in rivals:
+            cost = 2 * len(template) - 4 * len(places) + sum(b > a + 1 for a, b in pairwise(places))
+            rivals.append(((cost, places[-1] - places[0]), len(template), places, name))
+    for _, length, places, name in sorted(rivals, key=lambda rival: rival[0]):
         if not taken & set(places):
             taken |= set(places)
             notices.append((name, len(places) / length, places[0], places[-1] + 1))

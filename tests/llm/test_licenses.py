@@ -17,9 +17,11 @@ from tests.llm import by_definition
 from tests.llm.corpora import bag, given, odd_docs, prose, table
 
 MIT = TEMPLATES[0].text
+SEQUEL = """Neither we nor the firm whose name is on top of all the pages, as copyright or trademark
+holder, may ever be said or used by you to endorse or promote products or services from this inn."""
 SCANNER = licenses._Scanner(TEMPLATES, 0.8, 40)
 # All granting passages, and some of the lines.
-SOME = [t for n, t in enumerate(TEMPLATES) if len(t.text) > 120 or n % 50 == 0]
+SOME = [t for n, t in enumerate(TEMPLATES) if len(t.text) > 120 or n % 90 == 0]
 # The license files of a Debian system. The last three have no template, but one reserves rights.
 STANDARD_TEXTS = {
     **{name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")},
@@ -126,7 +128,10 @@ def test_license_words_out_of_order_are_no_notice_and_many_copies_are_many():
         ("available under the Creative Commons Attribution-ShareAlike 4.0", ["CC-BY-SA-4.0"]),
         ("We looked under every stone, and read about the MIT License.", []),
         ("All of us have rights, and some have reserved a table.", []),
-        # The copyright holders are made up.
+        ("Licensed under the GNU GPL, version 2 or later", ["GPL-2.0"]),
+        ("Licensed under CC BY-SA 3.0", ["CC-BY-SA-3.0"]),
+        # The sequel and the copyright holders are made up.
+        (f"{TEMPLATES[2].text} {SEQUEL}", ["BSD-2-Clause"]),
         (f"(c) Ann. All rights reserved. (c) Bo. All rights reserved. {MIT}", ["MIT"]),
         (f"All rights reserved. {prose(1, 41)} {MIT}", ["All-Rights-Reserved", "MIT"]),
     ],
