@@ -1,3 +1,5 @@
+import os
+
 import duckdb
 import pytest
 
@@ -6,20 +8,21 @@ from tests.llm.corpora import bag
 
 
 @pytest.mark.parametrize(
-    ("query", "sql"),
+    ("query", "sql", "size"),
     [
-        (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
-        (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES),
-        (queries.repeated_spans, queries_sql.REPEATED_SPANS),
-        (queries.similar_embeddings, queries_sql.SIMILAR_EMBEDDINGS),
-        (queries.collocations, queries_sql.COLLOCATIONS),
+        (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION, "sf0.01"),
+        (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES, "sf0.01"),
+        (queries.repeated_spans, queries_sql.REPEATED_SPANS, "sf0.001"),
+        (queries.similar_embeddings, queries_sql.SIMILAR_EMBEDDINGS, "sf0.001"),
+        (queries.collocations, queries_sql.COLLOCATIONS, "sf0.001"),
     ],
     ids=["contamination", "exact_duplicates", "repeated_spans", "embeddings", "collocations"],
 )
-def test_query_matches_its_sql(spark, sample_dir, query, sql):
+def test_query_matches_its_sql(spark, query, sql, size):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], size)
     with duckdb.connect() as database:
         for name in ("documents", "benchmark", "embeddings"):
-            database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-        expected, found = database.sql(sql), query(spark, sample_dir)
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        expected, found = database.sql(sql), query(spark, data_dir)
         assert found.columns == expected.columns
         assert bag(found) == bag(expected.fetchall())
