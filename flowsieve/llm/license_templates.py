@@ -12,13 +12,15 @@ class LicenseTemplate(NamedTuple):
     """One wording of a license.
 
     `key_words` are the names in it that set it apart from similar ones, separated by semicolons.
-    Each must be found word for word, with nothing in between.
+    Each must be found word for word, with nothing in between. A wording that `is_sequel`, such as
+    "or the MIT License", counts only right after another grant.
     """
 
     license: str
     terms: str
     key_words: str
     text: str
+    is_sequel: bool = False
 
 
 # SPDX identifier, terms and usual names of the licenses that have no version in their name.
@@ -47,7 +49,7 @@ _VERSIONS = [
 ]
 
 # What turns the mention of a license into a grant.
-_LEAD_INS = ("Licensed under", "Released under", "under", "under the terms of")
+_LEAD_INS = ("Licensed under", "Released under", "under", "under the terms of", "under either")
 
 # The Creative Commons licenses: their abbreviation, terms and conditions spelled out.
 _CREATIVE_COMMONS = [
@@ -116,7 +118,7 @@ _PASSAGES = [
     ("All-Rights-Reserved", "reserved", "All rights reserved", "All rights reserved."),
 ]
 
-_Rows = Iterator[tuple[str, str, str, str]]
+_Rows = Iterator[tuple]
 
 
 def _grants(identifier: str, terms: str, names: list[str]) -> _Rows:
@@ -124,6 +126,8 @@ def _grants(identifier: str, terms: str, names: list[str]) -> _Rows:
     lines = [f"{lead_in} {name}" for name in names for lead_in in _LEAD_INS]
     for line in [*lines, f"SPDX-License-Identifier: {identifier}"]:
         yield identifier, terms, line, line
+    for line in map(" ".join, product(("or", "and"), dict.fromkeys([*names, identifier]))):
+        yield identifier, terms, line, line, True
 
 
 def _versioned(short: str, version: str, terms: str, name: str, after_title: str) -> _Rows:

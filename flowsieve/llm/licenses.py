@@ -21,6 +21,8 @@ from flowsieve.llm.license_search import Text, Wording
 from flowsieve.llm.license_templates import TEMPLATES, TERMS, LicenseTemplate
 from flowsieve.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
+# So many words may part a sequel from the grant before it, as in "GPL-2.0-or-later OR MIT".
+_SUFFIX_WORDS = 2
 _NOTICE_TYPE = pa.struct(
     {
         "license": pa.string(),
@@ -46,7 +48,8 @@ def scan_licenses(
     punctuation are ignored, and a license's name and version must stand unbroken. Where templates
     compete for the same words, each gets 2 for an aligned word, -2 for a missing one and -1 for an
     interruption. Ties go to the tighter match, then to the earlier template. Rights reserved at
-    most `heading_words` before a grant belong to its copyright lines, and are not reported.
+    most `heading_words` before a grant belong to its copyright lines, and are not reported. Of a
+    choice between licenses, all are reported.
 
     Null and empty texts have no notice, and null `strictest_terms`. Long texts are scanned whole.
     Rows with null or repeated ids are scanned one by one. Other columns are neither read nor
@@ -132,9 +135,13 @@ def _winners(rivals: list[tuple[Wording, list[int]]]) -> Iterator[_Notice]:
         n_missing, n_gaps = len(wording.words) - len(places), np.count_nonzero(np.diff(places) > 1)
         return 2 * (n_missing - len(places)) + n_gaps, places[-1] - places[0]
 
-    taken = set()
+    taken, winners = set(), {}
     for wording, places in sorted(rivals, key=rank):
         if taken.isdisjoint(places):
             taken.update(places)
-            template, coverage = wording.template, len(places) / len(wording.words)
-            yield _Notice(template.license, template.terms, coverage, places[0], places[-1] + 1)
+            winners[places[0]] = wording.template, len(places) / len(wording.words), places[-1] + 1
+    grant_end = -np.inf
+    for start, (template, coverage, end) in sorted(winners.items()):
+        if not template.is_sequel or 0 <= start - grant_end <= _SUFFIX_WORDS:
+            yield _Notice(template.license, template.terms, coverage, start, end)
+            grant_end = grant_end if template.terms == "reserved" else end

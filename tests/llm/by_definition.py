@@ -218,7 +218,7 @@ def plain_words(text: str) -> list[str]:
 def license_notices(text: str, templates: Iterable[tuple]) -> list[tuple]:
     """License, coverage, start and end of each notice. Every template is tried on all the text."""
     rivals, taken, notices = [], set(), []
-    for name, _, key_words, wording in templates:
+    for name, _, key_words, wording, _ in templates:
         template, names = plain_words(wording), map(plain_words, key_words.split(";"))
         for places in _readings(text, template, list(filter(None, names))):
             cost = 2 * len(template) - 4 * len(places) + sum(b > a + 1 for a, b in pairwise(places))

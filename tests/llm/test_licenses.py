@@ -17,11 +17,12 @@ from tests.llm import by_definition
 from tests.llm.corpora import bag, given, odd_docs, prose, table
 
 MIT = TEMPLATES[0].text
-SEQUEL = """Neither we nor the firm whose name is on top of all the pages, as copyright or trademark
+CLAUSE = """Neither we nor the firm whose name is on top of all the pages, as copyright or trademark
 holder, may ever be said or used by you to endorse or promote products or services from this inn."""
 SCANNER = licenses._Scanner(TEMPLATES, 0.8, 40)
+ALONE = [template for template in TEMPLATES if not template.is_sequel]
 # All granting passages, and some of the lines.
-SOME = [t for n, t in enumerate(TEMPLATES) if len(t.text) > 120 or n % 90 == 0]
+SOME = [t for n, t in enumerate(ALONE) if len(t.text) > 120 or n % 110 == 0]
 # The license files of a Debian system. The last three have no template, but one reserves rights.
 STANDARD_TEXTS = {
     **{name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")},
@@ -124,14 +125,16 @@ def test_license_words_out_of_order_are_no_notice_and_many_copies_are_many():
         ("Licensed under the Apache License, Version 1.2", []),
         ("SPDX-License-Identifier: GPL-3.0-only", ["GPL-3.0"]),
         ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("SPDX-License-Identifier: (GPL-2.0-or-later OR MIT) AND ISC", ["GPL-2.0", "MIT", "ISC"]),
+        ("under either the MIT License or the Apache License, Version 2.0", ["MIT", "Apache-2.0"]),
         ("It is distributed under GPLv3.", ["GPL-3.0"]),
         ("available under the Creative Commons Attribution-ShareAlike 4.0", ["CC-BY-SA-4.0"]),
         ("We looked under every stone, and read about the MIT License.", []),
         ("All of us have rights, and some have reserved a table.", []),
         ("Licensed under the GNU GPL, version 2 or later", ["GPL-2.0"]),
         ("Licensed under CC BY-SA 3.0", ["CC-BY-SA-3.0"]),
-        # The sequel and the copyright holders are made up.
-        (f"{TEMPLATES[2].text} {SEQUEL}", ["BSD-2-Clause"]),
+        # The further clause and the copyright holders are made up.
+        (f"{TEMPLATES[2].text} {CLAUSE}", ["BSD-2-Clause"]),
         (f"(c) Ann. All rights reserved. (c) Bo. All rights reserved. {MIT}", ["MIT"]),
         (f"All rights reserved. {prose(1, 41)} {MIT}", ["All-Rights-Reserved", "MIT"]),
     ],
@@ -151,8 +154,15 @@ def test_a_standard_text_names_its_own_license_only(name):
 
 
 def test_every_template_is_told_from_all_others(spark):
-    texts = [f"{prose(n, 40)}\n{t.text}\n{prose(n + 1, 40)}" for n, t in enumerate(TEMPLATES)]
-    assert notices(spark, texts) == [[(template.license, 1.0)] for template in TEMPLATES]
+    texts = [f"{prose(n, 40)}\n{t.text}\n{prose(n + 1, 40)}" for n, t in enumerate(ALONE)]
+    assert notices(spark, texts) == [[(template.license, 1.0)] for template in ALONE]
+
+
+def test_every_sequel_counts_after_a_grant_and_not_alone():
+    sequels = [template for template in TEMPLATES if template.is_sequel]
+    texts = [f"This {t.text} is released under the ISC License {t.text}." for t in sequels]
+    found = [[n["license"] for n in own] for own in SCANNER.notices(pa.array(texts)).to_pylist()]
+    assert found == [["ISC", template.license] for template in sequels]
 
 
 def test_reworded_repeated_and_partial_notices(spark):
