@@ -1,9 +1,11 @@
-"""A segment tree of the characters and tokens in a text's pre-tokens."""
+"""Segment trees of the characters and tokens in the pre-tokens of texts."""
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate, pairwise
+from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+
+from flowsieve.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, run_of
 
 # The characters and tokens of a leaf, which is a short run of whole pre-tokens.
 Leaf = Sequence[int]
@@ -21,79 +23,97 @@ def build_tree(leaves: Sequence[Leaf]) -> bytes:
     return nodes.tobytes()
 
 
-class CountTree:
-    """A text and its stored tree, opened for editing.
+class CountTrees:
+    """Some texts and their stored trees, opened for editing.
 
-    Character sums are always current. The token counts of edited leaves are stale until `settle`
-    receives new ones, so that many edits of many texts can be encoded in one call.
+    An edit walks from the root to its leaves and back, and does so in all trees at once. Character
+    sums are always current. The token counts of edited leaves are stale until `settle` receives new
+    ones, so that many edits of many texts can be encoded in one call.
     """
 
-    def __init__(self, text: str, tree: bytes) -> None:
-        self._chars, self._tokens = np.frombuffer(tree, "<u4").reshape(-1, 2).T.tolist()
-        if self._chars[1] != len(text):
+    def __init__(self, texts: pa.Array, trees: pa.Array) -> None:
+        self.texts = texts.to_pylist()
+        data, offsets = flat_bytes(trees)
+        self._sums = data.view("<i4").reshape(-1, 2).copy()
+        self._chars, self._tokens = self._sums.T
+        self._bases, self._first_leaves = offsets // 8, np.diff(offsets) // 16
+        self._is_stale = np.zeros(len(self._sums), bool)
+        if self._chars[self._bases[:-1] + 1].tolist() != list(map(len, self.texts)):
             raise ValueError("a text was changed without its count tree")
-        self._first_leaf = len(self._chars) // 2
-        borders = pairwise(accumulate(self._chars[self._first_leaf :], initial=0))
-        self._texts = dict(enumerate((text[a:b] for a, b in borders), self._first_leaf))
-        self._stale: set[int] = set()
-
-    @property
-    def text(self) -> str:
-        """The text after the edits so far."""
-        return "".join(self._texts.values())
-
-    def edit(self, position: int, n_deleted: int, inserted: str) -> None:
-        """Replace the characters from `position` on. Ranges are clipped to the text."""
-        length = self._chars[1]
-        position = min(max(position, 0), length)
-        end = min(position + max(n_deleted, 0), length)
-        if position == end and not inserted:
-            return
-        # Whether a border between leaves is sound depends on one character to each side. Taking in
-        # the neighbours of the edit therefore leaves both outer borders of the region sound.
-        first, base = self._leaf_at(max(position - 1, 0))
-        last, _ = self._leaf_at(max(min(end, length - 1), 0))
-        region = "".join(self._texts[leaf] for leaf in range(first, last + 1))
-        for leaf in range(first + 1, last + 1):
-            self._set_text(leaf, "")
-        self._set_text(first, region[: position - base] + inserted + region[end - base :])
 
-    def stale_texts(self) -> dict[int, str]:
-        """The regions that must be encoded again, by leaf."""
-        return {leaf: self._texts[leaf] for leaf in sorted(self._stale)}
+    def edit(
+        self, docs: np.ndarray, positions: np.ndarray, n_deleted: np.ndarray, inserted: list[str]
+    ) -> None:
+        """Replace characters in each of some different texts. Ranges are clipped to the text."""
+        lengths = self._chars[self._bases[docs] + 1]
+        starts = positions.clip(0, lengths)
+        ends = starts + n_deleted.clip(0, lengths - starts)
+        for doc, start, end, new in zip(docs.data, starts.data, ends.data, inserted, strict=True):
+            self.texts[doc] = self.texts[doc][:start] + new + self.texts[doc][end:]
 
-    def settle(self, recounts: Mapping[int, Sequence[Leaf]]) -> tuple[bytes, int]:
-        """Take the counts of the stale regions, and return the stored tree and its token total.
-
-        If a region has outgrown its leaf, the tree is laid out anew from the known counts.
+        # Whether a border between leaves is sound depends on one character to each side. Taking in
+        # the neighbours of the edit therefore leaves both outer borders of the region sound.
+        firsts = self._leaf_at(docs, np.maximum(starts - 1, 0))
+        lasts = self._leaf_at(docs, np.maximum(np.minimum(ends, lengths - 1), 0))
+        n_inserted = np.fromiter(map(len, inserted), np.int64)
+        changes = (starts < ends) | (n_inserted > 0)
+        counts = (lasts - firsts + 1)[changes]
+        owners, leaves = docs[changes].repeat(counts), ranges(firsts[changes], counts)
+        nodes, openers = self._bases[owners] + leaves, offsets_of(counts)[:-1]
+        merged = np.zeros(len(nodes), np.int64)
+        merged[openers] = np.add.reduceat(self._chars[nodes], openers)
+        merged[openers] += (n_inserted + starts - ends)[changes]
+        self._update(self._chars, owners, leaves, merged)
+        self._is_stale[nodes] = True
+
+    def stale_texts(self) -> tuple[np.ndarray, list[str]]:
+        """The regions that must be encoded again: the number of the text of each, and its own."""
+        docs, nodes = self._stale_leaves()
+        bases, starts = self._bases[docs], np.zeros(len(docs), np.int64)
+        lengths = self._chars[bases + nodes].tolist()
+        while nodes.any():
+            # Node 0 is unused and holds nothing, so it can stand left of the root.
+            starts += self._chars[bases + nodes - 1] * (nodes & 1)
+            nodes = nodes // 2
+        regions = zip(docs.data, starts.data, lengths, strict=True)
+        return docs, [self.texts[doc][start : start + length] for doc, start, length in regions]
+
+    def settle(self, recounts: np.ndarray, bounds: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """Take the new leaves of the stale regions, and return the stored trees and their totals.
+
+        If a region has outgrown its leaf, its tree is laid out anew from the known counts.
         """
-        for leaf, parts in recounts.items():
-            _update(self._tokens, leaf, sum(n_tokens for _, n_tokens in parts))
-        self._stale.clear()
-        if all(len(parts) <= 3 for parts in recounts.values()):
-            return np.array([self._chars, self._tokens], "<u4").T.tobytes(), self._tokens[1]
-        known = ((leaf, [(self._chars[leaf], self._tokens[leaf])]) for leaf in self._texts)
-        leaves = [part for leaf, own in known for part in recounts.get(leaf, own) if part[0]]
-        return build_tree(leaves), self._tokens[1]
-
-    def _leaf_at(self, position: int) -> tuple[int, int]:
-        """The leaf that holds a character, and the number of characters before that leaf."""
-        node, base = 1, 0
-        while node < self._first_leaf:
-            node *= 2
-            if position >= base + self._chars[node]:
-                base += self._chars[node]
-                node += 1
-        return node, base
-
-    def _set_text(self, leaf: int, text: str) -> None:
-        self._texts[leaf] = text
-        self._stale.add(leaf)
-        _update(self._chars, leaf, len(text))
-
-
-def _update(sums: list[int], node: int, value: int) -> None:
-    change = value - sums[node]
-    while node:
-        sums[node] += change
-        node //= 2
+        docs, leaves = self._stale_leaves()
+        self._update(self._tokens, docs, leaves, np.diff(offsets_of(recounts[:, 1])[bounds]))
+        trees = binary_array(self._sums.ravel(), 2 * self._bases).to_pylist()
+        for doc in np.unique(docs[np.diff(bounds) > 3]):
+            first = self._first_leaves[doc]
+            parts = list(self._sums[self._bases[doc] + first : self._bases[doc + 1], None])
+            for region in range(*np.searchsorted(docs, [doc, doc + 1])):
+                parts[leaves[region] - first] = recounts[bounds[region] : bounds[region + 1]]
+            laid_out = np.concatenate(parts)
+            trees[doc] = build_tree(laid_out[laid_out[:, 0] > 0])
+        return trees, self._tokens[self._bases[:-1] + 1]
+
+    def _stale_leaves(self) -> tuple[np.ndarray, np.ndarray]:
+        nodes = np.flatnonzero(self._is_stale)
+        docs = run_of(nodes, self._bases)
+        return docs, nodes - self._bases[docs]
+
+    def _leaf_at(self, docs: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The leaf that holds a character of each text."""
+        nodes, rest = np.ones(len(docs), np.int64), positions.copy()
+        while len(inner := np.flatnonzero(nodes < self._first_leaves[docs])):
+            n_left = self._chars[self._bases[docs[inner]] + 2 * nodes[inner]]
+            goes_right = rest[inner] >= n_left
+            rest[inner] -= n_left * goes_right
+            nodes[inner] = 2 * nodes[inner] + goes_right
+        return nodes
+
+    def _update(self, sums: np.ndarray, docs: np.ndarray, nodes: np.ndarray, new: np.ndarray):
+        """Give some leaves new values, and pass the changes up to the roots."""
+        bases = self._bases[docs]
+        changes = (new - sums[bases + nodes]).astype(sums.dtype)
+        while nodes.any():
+            np.add.at(sums, bases + nodes, changes * (nodes > 0))
+            nodes = nodes // 2

@@ -1,7 +1,7 @@
 """Token counts that stay exact while documents are edited.
 
-A corpus is encoded once, and each document keeps a `CountTree` beside its text. Later steps hand in
-their edits, and only the leaves that these touch are encoded again. Neither step shuffles.
+A corpus is encoded once, and each document keeps a segment tree beside its text. Later steps hand
+in their edits, and only the leaves that these touch are encoded again. Neither step shuffles.
 """
 
 from collections.abc import Iterator
@@ -10,11 +10,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.arrays import chars_before, offsets_of, ranges, text_slices
-from flowsieve.llm.count_tree import CountTree, build_tree
+from flowsieve.llm.count_tree import CountTrees, build_tree
 from flowsieve.llm.execution import Batches, map_batches, type_of
 from flowsieve.llm.tokenizer import ENCODING_BYTES, Encoder, Vocabulary, encodable
 
@@ -28,7 +29,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null text becomes empty and has no tokens, and a long one is counted whole. Rows with null or
     repeated ids are counted one by one. An empty table gives no rows. Bytes that are not UTF-8
-    become U+FFFD, here and in what edits insert.
+    become U+FFFD, here and in what edits insert. Other columns are neither read nor returned,
+    whatever their names.
     """
     return map_batches(
         docs.select("doc_id", encodable(F.col("text")).alias("text")),
@@ -61,7 +63,8 @@ def _count(vocabulary: Vocabulary, batches: Batches) -> Iterator[dict]:
     for batch in batches:
         for part in text_slices(batch[1], ENCODING_BYTES):
             doc_ids, texts = batch[part].columns
-            leaves = _leaves(vocabulary.encoder(), texts)
+            all_leaves, bounds = _leaves(vocabulary.encoder(), texts)
+            leaves = [all_leaves[start:end] for start, end in pairwise(bounds.tolist())]
             yield {
                 "doc_id": doc_ids,
                 "text": texts,
@@ -74,40 +77,41 @@ def _edit(vocabulary: Vocabulary, batches: Batches) -> Iterator[dict]:
     for batch in batches:
         for part in text_slices(batch["text"], ENCODING_BYTES):
             block = batch[part]
-            trees = list(map(CountTree, block["text"].to_pylist(), block["tree"].to_pylist()))
-            scripts = [_usable(edits) for edits in block["edits"].to_pylist()]
-            for tree, script in zip(trees, scripts, strict=True):
-                for edit in script:
-                    tree.edit(*edit)
-
-            stale = [tree.stale_texts() for tree in trees]
-            regions = pa.array([text for own in stale for text in own.values()], pa.large_string())
-            recounts = iter(_leaves(vocabulary.encoder(), regions))
-            settled = [
-                tree.settle({leaf: next(recounts).tolist() for leaf in own})
-                for tree, own in zip(trees, stale, strict=True)
-            ]
+            trees = CountTrees(block["text"], block["tree"])
+            n_edits = _run_scripts(trees, block["edits"])
+            owners, stale = trees.stale_texts()
+            regions = pa.array(stale, pa.large_string())
+            stored, n_tokens = trees.settle(*_leaves(vocabulary.encoder(), regions))
             yield {
                 "doc_id": block["doc_id"],
-                "text": [tree.text for tree in trees],
-                "n_tokens": [n_tokens for _, n_tokens in settled],
-                "tree": [tree for tree, _ in settled],
+                "text": trees.texts,
+                "n_tokens": n_tokens,
+                "tree": stored,
                 "n_tokens_before": block["n_tokens"],
-                "n_edits": [len(script) for script in scripts],
-                "n_chars_encoded": [sum(map(len, own.values())) for own in stale],
+                "n_edits": n_edits,
+                "n_chars_encoded": np.bincount(owners, pc.utf8_length(regions), len(block)),
             }
 
 
-def _usable(edits: list[dict | None] | None) -> list[tuple[int, int, str]]:
-    return [
-        (edit["position"], edit["n_deleted"] or 0, edit["inserted"] or "")
-        for edit in edits or ()
-        if edit and edit["position"] is not None
-    ]
-
-
-def _leaves(encoder: Encoder, texts: pa.Array) -> list[np.ndarray]:
-    """Per text, the characters and tokens of each of its leaves."""
+def _run_scripts(trees: CountTrees, scripts: pa.ListArray) -> np.ndarray:
+    """Apply the first edit of every text, then every second, and so on. Returns their numbers."""
+    edits = pa.RecordBatch.from_arrays(scripts.flatten().flatten(), ["at", "n_deleted", "inserted"])
+    counts = pc.list_value_length(scripts).fill_null(0).to_numpy()
+    usable = np.flatnonzero(edits["at"].is_valid())
+    docs, edits = np.arange(len(scripts)).repeat(counts)[usable], edits.take(usable)
+    positions, n_deleted = (edits[name].fill_null(0).to_numpy() for name in ("at", "n_deleted"))
+    counts = np.bincount(docs, minlength=len(scripts))
+    ends = np.cumsum(counts)
+    due = (ends - counts)[counts > 0]
+    while len(due):
+        inserted = edits["inserted"].take(due).to_pylist()
+        trees.edit(docs[due], positions[due], n_deleted[due], inserted)
+        due = due[due + 1 < ends[docs[due]]] + 1
+    return counts
+
+
+def _leaves(encoder: Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters and tokens of the leaves of all texts, and where each text's leaves start."""
     encoded = encoder.encode(texts)
     counts = -(-np.diff(encoded.bounds) // _PIECES_PER_LEAF)
     numbers = ranges(np.zeros_like(counts), counts)
@@ -115,4 +119,4 @@ def _leaves(encoder: Encoder, texts: pa.Array) -> list[np.ndarray]:
     borders = np.append(first_pieces, encoded.bounds[-1])
     chars = chars_before(encoded.data, encoded.cuts[borders])
     leaves = np.column_stack([np.diff(chars), np.diff(encoded.id_starts[borders])])
-    return [leaves[start:end] for start, end in pairwise(offsets_of(counts).tolist())]
+    return leaves, offsets_of(counts)

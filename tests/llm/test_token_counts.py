@@ -1,9 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flowsieve.llm.count_tree import CountTree, build_tree
+from flowsieve.llm.count_tree import CountTrees, build_tree
 from flowsieve.llm.token_counts import EDITS, apply_edits, count_tokens
 from flowsieve.sources.tables import small_table
 from tests.llm.corpora import bag, odd_docs, prose, table
@@ -48,7 +49,7 @@ def test_counts_stay_exact_over_several_passes_of_edits(spark, request, kind):
 
 
 def test_a_small_edit_of_a_long_text_encodes_little(spark, byte_vocabulary, byte_ids):
-    text = prose(1, 50_000)
+    text = prose(1, 400_000)
     counted = count_tokens(table(spark, [(1, text)]), byte_vocabulary)
     row = apply_edits(counted, F.expr("array(struct(123456, 5, 'new'))"), byte_vocabulary).first()
     assert row.n_tokens_before == len(byte_ids(text))
@@ -69,4 +70,4 @@ def test_null_edits_and_an_empty_table(spark, byte_vocabulary):
 
 def test_a_tree_refuses_another_text():
     with pytest.raises(ValueError, match="changed without"):
-        CountTree("longer", build_tree([(3, 1)]))
+        CountTrees(pa.array(["longer"]), pa.array([build_tree([(3, 1)])]))
