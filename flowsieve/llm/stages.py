@@ -9,6 +9,7 @@ highest number is the current one.
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from functools import wraps
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,33 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import unused_name
 from flowsieve.llm.execution import ROW_KEY
+from flowsieve.session import is_local
 from flowsieve.sources.folders import exists, hadoop_path, without_wildcards
 from flowsieve.sources.scratch import scratch_scope
 from flowsieve.sources.tables import read_parquet
 
 logger = logging.getLogger(__name__)
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def on_shrunk_heaps(stage: Stage) -> Stage:
+    """Before the stage, have a cluster's executors hand back the heap that they no longer use.
+
+    A JVM keeps what one stage has grown into until a full collection, which may never come. The
+    Python workers of the next stage would have to find their room on top of that.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        if not is_local(spark):
+            n_cores = spark.sparkContext.defaultParallelism
+            one_task_per_core = spark.range(0, n_cores, 1, n_cores)
+            one_task_per_core.selectExpr("java_method('java.lang.System', 'gc')").collect()
+        return stage(spark, docs, data_dir)
+
+    return run
+
 
 def run_stage(spark: SparkSession, folder: str, stamp: str, stage: Callable[[], DataFrame]) -> str:
     """Write the result of `stage`, unless that was done under this `stamp`. Returns its folder."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
+from flowsieve.llm import stages
 from flowsieve.llm.execution import with_row_key
 from flowsieve.llm.stages import read_with_row_key, run_stage
 from tests.llm import by_definition
@@ -95,3 +96,11 @@ def test_a_stored_stage_brings_its_own_row_keys(spark, tmp_path, stored_steps):
     folder = run_stage(spark, f"{tmp_path}/stage", "stamp", partial(table, spark, odd_docs()))
     rows, key = with_row_key(read_with_row_key(spark, folder))
     assert rows.select(key).distinct().count() == len(odd_docs()) and not stored_steps
+
+
+def test_on_a_cluster_a_stage_begins_with_a_collection_in_the_executors(spark, monkeypatch):
+    monkeypatch.setattr(stages, "is_local", lambda spark: False)
+    unused = spark._jvm.java.lang.Object()
+    reference = spark._jvm.java.lang.ref.WeakReference(unused)
+    spark.sparkContext._gateway.detach(unused)
+    assert stages.on_shrunk_heaps(lambda *given: reference.get())(spark, None, "") is None
