@@ -21,13 +21,14 @@ from flowsieve.llm.exact_dedup import drop_exact_duplicates
 from flowsieve.llm.quality import drop_low_quality
 from flowsieve.llm.queries import BYTE_TOKENIZER, quality_model, training_sequences
 from flowsieve.llm.simhash import drop_near_duplicates
-from flowsieve.llm.stages import read_with_row_key, run_stage, stamp_of
+from flowsieve.llm.stages import on_shrunk_heaps, read_with_row_key, run_stage, stamp_of
 from flowsieve.llm.tokenizer import tokenizer_path
 from flowsieve.session import build_session
 from flowsieve.sources.scratch import new_folder
 from flowsieve.sources.tables import read_parquet, read_table
 
 
+@on_shrunk_heaps
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the data folder's labelled documents.
 
@@ -39,6 +40,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return drop_low_quality(docs, quality_model(examples, labels))
 
 
+@on_shrunk_heaps
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of texts that differ in white space only, keep the longest, then the smallest id.
 
@@ -48,6 +50,7 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return drop_exact_duplicates(docs)
 
 
+@on_shrunk_heaps
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of texts with linked fingerprints, keep the one with the smallest id.
 
@@ -57,6 +60,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
+@on_shrunk_heaps
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more comes from the benchmark.
 
@@ -66,6 +70,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
+@on_shrunk_heaps
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack what is left into sequences of 2,048 tokens, with their documents and boundaries.
 
