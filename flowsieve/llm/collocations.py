@@ -4,7 +4,9 @@ Frequent phrases are found as in Toivonen, "Sampling large databases for associa
 A sample, mined with a lowered threshold, proposes phrases. A full pass counts them exactly, along
 with their negative border: the phrases that are not proposed although all their parts are. A border
 phrase that proves frequent is a failure. It joins the proposal, and another pass counts only what
-this adds to the border, until a pass has no failure. The sample never affects the result.
+this adds to the border, until a pass has no failure. Whatever frequent phrase is still missing then
+holds a failure of the first pass, so the further passes share one extract of the corpus: the pieces
+in which such a failure can grow. The sample never affects the result.
 
 Tasks hold the proposal as a Bloom filter and tell the border from it as they read, so the border is
 never listed. A phrase that passes by chance is simply proposed too. A proposal that outgrows the
@@ -14,6 +16,7 @@ to look the phrases up by a join.
 
 import logging
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -22,13 +25,15 @@ from pyspark.sql import functions as F
 from flowsieve.functions.aggregates import sum_or_zero
 from flowsieve.llm.execution import join_groups, materialize, store_groups
 from flowsieve.llm.hash_filter import HashFilter
-from flowsieve.llm.phrase_counts import Scope, count_phrases, phrase_keys
+from flowsieve.llm.phrase_counts import Scope, count_phrases, phrase_keys, pieces_in
 from flowsieve.operators.frequencies import leading_rows
 from flowsieve.session import settings
 
 logger = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
+# A language is ranked in this many heats first, which bounds the rows of its final ranking.
+_N_HEATS = 128
 
 
 def mine_collocations(
@@ -55,9 +60,12 @@ def mine_collocations(
     )
     candidates = frequent.where("n_words > 1").withColumnRenamed("count", "a")
     scored = _weakest_cuts(_unabsorbed(candidates, absorbing_percent), frequent)
-    ranked = leading_rows(scored, ["lang"], top, F.desc("score"), F.desc("a"), "phrase")
+    order = F.desc("score"), F.desc("a"), "phrase"
+    in_heats = scored.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(_N_HEATS)))
+    finalists = leading_rows(in_heats, ["lang", "heat"], top, *order)
+    ranked = leading_rows(finalists, ["lang"], top, *order)
     rank = F.col("position").cast("bigint").alias("rank")
-    # Up to this rank, Spark cuts each language down before its rows meet in one task.
+    # Up to this rank, Spark cuts each group down before its rows meet in one task.
     with settings(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(top)}):
         return materialize(ranked.select("lang", rank, "phrase", "a", "l", "r", "n", "score")).rows
 
@@ -83,7 +91,6 @@ def frequent_phrases(
     """
     if min_count < 1 or max_words < 2 or not 0 <= sample_fraction <= 1:
         raise ValueError("need a count of 1 or more, 2 words or more, and a fraction from 0 to 1")
-    spark = docs.sparkSession
     texts = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).cast("binary").alias("lang"),
         F.col("text").cast("string").cast("binary").alias("text"),
@@ -95,23 +102,40 @@ def frequent_phrases(
     # Nothing grows from the longest phrases, so they are counted alike whether proposed or not.
     shorter = Scope(max_words - 1)
     proposed = materialize(count_phrases(sample.rows, sample.n_bytes, shorter, lowered))
-    proposal = HashFilter.sized_for(spark, proposed.n_rows).with_keys(proposed.rows, phrase_keys)
+    proposal = HashFilter.sized_for(docs.sparkSession, proposed.n_rows)
+    proposal = proposal.with_keys(proposed.rows, phrase_keys)
     sample.release()
     proposed.release()
 
-    scope, passes = Scope(max_words), []
-    while not passes or proposal != scope.proposal.value:
-        scope = Scope(max_words, spark.sparkContext.broadcast(proposal), earlier=scope.proposal)
-        found = materialize(count_phrases(texts, whole.get["n_bytes"], scope, min_count))
-        passes.append(found.rows.withColumn("n_words", _n_words(F.col("phrase").cast("string"))))
-        logger.info("pass %d found %d frequent phrases", len(passes), found.n_rows)
-        if found.n_rows:
-            extensible = passes[-1].where(F.col("n_words").between(1, max_words - 1))
-            proposal = proposal.with_keys(extensible, phrase_keys)
+    passes = _passes(texts, whole.get["n_bytes"], proposal, max_words, min_count)
     spelled = (F.col(name).cast("string") for name in ("lang", "phrase"))
     return reduce(DataFrame.union, passes).select(*spelled, "n_words", "count")
 
 
+def _passes(
+    texts: DataFrame, n_bytes: int, proposal: HashFilter, max_words: int, min_count: int
+) -> Iterator[DataFrame]:
+    """The frequent phrases that each pass finds, until the proposal holds them all."""
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    scopes = [Scope(max_words, broadcast(proposal))]
+    while True:
+        found = materialize(count_phrases(texts, n_bytes, scopes[-1], min_count))
+        logger.info("pass %d found %d frequent phrases", len(scopes), found.n_rows)
+        frequent = found.rows.withColumn("n_words", _n_words(F.col("phrase").cast("string")))
+        yield frequent
+        extensible = frequent.where(F.col("n_words").between(1, max_words - 1))
+        wider = proposal.with_keys(extensible, phrase_keys) if found.n_rows else proposal
+        if wider == proposal:
+            break
+        proposal = wider
+        scopes.append(Scope(max_words, broadcast(proposal), earlier=scopes[-1].proposal))
+        if len(scopes) == 2:
+            extract = materialize(pieces_in(texts, scopes[-1]))
+            texts, n_bytes = extract.rows, extract.n_bytes
+    for scope in scopes:
+        scope.proposal.destroy()
+
+
 def _n_words(phrase: Column) -> Column:
     return F.regexp_count(phrase, F.lit("[^ ]+"))
 

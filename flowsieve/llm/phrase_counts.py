@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from flowsieve.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, text_slices
+from flowsieve.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, run_of, text_slices
 from flowsieve.llm.execution import Batches, map_batches, map_groups
 from flowsieve.llm.hash_filter import spread_over
 from flowsieve.llm.words import Words, mix, split_words
@@ -31,6 +31,8 @@ _BLOCK_WORDS = 2**19
 _TEXT_BYTES_PER_BUCKET = 2**21
 _PENDING_PHRASES = 2**20
 
+_Occurrences = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -61,6 +63,11 @@ def count_phrases(texts: DataFrame, n_bytes: int, scope: Scope, min_count: int)
     return map_groups(parcels, ["lang", "bucket"], partial(_totals, min_count), ddl)
 
 
+def pieces_in(texts: DataFrame, scope: Scope) -> DataFrame:
+    """As texts of their own, the pieces in which `count_phrases` would find something to count."""
+    return map_batches(texts, partial(_pieces_in, scope), "lang binary, text binary")
+
+
 def phrase_keys(batch: pa.RecordBatch) -> np.ndarray:
     """The keys by which a proposal holds the rows of `count_phrases`, in any order."""
     found = []
@@ -79,13 +86,18 @@ def _parcels(scope: Scope, n_buckets: int, batches: Batches) -> Iterator[dict]:
         if not scope.earlier:
             n_words = np.array([len(words)], "<u4").tobytes()
             yield {"lang": [lang], "bucket": [0], "phrases": [b"\n"], "counts": [n_words]}
-        piece_ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
-        for low in range(0, len(words), _BLOCK_WORDS):
-            levels = zip(*_occurrences(scope, lang, words, piece_ends, low), strict=True)
-            firsts, lengths, keys = map(np.concatenate, levels)
-            if len(firsts):
-                parcels = _dealt(words, firsts, lengths, spread_over(keys, n_buckets))
-                yield {"lang": [lang] * len(parcels["bucket"]), **parcels}
+        for firsts, lengths, keys in _occurrences(scope, lang, words):
+            parcels = _dealt(words, firsts, lengths, spread_over(keys, n_buckets))
+            yield {"lang": [lang] * len(parcels["bucket"]), **parcels}
+
+
+def _pieces_in(scope: Scope, batches: Batches) -> Iterator[dict]:
+    for lang, words in _piece_words(batches):
+        is_wanted = np.zeros(len(words.bounds) - 1, bool)
+        for firsts, _, _ in _occurrences(scope, lang, words):
+            is_wanted[run_of(firsts, words.bounds)] = True
+        pieces = binary_array(words.data, words.starts[words.bounds]).filter(is_wanted)
+        yield {"lang": [lang] * len(pieces), "text": pieces}
 
 
 def _piece_words(batches: Batches) -> Iterator[tuple[bytes, Words]]:
@@ -100,10 +112,20 @@ def _piece_words(batches: Batches) -> Iterator[tuple[bytes, Words]]:
                 yield lang, split_words(pieces[part], _PIECE_ENDS + b" \t")
 
 
-def _occurrences(
+def _occurrences(scope: Scope, lang: bytes, words: Words) -> _Occurrences:
+    """Block by block, the first word, the length and the key of each phrase that is to count."""
+    piece_ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
+    for low in range(0, len(words), _BLOCK_WORDS):
+        levels = zip(*_by_length(scope, lang, words, piece_ends, low), strict=True)
+        firsts, lengths, keys = map(np.concatenate, levels)
+        if len(firsts):
+            yield firsts, lengths, keys
+
+
+def _by_length(
     scope: Scope, lang: bytes, words: Words, piece_ends: np.ndarray, low: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Length by length, the first word, length and key of what is to be counted in one block."""
+) -> _Occurrences:
+    """The occurrences that start in one block. A phrase grows if it and the next are proposed."""
     high = low + _BLOCK_WORDS
     firsts = np.arange(low, min(high + scope.max_words - 1, len(words)))
     word_keys, keys = words.hashes(firsts), _language_keys(lang, len(firsts))
