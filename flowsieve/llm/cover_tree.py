@@ -4,10 +4,15 @@ Beygelzimer, Kakade and Langford, "Cover trees for nearest neighbor" (2006). Dir
 on the unit sphere, where a cosine `c` is the distance `sqrt(2 - 2c)`. The children of a node cover
 its points within a radius that at least halves from level to level. Their centres lie further apart
 than that radius, and the first of them is the node's own centre.
+
+In many dimensions a node has thousands of children, and nearly all work is ruling out pairs of
+them. That bound is therefore one matrix product in single precision, widened by its rounding error.
+Whether a pair links is always decided in double precision.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +28,8 @@ NODE = np.dtype(
 )
 # Further levels among so few points would cost more than they prune.
 _FEW_POINTS = 16
+# So many points are tried as centres, or descend together. Their products then stay in the cache.
+_POINTS_PER_STEP = 128
 
 
 @dataclass(frozen=True)
@@ -46,6 +53,11 @@ class Directions:
     def __getitem__(self, rows: slice | np.ndarray) -> "Directions":
         return Directions(self.vectors[rows], self.norms[rows])
 
+    @cached_property
+    def units(self) -> np.ndarray:
+        """The vectors at length 1, in single precision."""
+        return (self.vectors / self.norms[:, None]).astype(np.float32)
+
     def cosines(self, others: "Directions") -> np.ndarray:
         """The cosine of each of these with each of the others."""
         return self.vectors @ others.vectors.T / np.outer(self.norms, others.norms)
@@ -63,11 +75,18 @@ def radius_below(radius: float) -> float:
 
 def cover(points: Directions, radius: float) -> np.ndarray:
     """The centre of each point. In order, each point that is not yet covered becomes a centre."""
-    centres = np.full(len(points), -1)
-    for point in range(len(points)):
-        if centres[point] < 0:
-            (distances,) = distance_at(points[point : point + 1].cosines(points[point:]))
-            centres[point:][(distances <= radius) & (centres[point:] < 0)] = point
+    centres, waiting = np.arange(len(points)), np.arange(len(points))
+    while len(waiting):
+        others, is_free = points[waiting], np.ones(len(waiting), bool)
+        is_near = others[:_POINTS_PER_STEP].cosines(others) >= 1 - radius**2 / 2
+        is_near &= ~np.tri(*is_near.shape, dtype=bool)
+        for number in np.flatnonzero(is_near.any(axis=1)).tolist():
+            if is_free[number]:
+                covered = is_near[number] & is_free
+                centres[waiting[covered]] = waiting[number]
+                is_free ^= covered
+        is_free[:_POINTS_PER_STEP] = False
+        waiting = waiting[is_free]
     return centres
 
 
@@ -101,35 +120,68 @@ class CoverTree:
         """All children of some nodes."""
         return self.nodes[ranges(nodes["child"], nodes["n_children"])]
 
+    def balls(self, nodes: np.ndarray, padding: float) -> np.ndarray:
+        """Per node, its centre at length 1 followed by its covering radius plus `padding`."""
+        radii = (nodes["radius"] + padding).astype(np.float32)
+        return np.column_stack([self.points.units[nodes["first"]], radii])
+
+
+def may_touch(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """For each pair of `CoverTree.balls`, false only if they have no point in common.
+
+    Balls touch if `2 - 2c <= (r + s)^2`, which is `c + rs >= (1 - r^2) / 2 + (1 - s^2) / 2`.
+    """
+    r, s = ours[:, -1:], theirs[:, -1]
+    rounding = (ours.shape[1] + 8) * np.finfo(np.float32).eps * (2 + (r.max() + s.max()) ** 2)
+    products = ours @ theirs.T
+    products -= (1 - r**2) / 2
+    return products >= (1 - s**2) / 2 - rounding
+
 
 def threshold_pairs(ours: CoverTree, theirs: CoverTree, min_cosine: float) -> np.ndarray:
     """For each point of one tree and each of the other: whether they reach `min_cosine`.
 
     Both trees are descended together. A pair of nodes is dropped if its centres are too far apart
-    for their covering radii to matter, and accepted as a whole if they are that close.
+    for their covering radii to matter, and accepted as a whole if they are that close. Small
+    neighbouring nodes go down as one set, which meets the rivals of any of them.
     """
     reach = distance_at(min_cosine)
+    padding = (reach + SLACK) / 2
     linked = np.zeros((len(ours.points), len(theirs.points)), bool)
     pending = [(ours.nodes[:1], theirs.nodes[:1])]
     while pending:
         a, b = pending.pop()
-        cosines = ours.points[a["first"]].cosines(theirs.points[b["first"]])
-        is_point, spread = a["size"] == 1, np.add.outer(a["radius"], b["radius"] + SLACK)
-        undecided = np.abs(distance_at(cosines) - reach) <= spread
-        undecided &= ~(is_point[:, None] & (b["size"] == 1))
-        _accept(linked, a, b, (cosines >= min_cosine) & ~undecided)
-
-        is_open = undecided.any(axis=1)
-        # Single points have nowhere left to descend, so they go on as one set.
-        for rows in [*np.flatnonzero(is_open & ~is_point)[:, None], is_open & is_point]:
-            if len(rivals := b[undecided[rows].any(axis=0)]):
-                pending.append((ours.children(a[rows]), theirs.children(rivals)))
+        is_open = may_touch(ours.balls(a, padding), theirs.balls(b, padding))
+
+        rows, columns = involved(is_open & (a["radius"] <= reach)[:, None] & (b["radius"] <= reach))
+        if len(rows):
+            cosines = ours.points[a["first"][rows]].cosines(theirs.points[b["first"][columns]])
+            undecided = _undecided(a[rows], b[columns], np.abs(distance_at(cosines) - reach))
+            _accept(linked, a[rows], b[columns], (cosines >= min_cosine) & ~undecided)
+            is_open[np.ix_(rows, columns)] &= undecided
+
+        rows, columns = involved(is_open)
+        if len(rows):
+            children, rivals = ours.children(a[rows]), theirs.children(b[columns])
+            cuts = np.flatnonzero(np.diff(children["first"] // _POINTS_PER_STEP)) + 1
+            pending += [(neighbours, rivals) for neighbours in np.split(children, cuts)]
     return linked
 
 
+def involved(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and the columns of a matrix in which anything is true."""
+    return np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
+
+
+def _undecided(a: np.ndarray, b: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """Whether two nodes, whose centres miss the threshold by `margins`, may lie on both sides."""
+    are_points = (a["size"] == 1)[:, None] & (b["size"] == 1)
+    return (margins <= np.add.outer(a["radius"], b["radius"] + SLACK)) & ~are_points
+
+
 def _accept(linked: np.ndarray, a: np.ndarray, b: np.ndarray, close: np.ndarray) -> None:
     """Link all points of the pairs of nodes that are `close`."""
-    rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+    rows, columns = involved(close)
     a, b = a[rows], b[columns]
     points = np.ix_(ranges(a["first"], a["size"]), ranges(b["first"], b["size"]))
     linked[points] |= close[np.ix_(rows.repeat(a["size"]), columns.repeat(b["size"]))]

@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.llm.arrays import list_array
 from flowsieve.llm.cover_levels import Levels, descend
 from flowsieve.llm.cover_tree import (
     NODE,
@@ -26,6 +25,7 @@ from flowsieve.llm.cover_tree import (
     Directions,
     build_tree,
     distance_at,
+    involved,
     threshold_pairs,
 )
 from flowsieve.llm.execution import (
@@ -43,6 +43,7 @@ from flowsieve.session import shuffle_partitions
 
 _LINKS = "point bigint, n_links bigint, leader bigint"
 _DIGEST = ["digest_low", "digest_high"]
+_MEMBER = ["point", "weight", "vector"]
 _MOST_LEAVES_PER_TILE = 32
 
 
@@ -126,10 +127,10 @@ def _leaf_links(levels: Levels, min_cosine: float, leaf_size: int) -> DataFrame:
         "node",
         leaf.alias("leaf"),
         F.floor(leaf / per_tile).alias("tile"),
-        F.struct("point", "weight", "vector").alias("member"),
+        *_MEMBER,
     )
-    place = members.drop("member").schema
-    ddl = f"{place.toDDL()}, members array<{type_of(members, 'member')}>, tree binary"
+    place = members.drop(*_MEMBER).schema
+    ddl = f"{place.toDDL()}, members binary, tree binary"
     leaves = materialize(map_groups(members, place.names, _build_leaf, ddl)).rows
 
     counts = levels.nodes.rows.select("node", n_leaves, per_tile)
@@ -186,38 +187,42 @@ def _outcomes(distinct: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _build_leaf(batches: Batches) -> Iterator[dict]:
+    """The members become one cell, which Spark copies as a whole rather than number by number."""
     rows = pa.concat_batches(list(batches))
-    order, nodes = build_tree(Directions.of(rows["member"].field("vector")))
+    order, nodes = build_tree(Directions.of(rows["vector"]))
+    members, cell = rows.select(_MEMBER).take(order), pa.BufferOutputStream()
+    with pa.ipc.new_stream(cell, members.schema) as writer:
+        writer.write_batch(members)
     yield {
         **{name: rows[name][:1] for name in ("node", "leaf", "tile")},
-        "members": list_array(rows["member"].take(order), np.array([0, len(rows)])),
+        "members": [cell.getvalue().to_pybytes()],
         "tree": [nodes.tobytes()],
     }
 
 
+def _opened(members: pa.BinaryScalar, nodes: pa.BinaryScalar) -> tuple[pa.RecordBatch, CoverTree]:
+    rows = pa.ipc.open_stream(members.as_py()).read_next_batch()
+    return rows, CoverTree(Directions.of(rows["vector"]), np.frombuffer(nodes.as_py(), NODE))
+
+
 def _link_leaves(min_cosine: float, batches: Batches) -> Iterator[dict]:
     """Per pair of leaves and linked point: the rows that it reaches, and a point of its group."""
     for batch in batches:
-        for ours, our_tree, theirs, their_tree, is_same in zip(*batch.columns, strict=True):
-            linked = threshold_pairs(_tree(ours, our_tree), _tree(theirs, their_tree), min_cosine)
+        for *cells, is_same in zip(*batch.columns, strict=True):
+            (a, ours), (b, theirs) = _opened(*cells[:2]), _opened(*cells[2:])
+            linked = threshold_pairs(ours, theirs, min_cosine)
             if is_same.as_py():
                 linked = np.triu(linked, 1)
-            rows, columns = (np.flatnonzero(linked.any(axis=axis)) for axis in (1, 0))
-            a, b = ours.values.take(rows), theirs.values.take(columns)
-            linked = linked[np.ix_(rows, columns)]
-            a_weights, b_weights = (side.field("weight").to_numpy() for side in (a, b))
+            rows, columns = involved(linked)
+            a, b, linked = a.take(rows), b.take(columns), linked[rows][:, columns]
+            a_weights, b_weights = a["weight"].to_numpy(), b["weight"].to_numpy()
             yield {
-                "point": pa.concat_arrays([a.field("point"), b.field("point")]),
+                "point": pa.concat_arrays([a["point"], b["point"]]),
                 "n_links": np.concatenate([linked @ b_weights, a_weights @ linked]),
-                "leader": a.field("point").take(_leaders(linked)),
+                "leader": a["point"].take(_leaders(linked)),
             }
 
 
-def _tree(members: pa.ListScalar, nodes: pa.BinaryScalar) -> CoverTree:
-    points = Directions.of(members.values.field("vector"))
-    return CoverTree(points, np.frombuffer(nodes.as_buffer(), NODE))
-
-
 def _leaders(linked: np.ndarray) -> np.ndarray:
     """For each row and then each column of a matrix of links, the first row connected with it."""
     of_rows, of_columns = (np.full(count, -1) for count in linked.shape)

@@ -9,13 +9,15 @@ from hypothesis import settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flowsieve.llm import queries
+from flowsieve.llm import cover_tree, queries
 from flowsieve.llm.cover_levels import descend
 from flowsieve.llm.cover_tree import (
     CoverTree,
     Directions,
     build_tree,
+    cover,
     distance_at,
+    may_touch,
     radius_below,
     threshold_pairs,
 )
@@ -77,11 +79,52 @@ def test_the_traversal_finds_exactly_the_pairs_at_the_threshold(seed, noise, n_d
     assert (threshold_pairs(ours, theirs, min_cosine) == expected).all()
 
 
+def pairs_compared(ours: CoverTree, theirs: CoverTree) -> tuple[int, int, int]:
+    """The links of two trees, and the pairs of nodes that are bounded and that are measured."""
+    with (
+        patch.object(cover_tree, "may_touch", side_effect=may_touch) as bounds,
+        patch.object(Directions, "cosines", autospec=True, side_effect=Directions.cosines) as exact,
+    ):
+        n_links = threshold_pairs(ours, theirs, 0.98).sum()
+    calls = bounds.call_args_list, exact.call_args_list
+    return n_links, *(sum(len(a) * len(b) for (a, b), _ in own) for own in calls)
+
+
 def test_the_traversal_compares_few_pairs_of_clustered_points():
     tree = tree_of(clusters(1, 2000, 40, 0.05))
-    with patch.object(Directions, "cosines", autospec=True, side_effect=Directions.cosines) as spy:
-        assert threshold_pairs(tree, tree, 0.98).sum() == 40 * 50**2
-    assert sum(len(a) * len(b) for (a, b), _ in spy.call_args_list) < 2000**2 / 100
+    n_links, n_bounded, n_measured = pairs_compared(tree, tree)
+    assert n_links == 40 * 50**2
+    assert n_measured <= n_bounded < 2000**2 / 100
+
+
+def test_evenly_spread_points_are_ruled_out_by_the_bound_alone():
+    vectors = clusters(2, 2000, 2000, 0, n_dims=64)
+    n_links, n_bounded, n_measured = pairs_compared(tree_of(vectors[::2]), tree_of(vectors[1::2]))
+    assert (n_links, n_measured) == (0, 0) and n_bounded < 1.1 * 1000**2
+
+
+@pytest.mark.parametrize("n_dims", [2, 64, 1536])
+@pytest.mark.parametrize("min_cosine", [0.01, 0.98, 1 - 1e-9])
+def test_single_precision_decides_no_pair_near_the_threshold(n_dims, min_cosine):
+    starts, aside = (np.array(clusters(seed, 300, 300, 0, n_dims)) for seed in (0, 1))
+    aside -= starts * (aside * starts).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosines = min_cosine + np.resize([1e-11, -1e-11], (300, 1))
+    ends = starts * cosines + aside * np.sqrt(1 - cosines**2)
+    ours, theirs = tree_of(starts.tolist()), tree_of(ends.tolist())
+    linked = threshold_pairs(ours, theirs, min_cosine)
+    assert (linked == (ours.points.cosines(theirs.points) >= min_cosine)).all()
+    assert linked.sum() >= 150
+
+
+@pytest.mark.parametrize("radius", [1, 0.25, 2**-6])
+def test_each_point_goes_to_the_first_centre_that_covers_it(radius):
+    points = Directions.of(pa.array(clusters(6, 700, 90, 0.2, n_dims=4)))
+    is_near, centres, expected = distance_at(points.cosines(points)) <= radius, [], []
+    for point in range(len(points)):
+        expected.append(next((centre for centre in centres if is_near[centre, point]), point))
+        centres += [point] if expected[-1] == point else []
+    assert cover(points, radius).tolist() == expected
 
 
 def test_upper_levels_drop_far_nodes_and_accept_tight_ones_whole(spark):
