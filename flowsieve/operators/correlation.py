@@ -1,5 +1,6 @@
 """Linear and rank correlation between numeric columns."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -10,36 +11,37 @@ from flowsieve.functions.columns import all_of, applied, column
 from flowsieve.functions.numbers import is_finite
 from flowsieve.operators.joins import lookup
 from flowsieve.operators.ordered import with_preceding
-from flowsieve.operators.reshape import cells
+from flowsieve.operators.reshape import union_all
+from flowsieve.session import task_rows
 from flowsieve.sources.scratch import Stored, store
 
 _METHODS = ("pearson", "spearman")
+_BLOCK_VALUE = ("value", "column_id", "row block")
 
 
 def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per pair of columns: Pearson's and Spearman's correlation over the `n` all-finite rows.
 
     Ranks are exact, tied values sharing their average rank. They are worked out per distinct
-    value and joined to all cells at once, so the number of shuffles does not depend on the number
-    of columns. Constant columns give null.
+    value and for all columns at once, so the number of shuffles does not depend on the number of
+    columns. Constant columns give null.
     """
     finite = df.select(*(column(name).cast("double").alias(name) for name in names))
     finite = finite.where(all_of(applied(is_finite, name) for name in names))
-    numbered = store(finite.withColumn("row number", F.monotonically_increasing_id())).rows
-    values = cells(numbered, names, keep=["row number"])
-    counts = store(values.groupBy("column_name", "value").count())
-    ranked = lookup(values, _average_ranks(counts), ["column_name", "value"])
-    rows = ranked.groupBy("row number").agg(
-        *(
-            F.max(F.when(F.col("column_name") == name, F.col(kind))).alias(f"{kind} {name}")
-            for kind in ("value", "rank")
-            for name in names
-        )
-    )
+    numbered = store(finite.withColumn("row number", F.monotonically_increasing_id()))
+
+    # Rows are split into cells and put together again only within a block, which fits one task.
+    n_blocks = max(math.ceil(numbered.n_rows * len(names) / task_rows(df.sparkSession)), 1)
+    values = store(_values_per_block(numbered.rows, names, n_blocks)).rows
+    numbered.release()
+    counts = store(values.groupBy("column_id", "value").agg(F.sum("count").alias("count")))
+    ranks = lookup(values.select(*_BLOCK_VALUE), _average_ranks(counts), ["value", "column_id"])
+    rows = _ranked_rows(values, ranks, names, n_blocks)
 
     # Centring and scaling keep the sums of products accurate. Constant columns stay all zero.
     centred = {f"{method} {name}": F.lit(0.0) for method in _METHODS for name in names}
-    for name, _, n, mean, scale in _varying_columns(counts.rows):
+    for column_id, _, n, mean, scale in _varying_columns(counts.rows):
+        name = names[column_id]
         centred[f"pearson {name}"] = (column(f"value {name}") - mean) / scale
         centred[f"spearman {name}"] = column(f"rank {name}") - (n + 1) / 2
 
@@ -55,15 +57,48 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns(centred).agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
 
 
+def _values_per_block(numbered: DataFrame, names: Sequence[str], n_blocks: int) -> DataFrame:
+    """Per block of rows and column: each distinct `value`, its `count` and its `row numbers`."""
+    # Unlike `unpivot`, a generator keeps the partitioning, so the grouping needs no shuffle.
+    cells = F.posexplode(F.array(*map(column, names))).alias("column_id", "value")
+    return (
+        numbered.withColumn("row block", (F.col("row number") % n_blocks).cast("int"))
+        .repartitionById(n_blocks, "row block")
+        .select("row block", "row number", cells)
+        .groupBy(*_BLOCK_VALUE)
+        .agg(F.count("*").alias("count"), F.collect_list("row number").alias("row numbers"))
+    )
+
+
+def _ranked_rows(
+    values: DataFrame, ranks: DataFrame, names: Sequence[str], n_blocks: int
+) -> DataFrame:
+    """The rows that the blocks' values came from, with `value <name>` and `rank <name>`."""
+    cells = (
+        union_all([values, ranks])
+        .repartitionById(n_blocks, "row block")
+        .groupBy(*_BLOCK_VALUE)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("rank", "row numbers")))
+        .withColumn("row number", F.explode("row numbers"))
+    )
+    return cells.groupBy("row block", "row number").agg(
+        *(
+            F.max(F.when(F.col("column_id") == column_id, F.col(kind))).alias(f"{kind} {name}")
+            for kind in ("value", "rank")
+            for column_id, name in enumerate(names)
+        )
+    )
+
+
 def _average_ranks(counts: Stored) -> DataFrame:
-    ranked = with_preceding(counts, ["column_name"], "value", F.sum, {"n_below": "count"})
+    ranked = with_preceding(counts, ["column_id"], "value", F.sum, {"n_below": "count"})
     rank = F.coalesce("n_below", F.lit(0)) + (F.col("count") + 1) / 2
-    return ranked.select("column_name", "value", rank.alias("rank"))
+    return ranked.select("column_id", "value", rank.alias("rank"))
 
 
 def _varying_columns(counts: DataFrame) -> list[Row]:
-    """Name, distinct values, rows, mean and largest magnitude of each column that varies."""
-    facts = counts.groupBy("column_name").agg(
+    """Id, distinct values, rows, mean and largest magnitude of each column that varies."""
+    facts = counts.groupBy("column_id").agg(
         F.count("*").alias("n_distinct"),
         F.sum("count"),
         F.sum(F.col("value") * F.col("count")) / F.sum("count"),
