@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import GatewayClient
 from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
@@ -102,5 +103,6 @@ def test_on_a_cluster_a_stage_begins_with_a_collection_in_the_executors(spark, m
     monkeypatch.setattr(stages, "is_local", lambda spark: False)
     unused = spark._jvm.java.lang.Object()
     reference = spark._jvm.java.lang.ref.WeakReference(unused)
-    spark.sparkContext._gateway.detach(unused)
+    # `detach` only queues the release for another thread, which may come after the collection.
+    GatewayClient.garbage_collect_object(unused._gateway_client, unused._target_id)
     assert stages.on_shrunk_heaps(lambda *given: reference.get())(spark, None, "") is None
