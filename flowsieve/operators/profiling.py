explore_csv_folder: split the CSV records twice instead of seven times

Symptom: Exploring a folder split every stored line into fields seven times: for the duplicate key, the cleaning, the conversion losses, both null reports, and twice for the first five rows.
Evidence: On 222,295 input lines the job read 4,779,319 rows in 74 file scans and 100 stages; each of those passes also repeated the joins and the shuffle that assemble records.
Fix: One map-only pass now gathers the key counts and both null counts, and sets aside the unparsable cells and each file's first rows; the reports read those totals and that excerpt.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1421 -> 943 s, shuffle 0.82 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.38 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 3488 -> 2948 s, shuffle 4.82 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 24.15 -> 14.33 GB, longest task 39 -> 48 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1124 -> 928 s, shuffle 0.82 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.38 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -1,6 +1,7 @@
 """What a table's columns hold: types, gaps, constants and agreement between columns."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,7 +14,13 @@ from flowsieve.functions.parsing import is_number, parse_boolean, parse_integer,
 from flowsieve.functions.text import strip
 from flowsieve.functions.times import DAY, whole_seconds_between
 from flowsieve.operators.frequencies import value_counts
-from flowsieve.operators.reshape import cells, map_columns, per_column, with_every_column
+from flowsieve.operators.reshape import (
+    cells,
+    column_figures,
+    map_columns,
+    per_column,
+    with_every_column,
+)
 from flowsieve.sources.tables import small_table
 
 _PARSERS = {"bigint": parse_integer, "double": parse_number, "boolean": parse_boolean}
@@ -28,9 +35,27 @@ def table_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def null_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per column its `n_null` null cells."""
-    return per_column(df, names, _nulls)
+def observe_totals(df: DataFrame, *figures: Column) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Gather the one row of `df.agg(*figures)` without a pass of its own.
+
+    Returns the table to write in place of `df`, and a function to call once it is written.
+    """
+    observation, ddl = Observation(), df.agg(*figures).schema.toDDL()
+
+    def totals() -> DataFrame:
+        return small_table(df.sparkSession, [tuple(observation.get.values())], ddl)
+
+    return df.observe(observation, *figures), totals
+
+
+def null_counts(df: DataFrame, names: Sequence[str], totals: DataFrame | None = None) -> DataFrame:
+    """Per column its `n_null` null cells. `totals` that hold the `null_figures` save the pass."""
+    return per_column(df, names, _nulls, totals)
+
+
+def null_figures(names: Sequence[str], among: Column | None = None) -> Column:
+    """The aggregate behind `null_counts`, over all rows or those that meet a condition."""
+    return column_figures(names, _nulls if among is None else partial(_nulls_among, among))
 
 
 def null_total(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -194,6 +219,10 @@ def _nulls(value: Column) -> Column:
     return F.struct(_n_null(value))
 
 
+def _nulls_among(condition: Column, value: Column) -> Column:
+    return F.struct(F.count_if(condition & value.isNull()).alias("n_null"))
+
+
 def _nulls_and_constancy(value: Column) -> Column:
     return F.struct(
         F.count("*").alias("n_rows"), _n_null(value), is_constant(value).alias("is_constant")

@@ -71,14 +71,23 @@ def with_every_column(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     return union_all([counts, counts.sparkSession.range(0, 1, 1, 1).select(listed)])
 
 
+def column_figures(names: Sequence[str], summary: Callable[[Column], Column]) -> Column:
+    """The aggregate behind `per_column`: the `summary` of each named column."""
+    return F.array(*(applied(summary, name) for name in names)).alias("summaries")
+
+
 def per_column(
-    df: DataFrame, names: Sequence[str], summary: Callable[[Column], Column]
+    df: DataFrame,
+    names: Sequence[str],
+    summary: Callable[[Column], Column],
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """One row per named column, from one pass over the table.
 
-    `summary` maps a column to a struct of aggregates, whose fields follow `column_name`.
+    `summary` maps a column to a struct of aggregates, whose fields follow `column_name`. `totals`
+    that already hold the `column_figures` save the pass.
     """
-    summaries = df.agg(F.array(*(applied(summary, name) for name in names)).alias("summaries"))
+    summaries = totals or df.agg(column_figures(names, summary))
     named = F.map_from_arrays(F.lit(list(names)), "summaries")
     return summaries.select(F.explode(named).alias("column_name", "summary")).select(
         "column_name", "summary.*"

@@ -12,6 +12,7 @@ The order of the stages decides the result:
 Stage 4 is the only shuffle.
 """
 
+from collections.abc import Sequence
 from copy import copy
 from functools import cached_property
 from typing import NamedTuple
@@ -115,14 +116,26 @@ class Census(NamedTuple):
     n_without_key: int | None
 
 
+def census_figures(names: Sequence[str], rules: CleaningRules = FLOW_RULES) -> list[Column]:
+    """The aggregates that give the `Census` of typed rows with the named data columns."""
+    is_complete, n_without_key = cleaning.has_values(rules.required), F.lit(None).cast("bigint")
+    if rules.primary_key in names:
+        n_without_key = F.count_if(is_complete & column(rules.primary_key).isNull())
+    figures = F.count("*"), F.count_if(is_complete), n_without_key
+    return [figure.alias(name) for name, figure in zip(Census._fields, figures, strict=True)]
+
+
 class FlowCleaning:
     """The cleaning of one raw table. Each stage is a lazy DataFrame that reports can build on.
 
     The duplicate key depends on the data, so the first use of a stage from `deduplicated` on takes
-    the `census`: one pass over the required columns and the primary key.
+    the `census`: one pass over the required columns and the primary key. `totals` that already
+    hold the `census_figures` save that pass.
     """
 
-    def __init__(self, raw: DataFrame, rules: CleaningRules = FLOW_RULES):
+    def __init__(
+        self, raw: DataFrame, rules: CleaningRules = FLOW_RULES, totals: DataFrame | None = None
+    ):
         cleaning.require_columns(raw, (*rules.required, *rules.order_by))
         self.raw = raw
         self.rules = rules
@@ -130,15 +143,13 @@ class FlowCleaning:
         self.validation = Validation(raw, rules)
         self.typed = convert_types(raw, rules)
         self.filled = handle_missing_values(self.typed, rules)
+        self._totals = totals
 
     @cached_property
     def census(self) -> Census:
         """The counts that decide the duplicate key."""
-        is_complete, primary = cleaning.has_values(self.rules.required), self.rules.primary_key
-        n_without_key = F.lit(None)
-        if primary in self.columns:
-            n_without_key = F.count_if(is_complete & column(primary).isNull())
-        (counts,) = self.typed.agg(F.count("*"), F.count_if(is_complete), n_without_key).collect()
+        totals = self._totals or self.typed.agg(*census_figures(self.columns, self.rules))
+        (counts,) = totals.select(*Census._fields).collect()
         return Census(*counts)
 
     @cached_property

@@ -62,6 +62,10 @@ class CleaningRules:
         declared = {*typed, *texts, self.primary_key, self.fallback_key}
         return [name for name in self.data_columns(columns) if name not in declared]
 
+    def unfilled(self, columns: list[str]) -> list[str]:
+        """Those of `columns` whose gaps are not filled: they stay null, or cost the row."""
+        return [name for name in columns if name not in self.fillers or name in self.required]
+
     def carrying(self, *names: str) -> "CleaningRules":
         """These rules, with further columns passing through untouched."""
         return replace(self, provenance=(*self.provenance, *names))
