@@ -11,12 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowsieve.functions.columns import column
+from flowsieve.functions.aggregates import sum_or_zero
+from flowsieve.functions.columns import column, unused_name
 from flowsieve.functions.numbers import percentage
 from flowsieve.operators.cleaning import fill_missing
 from flowsieve.operators.dedup import keep_first
 from flowsieve.operators.joins import lookup
-from flowsieve.plans.cleaning import FlowCleaning, Validation, convert_types, standardize
+from flowsieve.plans.cleaning import (
+    Census,
+    FlowCleaning,
+    Validation,
+    census_figures,
+    convert_types,
+    standardize,
+)
 from flowsieve.rules import FLOW_RULES, CleaningRules
 from flowsieve.sources.folders import complete_parts, exists, list_folder
 from flowsieve.sources.scratch import Stored, scratch_scope, store
@@ -28,19 +36,40 @@ FILE = "source_file"
 _REPORT = f"{FILE} string, n_rows bigint, n_faulty bigint, faulty_pct double"
 
 
-def export_faults(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> DataFrame:
-    """Per file: `n_rows`, `n_faulty` and `faulty_pct`. Being a repeat is no fault."""
-    validation = Validation(raw, rules)
-    checked = validation.with_fault(fill_missing(convert_types(raw, rules), rules.fillers))
-    counts = checked.groupBy(FILE).agg(
-        F.count("*").alias("n_rows"), F.count(validation.fault).alias("n_faulty")
+def file_counts(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> DataFrame:
+    """Per file: its `Census` and `n_faulty`.
+
+    Once stored, these `counts` tell the bad files, and the duplicate key of any set of files,
+    without a further pass over `raw`.
+    """
+    validation, unfilled = Validation(raw, rules), unused_name("_unfilled", raw.columns)
+    typed = convert_types(raw, rules).withColumn(unfilled, F.struct("*"))
+    checked = validation.with_fault(fill_missing(typed, rules.fillers))
+    census = census_figures(rules.data_columns(raw.columns), rules)
+    return (
+        checked.select(f"{unfilled}.*", validation.fault)
+        .groupBy(FILE)
+        .agg(*census, F.count(validation.fault).alias("n_faulty"))
     )
-    return counts.withColumn("faulty_pct", percentage(F.col("n_faulty"), F.col("n_rows")))
 
 
-def bad_exports(raw: DataFrame, max_pct: float, rules: CleaningRules = FLOW_RULES) -> DataFrame:
+def export_faults(
+    raw: DataFrame, rules: CleaningRules = FLOW_RULES, counts: DataFrame | None = None
+) -> DataFrame:
+    """Per file: `n_rows`, `n_faulty` and `faulty_pct`. Being a repeat is no fault."""
+    faults = (counts or file_counts(raw, rules)).selectExpr(FILE, "n_raw AS n_rows", "n_faulty")
+    return faults.withColumn("faulty_pct", percentage(F.col("n_faulty"), F.col("n_rows")))
+
+
+def bad_exports(
+    raw: DataFrame,
+    max_pct: float,
+    rules: CleaningRules = FLOW_RULES,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """The `export_faults` of the files in which more than `max_pct` percent of rows are faulty."""
-    return export_faults(raw, rules).where(100 * F.col("n_faulty") > max_pct * F.col("n_rows"))
+    faults = export_faults(raw, rules, counts)
+    return faults.where(100 * F.col("n_faulty") > max_pct * F.col("n_rows"))
 
 
 class CleanedTable:
@@ -51,13 +80,22 @@ class CleanedTable:
     that it `added`, marks for those that it `removed`, and the files that it has `withdrawn`. These
     are written last, and a version without them is ignored, so a stopped step can be repeated. Only
     one application may change the table at a time.
+
+    `counts` are the stored `file_counts` of `raw`. They save the passes that choose the key.
     """
 
-    def __init__(self, raw: DataFrame, table_dir: str, rules: CleaningRules = FLOW_RULES):
+    def __init__(
+        self,
+        raw: DataFrame,
+        table_dir: str,
+        rules: CleaningRules = FLOW_RULES,
+        counts: DataFrame | None = None,
+    ):
         check_not_read(table_dir, raw)
         self._spark, self._raw, self._table_dir = raw.sparkSession, raw, table_dir
         self._rules, self._ids = rules, list(rules.order_by)
-        self._cleaning = FlowCleaning(raw, rules)
+        self._counts = counts or file_counts(raw, rules)
+        self._cleaning = FlowCleaning(raw, rules, _census(self._counts))
         flows = standardize(self._cleaning.filled, rules)
         self._schemas = {
             "added": flows.schema,
@@ -82,7 +120,7 @@ class CleanedTable:
             if not report.n_rows:
                 return
             going = report.narrowed(report.rows.select(FILE))
-            stored, due = self._at_stake(_by_file(self._raw, gone, "left_anti"), going)
+            stored, due = self._at_stake(gone, going)
             marks = stored.select(*self._ids, F.col("version").alias("added_in"))
             marks, due = store(marks).rows, store(due).rows
             self._commit(
@@ -108,17 +146,23 @@ class CleanedTable:
         change = F.when(F.isnull("version"), "removed").when(F.isnull("added_in"), "added")
         moved = lost.join(gained, self._ids, "full").select(*self._ids, change.alias("change"))
         moved = store(moved.where("change IS NOT NULL"))
-        present = lookup(self.read(), moved, self._ids, "left").fillna({"change": "kept"})
-        removed = lookup(self._read("added", [first]).drop("version"), moved, self._ids)
+
+        flows = self._read("added", [first, *later])
+        marks = self._marks(later).select(*self._ids, "version", F.lit(True).alias("_is_gone"))
+        marked = lookup(flows, marks.distinct(), [*self._ids, "version"], "left")
+        marked = lookup(marked, moved, self._ids, "left", keys_from=flows)
+        # One scan lists both the rows of the present table and the moved rows of the first.
+        in_present = F.when(F.isnull("_is_gone"), F.coalesce("change", F.lit("kept")))
+        in_first = F.when(F.col("version") == first, F.col("change"))
+        listed = F.explode(F.array(in_present, in_first)).alias("change")
         columns = map(column, self._schemas["added"].names)
-        return present.unionByName(removed).select("change", *columns)
+        return marked.select(listed, *columns).where("change IS NOT NULL")
 
-    def _at_stake(self, raw: DataFrame, going: Stored) -> tuple[DataFrame, DataFrame]:
+    def _at_stake(self, gone: Stored, going: Stored) -> tuple[DataFrame, DataFrame]:
         """The stored flows that may change when files go, and the flows due in their place."""
-        before, after, leaving = (
-            FlowCleaning(rows, self._rules)
-            for rows in (raw, _by_file(raw, going, "left_anti"), _by_file(raw, going, "left_semi"))
-        )
+        before = self._without(gone) if gone.n_rows else self._cleaning
+        after = self._without(gone, going)
+        leaving = FlowCleaning(_by_file(before.raw, going, "left_semi"), self._rules)
         key = after.key.columns
         # Without an id column, the stored rows no longer show the spellings that were compared.
         if after.key != before.key or len(key) > 1:
@@ -133,13 +177,24 @@ class CleanedTable:
         valid = firsts.where(F.isnull(validation.fault)).drop(validation.fault)
         return stored, standardize(valid, self._rules)
 
+    def _without(self, *groups: Stored) -> FlowCleaning:
+        """The cleaning of the files that are in none of the groups."""
+        raw, counts = self._raw, self._counts
+        for files in groups:
+            if files.n_rows:
+                raw, counts = (_by_file(rows, files, "left_anti") for rows in (raw, counts))
+        return FlowCleaning(raw, self._rules, _census(counts))
+
     def _current(self) -> DataFrame:
         versions = self._versions()
         flows = self._read("added", versions)
         if len(versions) < 2:
             return flows
-        marks = self._read("removed", versions[1:]).withColumn("version", F.col("added_in"))
-        return lookup(flows, marks, [*self._ids, "version"], "left_anti")
+        return lookup(flows, self._marks(versions[1:]), [*self._ids, "version"], "left_anti")
+
+    def _marks(self, versions: list[int]) -> DataFrame:
+        """The rows that some versions removed, each with the `version` that had added it."""
+        return self._read("removed", versions).withColumn("version", F.col("added_in"))
 
     def _versions(self) -> list[int]:
         """The versions that were written to their end."""
@@ -161,5 +216,9 @@ class CleanedTable:
             rows.write.parquet(f"{self._table_dir}/{name}/version={version}")
 
 
+def _census(counts: DataFrame) -> DataFrame:
+    return counts.agg(*(sum_or_zero(name).alias(name) for name in Census._fields))
+
+
 def _by_file(rows: DataFrame, files: Stored, how: str) -> DataFrame:
     return lookup(rows, files, [FILE], how, match_nulls=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowsieve.plans import archive, summaries, withdrawal
 from flowsieve.queries.inputs import archived_flows, cleaned_flows, raw_flows
 from flowsieve.sources.csv_sink import write_csv
-from flowsieve.sources.scratch import new_folder
+from flowsieve.sources.scratch import new_folder, store
 from flowsieve.sources.tables import check_not_read, read_table
 
 
@@ -60,9 +60,10 @@ def withdraw_bad_exports(
 ) -> DataFrame:
     """Store the cleaned delivery, withdraw its faulty files, and give each flow's `change`."""
     raw = raw_flows(spark, data_dir)
-    table = withdrawal.CleanedTable(raw, output_dir or new_folder(spark))
+    counts = store(withdrawal.file_counts(raw)).rows
+    table = withdrawal.CleanedTable(raw, output_dir or new_folder(spark), counts=counts)
     table.create()
-    table.withdraw(withdrawal.bad_exports(raw, max_faulty_pct))
+    table.withdraw(withdrawal.bad_exports(raw, max_faulty_pct, counts=counts))
     return table.changes()
 
 

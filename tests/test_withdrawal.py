@@ -1,12 +1,16 @@
 """Withdrawing files leaves the cleaning of the others. All deliveries here are made up."""
 
+from dataclasses import replace
+
 import pytest
 
-from flowsieve import clean_flows
+from flowsieve import FLOW_RULES, clean_flows
 from flowsieve.plans.withdrawal import CleanedTable, bad_exports, export_faults
+from flowsieve.queries.storage import withdraw_bad_exports
 from flowsieve.sources.tables import small_table
 from tests.support.compare import assert_rows, rows_of
 from tests.support.files import write_files
+from tests.support.metrics import rows_read
 
 COLUMNS = "row_id long, source_file string, uid string, community_id string, src_ip_zeek string"
 
@@ -57,3 +61,40 @@ def test_a_file_is_bad_only_beyond_the_share_and_repeats_are_no_fault(spark):
     files = [(name, n) for name in ("3.csv", "4.csv") for n in range(20)]
     rows = [(0, name, "u", "x", "host" if n < int(name[0]) else "::1") for name, n in files]
     assert_rows(bad_exports(delivery(spark, rows), 15), [("4.csv", 20, 4, 20.0)])
+
+
+def changes_of(spark, tmp_path, rows):
+    delivery(spark, rows).write.parquet(f"{tmp_path}/raw_flows.parquet")
+    return withdraw_bad_exports(spark, str(tmp_path)).select("change", "row_id", "uid")
+
+
+def test_the_delivery_is_read_four_times_and_the_table_twice(spark, tmp_path):
+    n_rows = 2000
+    rows = [(n, "good.csv", f"u{n}", "x", "::1") for n in range(2, n_rows)]
+    rows += [(0, "bad.csv", "u2", "x", "::1"), (1, "bad.csv", "u3", "x", "host")]
+    assert rows_read(spark, lambda: changes_of(spark, tmp_path, rows).collect()) < 6.5 * n_rows
+
+
+def test_null_file_names_null_ids_and_repeated_ids(spark, tmp_path, at_any_size):
+    rows = [
+        (1, None, "u1", "x", "::1"),
+        (2, "b.csv", "u1", "y", "::1"),
+        (2, "b.csv", "u2", None, "::1"),
+        (3, None, None, "z", None),
+        (None, "b.csv", "u4", "w", "::1"),
+    ]
+    # Rows are told apart by id, so one that shares the id of an added row counts for both tables.
+    sharing = [("added", 2, "u2")] * 2
+    expected = [("removed", 1, "u1"), ("added", 2, "u1"), *sharing, ("kept", None, "u4")]
+    assert_rows(changes_of(spark, tmp_path, rows), expected)
+
+
+def test_an_empty_delivery_has_no_changes(spark, tmp_path):
+    assert_rows(changes_of(spark, tmp_path, []), [])
+
+
+def test_a_filler_does_not_hide_a_missing_uid_from_the_choice_of_key(spark, tmp_path):
+    raw, rules = delivery(spark, ROWS), replace(FLOW_RULES, fillers={"uid": "none"})
+    table = CleanedTable(raw, str(tmp_path), rules)
+    table.create()
+    assert_rows(table.read().select("row_id"), zip([1, 2, 6, 7]))
