@@ -35,6 +35,9 @@ logger = logging.getLogger(__name__)
 FILE = "source_file"
 _REPORT = f"{FILE} string, n_rows bigint, n_faulty bigint, faulty_pct double"
 
+# The most file names that are spelled out in a filter.
+_MAX_NAMED_FILES = 1000
+
 
 def file_counts(raw: DataFrame, rules: CleaningRules = FLOW_RULES) -> DataFrame:
     """Per file: its `Census` and `n_faulty`.
@@ -111,12 +114,14 @@ class CleanedTable:
 
     def withdraw(self, files: DataFrame) -> None:
         """Withdraw the files in some rows of `export_faults`. Those already gone are skipped."""
-        if not self._versions():
+        if not (versions := self._versions()):
             raise FileNotFoundError(f"{self._table_dir} holds no table yet")
         with scratch_scope(self._spark):
-            gone = store(self.withdrawn().select(FILE))
+            earlier = self.withdrawn().select(FILE)
+            # The first version withdraws nothing.
+            gone = store(earlier) if versions[1:] else Stored(earlier, 0, 0)
             report = files.select(self._schemas["withdrawn"].names).dropDuplicates([FILE])
-            report = store(_by_file(report, gone, "left_anti"))
+            report = store(_by_file(report, gone, "left_anti") if gone.n_rows else report)
             if not report.n_rows:
                 return
             going = report.narrowed(report.rows.select(FILE))
@@ -142,14 +147,15 @@ class CleanedTable:
         """The flows of the first and of the present table, as `kept`, `added` or `removed`."""
         first, *later = self._versions()
         lost = self._read("removed", later).where(F.col("added_in") == first).drop("version")
-        gained = self._current().where(F.col("version") > first).select(*self._ids, "version")
+        marks = self._marks(later).select(*self._ids, "version", F.lit(True).alias("_is_gone"))
+        marks = store(marks.distinct())
+        gained = self._current(marks).where(F.col("version") > first).select(*self._ids, "version")
         change = F.when(F.isnull("version"), "removed").when(F.isnull("added_in"), "added")
         moved = lost.join(gained, self._ids, "full").select(*self._ids, change.alias("change"))
         moved = store(moved.where("change IS NOT NULL"))
 
         flows = self._read("added", [first, *later])
-        marks = self._marks(later).select(*self._ids, "version", F.lit(True).alias("_is_gone"))
-        marked = lookup(flows, marks.distinct(), [*self._ids, "version"], "left")
+        marked = lookup(flows, marks, [*self._ids, "version"], "left")
         marked = lookup(marked, moved, self._ids, "left", keys_from=flows)
         # One scan lists both the rows of the present table and the moved rows of the first.
         in_present = F.when(F.isnull("_is_gone"), F.coalesce("change", F.lit("kept")))
@@ -162,11 +168,11 @@ class CleanedTable:
         """The stored flows that may change when files go, and the flows due in their place."""
         before = self._without(gone) if gone.n_rows else self._cleaning
         after = self._without(gone, going)
-        leaving = FlowCleaning(_by_file(before.raw, going, "left_semi"), self._rules)
         key = after.key.columns
         # Without an id column, the stored rows no longer show the spellings that were compared.
         if after.key != before.key or len(key) > 1:
             return self._current(), after.cleaned
+        leaving = FlowCleaning(_rows_of(before.raw, going), self._rules)
         touched = store(leaving.filled.select(*key).distinct())
         stored, rivals = (
             lookup(rows, touched, key, "left_semi", match_nulls=True)
@@ -185,12 +191,14 @@ class CleanedTable:
                 raw, counts = (_by_file(rows, files, "left_anti") for rows in (raw, counts))
         return FlowCleaning(raw, self._rules, _census(counts))
 
-    def _current(self) -> DataFrame:
+    def _current(self, marks: Stored | None = None) -> DataFrame:
+        """The present flows with their `version`. Pass the `_marks` if they are already stored."""
         versions = self._versions()
         flows = self._read("added", versions)
         if len(versions) < 2:
             return flows
-        return lookup(flows, self._marks(versions[1:]), [*self._ids, "version"], "left_anti")
+        marks = marks or self._marks(versions[1:])
+        return lookup(flows, marks, [*self._ids, "version"], "left_anti")
 
     def _marks(self, versions: list[int]) -> DataFrame:
         """The rows that some versions removed, each with the `version` that had added it."""
@@ -220,5 +228,13 @@ def _census(counts: DataFrame) -> DataFrame:
     return counts.agg(*(sum_or_zero(name).alias(name) for name in Census._fields))
 
 
+def _rows_of(raw: DataFrame, files: Stored) -> DataFrame:
+    """The rows of some files. Unlike the join, a filter on their names lets the scan skip data."""
+    if files.n_rows <= _MAX_NAMED_FILES:
+        names = [name for (name,) in files.rows.collect() if name is not None]
+        raw = raw.where(F.col(FILE).isin(names) | F.isnull(FILE))
+    return _by_file(raw, files, "left_semi")
+
+
 def _by_file(rows: DataFrame, files: Stored, how: str) -> DataFrame:
     return lookup(rows, files, [FILE], how, match_nulls=True)

@@ -75,6 +75,22 @@ def test_the_delivery_is_read_four_times_and_the_table_twice(spark, tmp_path):
     assert rows_read(spark, lambda: changes_of(spark, tmp_path, rows).collect()) < 6.5 * n_rows
 
 
+def test_the_keys_of_a_bad_file_are_found_without_reading_the_others(spark, tmp_path):
+    n_rows, folder = 2000, f"{tmp_path}/raw_flows.parquet"
+    good = [(n, "good.csv", f"u{n}", "x", "::1") for n in range(2, n_rows)]
+    bad = [(0, "bad.csv", "u2", "x", "::1"), (1, "bad.csv", "u3", "x", "host")]
+    for rows in (good, bad, [(-1, None, "u4", "x", "host")] * 2):
+        delivery(spark, rows).write.mode("append").parquet(folder)
+    moved = []
+
+    def job():
+        changes = withdraw_bad_exports(spark, str(tmp_path)).select("row_id", "change")
+        moved.extend(tuple(row) for row in changes.collect() if row.change != "kept")
+
+    assert rows_read(spark, job) < 5.5 * n_rows
+    assert sorted(moved) == [(0, "removed"), (2, "added"), (3, "added"), (4, "added")]
+
+
 def test_null_file_names_null_ids_and_repeated_ids(spark, tmp_path, at_any_size):
     rows = [
         (1, None, "u1", "x", "::1"),
